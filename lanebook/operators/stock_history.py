@@ -40,33 +40,36 @@ def slot_history() -> WindowSpec:
     return Window.partitionBy(*SLOT).orderBy("batch_seq")
 
 
-def stock_steps(raw: DataFrame, book: DataFrame) -> DataFrame:
-    """Each counted observation (``closing``) with the one before (``opening``) and the units ``sold`` between."""
+def stock_steps(readings: DataFrame, book: DataFrame, keys: list[str]) -> DataFrame:
+    """Each reading (``closing``) with its key's reading before (``opening``) and the units ``sold`` between."""
+    history = Window.partitionBy(*keys).orderBy("batch_seq")
     closed_at = wall_clock("fetched_at")
-    pairs = counted_observations(raw).select(
-        *SLOT,
+    pairs = readings.select(
+        *dict.fromkeys([*keys, *PRODUCT_IN_MACHINE]),
         "batch_seq",
-        "product_name",
-        F.lag("remaining").over(slot_history()).alias("opening"),
+        F.lag("remaining").over(history).alias("opening"),
         F.col("remaining").alias("closing"),
-        F.lag(closed_at).over(slot_history()).alias("opened_at"),
+        F.lag(closed_at).over(history).alias("opened_at"),
         closed_at.alias("closed_at"),
     )
     steps = materialize(pairs.where(F.isnotnull("opening")))
-    sales = (
-        shipped_orders(book)
-        .where(F.isnotnull("product_name") & (F.col("payment_time") > overall(steps, F.min("opened_at"))))
-        .withColumnsRenamed({"payment_time": "time", "quantity": "value"})
-    )
+    sales = sales_during(steps, book)
     with_sales = sum_between(steps, sales, PRODUCT_IN_MACHINE, F.col("opened_at"), F.col("closed_at"))
     return with_sales.withColumnRenamed("value", "sold")
 
 
+def sales_during(steps: DataFrame, book: DataFrame) -> DataFrame:
+    """The sales since the first of the steps opened, as events with a ``time`` and their units as ``value``."""
+    since_first = F.col("payment_time") > overall(steps, F.min("opened_at"))
+    sales = shipped_orders(book).where(F.isnotnull("product_name") & since_first)
+    return sales.withColumnsRenamed({"payment_time": "time", "quantity": "value"})
+
+
 def stock_movements(raw: DataFrame, book: DataFrame) -> DataFrame:
     """The changes in stock that sales do not explain: a refill if positive, else a loss."""
     unexplained = F.col("sold") + F.col("closing") - F.col("opening")
     movement = F.when(unexplained > 0, "refill").otherwise("loss")
-    steps = stock_steps(raw, book).select(*SLOT, "batch_seq", "opening", "closing", "sold")
+    steps = stock_steps(counted_observations(raw), book, SLOT).select(*SLOT, "batch_seq", "opening", "closing", "sold")
     return steps.withColumns({"unexplained": unexplained, "movement": movement}).where(unexplained != 0)
 
 

@@ -133,7 +133,7 @@ LATEST_IN_FEED = f"""(
 
 LATEST_IN_PAGES = f"""(
     SELECT {ORDER_KEY} AS order_key, * FROM {PAGE_ORDERS}
-    QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY page_id DESC, row_no DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY {ORDER_KEY} ORDER BY page_id DESC, row_no DESC) = 1)"""
 
 
 def merged_store(latest: str, taken: str = "true") -> str:

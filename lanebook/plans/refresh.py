@@ -10,7 +10,8 @@ from lanebook.jobs import publish
 from lanebook.jobs.catch_up import catch_up
 from lanebook.jobs.refresh import STORE_SAVED, OptionalDay, Refresh, merge_feed, save_feed
 from lanebook.operators.series import daily_machine_activity
-from lanebook.schemas import BOOK_COLUMNS, RAW_STORE
+from lanebook.plans.shared import keyed_book, warehouse_with_store
+from lanebook.schemas import RAW_STORE
 from lanebook.sources.book_csv import read_book_csv
 from lanebook.sources.inputs import load
 from lanebook.sources.warehouse import Warehouse
@@ -18,18 +19,6 @@ from lanebook.sources.warehouse import Warehouse
 BACKFILL_SINCE = dt.date(2026, 5, 1)
 
 
-def warehouse_with_store(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse that starts from a saved copy of the data folder's raw store."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.raw_store.replace(load(spark, data_dir, "raw_store"))
-    return warehouse
-
-
-def keyed_book(warehouse: Warehouse) -> DataFrame:
-    """The published book with each row's key in the raw store."""
-    return warehouse.book.read().select("order_key", *BOOK_COLUMNS)
-
-
 def rebuild_sales_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book rebuilt from the raw store, published with its machine table and CSV copy."""
     warehouse = Warehouse.temporary(spark)

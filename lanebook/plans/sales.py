@@ -1,13 +1,14 @@
 """Sales reports, and the datasets behind the dashboard and its shareable snapshot."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanebook.functions.clock import business_today
 from lanebook.jobs import snapshots
 from lanebook.operators import book, sales, series
-from lanebook.plans.stock import stock_view
+from lanebook.plans.shared import load_stock_view
 from lanebook.scratch import scratch_folder
 from lanebook.sources.inputs import load
 from lanebook.sources.tables import Publication
@@ -150,4 +151,5 @@ def export_report_snapshot(
 ) -> DataFrame:
     """The manifest of the report snapshot, after freezing its four datasets as JSON in ``output``."""
     publication = Publication(spark, output or scratch_folder(spark, "snapshot"))
-    return snapshots.export_snapshot(publication, _book(spark, data_dir), lambda: stock_view(spark, data_dir), stamp)
+    load_stock = partial(load_stock_view, spark, data_dir)
+    return snapshots.export_snapshot(publication, _book(spark, data_dir), load_stock, stamp)

@@ -9,6 +9,7 @@ from lanebook.functions.clock import as_instant
 from lanebook.jobs.stock import fill_locations, refresh_stock_from_feed
 from lanebook.operators import stock, stock_history
 from lanebook.operators.keyed import overall
+from lanebook.plans.shared import load_stock_view
 from lanebook.sources.inputs import load
 from lanebook.sources.warehouse import Warehouse
 
@@ -25,11 +26,6 @@ def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "machine_locations")
 
 
-def stock_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current stock with machine labels and the units sold in the last seven days."""
-    return stock.stock_view(_feed(spark, data_dir), _book(spark, data_dir), _locations(spark, data_dir))
-
-
 def refresh_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock view with its refresh time, saved and then loaded as a restarted reader would."""
     warehouse = Warehouse.temporary(spark)
@@ -39,7 +35,7 @@ def refresh_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_stock_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's products, emptiest first, with recent sales and an out, low or ok level."""
-    return stock.nest_stock(stock_view(spark, data_dir))
+    return stock.nest_stock(load_stock_view(spark, data_dir))
 
 
 def low_stock_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanebook.jobs.totals import totals_table
 from lanebook.operators.export_quality import export_contributions
-from lanebook.plans.refresh import keyed_book, warehouse_with_store
+from lanebook.plans.shared import keyed_book, warehouse_with_store
 from lanebook.schemas import ORDER_FIELDS, STOCK
 from lanebook.sources.inputs import load
 from lanebook.sources.warehouse import Warehouse

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import assert_same_table, data_folder, queries_with_sql, run_sql
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_table, data_folder, queries_with_sql, run_sql, settings
 
 QUERIES = queries_with_sql()
 
@@ -19,11 +20,22 @@ def empty_tables(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def odd_rows(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_a_fleet(spark, data_root, name):
     assert check(spark, name, data_root / "sf0.01").num_rows > 0
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_odd_rows_in_a_zone_with_clock_changes(spark, odd_rows, name):
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Riga"}):
+        check(spark, name, odd_rows)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_tables, name):
     check(spark, name, empty_tables)

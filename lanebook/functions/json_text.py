@@ -10,20 +10,19 @@ from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?\d[\d.eE+-]*+"
-# Each match starts where the last one ended and steps over whole strings, so digits inside a string
-# are never taken for a number. Possessive loops keep the scan linear on documents of any length.
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})'
+# A member's name and its number. In valid JSON a quote after a letter or digit can only end a string, so
+# text inside a string never matches.
+_MEMBER_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_document(body: Column, schema: StructType | str) -> Column:
     """``body`` as a struct with text leaves, or null unless it is one complete JSON object."""
-    numbers_quoted = F.regexp_replace(body, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    return F.when(_is_complete_object(body), F.from_json(numbers_quoted, schema, _STRICT))
+    numbers_quoted = F.regexp_replace(body, _MEMBER_NUMBER, '$1"$2"')
+    return F.when(is_complete_object(body), F.from_json(numbers_quoted, schema, _STRICT))
 
 
-def _is_complete_object(body: Column) -> Column:
-    """The parser reaches a member placed after the body only if the body is exactly one value."""
+def is_complete_object(body: Column) -> Column:
+    """Whether ``body`` is exactly one JSON object."""
+    # The parser reaches a member placed after the body only if the body is one whole value.
     wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    return body.rlike(r"^\s*\{") & F.from_json(wrapped, "complete boolean", _STRICT)["complete"]
+    return body.rlike(r"^\s*\{") & F.from_json(wrapped, "complete boolean", _STRICT)["complete"].isNotNull()

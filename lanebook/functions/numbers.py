@@ -7,27 +7,30 @@ A number is digits with an optional sign and decimal point. Anything else, such
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lanebook.functions.text import strip
+from lanebook.functions.text import non_empty, strip
 from lanebook.schemas import INT, PRICE
 
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+_NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++))\s*+\z"
 
 
 def is_number(text: Column | str) -> Column:
-    """Whether ``text``, once stripped, is written as a number."""
-    return strip(text).rlike(_NUMBER)
+    """Whether ``text``, apart from surrounding white space, is written as a number."""
+    return F.rlike(text, F.lit(_NUMBER))
+
+
+def _number_in(text: Column | str) -> Column:
+    return non_empty(F.regexp_extract(text, _NUMBER, 1))
 
 
 def to_price(text: Column | str) -> Column:
     """The number in ``text``, rounded half-up to cents."""
-    return F.when(is_number(text), strip(text).try_cast(PRICE))
+    return _number_in(text).try_cast(PRICE)
 
 
 def to_whole_number(text: Column | str) -> Column:
     """The number in ``text``, truncated to an integer."""
-    whole_part = F.substring_index(strip(text), ".", 1)
-    digits = F.when(whole_part.isin("", "+", "-"), "0").otherwise(whole_part)
-    return F.when(is_number(text), digits.try_cast(INT))
+    # A cast would round, so the fraction is cut off as text. The added zero covers numbers such as -.5.
+    return F.regexp_replace(_number_in(text), r"^(?<sign>[+-]?)(?<whole>[0-9]*).*", "${sign}0${whole}").try_cast(INT)
 
 
 def same_number(left: Column, right: Column) -> Column:

@@ -43,4 +43,6 @@ def percent_decode(text: Column | str) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """An array of the names whose condition holds, in alphabetical order."""
-    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
+    # Joined and split again, because filtering an array would take the conditions out of generated code.
+    joined = F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])
+    return F.array_remove(F.split(joined, ","), "")

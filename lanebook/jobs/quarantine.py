@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lanebook.operators.feed_quality import faulty_orders
 from lanebook.sources.exports import malformed_lines
 from lanebook.sources.pages import unreadable_pages
+from lanebook.sources.parallelism import spread
 from lanebook.sources.warehouse import Warehouse
 
 
@@ -15,9 +16,9 @@ def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, keys: list[str])
     return table.read()
 
 
-def set_aside_pages(warehouse: Warehouse, name: str, decoded: DataFrame) -> DataFrame:
-    """Quarantine the unreadable ones among decoded vendor responses."""
-    return set_aside(warehouse, name, unreadable_pages(decoded), ["page_id"])
+def set_aside_pages(warehouse: Warehouse, name: str, pages: DataFrame) -> DataFrame:
+    """Quarantine the unreadable ones among landed vendor responses."""
+    return set_aside(warehouse, name, unreadable_pages(pages), ["page_id"])
 
 
 def set_aside_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -27,4 +28,4 @@ def set_aside_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def set_aside_orders(warehouse: Warehouse, feed: DataFrame, locations: DataFrame) -> DataFrame:
     """Quarantine the received orders that have faults, unchanged and with the list of their ``faults``."""
-    return set_aside(warehouse, "order_feed", faulty_orders(feed, locations), ["arrival_id"])
+    return set_aside(warehouse, "order_feed", faulty_orders(spread(feed, "arrival_id"), locations), ["arrival_id"])

@@ -19,7 +19,7 @@ from lanebook.jobs.stock import refresh_stock_from_pages, stock_age_seconds
 from lanebook.operators import orders
 from lanebook.operators.stock import MAX_AGE_SECONDS
 from lanebook.session import run_together
-from lanebook.sources.pages import decode_pages, page_orders
+from lanebook.sources.pages import page_orders
 from lanebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,12 +87,11 @@ class Refresh:
             self._publish()
 
     def _from_pages(self, pages: DataFrame, since: OptionalDay, today: OptionalDay) -> DataFrame:
-        decoded = decode_pages(pages)
-        arrivals = orders.page_arrivals(page_orders(decoded))
+        arrivals = orders.page_arrivals(page_orders(pages))
         summary, _ = run_together(
             self.warehouse.spark,
             lambda: save_orders(self.warehouse, arrivals, since, _today(pages, today)),
-            lambda: set_aside_pages(self.warehouse, "order_pages", decoded),
+            lambda: set_aside_pages(self.warehouse, "order_pages", pages),
         )
         self._publish_saved_orders()
         return summary
@@ -120,6 +119,7 @@ def save_orders(warehouse: Warehouse, arrivals: DataFrame, since: OptionalDay, t
     The range is ``orders.refresh_range``. An explicit ``since`` makes this a backfill: it picks up old
     corrections and late orders, and leaves the other stored orders of that range alone.
     """
+    since = None if since is None else as_date(since)
     store = warehouse.raw_store
     before = store.read()
     if today is not None:

@@ -37,7 +37,7 @@ def update_totals(warehouse: Warehouse) -> None:
         taken_back = _contributions(store.lookup(changes, shown), -1)
         difference = materialize(_add_up(_contributions(changes, 1).union(taken_back)))
         weeks = totals.dates_in(difference)
-        updated = _add_up(totals.read_dates(weeks).unionByName(difference))
+        updated = _add_up(totals.read().where(totals.on_dates(weeks)).unionByName(difference))
         totals.replace_dates(weeks, updated, store_revision=revision)
 
 

@@ -40,9 +40,10 @@ def _fit_appeal(pairs: DataFrame, tolerance: float) -> DataFrame:
     no_sweeps = F.array().cast("array<struct<target: double, miss: double>>")
     guess = pairs.groupBy("product_name").agg(F.avg("cnt").alias("appeal"), no_sweeps.alias("sweeps"))
     accepted, likelihood, remembered = guess, -math.inf, 0
+    measures = _fit_measures()
     for _ in range(MAX_SWEEPS):
         swept = materialize(_sweep(pairs, guess))
-        fit = swept.agg(*_fit_measures()).first()
+        fit = swept.agg(*measures).first()
         if fit.worst_miss is None or fit.worst_miss <= math.log1p(tolerance):
             return swept.select("product_name", "appeal")
         if remembered <= 1 or fit.likelihood >= likelihood:

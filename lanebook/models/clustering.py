@@ -17,7 +17,8 @@ def with_cluster(points: DataFrame, coordinates: str, clusters: int, starts: int
 
     One start can end in a poor local optimum or leave a cluster empty, so the best of several is kept.
     """
-    if clusters < 2 or points.isEmpty():
+    clusters = min(clusters, points.select(coordinates).distinct().count())
+    if clusters < 2:
         return points.withColumn("cluster", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col(coordinates)))
     attempts = [KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=1e-6) for seed in range(starts)]

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node is replaced by the member of its neighbourhood with the least hash. That shrinks
-any graph by a constant factor on average, so even a long chain takes a logarithmic number of passes,
-and each pass handles fewer edges than the one before.
+In each pass every node is replaced by the first member of its neighbourhood in some order. A random order
+shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic number of
+passes, each with fewer edges than the last. Every order is used twice, which collapses a star of any size,
+and the first is the nodes' own order, which settles most real groups at once.
 """
 
 from itertools import count
@@ -37,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_without_loops_or_repeats(edges))
     passes = []
-    for seed in count():
-        passes.append(materialize(_representatives(edges, seed)))
+    for pass_no in count():
+        passes.append(materialize(_representatives(edges, seed=pass_no // 2)))
         edges = materialize(_without_loops_or_repeats(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])))
         if edges.isEmpty():
             break
@@ -55,8 +56,9 @@ def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
+    """For each node, the first among itself and its neighbours: by hash, or by value for seed 0."""
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 

@@ -1,5 +1,8 @@
 """Checks on what the vendor delivers: faulty orders, lost pages, corrections and late arrivals."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,11 +10,12 @@ from lanebook.functions import vendor
 from lanebook.functions.clock import business_date, wall_clock
 from lanebook.functions.measures import money
 from lanebook.functions.numbers import is_number
-from lanebook.functions.text import is_missing, names_where, non_empty
+from lanebook.functions.text import is_missing, names_where
 from lanebook.operators.book import latest_day, normalize_orders, shipped_orders
 from lanebook.operators.orders import latest_orders
 from lanebook.operators.sequences import runs
 from lanebook.schemas import LONG, MONEY, ORDER_FIELDS, RAW_ORDER
+from lanebook.sources.parallelism import computed_once
 
 # The most that one request can fetch: this many pages of this many orders.
 MAX_PAGES = 60
@@ -23,7 +27,7 @@ _PRICES = ["spzj", "zfje", "ddzj"]
 def faulty_orders(feed: DataFrame, locations: DataFrame) -> DataFrame:
     """The received rows that the book would drop or fill with defaults, unchanged, with their ``faults``."""
     listed = locations.select(F.col("machine_code").alias("jqbh"), F.lit(True).alias("listed"))
-    numbers = F.array(*[non_empty(name) for name in [*_PRICES, "spsl"]])
+    bad_numbers = [(F.col(name) != "") & ~is_number(name) for name in [*_PRICES, "spsl"]]
     faults = names_where(
         {
             "no_key": vendor.order_key() == "",
@@ -32,11 +36,11 @@ def faulty_orders(feed: DataFrame, locations: DataFrame) -> DataFrame:
             "unknown_machine": F.isnull("listed"),
             "no_product": is_missing("extend2"),
             "no_price": F.concat_ws("", *_PRICES) == "",
-            "bad_number": F.exists(numbers, lambda number: ~is_number(number)),
+            "bad_number": reduce(or_, bad_numbers),
             "unknown_status": vendor.known_status().isNull(),
         }
     )
-    checked = feed.join(listed, "jqbh", "left").select(*feed.columns, faults.alias("faults"))
+    checked = feed.join(listed, "jqbh", "left").select(*feed.columns, computed_once(faults).alias("faults"))
     return checked.where(F.size("faults") > 0)
 
 

@@ -14,15 +14,17 @@ from lanebook.scratch import materialize
 
 def repeated_order_numbers(book: DataFrame) -> DataFrame:
     """The order numbers with several rows, and the ``excess_rev`` that their exact copies add."""
-    variants = book.where(F.col("order_number") != "").groupBy(*BOOK_COLUMNS).agg(F.count("*").alias("copies"))
+    # Finding the repeated numbers first keeps the whole rows of all other orders out of the shuffle.
+    counts = book.where(F.col("order_number") != "").groupBy("order_number").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("order_number"))
+    variants = book.join(repeated, "order_number", "left_semi").groupBy(*BOOK_COLUMNS).agg(F.count("*").alias("copies"))
     excess = F.when(is_shipped(), F.col("price_eur") * (F.col("copies") - 1))
-    numbers = variants.groupBy("order_number").agg(
+    return variants.groupBy("order_number").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),
         F.count_distinct("machine_code").alias("machines"),
         money(excess).alias("excess_rev"),
     )
-    return numbers.where(F.col("copies") > 1)
 
 
 def order_identity_groups(store: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Order-dependent operators that never send all rows of a key to one task.
+"""Order-dependent operators that never send all rows of a large key to one task.
 
 A window partitioned by machine or order key fails when that key holds a third of the table. These
-operators cut a key's rows into consecutive chunks, work on the chunks in parallel, and pass only one
-summary row per chunk through a window over the key.
+operators therefore count the rows of each key first. Ordinary keys take a plain window and one shuffle.
+A large key is cut into consecutive chunks that are worked on in parallel, and only one summary row per
+chunk passes through a window over the key.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,34 +19,36 @@ from lanebook.scratch import materialize
 # Keys with more rows than this are cut into chunks.
 LARGE_KEY_ROWS = 10_000
 
-# A timeline has one point per distinct time, so a week of whole seconds is at most 604,800 rows.
-TIMELINE_CHUNK_SECONDS = 7 * SECONDS_PER_DAY
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def runs(
-    rows: DataFrame,
-    keys: list[str],
-    position: Column,
-    value: Column,
-    sums: Sequence[str] = (),
-    large_key_rows: int = LARGE_KEY_ROWS,
-) -> DataFrame:
+def _by_key_size(rows: DataFrame, keys: list[str], ordinary: Transform, large: Transform) -> DataFrame:
+    """Apply ``ordinary`` to the rows of most keys and ``large``, which gives the same result, to the rest."""
+    sizes = rows.groupBy(*keys).count()
+    large_keys = materialize(sizes.where(F.col("count") > LARGE_KEY_ROWS).select(*keys))
+    if large_keys.isEmpty():
+        return ordinary(rows)
+    return ordinary(attach(rows, large_keys, keys, "left_anti")).unionByName(
+        large(attach(rows, large_keys, keys, "left_semi"))
+    )
+
+
+def runs(rows: DataFrame, keys: list[str], position: Column, value: Column, sums: Sequence[str] = ()) -> DataFrame:
     """The maximal runs of one ``value`` in each key's rows, ordered by ``position`` and then ``value``.
 
     A run has the ``keys``, its ``run_no`` from 1, its ``value``, its ``first`` and ``last`` position,
     its number of ``rows`` and the totals of the ``sums`` columns. ``previous_value`` is the value of
-    the run before it and ``next_first`` the first position of the run after it, or null. The keys,
-    the position and the value must not be null; wrap them in a struct if they can be.
-
-    Ordinary keys take one shuffle. Only keys above ``large_key_rows`` pay for being cut and stitched.
+    the run before it and ``next_first`` the first position of the run after it, or null. The position
+    and the value must not be null; wrap them in a struct if they can be.
     """
     totals = ["rows", *sums]
     points = rows.select(*keys, position.alias("position"), value.alias("value"), F.lit(1).alias("rows"), *sums)
-    large = materialize(points.groupBy(*keys).count().where(F.col("count") > large_key_rows).select(*keys))
-    if large.isEmpty():
-        return _runs_within(points, keys, totals)
-    ordinary = _runs_within(points.join(large, keys, "left_anti"), keys, totals)
-    return ordinary.unionByName(_runs_across_chunks(points.join(large, keys, "left_semi"), keys, totals))
+    return _by_key_size(
+        points,
+        keys,
+        lambda ordinary: _runs_within(ordinary, keys, totals),
+        lambda large: _runs_across_chunks(large, keys, totals),
+    )
 
 
 def _summed(totals: list[str]) -> list[Column]:
@@ -91,7 +95,7 @@ def _runs_across_chunks(points: DataFrame, keys: list[str], totals: list[str]) -
         (F.sum(F.col("pieces") - continues_run).over(by_chunk) - F.col("pieces")).alias("runs_before"),
     )
     return (
-        pieces.join(seams, [*keys, "chunk"])
+        attach(pieces, seams, [*keys, "chunk"])
         .groupBy(*keys, (F.col("runs_before") + F.col("run_no")).alias("run_no"), "value")
         .agg(
             F.min("first").alias("first"),
@@ -107,14 +111,24 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+class _Running(NamedTuple):
+    """An aggregate, and how to merge two partial results of it, either of which may be null."""
+
+    aggregate: Callable[[str], Column]
+    merge: Callable[[str, str], Column]
+
+
+_LATEST = _Running(F.max, F.greatest)
+_TOTAL = _Running(F.sum, lambda first, second: F.coalesce(F.col(first) + F.col(second), first, second))
+
+
 def as_of_join(rows: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
     """Add to each row the ``value`` of its key's latest event that is not after the row's ``time``.
 
     Both sides have a wall-clock ``time``. Among events at one time, the greatest value wins.
     """
     dated = events.withColumn("value", F.struct("time", "value"))
-    timeline = _timeline(rows, dated, keys, F.max, F.greatest)
-    return attach(rows, timeline, [*keys, "time"]).withColumn("value", F.col("value.value"))
+    return _with_running(rows, dated, keys, _LATEST).withColumn("value", F.col("value.value"))
 
 
 def sum_between(rows: DataFrame, events: DataFrame, keys: list[str], after: Column, through: Column) -> DataFrame:
@@ -127,40 +141,38 @@ def sum_between(rows: DataFrame, events: DataFrame, keys: list[str], after: Colu
         F.struct(after.alias("time"), F.lit(-1).alias("sign")),
         F.struct(F.greatest(after, through).alias("time"), F.lit(1).alias("sign")),
     )
-    probes = rows.select("*", F.inline(ends))
-    timeline = _timeline(probes, events, keys, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
-    at_ends = attach(probes, timeline, [*keys, "time"])
-    return at_ends.groupBy(*rows.columns).agg(F.sum(F.col("sign") * F.col("value")).alias("value"))
-
-
-def _timeline(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: list[str],
-    aggregate: Callable[[str], Column],
-    merge: Callable[[str, str], Column],
-) -> DataFrame:
-    """The ``aggregate`` of each key's event values up to each distinct ``time`` of the probes."""
-    asked = probes.select(*keys, "time", F.lit(True).alias("asked"))
-    points = (
-        events.select(*keys, "time", "value")
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(F.struct(*keys).alias("key"), "time")
-        .agg(aggregate("value").alias("value"), F.max("asked").alias("asked"))
-        .withColumn("chunk", time_slot(F.col("time"), TIMELINE_CHUNK_SECONDS))
+    at_ends = _with_running(rows.select("*", F.inline(ends)), events, keys, _TOTAL)
+    return at_ends.groupBy(*rows.columns).agg(F.sum(F.col("sign") * F.zeroifnull("value")).alias("value"))
+
+
+def _with_running(probes: DataFrame, events: DataFrame, keys: list[str], running: _Running) -> DataFrame:
+    """Add to each probe, as ``value``, the aggregate of its key's event values up to its ``time``."""
+    timeline = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        events.select(*keys, "time", "value"), allowMissingColumns=True
     )
-    earlier_chunks = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        points.groupBy("key", "chunk")
-        .agg(aggregate("value").alias("value"), F.max("asked").alias("asked"))
-        .withColumn("carried", aggregate("value").over(earlier_chunks))
-        .where("asked")
-        .select("key", "chunk", "carried")
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("value", running.aggregate("value").over(Window.partitionBy(*keys).orderBy("time")))
+
+    def day_by_day(rows: DataFrame) -> DataFrame:
+        return attach(rows.drop("value"), _running_across_days(rows, keys, running), [*keys, "time"])
+
+    return _by_key_size(timeline, keys, in_one_window, day_by_day).where("is_probe").drop("is_probe")
+
+
+def _running_across_days(timeline: DataFrame, keys: list[str], running: _Running) -> DataFrame:
+    """The running value at each distinct time. A chunk is one day, so at most 86,400 whole seconds."""
+    points = materialize(
+        timeline.groupBy(*keys, "time")
+        .agg(running.aggregate("value").alias("value"))
+        .withColumn("day", time_slot(F.col("time"), SECONDS_PER_DAY))
     )
-    within_chunk = Window.partitionBy("key", "chunk").orderBy("time")
-    return (
-        points.withColumn("running", aggregate("value").over(within_chunk))
-        .where("asked")
-        .join(carried, ["key", "chunk"])
-        .select("key.*", "time", merge("carried", "running").alias("value"))
+    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        points.groupBy(*keys, "day")
+        .agg(running.aggregate("value").alias("value"))
+        .select(*keys, "day", running.aggregate("value").over(earlier_days).alias("before_day"))
     )
+    so_far = running.aggregate("value").over(Window.partitionBy(*keys, "day").orderBy("time"))
+    both = attach(points.withColumn("in_day", so_far), carried, [*keys, "day"])
+    return both.select(*keys, "time", running.merge("before_day", "in_day").alias("value"))

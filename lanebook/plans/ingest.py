@@ -18,16 +18,16 @@ FIRST_WINDOW_START = dt.date(2026, 5, 19)
 
 def read_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders in the landed responses, by page and position. Unreadable responses are set aside."""
-    decoded = decode_pages(load(spark, data_dir, "order_pages"))
-    quarantine.set_aside_pages(Warehouse.temporary(spark), "order_pages", decoded)
-    return page_orders(decoded)
+    pages = load(spark, data_dir, "order_pages")
+    quarantine.set_aside_pages(Warehouse.temporary(spark), "order_pages", pages)
+    return page_orders(pages)
 
 
 def read_stock_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock entries in the landed responses, by page and position. Unreadable responses are set aside."""
-    decoded = decode_pages(load(spark, data_dir, "stock_pages"))
-    quarantine.set_aside_pages(Warehouse.temporary(spark), "stock_pages", decoded)
-    return page_stock(decoded)
+    pages = load(spark, data_dir, "stock_pages")
+    quarantine.set_aside_pages(Warehouse.temporary(spark), "stock_pages", pages)
+    return page_stock(pages)
 
 
 def import_json_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lanebook.operators.stock import stock_view
 from lanebook.schemas import BOOK_COLUMNS
 from lanebook.sources.inputs import load
+from lanebook.sources.parallelism import spread
 from lanebook.sources.warehouse import Warehouse
 
 
 def warehouse_with_store(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse that starts from a saved copy of the data folder's raw store."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.raw_store.replace(load(spark, data_dir, "raw_store"))
+    warehouse.raw_store.replace(spread(load(spark, data_dir, "raw_store"), "order_key"))
     return warehouse
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lanebook.functions.text import percent_decode
 from lanebook.schemas import EXPORT_FIELDS, EXPORT_LINES, EXPORT_RECORD, LONG
+from lanebook.sources.parallelism import computed_once, spread
 from lanebook.sources.positions import block_columns, number_rows
 from lanebook.sources.storage import StoragePath
 
@@ -34,20 +35,26 @@ _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}\z"
 def export_rows(lines: DataFrame) -> DataFrame:
     """The records of all order exports among ``lines``, as written, with empty fields as null."""
     record = F.from_csv("line_text", EXPORT_RECORD.simpleString(), {"escape": '"'})
-    well_formed = _data_lines(lines).where(F.col("line_text").rlike(_RECORD))
+    well_formed = _data_lines(lines).where("is_record")
     return well_formed.withColumn("record", record).select("source_file", "line_no", "record.*")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines that are neither blank nor a record: a wrong field count or an unclosed quote."""
-    text = F.col("line_text")
-    return _data_lines(lines).where((text != "") & ~text.rlike(_RECORD))
+    return _data_lines(lines).where(~F.col("is_record")).drop("is_record")
+
+
+def _is_record(text: Column) -> Column:
+    """Most lines have no quotes, and counting their commas is several times faster than the pattern."""
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return F.when(text.contains('"'), text.rlike(_RECORD)).otherwise(commas == len(EXPORT_FIELDS) - 1)
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
     name = F.col("source_file")
     is_export = name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)
-    return lines.where(is_export & ~F.col("line_no").isin(*HEADING_LINES))
+    data = lines.where(is_export & ~F.col("line_no").isin(*HEADING_LINES) & (F.col("line_text") != ""))
+    return spread(data, "source_file", "line_no").withColumn("is_record", computed_once(_is_record(F.col("line_text"))))
 
 
 def scan_exports(spark: SparkSession, folder: str) -> DataFrame:

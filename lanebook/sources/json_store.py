@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import parse_date
-from lanebook.functions.json_text import parse_document
+from lanebook.functions.json_text import is_complete_object, parse_document
 from lanebook.functions.text import percent_decode
 from lanebook.operators.keyed import last_per_key
 from lanebook.schemas import RAW_ORDER
+from lanebook.sources.parallelism import computed_once, spread
 
 DOCUMENT = "orders map<string, string>, fetched_through string"
 
@@ -20,12 +21,13 @@ def scan_store_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreadable_store_files(files: DataFrame) -> DataFrame:
     """The names of the files that are not one complete JSON object."""
-    return files.where(parse_document(F.col("body"), "fetched_through string").isNull()).select("file_name")
+    checked = spread(files, "file_name").withColumn("readable", computed_once(is_complete_object(F.col("body"))))
+    return checked.where(~F.col("readable")).select("file_name")
 
 
 def stored_orders(files: DataFrame) -> DataFrame:
     """One raw store from many overlapping copies: each order as its most recently fetched copy has it."""
-    documents = files.select("file_name", parse_document(F.col("body"), DOCUMENT).alias("document"))
+    documents = spread(files, "file_name").withColumn("document", computed_once(parse_document(F.col("body"), DOCUMENT)))
     copies = documents.select(
         "file_name",
         parse_date(F.col("document.fetched_through")).alias("fetched_through"),

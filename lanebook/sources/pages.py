@@ -8,9 +8,10 @@ never fail a job.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanebook.functions.json_text import parse_document
+from lanebook.functions.json_text import is_complete_object, parse_document
 from lanebook.functions.numbers import to_whole_number
 from lanebook.schemas import RAW_ORDER, RAW_STOCK_ENTRY
+from lanebook.sources.parallelism import computed_once, spread
 
 # The response code of an expired session.
 SESSION_EXPIRED = "S9999"
@@ -20,36 +21,36 @@ ENVELOPE = "code string, data struct<total: string, list: array<string>, data: a
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``content``, the envelope's data; or, if it is unreadable, its ``problem``."""
-    # A generator is evaluated once per row, whereas a plain column is copied into every filter on it.
-    parsed = pages.withColumn("envelope", F.explode(F.array(parse_document(F.col("body"), ENVELOPE))))
+    """Add each page's ``content``: the envelope's data, or null if the page is unreadable."""
+    envelope = computed_once(parse_document(F.col("body"), ENVELOPE))
+    content = F.when(~F.col("envelope.code").eqNullSafe(SESSION_EXPIRED), F.col("envelope.data"))
+    return spread(pages, "page_id").withColumn("envelope", envelope).withColumn("content", content).drop("envelope")
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The pages to set aside, with their bodies and their ``problem``."""
     problem = (
         F.when(F.isnull("body"), "no_body")
-        .when(F.isnull("envelope"), "not_json")
-        .when(F.col("envelope.code") == SESSION_EXPIRED, "session_expired")
+        .when(~is_complete_object(F.col("body")), "not_json")
+        .when(F.from_json("body", "code string")["code"] == SESSION_EXPIRED, "session_expired")
     )
-    content = F.when(F.isnull("problem"), F.col("envelope.data"))
-    return parsed.withColumn("problem", problem).withColumn("content", content).drop("envelope")
-
-
-def unreadable_pages(decoded: DataFrame) -> DataFrame:
-    """The decoded pages to set aside, with their bodies."""
-    return decoded.where(F.isnotnull("problem")).select("page_id", "batch_seq", "problem", "body")
+    checked = spread(pages, "page_id").select("page_id", "batch_seq", computed_once(problem).alias("problem"), "body")
+    return checked.where(F.isnotnull("problem"))
 
 
-def page_orders(decoded: DataFrame) -> DataFrame:
-    """Every raw order in the decoded pages, repeats included, with its page and position."""
-    entries = _entries(decoded, F.col("content.data")).withColumn("order", F.from_json("entry", RAW_ORDER))
+def page_orders(pages: DataFrame) -> DataFrame:
+    """Every raw order in the pages, repeats included, with its page and position."""
+    entries = _entries(pages, F.col("content.data")).withColumn("order", F.from_json("entry", RAW_ORDER))
     return entries.select("page_id", "row_no", "batch_seq", "page_no", "order.*")
 
 
-def page_stock(decoded: DataFrame) -> DataFrame:
-    """Every stock entry in the decoded pages. The vendor puts them under ``list`` or else ``data``."""
+def page_stock(pages: DataFrame) -> DataFrame:
+    """Every stock entry in the pages. The vendor puts them under ``list`` or else ``data``."""
     listed = F.when(F.size("content.list") > 0, F.col("content.list")).otherwise(F.col("content.data"))
-    entries = _entries(decoded, listed).withColumn("stock", F.from_json("entry", RAW_STOCK_ENTRY))
+    entries = _entries(pages, listed).withColumn("stock", F.from_json("entry", RAW_STOCK_ENTRY))
     raw = entries.select("page_id", "row_no", "batch_seq", "stock.*")
     return raw.withColumns({"kcsl": to_whole_number("kcsl"), "kcrl": to_whole_number("kcrl")})
 
 
-def _entries(decoded: DataFrame, array: Column) -> DataFrame:
-    return decoded.select("page_id", "batch_seq", "page_no", F.posexplode(array).alias("row_no", "entry"))
+def _entries(pages: DataFrame, array: Column) -> DataFrame:
+    return decode_pages(pages).select("page_id", "batch_seq", "page_no", F.posexplode(array).alias("row_no", "entry"))

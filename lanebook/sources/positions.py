@@ -27,6 +27,6 @@ def number_rows(rows: DataFrame, name: str, *, per_file: bool, **file_columns: C
     blocks = pinned.groupBy(*BLOCK).agg(F.count("*").alias("rows"), F.max("read_id").alias("last_id"))
     in_order = (Window.partitionBy("file_path") if per_file else Window).orderBy(*BLOCK)
     shift = (F.sum("rows").over(in_order) - F.col("last_id")).alias("shift")
-    shifts = blocks.select(*BLOCK, shift).withColumns(file_columns)
+    shifts = materialize(blocks.select(*BLOCK, shift).withColumns(file_columns))
     numbered = pinned.join(shifts, BLOCK).withColumn(name, F.col("read_id") + F.col("shift"))
     return numbered.drop(*BLOCK, "read_id", "shift")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lanebook.operators.keyed import last_per_key
 from lanebook.operators.orders import ARRIVAL, latest_orders, upsert_orders
 from lanebook.schemas import DATE, INT, LONG, RAW_STORE, schema_of
+from lanebook.scratch import materialize, scratch_scope
 from lanebook.sources.tables import Table
 
 STORED_ORDER = schema_of(RAW_STORE, arrival_id=LONG, row_no=INT, revision=LONG)
@@ -35,21 +36,22 @@ class RawStore:
         base, updates = version.folders[:1], version.folders[1:]
         orders = self.table.scan(base)
         if updates:
-            orders = upsert_orders(orders, _latest_revisions(self.table.scan(updates)))
+            orders = upsert_orders(orders, self._latest_in(updates))
         if fetched_through := version.notes.get("fetched_through"):
             orders = orders.withColumn("fetched_through", F.lit(fetched_through).cast(DATE))
         return orders
 
     def lookup(self, keys: DataFrame, revision: int) -> DataFrame:
         """The orders with one of the order keys in ``keys``, as they stood at ``revision``."""
-        history = self.table.read().where(F.col("revision") <= revision)
-        return _latest_revisions(history.join(keys.select("order_key"), "order_key", "left_semi"))
+        earlier, _ = self._folders_split_at(revision)
+        return _latest_revisions(self.table.scan(earlier).join(keys.select("order_key"), "order_key", "left_semi"))
 
     def changes_since(self, revision: int | None) -> DataFrame | None:
         """The orders saved after ``revision``, or ``None`` if the store no longer knows and all must be read."""
         if revision is None or revision < self.table.note("base_revision", 0):
             return None
-        return _latest_revisions(self.table.read().where(F.col("revision") > revision))
+        _, later = self._folders_split_at(revision)
+        return self._latest_in(later)
 
     def replace(self, orders: DataFrame) -> None:
         """Make ``orders``, one row per key, the whole store."""
@@ -69,16 +71,26 @@ class RawStore:
 
         The store then ends up the same however the arrivals are split, ordered or repeated.
         """
-        stored = self.lookup(arrivals.select("order_key").distinct(), self.revision())
-        positions = stored.select("order_key", F.struct(*ARRIVAL).alias("stored_at"))
-        is_newer = F.isnull("stored_at") | (F.struct(*ARRIVAL) > F.col("stored_at"))
-        newer = latest_orders(arrivals).join(positions, "order_key", "left").where(is_newer)
-        self.upsert(newer, fetched_through, **progress)
+        with scratch_scope(self.table.spark):
+            latest = materialize(latest_orders(arrivals))
+            stored = self.lookup(latest, self.revision()).select("order_key", F.struct(*ARRIVAL).alias("stored_at"))
+            is_newer = F.isnull("stored_at") | (F.struct(*ARRIVAL) > F.col("stored_at"))
+            self.upsert(latest.join(stored, "order_key", "left").where(is_newer), fetched_through, **progress)
 
     def compact(self) -> None:
         """Fold the refreshes into the base table. The orders do not change, and reads get cheaper."""
         self.table.replace(self.read(), base_revision=self.revision())
 
+    def _folders_split_at(self, revision: int) -> tuple[list[str], list[str]]:
+        """The folders up to ``revision`` and those after it. Each revision since the base added one."""
+        version = self.table.version()
+        cut = len(version.folders) - (version.notes.get("revision", 0) - revision)
+        return version.folders[:cut], version.folders[cut:]
+
+    def _latest_in(self, folders: list[str]) -> DataFrame:
+        rows = self.table.scan(folders)
+        return _latest_revisions(rows) if len(folders) > 1 else rows
+
 
 def _latest_revisions(history: DataFrame) -> DataFrame:
     return last_per_key(history, ["order_key"], ["revision"])

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,11 @@ class StoragePath:
     spark: SparkSession
     uri: str
 
+    @classmethod
+    def of_input(cls, spark: SparkSession, encoded_uri: str) -> "StoragePath":
+        """The path of one of a DataFrame's ``inputFiles``."""
+        return cls(spark, unquote(encoded_uri))
+
     def __truediv__(self, child: str) -> "StoragePath":
         return StoragePath(self.spark, posixpath.join(self.uri, child))
 
@@ -32,6 +38,11 @@ class StoragePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getLen()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -12,7 +12,7 @@ from lanebook.jobs.totals import update_totals
 from lanebook.operators.orders import feed_arrivals, page_arrivals
 from lanebook.session import run_together
 from lanebook.sources.inputs import watch_input
-from lanebook.sources.pages import decode_pages, page_orders
+from lanebook.sources.pages import page_orders
 from lanebook.sources.warehouse import Warehouse
 from lanebook.streaming.runner import start_stream
 
@@ -42,11 +42,10 @@ def stream_pages(
     """Like ``stream_feed``, for landed vendor responses. Unreadable ones are quarantined."""
 
     def merge(pages: DataFrame) -> None:
-        decoded = decode_pages(pages)
         run_together(
             warehouse.spark,
-            lambda: warehouse.raw_store.upsert_newer(page_arrivals(page_orders(decoded))),
-            lambda: set_aside_pages(warehouse, "order_pages", decoded),
+            lambda: warehouse.raw_store.upsert_newer(page_arrivals(page_orders(pages))),
+            lambda: set_aside_pages(warehouse, "order_pages", pages),
         )
         _follow(warehouse, followers)
 

@@ -8,6 +8,7 @@ from lanebook.operators.keyed import last_per_key, overall
 from lanebook.operators.stock import SLOT, newest_refresh, stock_readings, with_label
 from lanebook.operators.stock_history import level_changes, stock_levels
 from lanebook.schemas import INSTANT, INT, LONG, STOCK, TEXT, schema_of
+from lanebook.scratch import materialize
 from lanebook.sources.inputs import watch_input
 from lanebook.sources.tables import Table
 from lanebook.sources.warehouse import Warehouse
@@ -69,7 +70,7 @@ def stream_alerts(warehouse: Warehouse, folder: str, interval: str | None = None
         newest = unseen.agg(F.max("batch_seq")).first()[0]
         if newest is None:
             return
-        levels = stock_levels(unseen).unionByName(last_levels.read(), allowMissingColumns=True)
+        levels = materialize(stock_levels(unseen)).unionByName(last_levels.read(), allowMissingColumns=True)
         alerts.append(_not_yet_in(alerts, level_changes(levels)), last_batch_seq=newest)
         last_levels.replace(last_per_key(levels.to(LAST_LEVELS), SLOT, ["batch_seq"]), last_batch_seq=newest)
 

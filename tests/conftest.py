@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from lanebook.session import get_session
 from lanebook.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +31,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def large_fleet(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_rows(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["large_fleet", "odd_rows", "empty_tables"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -102,7 +102,7 @@ class _Maker:
             "zfsj": self.time_text(last_day),
             "cjsj": self.time_text(last_day),
             "jqbh": self.pick([*MACHINES, None]),
-            "extend2": name and name + self.pick([":7", " :　12 ", ":", ":1234", "", "\n:ā"]),
+            "extend2": name and name + self.pick([":7", " :\u300012 ", ":", ":1234", "", "\n:ā"]),
             "extend5": self.pick(["17", "\t17 ", "12345", " ", "", None]),
             **{name: self.number() for name in ("spzj", "zfje", "ddzj", "spsl")},
             "showchzt": self.pick(VENDOR_STATUSES),
@@ -115,7 +115,7 @@ class _Maker:
             "spmc": self.pick(NAMES),
             "kcsl": self.pick([0, 0, 0, 1, 5, 6, 30, -1, None, 2_147_483_647, -2_147_483_648]),
             "kcrl": self.pick([20, 20, 20, 0, -4, None, 2_147_483_647]),
-            "dwmc": self.pick(["Depot", "　Gate B ", " ", "", None]),
+            "dwmc": self.pick(["Depot", "\u3000Gate B ", " ", "", None]),
         }
 
     def feed(self, count: int, make_row) -> list[dict]:

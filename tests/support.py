@@ -2,10 +2,13 @@
 
 import datetime as dt
 import inspect
+import io
+import json
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 from pkgutil import iter_modules
@@ -20,6 +23,8 @@ from pyspark.sql.types import StructType
 
 import lanebook.plans
 from lanebook.schemas import INPUT_TABLES
+from lanebook.sources.tables import Publication
+from lanebook.sources.warehouse import Warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -92,6 +97,41 @@ def reading(arrival_id: int, batch_seq: int, remaining: int | None, **others) ->
     return {"arrival_id": arrival_id, "batch_seq": batch_seq, "fetched_at": fetched_at} | entry | others
 
 
+def page(page_id: int, entries: list | None = None, **others) -> dict:
+    """A landed vendor response that holds ``entries``, unless another ``body`` is given."""
+    body = json.dumps({"code": "H0000", "data": {"data": entries}})
+    return {"page_id": page_id, "batch_seq": 1, "fetched_at": utc("2026-05-20 09:00:00"), "body": body} | others
+
+
+def export_line(number: str, paid: str = "2026-05-04 10:00:00") -> str:
+    """A well-formed line of an export."""
+    return f"1,Shop,M1,M1,{number},7,17,Tea,2.5,2.5,0,{paid},Goods Shipped,,,,,{number},{number},2.5,{paid},1"
+
+
+def key_of(order: dict) -> str:
+    return order["uuid"] or order["ddbh"] or ""
+
+
+def time_text(order: dict) -> str:
+    return order["zfsj"] or order["cjsj"] or ""
+
+
+def paid_on(order: dict) -> dt.date | None:
+    try:
+        return dt.datetime.strptime(time_text(order)[:19], "%Y-%m-%d %H:%M:%S").date()
+    except ValueError:
+        return None
+
+
+@cache
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def sales_in(data_dir: str) -> list[dict]:
+    return [row for row in read_rows(data_dir, "order_book") if row["shipping_status"] == "Goods Shipped"]
+
+
 def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
@@ -113,6 +153,17 @@ def data_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def published(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current version of any table of a warehouse."""
+    return warehouse.spark.read.parquet(*Publication(warehouse.spark, warehouse.path(name)).paths())
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

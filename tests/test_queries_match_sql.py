@@ -1,28 +1,22 @@
 """Every ready-made query that SQL can state gives what its SQL gives."""
 
+import re
+
 import pytest
 
-from tests.odd_tables import odd_tables
-from tests.support import assert_same_table, data_folder, queries_with_sql, run_sql, settings
+from tests.support import assert_same_table, plan_of, queries_with_sql, run_sql, settings
 
 QUERIES = queries_with_sql()
+READ_AN_EXPORT_FOLDER = ["consolidate_exports", "read_export_files"]
 
 
 def check(spark, name, data_dir):
     query, statement = QUERIES[name]
-    result = query(spark, str(data_dir)).toArrow()
-    assert_same_table(result, run_sql(statement, data_dir))
-    return result
-
-
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="module")
-def odd_rows(tmp_path_factory):
-    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    result = query(spark, str(data_dir))
+    rows = result.toArrow()
+    assert_same_table(rows, run_sql(statement, data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    return rows
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -36,6 +30,12 @@ def test_on_odd_rows_in_a_zone_with_clock_changes(spark, odd_rows, name):
         check(spark, name, odd_rows)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in READ_AN_EXPORT_FOLDER])
 def test_on_empty_tables(spark, empty_tables, name):
     check(spark, name, empty_tables)
+
+
+@pytest.mark.parametrize("name", READ_AN_EXPORT_FOLDER)
+def test_a_folder_without_exports_is_an_error(spark, empty_tables, name):
+    with pytest.raises(FileNotFoundError):
+        check(spark, name, empty_tables)

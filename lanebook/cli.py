@@ -18,6 +18,7 @@ from lanebook.schemas import BOOK_COLUMNS, INPUT_TABLES
 from lanebook.session import get_session
 from lanebook.sources.inputs import no_rows, read_input
 from lanebook.sources.json_store import scan_store_files
+from lanebook.sources.pages import scan_page_files
 from lanebook.sources.tables import Publication
 from lanebook.sources.warehouse import Warehouse, WarehouseBusy
 from lanebook.streaming.exports import stream_exports
@@ -33,6 +34,7 @@ Command = Callable[[Warehouse, Arguments], DataFrame | None]
 _OPTIONS = {
     "--order-pages": {"required": True, "help": "Parquet table of landed order responses"},
     "--stock-pages": {"required": True, "help": "Parquet table of landed stock responses"},
+    "--json-files": {"action": "store_true", "help": "responses are files, batch_seq=<n>/page_no=<n>/*.json"},
     "--order-feed": {"required": True, "help": "Parquet table of decoded orders"},
     "--stock-feed": {"required": True, "help": "Parquet table of decoded stock lists"},
     "--machine-locations": {"help": "Parquet table of machine_code and location"},
@@ -67,6 +69,10 @@ def _input(warehouse: Warehouse, args: Arguments, table: str) -> DataFrame:
     return read_input(warehouse.spark, path, table) if path else no_rows(warehouse.spark, INPUT_TABLES[table])
 
 
+def _pages(warehouse: Warehouse, args: Arguments, table: str) -> DataFrame:
+    return scan_page_files(warehouse.spark, getattr(args, table)) if args.json_files else _input(warehouse, args, table)
+
+
 def _locations(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return _input(warehouse, args, "machine_locations")
 
@@ -75,10 +81,10 @@ def _refresher(warehouse: Warehouse, args: Arguments) -> Refresh:
     return Refresh(warehouse, _locations(warehouse, args), args.with_csv)
 
 
-@_command("refresh", "--order-pages", "--since", "--today", "--machine-locations", "--no-csv")
+@_command("refresh", "--order-pages", "--json-files", "--since", "--today", "--machine-locations", "--no-csv")
 def _refresh(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Take new orders from landed responses and publish the book. With --since, backfill."""
-    return _refresher(warehouse, args).from_pages(_input(warehouse, args, "order_pages"), args.since, args.today)
+    return _refresher(warehouse, args).from_pages(_pages(warehouse, args, "order_pages"), args.since, args.today)
 
 
 @_command("refresh-feed", "--order-feed", "--since", "--today", "--machine-locations", "--no-csv")
@@ -87,10 +93,10 @@ def _refresh_feed(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return _refresher(warehouse, args).from_feed(_input(warehouse, args, "order_feed"), args.since, args.today)
 
 
-@_command("refresh-all", "--order-pages", "--stock-pages", "--force", "--machine-locations", "--no-csv")
+@_command("refresh-all", "--order-pages", "--stock-pages", "--json-files", "--force", "--machine-locations", "--no-csv")
 def _refresh_all(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
     """Refresh orders and then stock, unless the stock is under five minutes old."""
-    order_pages, stock_pages = _input(warehouse, args, "order_pages"), _input(warehouse, args, "stock_pages")
+    order_pages, stock_pages = _pages(warehouse, args, "order_pages"), _pages(warehouse, args, "stock_pages")
     return _refresher(warehouse, args).with_stock(order_pages, stock_pages, args.force)
 
 

@@ -1,4 +1,9 @@
-"""What the fields of a raw vendor order mean. Each expression reads ``schemas.ORDER_FIELDS``."""
+"""What the fields of a raw vendor order mean. Each expression reads ``schemas.ORDER_FIELDS``.
+
+Building an expression takes many calls into the JVM, so each is built once and not in every micro-batch.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +22,7 @@ LANE_WIDTH = 3
 PRODUCT_NUMBER_WIDTH = 4
 
 
+@cache
 def order_key() -> Column:
     """What identifies an order: its id, else its number. Orders with neither share the key ''."""
     return F.coalesce(non_empty("uuid"), "ddbh", F.lit(""))
@@ -26,21 +32,25 @@ def _time_text() -> Column:
     return F.coalesce(non_empty("zfsj"), "cjsj")
 
 
+@cache
 def payment_time() -> Column:
     """When the order was paid, or null. The creation time stands in for a missing time, not a bad one."""
     return parse_wall_time(F.substring(_time_text(), 1, 19), padded=False)
 
 
+@cache
 def payment_date() -> Column:
     """The date of a valid payment time."""
     return payment_time().cast(DATE)
 
 
+@cache
 def stated_date() -> Column:
     """The date that the time text begins with, whatever follows. It sets the high-water mark."""
     return parse_date(F.substring(_time_text(), 1, 10))
 
 
+@cache
 def product_and_lane() -> tuple[Column, Column]:
     """The product name and the padded lane. Names may hold colons, so the last colon divides them."""
     text = or_empty("extend2")
@@ -49,28 +59,33 @@ def product_and_lane() -> tuple[Column, Column]:
     return strip(name), zero_pad(strip(or_empty(tail)), LANE_WIDTH)
 
 
+@cache
 def product_number() -> Column:
     """The padded product number."""
     return zero_pad(strip(or_empty("extend5")), PRODUCT_NUMBER_WIDTH)
 
 
+@cache
 def price() -> Column:
     """The line price, else the amount paid unless it is zero, else the order total, else 0."""
     paid = F.when(F.col("zfje").rlike("[1-9]"), to_price("zfje"))
     return F.coalesce(to_price("spzj"), paid, to_price("ddzj"), F.lit(0).cast(PRICE))
 
 
+@cache
 def quantity() -> Column:
     """The number of units, else 0."""
     return F.coalesce(to_whole_number("spsl"), F.lit(0))
 
 
+@cache
 def known_status() -> Column:
     """The book's name for the shipping status, or null if the text is none of the known ones."""
     text = F.col("showchzt")
     return F.coalesce(*[F.when(text.startswith(prefix), name) for prefix, name in STATUS_PREFIXES.items()])
 
 
+@cache
 def shipping_status() -> Column:
     """The translated status. Unknown text is kept, so that reports can show it."""
     return F.coalesce(known_status(), "showchzt", F.lit(""))

@@ -18,7 +18,7 @@ def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, keys: list[str])
 
 def set_aside_pages(warehouse: Warehouse, name: str, pages: DataFrame) -> DataFrame:
     """Quarantine the unreadable ones among landed vendor responses."""
-    return set_aside(warehouse, name, unreadable_pages(pages), ["page_id"])
+    return set_aside(warehouse, name, unreadable_pages(pages).distinct(), ["page_id"])
 
 
 def set_aside_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

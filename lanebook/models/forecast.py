@@ -46,7 +46,8 @@ def forecast_demand(book: DataFrame, held_out_days: int = 0) -> DataFrame:
     )
     days = F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", HORIZON_DAYS))
     level = F.greatest("weighted_qty", F.lit(0)) / F.col("weighted_days")
-    actual = daily.where(F.col("age") < 0).select(*PRODUCT_IN_MACHINE, F.col("order_date").alias("forecast_date"), "qty")
+    held_out = daily.where(F.col("age") < 0)
+    actual = held_out.select(*PRODUCT_IN_MACHINE, F.col("order_date").alias("forecast_date"), "qty")
     return (
         attach(products.where(F.isnotnull("baseline_qty")), _machine_patterns(history), ["machine_code"])
         .withColumn("forecast_date", F.explode(days))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import parse_wall_time
-from lanebook.functions.measures import shipped_revenue
-from lanebook.functions.numbers import same_number
+from lanebook.functions.measures import FAILED, is_shipped, shipped_revenue
+from lanebook.functions.numbers import same_number, to_price
 from lanebook.functions.text import names_where
+from lanebook.operators.book import EXPORT_POSITION
+from lanebook.operators.keyed import first_per_key
 from lanebook.schemas import DATE, EXPORT_FIELDS
 
 # The dropped columns that should not change within a file.
@@ -123,6 +125,22 @@ def reconcile_books(export_book: DataFrame, store_book: DataFrame) -> DataFrame:
     )
 
 
+def unrefunded_failures(exports: DataFrame) -> DataFrame:
+    """The orders that were paid for but failed, and that no copy in any export shows as shipped or refunded."""
+    settled = is_shipped() | F.isnotnull("refund_time") | F.isnotnull("refund_status")
+    copies = exports.where(F.isnotnull("order_number")).select(
+        "order_number",
+        "machine_code",
+        parse_wall_time(F.col("payment_time"), padded=True).alias("payment_time"),
+        to_price("payment_amount").alias("amount"),
+        (F.col("shipping_status") == FAILED).alias("failed"),
+        F.coalesce(settled, F.lit(False)).alias("settled"),
+        *EXPORT_POSITION,
+    )
+    orders = first_per_key(copies, ["order_number"], EXPORT_POSITION, owed=F.max("failed") & ~F.max("settled"))
+    return orders.where(F.col("owed") & (F.col("amount") > 0)).drop("failed", "settled", "owed", "line_no")
+
+
 def export_contributions(book: DataFrame) -> DataFrame:
     """What each source file contributes to a book: rows, date range and shipped revenue."""
     return book.groupBy("source_file").agg(

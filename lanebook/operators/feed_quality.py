@@ -69,6 +69,33 @@ def page_fetch_completeness(decoded_pages: DataFrame) -> DataFrame:
     return requests.withColumn("outcome", outcome)
 
 
+def refetch_plan(decoded_pages: DataFrame) -> DataFrame:
+    """What to do about each request that did not get all its orders.
+
+    A window over the page cap has to be split. If whole pages never came, fetching those ``missing_pages``
+    is enough. Otherwise nothing was answered or orders slipped between pages, and the window is repeated.
+    """
+    delivered = (
+        decoded_pages.where((F.size("content.data") > 0) & F.col("page_no").between(1, MAX_PAGES))
+        .groupBy("request_id")
+        .agg(F.collect_set("page_no").alias("delivered"))
+    )
+    announced = F.filter(F.sequence(F.lit(1), F.lit(MAX_PAGES)), lambda page: (page - 1) * PAGE_SIZE < F.col("total"))
+    action = (
+        F.when(F.col("outcome") == "capped", "split_window")
+        .when(F.size("missing_pages") > 0, "fetch_pages")
+        .otherwise("repeat_window")
+    )
+    return (
+        page_fetch_completeness(decoded_pages)
+        .where(F.col("outcome") != "complete")
+        .join(delivered, "request_id", "left")
+        .withColumn("missing_orders", F.col("total") - F.col("received"))
+        .withColumn("missing_pages", F.array_except(announced, F.coalesce("delivered", F.array())))
+        .select("request_id", "window_start", "window_end", "missing_orders", "missing_pages", action.alias("action"))
+    )
+
+
 def order_change_history(feed: DataFrame) -> DataFrame:
     """Every version of every order, with its period of validity and the fields that changed."""
     keyed = feed.withColumn("order_key", vendor.order_key())

@@ -1,10 +1,10 @@
-"""Signs of trouble in the book: jammed lanes, silent machines and unusual days."""
+"""Signs of trouble in the book: jammed lanes, silent or moved machines, and unusual days."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import SECONDS_PER_HOUR, seconds_between, time_slot
-from lanebook.functions.measures import FAILED, SHIPPED
+from lanebook.functions.measures import FAILED, SHIPPED, is_shipped
 from lanebook.functions.text import zero_pad
 from lanebook.functions.vendor import LANE_WIDTH
 from lanebook.operators.book import shipped_orders, valid_orders
@@ -58,6 +58,21 @@ def machine_silent_periods(book: DataFrame, hours: int = 72) -> DataFrame:
     )
 
 
+def machine_location_history(book: DataFrame) -> DataFrame:
+    """The periods that each machine spent at one location. A move often explains a change in its sales."""
+    located = valid_orders(book).where(F.col("location") != "")
+    earning = located.withColumn("rev", F.when(is_shipped(), F.col("price_eur")))
+    return runs(earning, ["machine_code"], F.col("payment_time"), F.col("location"), sums=["rev"]).select(
+        "machine_code",
+        F.col("run_no").cast("int").alias("period_no"),
+        F.col("value").alias("location"),
+        F.col("first").alias("first_time"),
+        F.col("last").alias("last_time"),
+        F.col("rows").alias("order_lines"),
+        F.zeroifnull("rev").cast(MONEY).alias("rev"),
+    )
+
+
 def unusual_sales_days(book: DataFrame, min_score: float = 3.0) -> DataFrame:
     """The machine-days whose orders are far from the median of the four same weekdays before them.
 

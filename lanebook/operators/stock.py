@@ -95,6 +95,12 @@ def stock_view(raw: DataFrame, book: DataFrame, locations: DataFrame) -> DataFra
     return stock_with_sales(with_label(current_stock(raw), locations), book)
 
 
+def days_of_cover(view: DataFrame) -> DataFrame:
+    """The selling products of a stock view, with the ``days_left`` until they run out at last week's pace."""
+    days_left = F.greatest("remaining", F.lit(0)) / F.col("sold7") * DEMAND_DAYS
+    return view.where(F.col("sold7") > 0).withColumn("days_left", days_left)
+
+
 def rolling_units_sold(book: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
     """What ``sold7`` was on every date on which it covered a sale, up to the book's latest day."""
     daily = (

@@ -73,6 +73,52 @@ def stock_movements(raw: DataFrame, book: DataFrame) -> DataFrame:
     return steps.withColumns({"unexplained": unexplained, "movement": movement}).where(unexplained != 0)
 
 
+def refill_visits(raw: DataFrame) -> DataFrame:
+    """The refreshes that found a machine refilled: how much stock rose, and how many products had run out.
+
+    A rise in stock is proof of a visit whatever the sales say, so this needs no match with the book.
+    """
+    readings = counted_observations(raw).withColumn("before", F.lag("remaining").over(slot_history()).cast("long"))
+    visits = (
+        readings.where(F.col("remaining") > F.greatest("before", F.lit(0)))
+        .where(F.isnotnull("before"))
+        .groupBy("machine_code", "batch_seq")
+        .agg(
+            F.min("fetched_at").alias("seen_at"),
+            F.count("*").alias("products"),
+            F.sum(F.col("remaining") - F.greatest("before", F.lit(0))).alias("units_added"),
+            F.count_if(F.col("before") <= 0).alias("were_sold_out"),
+        )
+    )
+    last_visit = F.lag("seen_at").over(Window.partitionBy("machine_code").orderBy("batch_seq"))
+    return visits.withColumn("hours_since_last", seconds_elapsed(last_visit, "seen_at") / SECONDS_PER_HOUR)
+
+
+def capacity_audit(raw: DataFrame) -> DataFrame:
+    """The products whose configured capacity cannot be right, with the ``most_seen`` units to use instead.
+
+    Capacity is typed in by hand, yet it decides what counts as low and how much to load. The ``finding`` is
+    that it is ``missing``, ``exceeded`` by the stock, or ``oversized``: not even half reached despite a refill.
+    """
+    has_risen = F.col("remaining") > F.lag("remaining").over(slot_history())
+    products = (
+        counted_observations(raw)
+        .withColumn("has_risen", has_risen)
+        .groupBy(*SLOT)
+        .agg(
+            F.max_by("capacity", "batch_seq").alias("capacity"),
+            F.max("remaining").alias("most_seen"),
+            F.count_if("has_risen").alias("refills"),
+        )
+    )
+    finding = (
+        F.when(F.zeroifnull("capacity") <= 0, "missing")
+        .when(F.col("most_seen") > F.col("capacity"), "exceeded")
+        .when((F.col("refills") > 0) & (F.col("most_seen") < F.col("capacity") / 2), "oversized")
+    )
+    return products.withColumn("finding", finding).where(F.isnotnull("finding"))
+
+
 def stockout_episodes(raw: DataFrame, book: DataFrame, usual_days: int = USUAL_SALES_DAYS) -> DataFrame:
     """Each spell of readings at exactly 0, with its ``hours`` and the ``lost_revenue`` at the usual pace."""
     is_out = F.col("remaining") == 0

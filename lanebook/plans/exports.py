@@ -58,3 +58,8 @@ def reconcile_exports_with_store(spark: SparkSession, data_dir: str) -> DataFram
     """Where the book from exports and the book from the raw store disagree."""
     exported = book.normalize_exports(book.first_export_rows(_exports(spark, data_dir)))
     return export_quality.reconcile_books(exported, book.normalize_orders(load(spark, data_dir, "raw_store")))
+
+
+def unrefunded_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed orders whose customers, as far as the exports show, are still owed their money."""
+    return export_quality.unrefunded_failures(_exports(spark, data_dir))

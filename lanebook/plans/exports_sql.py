@@ -112,3 +112,14 @@ RECONCILE_EXPORTS_WITH_STORE = f"""
            CASE WHEN finding = 'differs' THEN differing ELSE [] END AS differing_fields
     FROM compared WHERE finding IS NOT NULL
 """
+
+UNREFUNDED_FAILURES = f"""
+    WITH records AS MATERIALIZED {_RECORDS},
+    owed AS (
+        SELECT order_number FROM records WHERE shipping_status = 'Shipment failed'
+        EXCEPT
+        SELECT order_number FROM records WHERE {sql.IS_SHIPPED} OR coalesce(refund_time, refund_status) IS NOT NULL)
+    SELECT order_number, machine_code, {_PAID_AT} AS payment_time, {sql.price("payment_amount")} AS amount, source_file
+    FROM records SEMI JOIN owed USING (order_number)
+    QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY source_file, line_no) = 1 AND amount > 0
+"""

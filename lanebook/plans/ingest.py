@@ -86,6 +86,11 @@ def page_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.page_fetch_completeness(decode_pages(load(spark, data_dir, "order_pages")))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request that lost orders: fetch the missing pages, repeat the window, or split it."""
+    return feed_quality.refetch_plan(decode_pages(load(spark, data_dir, "order_pages")))
+
+
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved history of every order: the versions that an upsert would overwrite."""
     history = feed_quality.order_change_history(load(spark, data_dir, "order_feed"))

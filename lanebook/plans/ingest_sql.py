@@ -88,6 +88,18 @@ PAGE_FETCH_COMPLETENESS = f"""
     FROM requests LEFT JOIN announced USING (request_id) LEFT JOIN came USING (request_id)
 """
 
+REFETCH_PLAN = f"""
+    SELECT request_id, window_start, window_end, total - received AS missing_orders,
+           CAST(list_filter(generate_series(1, least((coalesce(total, 0) + 49) // 50, 60)),
+                            lambda page: NOT list_contains(coalesce(delivered, []), page)) AS INTEGER[])
+           AS missing_pages,
+           CASE WHEN outcome = 'capped' THEN 'split_window' WHEN len(missing_pages) > 0 THEN 'fetch_pages'
+                ELSE 'repeat_window' END AS action
+    FROM ({PAGE_FETCH_COMPLETENESS})
+    LEFT JOIN (SELECT request_id, list(page_no) AS delivered FROM {sql.PAGE_ORDERS} GROUP BY ALL) USING (request_id)
+    WHERE outcome <> 'complete'
+"""
+
 _CHANGED_FIELDS = sql.names_where(sql.ORDER_FIELDS, "{0} IS DISTINCT FROM lag({0}) OVER arrivals")
 
 ORDER_CHANGE_HISTORY = f"""

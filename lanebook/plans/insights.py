@@ -21,6 +21,11 @@ def machine_silent_periods(spark: SparkSession, data_dir: str, hours: int = 72)
     return machine_health.machine_silent_periods(_book(spark, data_dir), hours)
 
 
+def machine_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each machine stood and when, with what it earned there."""
+    return machine_health.machine_location_history(_book(spark, data_dir))
+
+
 def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine-days whose orders spike or collapse against the usual level for the weekday."""
     return machine_health.unusual_sales_days(_book(spark, data_dir))

@@ -29,6 +29,17 @@ MACHINE_SILENT_PERIODS = f"""
     WHERE silent_seconds > 72 * 3600
 """
 
+MACHINE_LOCATION_HISTORY = f"""
+    WITH islands AS (
+        SELECT *, dense_rank() OVER (PARTITION BY machine_code ORDER BY payment_time, location) AS place,
+               dense_rank() OVER (PARTITION BY machine_code, location ORDER BY payment_time) AS repeat_no
+        FROM order_book WHERE payment_time IS NOT NULL AND location <> '')
+    SELECT machine_code, CAST(row_number() OVER (PARTITION BY machine_code ORDER BY min(place)) AS INTEGER)
+           AS period_no, location, min(payment_time) AS first_time, max(payment_time) AS last_time,
+           count(*) AS order_lines, {sql.money(where=sql.IS_SHIPPED)} AS rev
+    FROM islands GROUP BY machine_code, location, place - repeat_no
+"""
+
 UNUSUAL_SALES_DAYS = f"""
     WITH sales AS {sql.DATED_SALES},
     days AS (

@@ -53,6 +53,11 @@ def rolling_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.rolling_units_sold(_book(spark, data_dir))
 
 
+def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each selling product's stock lasts at last week's pace."""
+    return stock.days_of_cover(load_stock_view(spark, data_dir))
+
+
 def restock_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which machine needs how much of which product to be full, with totals for loading."""
     current = stock.current_stock(_feed(spark, data_dir))
@@ -92,6 +97,16 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_history.stock_movements(_feed(spark, data_dir), _book(spark, data_dir))
 
 
+def refill_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each machine was refilled, how much was added, and whether the visit came too late."""
+    return stock_history.refill_visits(_feed(spark, data_dir))
+
+
+def capacity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lanes whose configured capacity is missing or contradicts the stock seen in them."""
+    return stock_history.capacity_audit(_feed(spark, data_dir))
+
+
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell in which a product was sold out, with the revenue that it probably cost."""
     return stock_history.stockout_episodes(_feed(spark, data_dir), _book(spark, data_dir))

@@ -30,6 +30,10 @@ ROLLING_UNITS_SOLD = f"""
     WHERE product_name IS NOT NULL AND as_of <= {sql.LATEST_DAY} GROUP BY ALL
 """
 
+DAYS_OF_COVER = f"""
+    SELECT *, greatest(remaining, 0) / (sold7 / 7) AS days_left FROM {sql.stock_view(_CURRENT)} WHERE sold7 > 0
+"""
+
 RESTOCK_LIST = f"""
     SELECT *, CAST(sum(shortage) OVER (PARTITION BY machine_code) AS BIGINT) AS machine_shortage,
            CAST(sum(shortage) OVER (PARTITION BY product_code) AS BIGINT) AS product_shortage
@@ -112,6 +116,27 @@ STOCK_MOVEMENTS = f"""
     FROM balanced WHERE unexplained <> 0
 """
 
+REFILL_VISITS = f"""
+    WITH steps AS (SELECT *, lag(greatest(kcsl, 0)) OVER history AS opening FROM {_COUNTED} WINDOW {_HISTORY}),
+    visits AS (
+        SELECT machine_code, batch_seq, min(fetched_at) AS seen_at, count(*) AS products,
+               {sql.total("kcsl - opening")} AS units_added, count(*) FILTER (opening = 0) AS were_sold_out
+        FROM steps WHERE kcsl > opening GROUP BY ALL)
+    SELECT *, epoch(seen_at - lag(seen_at) OVER (PARTITION BY machine_code ORDER BY batch_seq)) / 3600
+              AS hours_since_last
+    FROM visits
+"""
+
+CAPACITY_AUDIT = f"""
+    WITH products AS (
+        SELECT machine_code, product_code, last(kcrl ORDER BY batch_seq) AS capacity, max(kcsl) AS most_seen,
+               count(*) FILTER (kcsl > opening) AS refills
+        FROM (SELECT *, lag(kcsl) OVER history AS opening FROM {_COUNTED} WINDOW {_HISTORY}) GROUP BY ALL)
+    SELECT *, CASE WHEN capacity IS NULL OR capacity <= 0 THEN 'missing' WHEN most_seen > capacity THEN 'exceeded'
+                   WHEN refills > 0 AND most_seen / capacity < 0.5 THEN 'oversized' END AS finding
+    FROM products WHERE finding IS NOT NULL
+"""
+
 STOCKOUT_EPISODES = f"""
     WITH numbered AS (
         SELECT *, lead(fetched_at) OVER history AS next_fetched_at,

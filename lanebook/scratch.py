@@ -33,15 +33,19 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts as long as the enclosing ``scratch_scope``, else the application."""
-    return (_scope.get() or shared_folder(spark)).new_session_folder(purpose).uri
+    return _new_folder(spark, purpose).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan of a scratch table."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(rows.sparkSession, "table")
+    rows.write.mode("append").parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> StoragePath:
+    scope = _scope.get()
+    return scope.new_folder(purpose) if scope else shared_folder(spark).new_folder(purpose, remove_at_exit=True)
 
 
 @contextmanager

@@ -27,7 +27,8 @@ def unreadable_store_files(files: DataFrame) -> DataFrame:
 
 def stored_orders(files: DataFrame) -> DataFrame:
     """One raw store from many overlapping copies: each order as its most recently fetched copy has it."""
-    documents = spread(files, "file_name").withColumn("document", computed_once(parse_document(F.col("body"), DOCUMENT)))
+    document = computed_once(parse_document(F.col("body"), DOCUMENT))
+    documents = spread(files, "file_name").withColumn("document", document)
     copies = documents.select(
         "file_name",
         parse_date(F.col("document.fetched_through")).alias("fetched_through"),

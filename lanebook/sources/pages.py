@@ -5,7 +5,7 @@ Throttling, expired sessions and dropped connections make many of them useless;
 never fail a job.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanebook.functions.json_text import is_complete_object, parse_document
@@ -20,6 +20,18 @@ SESSION_EXPIRED = "S9999"
 ENVELOPE = "code string, data struct<total: string, list: array<string>, data: array<string>>"
 
 
+def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses that landed as files, ``batch_seq=<n>/page_no=<n>/*.json``, one per page, as a table of pages."""
+    files = spark.read.schema("value string, batch_seq bigint, page_no int")
+    return files.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        (F.shiftleft("batch_seq", 32) + F.col("page_no")).alias("page_id"),
+        "batch_seq",
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        "page_no",
+        F.col("value").alias("body"),
+    )
+
+
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``content``: the envelope's data, or null if the page is unreadable."""
     envelope = computed_once(parse_document(F.col("body"), ENVELOPE))

@@ -10,6 +10,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -27,7 +29,7 @@ class StoragePath:
         return StoragePath(self.spark, posixpath.join(self.uri, child))
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = getattr(self.spark._jvm, _HADOOP_PATH)(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _matches(self, pattern: str):
@@ -78,21 +80,21 @@ class StoragePath:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.uri)
 
-    def new_session_folder(self, purpose: str) -> "StoragePath":
-        """Make a uniquely named subfolder that is removed when the Spark application ends."""
+    def new_folder(self, purpose: str, *, remove_at_exit: bool = False) -> "StoragePath":
+        """Make a uniquely named subfolder, if asked only for as long as the Spark application runs."""
         folder = self / f"{purpose}-{uuid.uuid4().hex}"
         file_system, path = folder._resolve()
         file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        if remove_at_exit:
+            file_system.deleteOnExit(path)
         return folder
 
     @contextmanager
     def temporary_folder(self, purpose: str) -> Iterator["StoragePath"]:
         """Make a uniquely named subfolder that is removed when the ``with`` block ends."""
-        folder = self / f"{purpose}-{uuid.uuid4().hex}"
-        file_system, path = folder._resolve()
-        file_system.mkdirs(path)
+        folder = self.new_folder(purpose)
         try:
             yield folder
         finally:
-            file_system.delete(path, True)
+            file_system, made_here = folder._resolve()
+            file_system.delete(made_here, True)

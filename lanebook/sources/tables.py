@@ -73,11 +73,14 @@ class Publication:
 
 
 class Table(Publication):
-    """A published Parquet table with a declared schema. One that was never written is empty."""
+    """A published Parquet table with a declared schema. One that was never written is empty.
+
+    Written rows are fitted to the schema by name: other columns are dropped and missing ones are null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path)
-        self.schema = schema
+        self.schema = schema.toNullable()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -99,6 +102,11 @@ class Table(Publication):
         current = self.version()
         self.publish(current, current.folders + self._write(rows), **notes)
 
+    def compact(self) -> None:
+        """Rewrite the many small folders of an appended table as one."""
+        current = self.version()
+        self.publish(current, self._write(self.scan(current.folders)))
+
     def _write(self, rows: DataFrame) -> list[str]:
         name, path = self.draft()
         rows.to(self.schema).write.parquet(path)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanebook.operators.keyed import last_per_key, overall
-from lanebook.operators.stock import SLOT, newest_refresh, stock_readings, with_label
+from lanebook.operators.keyed import last_per_key
+from lanebook.operators.stock import SLOT, stock_readings, with_label
 from lanebook.operators.stock_history import level_changes, stock_levels
 from lanebook.schemas import INSTANT, INT, LONG, STOCK, TEXT, schema_of
 from lanebook.scratch import materialize
@@ -46,12 +46,15 @@ def stream_stock(
     live = live_stock_table(warehouse)
 
     def merge(feed: DataFrame) -> None:
-        saved = live.read().withColumnRenamed("refreshed_at", "fetched_at").drop("label")
-        readings = newest_refresh(saved.unionByName(stock_readings(newest_refresh(feed))))
-        fetches = saved.select("batch_seq", "fetched_at").union(feed.select("batch_seq", "fetched_at"))
-        refreshed_at = overall(fetches, F.max(F.struct("batch_seq", "fetched_at"))["fetched_at"])
-        stock = with_label(last_per_key(readings, SLOT, ["arrival_id"]), locations)
-        live.replace(stock.fillna(0, ["remaining", "capacity"]).withColumn("refreshed_at", refreshed_at))
+        newest = feed.agg(F.max(F.array("batch_seq", F.unix_micros("fetched_at")))).first()[0]
+        if newest is None:
+            return
+        batch_seq, last_fetch = newest = max(newest, live.note("newest_fetch", newest))
+        of_newest = F.col("batch_seq") == batch_seq
+        readings = stock_readings(feed.where(of_newest)).fillna(0, ["remaining", "capacity"])
+        combined = readings.unionByName(live.read().where(of_newest), allowMissingColumns=True)
+        stock = with_label(last_per_key(combined, SLOT, ["arrival_id"]), locations)
+        live.replace(stock.withColumn("refreshed_at", F.timestamp_micros(F.lit(last_fetch))), newest_fetch=newest)
 
     source = watch_input(warehouse.spark, folder, "stock_feed")
     return start_stream(warehouse, "live_stock", source, merge, interval)

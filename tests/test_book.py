@@ -102,7 +102,8 @@ def test_the_price_falls_back_past_missing_values_and_a_zero_payment(spark):
 
 
 def test_quantities_are_truncated(spark):
-    cases = {"2": 2, "1.9": 1, "-1.9": -1, "-.5": 0, "+3.": 3, "-2147483648": -(2**31), "2147483648": 0, "x": 0, None: 0}
+    cases = {"2": 2, "1.9": 1, "-1.9": -1, "-.5": 0, "+3.": 3, "x": 0, None: 0}
+    cases |= {"-2147483648": -(2**31), "2147483648": 0}
     assert typed(spark, "quantity", [{"spsl": text} for text in cases]) == [*cases.values()]
 
 

@@ -124,7 +124,8 @@ def test_similar_names_finds_exactly_the_close_pairs(spark):
 def test_a_visit_lasts_while_the_gaps_are_at_most_two_minutes(spark):
     times = ["01 23:59:00", "02 00:01:00", "02 00:03:00", "02 00:05:00.5", "02 00:05:01"]
     book = table(spark, "order_book", [sale(f"2026-05-{time}", product=time) for time in times])
-    assert [visit for _, visit in values(baskets.visit_products(book), "product_name", "visit.visit_no")] == [0, 0, 0, 1, 1]
+    visits = values(baskets.visit_products(book), "product_name", "visit.visit_no")
+    assert [visit_no for _, visit_no in visits] == [0, 0, 0, 1, 1]
 
 
 def test_pairs_are_counted_exactly_beside_an_endless_visit(spark, monkeypatch):

@@ -42,7 +42,8 @@ def check(spark, warehouse, store_rows, feed_rows):
     report, store = one_after_the_other(store_rows, feed_rows)
     assert values(catch_up(warehouse, table(spark, "order_feed", feed_rows))) == report
     saved = warehouse.raw_store.read()
-    assert set(values(saved, "order_key", "zfsj", "spzj")) == {(key, row["zfsj"], row["spzj"]) for key, row in store.items()}
+    expected = sorted((key, row["zfsj"], row["spzj"]) for key, row in store.items())
+    assert values(saved, "order_key", "zfsj", "spzj") == expected
     if report:
         assert set(values(saved, "fetched_through")) == {report[-1][2]}
     return report

@@ -42,7 +42,8 @@ def test_the_forecast_covers_recent_products_with_exact_baselines_and_actuals(sp
 
     rows = values(predictions.forecast_product_demand(spark, any_data))
     latest = latest_day(any_data)
-    assert [row[:3] for row in rows] == sorted((*pair, latest - dt.timedelta(age)) for pair in baselines for age in range(7))
+    expected = [(*pair, latest - dt.timedelta(age)) for pair in baselines for age in range(7)]
+    assert [row[:3] for row in rows] == sorted(expected)
     for machine, product, date, forecast_qty, baseline_qty, actual_qty in rows:
         assert 0 <= forecast_qty < math.inf
         assert (baseline_qty, actual_qty) == (baselines[machine, product] / 28, actuals[machine, product, date])
@@ -51,7 +52,8 @@ def test_the_forecast_covers_recent_products_with_exact_baselines_and_actuals(sp
 def test_the_forecast_beats_the_plain_mean(spark, large_fleet):
     result = predictions.forecast_product_demand(spark, large_fleet)
     guess, baseline, actual = np.array(values(result, "forecast_qty", "baseline_qty", "actual_qty")).T
-    improvement = 1 - (((guess - actual) / (1 + baseline)) ** 2).sum() / (((baseline - actual) / (1 + baseline)) ** 2).sum()
+    error, baseline_error = ((((qty - actual) / (1 + baseline)) ** 2).sum() for qty in (guess, baseline))
+    improvement = 1 - error / baseline_error
     assert improvement > 0.07
     assert forecast.forecast_scores(result).first().improvement == pytest.approx(improvement)
 
@@ -74,7 +76,8 @@ def test_lane_risks_cover_known_lanes_with_exact_outcomes(spark, any_data):
 
 def test_lane_risks_find_the_lanes_that_go_on_to_fail(spark, large_fleet):
     lanes = predictions.shipment_failure_risk(spark, large_fleet)
-    outcomes = [(risk, failed, tried - failed) for risk, tried, failed in values(lanes.drop("machine_code", "cargo_lane"))]
+    tested = values(lanes, "risk", "test_attempts", "test_failures")
+    outcomes = [(risk, failed, tried - failed) for risk, tried, failed in tested]
     scores = failure_risk.failure_risk_scores(lanes).first()
     rate = scores.events / scores.outcomes
     assert pairwise_auc(outcomes) > 0.75

@@ -169,6 +169,6 @@ def test_a_snapshot_survives_unreadable_stock_and_a_rerun_replaces_it(spark, tmp
         assert (documents, entries) == (0, 0) and error
 
     (folder,) = map(Path, output.paths())
-    written = {name: "".join(file.read_text() for file in (folder / name).glob("*.json")) for name in ("days", "summary")}
-    assert "Tēja" in written["days"]
-    assert json.loads(written["summary"]).items() >= {"first_date": "2026-05-01", "rev": 2.5, "machines": 1}.items()
+    days, summary = ("".join(map(Path.read_text, folder.glob(f"{name}/*.json"))) for name in ("days", "summary"))
+    assert "Tēja" in days
+    assert json.loads(summary).items() >= {"first_date": "2026-05-01", "rev": 2.5, "machines": 1}.items()

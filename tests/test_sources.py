@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from lanebook.operators.orders import latest_orders, page_arrivals
 from lanebook.schemas import BOOK_COLUMNS
 from lanebook.sources import exports, json_store, pages
 from lanebook.sources.book_csv import read_book_csv, write_book_csv
@@ -48,6 +49,15 @@ def test_unreadable_pages_give_no_orders_and_are_named(spark):
     assert dict(values(pages.unreadable_pages(responses), "body", "problem")) == problems
 
 
+def test_responses_that_landed_as_files_are_ordered_by_refresh_and_page(spark, tmp_path):
+    for batch_seq, page_no in [(9, 10), (10, 9), (10, 10)]:
+        folder = tmp_path / f"batch_seq={batch_seq}" / f"page_no={page_no}"
+        folder.mkdir(parents=True)
+        (folder / "response.json").write_text(json.dumps({"data": {"data": [{"uuid": "a"}]}}, indent=1))
+    arrivals = page_arrivals(pages.page_orders(pages.scan_page_files(spark, str(tmp_path))))
+    assert values(latest_orders(arrivals), "batch_seq", "page_no", "copies") == [(10, 10, 3)]
+
+
 def test_stock_comes_from_the_list_or_else_from_the_data(spark):
     shapes = [{"list": [{"kcsl": " 3.9 "}], "data": [{"kcsl": 1}]}, {"list": [], "data": [{"kcsl": 4}, {"kcsl": "?"}]}]
     responses = landed(spark, *[json.dumps({"data": shape}) for shape in shapes])
@@ -64,7 +74,8 @@ def test_json_stores_give_each_order_from_its_newest_copy(spark, tmp_path):
     for name, text in documents.items():
         (tmp_path / name).write_text(text)
     files = json_store.scan_store_files(spark, str(tmp_path))
-    assert dict(values(json_store.stored_orders(files), "order_key", "spzj")) == dict.fromkeys(many, "1.25") | {"x": "2.10"}
+    prices = dict(values(json_store.stored_orders(files), "order_key", "spzj"))
+    assert prices == dict.fromkeys(many, "1.25") | {"x": "2.10"}
     assert values(json_store.unreadable_store_files(files)) == ["cut off.json"]
 
 
@@ -121,8 +132,8 @@ def test_export_fields_agree_with_a_strict_csv_reader(spark):
 def test_the_csv_copy_keeps_order_and_text_across_files(spark, tmp_path):
     names = ["".join(letters) for letters in itertools.product('ē ",\\\n\r\t', repeat=3)]
     rows = [
-        sale(f"2026-03-29 03:{place // 60:02d}:{place % 60:02d}", "007", name, order_number=f"#{name}", source_file=name)
-        | {"location": None}
+        sale(f"2026-03-29 03:{place // 60:02d}:{place % 60:02d}", "007", name)
+        | {"order_number": f"#{name}", "location": None, "source_file": name}
         for place, name in enumerate(names)
     ]
     rows += [sale(None, price=None, location="undated")] * 3

@@ -72,7 +72,10 @@ def crash_before_publishing(table_name: str) -> Iterator[None]:
 
 def test_corrections_reach_the_book_and_the_totals_exactly_once(warehouse, deliver, no_locations):
     receive = partial(deliver, stream_feed, "order_feed", [partial(update_book, locations=no_locations), update_totals])
-    first = [arrival(1, raw_order("moved", "2026-05-03 10:00:00")), arrival(2, raw_order("voided", "2026-05-02 09:00:00"))]
+    first = [
+        arrival(1, raw_order("moved", "2026-05-03 10:00:00")),
+        arrival(2, raw_order("voided", "2026-05-02 09:00:00")),
+    ]
     corrections = [
         arrival(5, raw_order("moved", "2026-05-05 11:30:00", jqbh="M2", spzj="4")),
         arrival(6, raw_order("voided", "void")),

@@ -14,8 +14,10 @@ from tests.support import day, sale, settings, stored, table, values
 
 
 def test_tables_that_were_never_written_are_empty(warehouse):
-    for rows in (warehouse.scan_book(), warehouse.raw_store.read(), warehouse.stock.read(), current_machines(warehouse)):
-        assert rows.isEmpty()
+    assert warehouse.scan_book().isEmpty()
+    assert warehouse.raw_store.read().isEmpty()
+    assert warehouse.stock.read().isEmpty()
+    assert current_machines(warehouse).isEmpty()
 
 
 def test_a_new_book_leaves_nothing_of_the_old_but_open_readers_keep_theirs(spark, warehouse):
@@ -47,6 +49,14 @@ def test_of_two_writers_from_one_version_the_second_fails(warehouse):
     assert warehouse.machines.note("writer") == "first"
 
 
+def test_compacting_an_appended_table_keeps_its_rows_and_notes(spark, warehouse):
+    log = warehouse.table("log", spark.range(1).schema)
+    for number in range(3):
+        log.append(spark.range(number, number + 1), last=number)
+    log.compact()
+    assert (values(log.read()), len(log.paths()), log.note("last")) == ([0, 1, 2], 1, 2)
+
+
 def test_replacing_keys_rewrites_only_their_dates_and_clears_an_emptied_one(spark, warehouse):
     times = {"stays": "2026-05-01 10:00:00", "moves": "2026-05-02 10:00:00", None: None, "undated": None}
     warehouse.book.replace(table(spark, "order_book", [sale(at, order_number=key) for key, at in times.items()]))

@@ -14,9 +14,9 @@ from lanebook.jobs.refresh import Refresh
 from lanebook.jobs.stock import refresh_stock_from_feed
 from lanebook.jobs.totals import update_totals
 from lanebook.operators import sales, series
-from lanebook.schemas import BOOK_COLUMNS, INPUT_TABLES
+from lanebook.schemas import BOOK_COLUMNS
 from lanebook.session import get_session
-from lanebook.sources.inputs import no_rows, read_input
+from lanebook.sources.inputs import read_input
 from lanebook.sources.json_store import scan_store_files
 from lanebook.sources.pages import scan_page_files
 from lanebook.sources.tables import Publication
@@ -37,7 +37,7 @@ _OPTIONS = {
     "--json-files": {"action": "store_true", "help": "responses are files, batch_seq=<n>/page_no=<n>/*.json"},
     "--order-feed": {"required": True, "help": "Parquet table of decoded orders"},
     "--stock-feed": {"required": True, "help": "Parquet table of decoded stock lists"},
-    "--machine-locations": {"help": "Parquet table of machine_code and location"},
+    "--machine-locations": {"help": "Parquet table of machine_code and location; kept for later runs"},
     "--folder": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to publish into"},
     "--since": {"type": as_date, "help": "reload from this date instead of from the store's latest"},
@@ -45,6 +45,7 @@ _OPTIONS = {
     "--day": {"help": "the day to report, as YYYY-MM-DD; by default the book's latest"},
     "--force": {"action": "store_true", "help": "refresh even if the stock is still fresh"},
     "--no-csv": {"action": "store_false", "dest": "with_csv", "help": "skip the CSV copy of the book"},
+    "--buckets": {"type": int, "help": "bucket a large store by order key, at about a gigabyte per bucket"},
     "--range": {"choices": [*map(str, series.TREND_RANGES), "all"], "default": str(series.DEFAULT_TREND_DAYS)},
     "--grain": {"choices": series.GRAINS, "default": "day"},
     "--metric": {"choices": list(series.METRICS), "default": "revenue"},
@@ -65,8 +66,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _input(warehouse: Warehouse, args: Arguments, table: str) -> DataFrame:
-    path = getattr(args, table)
-    return read_input(warehouse.spark, path, table) if path else no_rows(warehouse.spark, INPUT_TABLES[table])
+    return read_input(warehouse.spark, getattr(args, table), table)
 
 
 def _pages(warehouse: Warehouse, args: Arguments, table: str) -> DataFrame:
@@ -74,7 +74,14 @@ def _pages(warehouse: Warehouse, args: Arguments, table: str) -> DataFrame:
 
 
 def _locations(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    return _input(warehouse, args, "machine_locations")
+    """The lookup that the warehouse keeps, after replacing it by the one given, if any."""
+    if args.machine_locations:
+        warehouse.locations.replace(_input(warehouse, args, "machine_locations"))
+    return warehouse.locations.read()
+
+
+def _fleet(warehouse: Warehouse) -> DataFrame:
+    return publish.current_machines(warehouse).fillna("", ["machine_code"])
 
 
 def _refresher(warehouse: Warehouse, args: Arguments) -> Refresh:
@@ -124,14 +131,14 @@ def _catch_up(warehouse: Warehouse, args: Arguments) -> DataFrame:
 @_command("rebuild", "--machine-locations", "--no-csv")
 def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild every date of the book from the raw store."""
-    publish.rebuild_book(warehouse, warehouse.raw_store.read(), _locations(warehouse, args), with_csv=args.with_csv)
+    _refresher(warehouse, args).rebuild()
 
 
-@_command("compact")
-def _compact(warehouse: Warehouse, _args: Arguments) -> None:
+@_command("compact", "--buckets")
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Fold the saved refreshes into the raw store's base table."""
     with warehouse.exclusive():
-        warehouse.raw_store.compact()
+        warehouse.raw_store.compact(args.buckets)
 
 
 @_command("consolidate", "--folder", "--machine-locations", "--no-csv")
@@ -156,7 +163,7 @@ def _validate(warehouse: Warehouse, args: Arguments) -> DataFrame:
 @_command("day", "--day")
 def _day(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Report what each machine sold on one day."""
-    report = sales.day_report(warehouse.scan_book(), args.day)
+    report = sales.day_report(warehouse.scan_book(), args.day, _fleet(warehouse))
     return report.orderBy(report.machine_code.asc_nulls_last(), report.product_rank.asc_nulls_first())
 
 
@@ -164,7 +171,8 @@ def _day(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _trend(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Report revenue or orders per day or week, for each machine and the fleet."""
     last_days = None if args.range == "all" else int(args.range)
-    trend = series.sales_trend(warehouse.scan_book(), args.today or business_today(), last_days, [args.grain])
+    today = args.today or business_today()
+    trend = series.sales_trend(warehouse.scan_book(), today, last_days, [args.grain], _fleet(warehouse))
     return series.select_metric(trend, args.metric).orderBy("machine_code", "period_start")
 
 

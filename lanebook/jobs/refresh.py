@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanebook.functions.clock import as_date
+from lanebook.functions.clock import OptionalDay, as_date
 from lanebook.jobs.publish import publish_companions, update_book
 from lanebook.jobs.quarantine import set_aside_pages
 from lanebook.jobs.stock import refresh_stock_from_pages, stock_age_seconds
@@ -28,8 +28,6 @@ STORE_SAVED = "store saved"
 BOOK_PUBLISHED = "book published"
 STOCK_PUBLISHED = "stock published"
 
-OptionalDay = dt.date | str | None
-
 
 @dataclass(frozen=True)
 class Refresh:
@@ -86,6 +84,11 @@ class Refresh:
         with self.warehouse.exclusive():
             self._publish()
 
+    def rebuild(self) -> None:
+        """Publish every date of the book anew from the raw store."""
+        with self.warehouse.exclusive():
+            self._publish(from_scratch=True)
+
     def _from_pages(self, pages: DataFrame, since: OptionalDay, today: OptionalDay) -> DataFrame:
         arrivals = orders.page_arrivals(page_orders(pages))
         summary, _ = run_together(
@@ -100,8 +103,8 @@ class Refresh:
         self.on_step(STORE_SAVED)
         self._publish()
 
-    def _publish(self) -> None:
-        update_book(self.warehouse, self.locations)
+    def _publish(self, *, from_scratch: bool = False) -> None:
+        update_book(self.warehouse, self.locations, from_scratch=from_scratch)
         publish_companions(self.warehouse, with_csv=self.with_csv)
         self.on_step(BOOK_PUBLISHED)
 

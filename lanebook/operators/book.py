@@ -1,12 +1,10 @@
 """Building the typed sales book from raw orders or exports, and selecting from it."""
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.functions import vendor
-from lanebook.functions.clock import calendar_fields, parse_date, parse_wall_time
+from lanebook.functions.clock import OptionalDay, calendar_fields, parse_date, parse_wall_time
 from lanebook.functions.measures import is_shipped, machine_label, shipped_revenue, total
 from lanebook.functions.numbers import to_price, to_whole_number
 from lanebook.functions.text import non_empty, or_empty
@@ -103,10 +101,12 @@ def machine_dimension(book: DataFrame) -> DataFrame:
     return book.groupBy("machine_code", "location").agg(F.count("*").alias("order_lines"))
 
 
-def machine_labels(book: DataFrame) -> DataFrame:
-    """Every machine in the book with its ``label``. One that moved is named by its greatest location."""
-    # Counting per location first lets the large step be a hash aggregate; a text maximum needs a sort.
-    sites = machine_dimension(book)
+def machine_labels(book: DataFrame, machines: DataFrame | None = None) -> DataFrame:
+    """Every machine in the book with its ``label``. One that moved is named by its greatest location.
+
+    Pass the book's saved ``machines`` table, if there is one, to spare a scan of the whole book.
+    """
+    sites = machine_dimension(book) if machines is None else machines
     return sites.groupBy("machine_code").agg(machine_label(F.max("location")).alias("label"))
 
 
@@ -135,12 +135,12 @@ def latest_day(book: DataFrame) -> DataFrame:
     return book.agg(F.max("order_date").alias("latest_day"))
 
 
-def chosen_day(day: dt.date | str | None, candidates: DataFrame) -> Column:
+def chosen_day(day: OptionalDay, candidates: DataFrame) -> Column:
     """The day a reader asked for: null if it is malformed, the latest of ``candidates`` if not given."""
     return latest_day(candidates).scalar() if day is None else parse_date(F.lit(str(day)))
 
 
-def orders_on_day(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def orders_on_day(book: DataFrame, day: OptionalDay = None) -> DataFrame:
     """The rows of one day, by default the book's latest. A malformed day has none."""
     return book.where(F.col("order_date") == chosen_day(day, book))
 

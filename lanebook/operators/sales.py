@@ -2,15 +2,14 @@
 
 ``qty`` is units, ``cnt`` is order lines and ``rev`` is euros, all of shipped rows only. A row for the
 whole fleet has a null ``machine_code``. Rankings and product lists are formed after summing, so their
-groups hold one row per product however many orders there are.
+groups hold one row per product however many orders there are. Reports on one day take the book's saved
+``machines`` table, if there is one, and then read only that day of the book.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lanebook.functions.clock import WEEKDAYS
+from lanebook.functions.clock import WEEKDAYS, OptionalDay
 from lanebook.functions.measures import is_shipped, money, nulls_last, ordered_list, total
 from lanebook.operators.book import (
     chosen_day,
@@ -49,9 +48,9 @@ def _best_seller_list(*details: str) -> Column:
     return ordered_list(product, _best_seller_order()).alias("products")
 
 
-def _roster_with_fleet(book: DataFrame) -> DataFrame:
+def _with_fleet_row(labels: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast(TEXT)
-    return machine_labels(book).union(book.sparkSession.range(1).select(nothing, nothing))
+    return labels.union(labels.sparkSession.range(1).select(nothing, nothing))
 
 
 def all_days_product_sales(book: DataFrame) -> DataFrame:
@@ -64,26 +63,26 @@ def all_days_product_totals(book: DataFrame) -> DataFrame:
     return dated_sales(book).groupBy("order_date", "product_name").agg(*_units_and_revenue())
 
 
-def day_product_sales(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def day_product_sales(book: DataFrame, day: OptionalDay = None) -> DataFrame:
     """Units and revenue per machine and product on one day, by default the book's latest."""
     return all_days_product_sales(orders_on_day(book, day))
 
 
-def day_product_totals(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def day_product_totals(book: DataFrame, day: OptionalDay = None) -> DataFrame:
     """Units and revenue per product across the fleet on one day, by default the book's latest."""
     return all_days_product_totals(orders_on_day(book, day))
 
 
-def day_machine_totals(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def day_machine_totals(book: DataFrame, day: OptionalDay = None) -> DataFrame:
     """Units and revenue of each machine that sold on one day, by default the book's latest."""
     sales = dated_sales(orders_on_day(book, day))
     return sales.groupBy("order_date", "machine_code").agg(*_units_and_revenue())
 
 
-def day_machine_roster(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def day_machine_roster(book: DataFrame, day: OptionalDay = None, machines: DataFrame | None = None) -> DataFrame:
     """One day's units and revenue for every machine in the book, idle ones at zero."""
     totals = day_machine_totals(book, day).drop("order_date")
-    return attach(machine_labels(book), totals, ["machine_code"]).fillna(0, ["qty", "rev"])
+    return attach(machine_labels(book, machines), totals, ["machine_code"]).fillna(0, ["qty", "rev"])
 
 
 def rank_machine_products(product_sales: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def rank_fleet_products(product_totals: DataFrame, aliases: DataFrame) -> DataFr
     return named.select("order_date", "product_name", "short_name", "qty", "rev", rank)
 
 
-def day_report(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def day_report(book: DataFrame, day: OptionalDay = None, machines: DataFrame | None = None) -> DataFrame:
     """One day's product lines, machine subtotals and grand total, told apart by ``row_kind``.
 
     The default day is the book's latest of any status, so a day of failures only has no rows.
@@ -120,12 +119,14 @@ def day_report(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
         )
     )
     rank = F.when(F.col("row_kind") == "product", F.col("product_rank")).alias("product_rank")
-    return lines.join(machine_labels(book), "machine_code", "left").select(
+    return lines.join(machine_labels(book, machines), "machine_code", "left").select(
         "row_kind", "order_date", "machine_code", "label", "product_name", "qty", "rev", "machines", rank
     )
 
 
-def day_cards(book: DataFrame, aliases: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def day_cards(
+    book: DataFrame, aliases: DataFrame, day: OptionalDay = None, machines: DataFrame | None = None
+) -> DataFrame:
     """One day's card for every machine and for the fleet, by default on the last day with a sale."""
     date = chosen_day(day, dated_sales(book))
     sales = dated_sales(book).where(F.col("order_date") == date)
@@ -136,7 +137,7 @@ def day_cards(book: DataFrame, aliases: DataFrame, day: dt.date | str | None = N
         .agg(*_subtotals(), _best_seller_list("short_name"))
     )
     return (
-        attach(_roster_with_fleet(book), cards, ["machine_code"])
+        attach(_with_fleet_row(machine_labels(book, machines)), cards, ["machine_code"])
         .fillna(0, ["qty", "rev"])
         .withColumn("products", F.coalesce("products", F.array()))
         .select(date.alias("order_date"), "*")
@@ -171,7 +172,7 @@ def sales_overview(book: DataFrame) -> DataFrame:
 def machine_kpis(book: DataFrame) -> DataFrame:
     """Whole-period revenue and orders of every machine in the book, and of the fleet."""
     totals = by_machine_and_fleet(dated_sales(book)).agg(money().alias("rev"), F.count("*").alias("cnt"))
-    return attach(_roster_with_fleet(book), totals, ["machine_code"]).fillna(0, ["rev", "cnt"])
+    return attach(_with_fleet_row(machine_labels(book)), totals, ["machine_code"]).fillna(0, ["rev", "cnt"])
 
 
 def weekday_demand(book: DataFrame) -> DataFrame:

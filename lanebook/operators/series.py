@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanebook.functions.clock import HOURS_PER_DAY, date_spine, week_start
+from lanebook.functions.clock import HOURS_PER_DAY, OptionalDay, date_spine, week_start
 from lanebook.functions.measures import is_shipped, machine_label, money, shipped_revenue, total
-from lanebook.operators.book import dated_sales, orders_on_day, shipped_orders
+from lanebook.operators.book import dated_sales, machine_dimension, orders_on_day, shipped_orders
 from lanebook.operators.keyed import overall
 from lanebook.operators.sales import by_machine_and_fleet
 from lanebook.schemas import DATE, LONG, MONEY
@@ -53,27 +53,39 @@ def sales_dates(book: DataFrame) -> DataFrame:
     return dated_sales(book).select("order_date").distinct().orderBy("order_date")
 
 
-def dense_daily_series(book: DataFrame, today: dt.date | None = None, last_days: int | None = None) -> DataFrame:
+def dense_daily_series(book: DataFrame, today: dt.date | None = None) -> DataFrame:
     """Every machine on every date of the sales period, with zeros where it sold nothing.
 
     The period runs from the first sale through the last one or ``today``, whichever is later.
-    ``last_days`` keeps only the end of it.
     """
-    return _fill_dates(book, today, last_days).where(F.isnotnull("order_date"))
+    return _fill_dates(book, _sales_period(book, today)).where(F.isnotnull("order_date"))
+
+
+def last_n_days(
+    book: DataFrame, days: int, today: dt.date | None = None, machines: DataFrame | None = None
+) -> DataFrame:
+    """The last ``days`` dates of the dense series. Only those dates of the book are summed.
+
+    Pass the book's saved ``machines`` table, if there is one, to spare the scan that finds idle machines.
+    """
+    period = _sales_period(book, today, days)
+    recent = shipped_orders(book).where(F.col("order_date") >= period["first"])
+    fleet = (machine_dimension(book) if machines is None else machines).select("machine_code", "location")
+    return _fill_dates(recent.unionByName(fleet, allowMissingColumns=True), period).where(F.isnotnull("order_date"))
 
 
 def nest_series(book: DataFrame, today: dt.date | None = None) -> DataFrame:
     """The dense series as a document per machine, with aligned ``dates``, ``rev`` and ``cnt`` arrays."""
     point = F.when(F.isnotnull("order_date"), F.struct(F.col("order_date").alias("dates"), "rev", "cnt"))
     return (
-        _fill_dates(book, today, last_days=None)
+        _fill_dates(book, _sales_period(book, today))
         .groupBy("machine_code", "label")
         .agg(F.sort_array(F.collect_list(point)).alias("points"))
         .select("machine_code", "label", "points.dates", "points.rev", "points.cnt")
     )
 
 
-def _sales_period(book: DataFrame, today: dt.date | None, last_days: int | None) -> Column:
+def _sales_period(book: DataFrame, today: dt.date | None, last_days: int | None = None) -> Column:
     """The ``first`` and ``last`` date of the series, or null for a book without dated sales."""
     first_sale = F.min("order_date")
     last = F.greatest(F.max("order_date"), F.lit(today).cast(DATE))
@@ -82,7 +94,7 @@ def _sales_period(book: DataFrame, today: dt.date | None, last_days: int | None)
     return overall(dated_sales(book), F.when(first_sale.isNotNull(), period))
 
 
-def _fill_dates(book: DataFrame, today: dt.date | None, last_days: int | None) -> DataFrame:
+def _fill_dates(book: DataFrame, period: Column) -> DataFrame:
     """The dense series, plus rows with a null date that keep machines without any date in sight.
 
     Each day that a machine sold also emits the idle days before it, and its last one the idle days
@@ -104,7 +116,7 @@ def _fill_dates(book: DataFrame, today: dt.date | None, last_days: int | None) -
             "idle_since": F.date_add(F.lag("sale_date").over(machine), 1),
             "is_last": F.lead("sale_date").over(machine).isNull(),
         }
-    ).withColumn("period", _sales_period(book, today, last_days))
+    ).withColumn("period", period)
 
     start = F.greatest("idle_since", "period.first")
     end = F.when(F.col("is_last"), F.col("period.last")).otherwise(F.col("sale_date"))
@@ -134,6 +146,7 @@ def sales_trend(
     today: dt.date,
     last_days: int | None = DEFAULT_TREND_DAYS,
     grains: Sequence[str] = GRAINS,
+    machines: DataFrame | None = None,
 ) -> DataFrame:
     """The last days of the dense series by day and by week, for each machine and the fleet.
 
@@ -143,8 +156,8 @@ def sales_trend(
     if not grains or not set(grains) <= set(starts):
         raise ValueError(f"grains must be among {GRAINS}, got {grains!r}")
     periods = [F.struct(F.lit(grain).alias("grain"), starts[grain].alias("period_start")) for grain in grains]
-    series = dense_daily_series(book, today, last_days).select("*", F.inline(F.array(*periods)))
-    return with_fleet_total(series, "grain", "period_start")
+    series = dense_daily_series(book, today) if last_days is None else last_n_days(book, last_days, today, machines)
+    return with_fleet_total(series.select("*", F.inline(F.array(*periods))), "grain", "period_start")
 
 
 def select_metric(series: DataFrame, metric: str) -> DataFrame:
@@ -199,7 +212,7 @@ def dense_hourly_series(book: DataFrame) -> DataFrame:
     )
 
 
-def hourly_day_total(book: DataFrame, day: dt.date | str | None = None) -> DataFrame:
+def hourly_day_total(book: DataFrame, day: OptionalDay = None) -> DataFrame:
     """The sums of one day's 24 slots, by default on the last day with a sale."""
     profile = nest_hourly(orders_on_day(dated_sales(book), day))
     return profile.select("order_date", "total_orders", "total_revenue")

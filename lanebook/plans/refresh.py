@@ -6,9 +6,10 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanebook.functions.clock import OptionalDay
 from lanebook.jobs import publish
 from lanebook.jobs.catch_up import catch_up
-from lanebook.jobs.refresh import STORE_SAVED, OptionalDay, Refresh, merge_feed, save_feed
+from lanebook.jobs.refresh import STORE_SAVED, Refresh, merge_feed, save_feed
 from lanebook.operators.series import daily_machine_activity
 from lanebook.plans.shared import keyed_book, warehouse_with_store
 from lanebook.schemas import RAW_STORE

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanebook.functions.clock import business_today
+from lanebook.functions.clock import OptionalDay, business_today
 from lanebook.jobs import snapshots
 from lanebook.operators import book, sales, series
 from lanebook.plans.shared import load_stock_view
@@ -28,17 +28,17 @@ def _book(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "order_book")
 
 
-def day_sales_report(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+def day_sales_report(spark: SparkSession, data_dir: str, day: OptionalDay = None) -> DataFrame:
     """What each machine sold on one day by product, with machine subtotals and a grand total."""
     return sales.day_report(_book(spark, data_dir), day)
 
 
-def day_machine_roster(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+def day_machine_roster(spark: SparkSession, data_dir: str, day: OptionalDay = None) -> DataFrame:
     """One day's units and revenue for every known machine, idle ones at zero."""
     return sales.day_machine_roster(_book(spark, data_dir), day)
 
 
-def day_product_totals(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+def day_product_totals(spark: SparkSession, data_dir: str, day: OptionalDay = None) -> DataFrame:
     """One day's units and revenue per product across the fleet."""
     return sales.day_product_totals(_book(spark, data_dir), day)
 
@@ -106,7 +106,7 @@ def dense_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.dense_hourly_series(_book(spark, data_dir))
 
 
-def hourly_day_total(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+def hourly_day_total(spark: SparkSession, data_dir: str, day: OptionalDay = None) -> DataFrame:
     """The total shown above the hourly chart of one day, by default the last with a sale."""
     return series.hourly_day_total(_book(spark, data_dir), day)
 
@@ -116,7 +116,7 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_overview(_book(spark, data_dir))
 
 
-def dashboard_day_cards(spark: SparkSession, data_dir: str, day: dt.date | str | None = None) -> DataFrame:
+def dashboard_day_cards(spark: SparkSession, data_dir: str, day: OptionalDay = None) -> DataFrame:
     """One day's card for every machine and the fleet, each with its best sellers."""
     return sales.day_cards(_book(spark, data_dir), load(spark, data_dir, "product_aliases"), day)
 

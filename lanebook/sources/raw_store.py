@@ -1,8 +1,7 @@
 """The raw store: the latest untouched vendor row of every order, from which the book can be rebuilt.
 
-It is a base table followed by one small folder per refresh, so a refresh writes only what it received.
-Each row carries the ``revision`` that saved it, which tells the tables derived from the store exactly
-what they have not seen yet.
+It is a base table followed by one small folder per ``revision``, so a refresh writes only what it
+received, and a table derived from the store can ask for exactly what it has not seen yet.
 """
 
 import datetime as dt
@@ -15,7 +14,8 @@ from lanebook.operators.keyed import last_per_key
 from lanebook.operators.orders import ARRIVAL, latest_orders, upsert_orders
 from lanebook.schemas import DATE, INT, LONG, RAW_STORE, schema_of
 from lanebook.scratch import materialize, scratch_scope
-from lanebook.sources.tables import Table
+from lanebook.sources.buckets import read_bucketed, write_bucketed
+from lanebook.sources.tables import Table, Version
 
 STORED_ORDER = schema_of(RAW_STORE, arrival_id=LONG, row_no=INT, revision=LONG)
 
@@ -33,9 +33,8 @@ class RawStore:
     def read(self) -> DataFrame:
         """One row per order key."""
         version = self.table.version()
-        base, updates = version.folders[:1], version.folders[1:]
-        orders = self.table.scan(base)
-        if updates:
+        orders = self._base(version)
+        if updates := version.folders[1:]:
             orders = upsert_orders(orders, self._latest_in(updates))
         if fetched_through := version.notes.get("fetched_through"):
             orders = orders.withColumn("fetched_through", F.lit(fetched_through).cast(DATE))
@@ -43,21 +42,24 @@ class RawStore:
 
     def lookup(self, keys: DataFrame, revision: int) -> DataFrame:
         """The orders with one of the order keys in ``keys``, as they stood at ``revision``."""
-        earlier, _ = self._folders_split_at(revision)
-        return _latest_revisions(self.table.scan(earlier).join(keys.select("order_key"), "order_key", "left_semi"))
+        version = self.table.version()
+        history = self._base(version).union(self.table.scan(version.folders[1:]))
+        found = history.where(F.col("revision") <= revision).join(keys.select("order_key"), "order_key", "left_semi")
+        return last_per_key(found, ["order_key"], ["revision"])
 
     def changes_since(self, revision: int | None) -> DataFrame | None:
         """The orders saved after ``revision``, or ``None`` if the store no longer knows and all must be read."""
-        if revision is None or revision < self.table.note("base_revision", 0):
+        version = self.table.version()
+        if revision is None or revision < version.notes.get("base_revision", 0):
             return None
-        _, later = self._folders_split_at(revision)
-        return self._latest_in(later)
+        revisions_since = version.notes.get("revision", 0) - revision
+        return self._latest_in(version.folders[len(version.folders) - revisions_since :])
 
     def replace(self, orders: DataFrame) -> None:
         """Make ``orders``, one row per key, the whole store."""
         revision = self.revision() + 1
         stamped = orders.withColumn("revision", F.lit(revision))
-        self.table.replace(stamped, revision=revision, base_revision=revision, fetched_through=None)
+        self.table.replace(stamped, revision=revision, base_revision=revision, fetched_through=None, buckets=None)
 
     def upsert(self, orders: DataFrame, fetched_through: dt.date | None = None, **progress: Any) -> None:
         """Save ``orders``, one row per key, in place of any stored ones. Nothing is deleted."""
@@ -71,26 +73,37 @@ class RawStore:
 
         The store then ends up the same however the arrivals are split, ordered or repeated.
         """
+        revision = self.revision()
         with scratch_scope(self.table.spark):
-            latest = materialize(latest_orders(arrivals))
-            stored = self.lookup(latest, self.revision()).select("order_key", F.struct(*ARRIVAL).alias("stored_at"))
-            is_newer = F.isnull("stored_at") | (F.struct(*ARRIVAL) > F.col("stored_at"))
-            self.upsert(latest.join(stored, "order_key", "left").where(is_newer), fetched_through, **progress)
-
-    def compact(self) -> None:
-        """Fold the refreshes into the base table. The orders do not change, and reads get cheaper."""
-        self.table.replace(self.read(), base_revision=self.revision())
-
-    def _folders_split_at(self, revision: int) -> tuple[list[str], list[str]]:
-        """The folders up to ``revision`` and those after it. Each revision since the base added one."""
+            newer = latest_orders(arrivals)
+            if revision:
+                offered = materialize(newer)
+                stored = self.lookup(offered, revision).select("order_key", F.struct(*ARRIVAL).alias("stored_at"))
+                is_newer = F.isnull("stored_at") | (F.struct(*ARRIVAL) > F.col("stored_at"))
+                newer = offered.join(stored, "order_key", "left").where(is_newer)
+            self.upsert(newer, fetched_through, **progress)
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Fold the revisions into the base table. The orders do not change, and reads get cheaper.
+
+        With ``buckets``, now or in an earlier compaction, the base is bucketed by order key. Later refreshes
+        then never shuffle it, even when they are too large to broadcast. Aim for a gigabyte per bucket.
+        """
         version = self.table.version()
-        cut = len(version.folders) - (version.notes.get("revision", 0) - revision)
-        return version.folders[:cut], version.folders[cut:]
+        buckets = buckets or version.notes.get("buckets")
+        notes = {"base_revision": version.notes.get("revision", 0), "buckets": buckets}
+        if buckets is None:
+            self.table.replace(self.read(), **notes)
+            return
+        name, _ = self.table.draft()
+        write_bucketed(self.read(), self.table.root / name, "order_key", buckets)
+        self.table.publish(version, [name], **notes)
+
+    def _base(self, version: Version) -> DataFrame:
+        if buckets := version.notes.get("buckets"):
+            return read_bucketed(self.table.root / version.folders[0], STORED_ORDER, "order_key", buckets)
+        return self.table.scan(version.folders[:1])
 
     def _latest_in(self, folders: list[str]) -> DataFrame:
         rows = self.table.scan(folders)
-        return _latest_revisions(rows) if len(folders) > 1 else rows
-
-
-def _latest_revisions(history: DataFrame) -> DataFrame:
-    return last_per_key(history, ["order_key"], ["revision"])
+        return last_per_key(rows, ["order_key"], ["revision"]) if len(folders) > 1 else rows

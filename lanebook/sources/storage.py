@@ -36,6 +36,10 @@ class StoragePath:
         file_system, path = (self / pattern)._resolve()
         return file_system.globStatus(path) or []
 
+    def absolute_uri(self) -> str:
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

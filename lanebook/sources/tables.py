@@ -13,8 +13,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lanebook.operators.keyed import attach
@@ -125,24 +124,25 @@ class DatedTable(Table):
         """The distinct dates of ``rows``, of which the calendar allows only so many."""
         return [row[0] for row in rows.select(self.date).distinct().collect()]
 
-    def on_dates(self, dates: Dates) -> Column:
-        """A filter that reads only the folders of some dates. ``None`` stands for the undated rows."""
-        return F.col(self.date).isin(*dates) | (F.isnull(self.date) & (None in dates))
+    def read_dates(self, dates: Dates) -> DataFrame:
+        """The current rows of some dates, without even listing the others. ``None`` stands for undated rows."""
+        return self.scan(self._folders_of(self.version(), dates))
 
     def replace_dates(self, dates: Dates, rows: DataFrame, **notes: Any) -> None:
         """Replace the rows of ``dates``. A date that gets no rows is cleared."""
         current = self.version()
-        replaced = {f"{self.date}={date or _NULL_PARTITION}" for date in dates}
-        kept = [folder for folder in current.folders if folder.split("/")[1] not in replaced]
+        kept = sorted(set(current.folders) - set(self._folders_of(current, dates)))
         self.publish(current, kept + self._write(rows), **notes)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Drop the rows with one of ``keys`` and add ``rows``, rewriting only the dates involved."""
-        current = self.read()
-        dropped = attach(current, keys, keys.columns, "left_semi")
-        dates = self.dates_in(dropped.select(self.date).union(rows.select(self.date)))
-        kept = attach(current.where(self.on_dates(dates)), keys, keys.columns, "left_anti")
-        self.replace_dates(dates, kept.unionByName(rows.to(self.schema)), **notes)
+    def swap_rows(self, key: str, outgoing: DataFrame, incoming: DataFrame, **notes: Any) -> None:
+        """Drop the rows that ``outgoing`` names by ``key`` and date, and add ``incoming``. Other dates stay."""
+        dates = self.dates_in(outgoing.select(self.date).union(incoming.select(self.date)))
+        kept = attach(self.read_dates(dates), outgoing.select(key), [key], "left_anti")
+        self.replace_dates(dates, kept.unionByName(incoming.to(self.schema)), **notes)
+
+    def _folders_of(self, version: Version, dates: Dates) -> list[str]:
+        wanted = {f"{self.date}={date or _NULL_PARTITION}" for date in dates}
+        return [folder for folder in version.folders if folder.split("/")[1] in wanted]
 
     def _write(self, rows: DataFrame) -> list[str]:
         name, path = self.draft()

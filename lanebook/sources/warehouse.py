@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lanebook.schemas import BOOK_COLUMNS, MACHINES, SAVED_BOOK, STOCK_SNAPSHOT
+from lanebook.schemas import BOOK_COLUMNS, MACHINE_LOCATIONS, MACHINES, SAVED_BOOK, STOCK_SNAPSHOT
 from lanebook.scratch import scratch_folder
 from lanebook.sources.raw_store import RawStore
 from lanebook.sources.storage import StoragePath
@@ -35,6 +35,7 @@ class Warehouse:
         self.raw_store = RawStore(spark, self.path("raw_store"))
         self.book = self.dated_table("orders", SAVED_BOOK, "order_date", ["machine_code", "product_name"])
         self.machines = self.table("machines", MACHINES)
+        self.locations = self.table("machine_locations", MACHINE_LOCATIONS)
         self.book_csv = Publication(spark, self.path("orders_csv"))
         self.stock = self.table("stock", STOCK_SNAPSHOT)
 

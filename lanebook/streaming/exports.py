@@ -25,19 +25,21 @@ def stream_exports(
 
     def merge(text: DataFrame) -> None:
         lines = number_lines(text)
-        offered = normalize_exports(first_export_rows(export_rows(lines)), locations)
-        accepted, _ = run_together(
+        offered, _ = run_together(
             warehouse.spark,
-            lambda: materialize(_earlier_than_held(offered, warehouse.book.read())),
+            lambda: materialize(normalize_exports(first_export_rows(export_rows(lines)), locations)),
             lambda: set_aside_lines(warehouse, lines),
         )
-        warehouse.book.replace_keys(accepted.select("order_number"), accepted, store_revision=None)
+        accepted = materialize(_earlier_than_held(offered, warehouse.book.read()))
+        outgoing = accepted.where(F.isnotnull("held")).select("order_number", "held.order_date")
+        warehouse.book.swap_rows("order_number", outgoing, accepted, store_revision=None)
 
     return start_stream(warehouse, "exports", watch_exports(warehouse.spark, folder), merge, interval)
 
 
 def _earlier_than_held(offered: DataFrame, book: DataFrame) -> DataFrame:
+    """The offered rows that win, each with the place and date of the row it displaces, if any, as ``held``."""
     position = F.struct(*EXPORT_POSITION)
     rivals = attach(book, offered.select("order_number"), ["order_number"], "left_semi")
-    held = rivals.groupBy("order_number").agg(F.min(position).alias("held_at"))
-    return attach(offered, held, ["order_number"]).where(F.isnull("held_at") | (position < F.col("held_at")))
+    held = rivals.groupBy("order_number").agg(F.min(F.struct(position.alias("position"), "order_date")).alias("held"))
+    return attach(offered, held, ["order_number"]).where(F.isnull("held") | (position < F.col("held.position")))

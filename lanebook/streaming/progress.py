@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanebook.operators.keyed import overall
 from lanebook.operators.orders import feed_arrivals
 from lanebook.schemas import LONG, TEXT, schema_of
+from lanebook.scratch import materialize
 from lanebook.sources.inputs import watch_input
 from lanebook.sources.tables import Table
 from lanebook.sources.warehouse import Warehouse
@@ -36,9 +36,11 @@ def stream_progress(
         sightings.replace(store.select("order_key"), stored_before=store.count())
 
     def merge(feed: DataFrame) -> None:
-        earliest = overall(feed, F.min("batch_seq"))
+        earliest = feed.agg(F.min("batch_seq")).first()[0]
+        if earliest is None:
+            return
         sightings.append(feed_arrivals(feed))
-        recounted = F.coalesce(F.col("batch_seq") >= earliest, F.lit(False))
+        recounted = F.col("batch_seq").isNotNull() & (F.col("batch_seq") >= earliest)
         seen = sightings.read()
         counts = _count_refreshes(seen.where(recounted), seen.where(~recounted))
         records = progress.read().where(~recounted).drop("total_orders").unionByName(counts)
@@ -51,17 +53,15 @@ def stream_progress(
 
 
 def _count_refreshes(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
-    keys = sightings.select("order_key").distinct()
-    known = earlier.select("order_key").distinct().join(keys, "order_key", "left_semi")
+    orders = materialize(sightings.groupBy("order_key", "batch_seq").agg(F.count_distinct("arrival_id").alias("rows")))
+    known = earlier.select("order_key").distinct().join(orders.select("order_key"), "order_key", "left_semi")
     first_refresh = F.min("batch_seq").over(Window.partitionBy("order_key"))
     return (
-        sightings.groupBy("order_key", "batch_seq")
-        .agg(F.count_distinct("arrival_id").alias("received"))
-        .join(known.withColumn("known", F.lit(True)), "order_key", "left")
+        orders.join(known.withColumn("known", F.lit(True)), "order_key", "left")
         .withColumn("is_new", F.isnull("known") & (F.col("batch_seq") == first_refresh))
         .groupBy("batch_seq")
         .agg(
-            F.sum("received").alias("received"),
+            F.sum("rows").alias("received"),
             F.count("*").alias("orders"),
             F.count_if("is_new").alias("new_orders"),
         )

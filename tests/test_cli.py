@@ -57,8 +57,8 @@ def test_from_a_json_store_to_the_reports(warehouse, tmp_path, run, last):
     run("validate", *inputs("order_feed"))
     assert last() == [(["bad_number"], 1)]
 
-    run("compact")
-    run("rebuild", *inputs())
+    run("compact", "--buckets", 2)
+    run("rebuild")
     run("refresh-stock", *inputs("stock_feed"))
     assert values(warehouse.stock.read(), "remaining", "sold7") == [(7, 2)]
 

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lanebook.jobs.publish import write_book
 from lanebook.operators.book import chronological
 from lanebook.operators.keyed import attach
 from lanebook.operators.sales import day_product_sales
+from lanebook.operators.series import last_n_days
 from lanebook.plans import ingest, sales
 from lanebook.sources.parallelism import spread
-from tests.support import plan_of, sale, settings, table, values
+from lanebook.sources.raw_store import RawStore
+from tests.support import plan_of, sale, settings, stored, table, values
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(spark, large_fleet):
@@ -54,6 +57,29 @@ def test_a_hot_key_is_split_when_an_aggregate_is_attached(spark):
         assert "skew=true" in plan_of(totals)
 
 
+def test_a_bucketed_store_is_never_shuffled(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path / "it's 100% odd"))
+    store.replace(table(spark, "raw_store", [stored(str(key), "old") for key in range(100)]))
+    store.compact(buckets=16)
+    changes = table(spark, "raw_store", [stored(str(key), "new") for key in range(90, 110)])
+    store.upsert(changes)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for rows in (store.read(), store.lookup(changes, revision=1)):
+            assert "Bucketed: true" in plan_of(rows)
+        assert values(store.read().groupBy("zfsj").count()) == [("new", 20), ("old", 90)]
+        assert values(store.lookup(changes, revision=1), "zfsj") == ["old"] * 10
+    store.compact()
+    assert (store.table.note("buckets"), store.read().count()) == (16, 110)
+    assert spark.catalog.listTables() == []
+
+
+def test_the_trend_reads_only_its_dates_of_the_published_book(spark, warehouse):
+    write_book(warehouse, table(spark, "order_book", [sale("2026-05-01 10:00")]), with_csv=False)
+    trend = last_n_days(warehouse.scan_book(), 7, machines=warehouse.machines.read())
+    assert re.search(r"PartitionFilters: \[.*order_date#\d+ >= .*\n.*\n.*price_eur", plan_of(trend))
+
+
 def test_copies_of_one_row_are_sorted_in_several_tasks(spark):
     copies = table(spark, "order_book", [sale("2026-05-01 10:00")] * 4000).repartition(8)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

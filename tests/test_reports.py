@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lanebook.operators import sales, series, stock
 from lanebook.operators.book import machine_dimension
 from lanebook.plans.sales import dashboard_overview
-from tests.support import day, reading, records, sale, table, utc, values
+from lanebook.plans.stock import refresh_stock_snapshot
+from tests.support import day, reading, records, sale, table, utc, values, write_table
 
 
 @pytest.fixture(scope="module")
@@ -61,16 +62,18 @@ def test_the_overview_tells_the_last_sale_from_the_latest_day(book):
 
 
 def test_a_missing_book_counts_as_empty(spark, tmp_path):
+    write_table(tmp_path / "stock_feed.parquet", "stock_feed", [reading(1, 1, 5)])
+    write_table(tmp_path / "machine_locations.parquet", "machine_locations", [])
     assert values(dashboard_overview(spark, str(tmp_path))) == [(None, None, 0, 0, 0, None)]
+    assert values(refresh_stock_snapshot(spark, str(tmp_path)), "remaining", "sold7") == [(5, 0)]
 
 
-@pytest.mark.parametrize(
-    ("today", "last_days", "dates"),
-    [(None, None, 8), ("2026-05-12", None, 10), ("2026-05-01", None, 8), ("2026-05-12", 7, 7), ("2026-07-01", 7, 7)],
-)
-def test_the_dense_series_has_every_machine_on_every_date(book, today, last_days, dates):
-    dense = values(series.dense_daily_series(book, today and day(today), last_days), "machine_code", "order_date")
-    assert len(dense) == len(set(dense)) == 3 * dates
+@pytest.mark.parametrize(("today", "dates"), [(None, 8), ("2026-05-12", 10), ("2026-05-01", 8), ("2026-06-01", 30)])
+def test_the_dense_series_has_every_machine_on_every_date_and_can_be_cut(book, today, dates):
+    today = today and day(today)
+    dense = values(series.dense_daily_series(book, today))
+    assert len(dense) == len({row[:2] for row in dense}) == 3 * dates
+    assert values(series.last_n_days(book, 9, today)) == dense[-3 * 9 :]
 
 
 def test_machines_of_a_book_without_sales_have_empty_series(book):

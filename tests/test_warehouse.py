@@ -57,13 +57,14 @@ def test_compacting_an_appended_table_keeps_its_rows_and_notes(spark, warehouse)
     assert (values(log.read()), len(log.paths()), log.note("last")) == ([0, 1, 2], 1, 2)
 
 
-def test_replacing_keys_rewrites_only_their_dates_and_clears_an_emptied_one(spark, warehouse):
+def test_swapping_rows_rewrites_only_their_dates_and_clears_an_emptied_one(spark, warehouse):
     times = {"stays": "2026-05-01 10:00:00", "moves": "2026-05-02 10:00:00", None: None, "undated": None}
     warehouse.book.replace(table(spark, "order_book", [sale(at, order_number=key) for key, at in times.items()]))
     untouched = [path for path in warehouse.book.paths() if path.endswith("2026-05-01")]
 
     moved = table(spark, "order_book", [sale("2026-05-03 10:00:00", order_number=key) for key in ("moves", None)])
-    warehouse.book.replace_keys(moved.select("order_number"), moved)
+    outgoing = warehouse.book.read().where("order_number = 'moves' OR order_number IS NULL")
+    warehouse.book.swap_rows("order_number", outgoing, moved)
 
     assert dict(values(warehouse.book.read(), "order_number", "order_date")) == {
         "stays": day("2026-05-01"),
@@ -75,7 +76,8 @@ def test_replacing_keys_rewrites_only_their_dates_and_clears_an_emptied_one(spar
     assert untouched[0] in warehouse.book.paths()
 
 
-def test_the_store_knows_its_changes_until_it_is_compacted(spark, warehouse):
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_the_store_knows_its_changes_until_it_is_compacted(spark, warehouse, buckets):
     store = warehouse.raw_store
     store.replace(table(spark, "raw_store", [stored("a", "1"), stored("b", "1")]))
     store.upsert(table(spark, "raw_store", [stored("a", "2"), stored("c", "2")]), day("2026-05-11"))
@@ -86,7 +88,7 @@ def test_the_store_knows_its_changes_until_it_is_compacted(spark, warehouse):
     assert values(store.changes_since(1), "order_key", "zfsj") == [("a", None), ("c", "2")]
     assert values(store.lookup(store.changes_since(2), revision=2), "order_key", "zfsj") == [("a", "2")]
 
-    store.compact()
+    store.compact(buckets)
     assert len(store.table.paths()) == 1
     assert values(store.read(), "order_key", "zfsj", "fetched_through") == expected
     assert store.changes_since(2) is None

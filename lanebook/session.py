@@ -17,11 +17,28 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine the fixed costs of a query dominate: compiling it, listing folders and writing small files.
+LOCAL_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Under ``spark-submit``, leave ``master`` unset."""
-    builder = SparkSession.builder.appName("lanebook").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("lanebook").config(map=DEFAULT_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=settings or {}).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs all of Spark in one process."""
+    return master.split("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

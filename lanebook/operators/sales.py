@@ -119,7 +119,7 @@ def day_report(book: DataFrame, day: OptionalDay = None, machines: DataFrame | N
         )
     )
     rank = F.when(F.col("row_kind") == "product", F.col("product_rank")).alias("product_rank")
-    return lines.join(machine_labels(book, machines), "machine_code", "left").select(
+    return attach(lines, machine_labels(book, machines), ["machine_code"]).select(
         "row_kind", "order_date", "machine_code", "label", "product_name", "qty", "rev", "machines", rank
     )
 
@@ -152,7 +152,7 @@ def nest_days(book: DataFrame) -> DataFrame:
         .groupBy("order_date", "machine_code")
         .agg(*_subtotals(), _best_seller_list())
     )
-    labelled = documents.join(machine_labels(book), "machine_code", "left")
+    labelled = attach(documents, machine_labels(book), ["machine_code"])
     return labelled.select("order_date", "machine_code", "label", "qty", "rev", "products")
 
 

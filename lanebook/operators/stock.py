@@ -85,8 +85,8 @@ def trailing_units_sold(book: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
 
 
 def stock_with_sales(stock: DataFrame, book: DataFrame) -> DataFrame:
-    """Add ``sold7`` to each stock row. Two codes with one name each get the full figure."""
-    with_sales = stock.join(trailing_units_sold(book), PRODUCT_IN_MACHINE, "left")
+    """Add ``sold7`` to each stock row. Two codes with one name each get the full figure, and no name gets 0."""
+    with_sales = attach(stock, trailing_units_sold(book).dropna(), PRODUCT_IN_MACHINE)
     return with_sales.select(*stock.columns, F.zeroifnull("sold7").alias("sold7"))
 
 
@@ -138,8 +138,8 @@ def weekend_restock_plan(stock: DataFrame, book: DataFrame, weeks: int = 4) -> D
         .agg(F.ceil(total("quantity") / weeks).alias("weekend_demand"))
     )
     return (
-        stock.withColumn("remaining", F.greatest("remaining", F.lit(0)))
-        .join(demand, PRODUCT_IN_MACHINE)
+        attach(stock, demand.dropna(), PRODUCT_IN_MACHINE, "inner")
+        .withColumn("remaining", F.greatest("remaining", F.lit(0)))
         .withColumn("to_load", F.col("weekend_demand") - F.col("remaining"))
         .where(F.col("to_load") > 0)
         .select(*SLOT, "product_name", "remaining", "weekend_demand", "to_load")

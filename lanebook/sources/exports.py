@@ -36,7 +36,7 @@ def export_rows(lines: DataFrame) -> DataFrame:
     """The records of all order exports among ``lines``, as written, with empty fields as null."""
     record = F.from_csv("line_text", EXPORT_RECORD.simpleString(), {"escape": '"'})
     well_formed = _data_lines(lines).where("is_record")
-    return well_formed.withColumn("record", record).select("source_file", "line_no", "record.*")
+    return well_formed.withColumn("record", computed_once(record)).select("source_file", "line_no", "record.*")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

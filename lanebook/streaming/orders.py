@@ -39,7 +39,10 @@ def stream_feed(
 def stream_pages(
     warehouse: Warehouse, folder: str, *followers: Follower, interval: str | None = None
 ) -> StreamingQuery:
-    """Like ``stream_feed``, for landed vendor responses. Unreadable ones are quarantined."""
+    """Like ``stream_feed``, for landed vendor responses. Unreadable ones are quarantined.
+
+    Page ids and the feed's arrival ids cannot be compared, so an order should come through one source only.
+    """
 
     def merge(pages: DataFrame) -> None:
         run_together(

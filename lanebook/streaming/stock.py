@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanebook.operators.keyed import last_per_key
+from lanebook.operators.keyed import last_per_key, overall
 from lanebook.operators.stock import SLOT, stock_readings, with_label
 from lanebook.operators.stock_history import level_changes, stock_levels
 from lanebook.schemas import INSTANT, INT, LONG, STOCK, TEXT, schema_of
@@ -46,41 +46,43 @@ def stream_stock(
     live = live_stock_table(warehouse)
 
     def merge(feed: DataFrame) -> None:
-        newest = feed.agg(F.max(F.array("batch_seq", F.unix_micros("fetched_at")))).first()[0]
-        if newest is None:
+        arrived = feed.agg(F.max(F.array("batch_seq", F.unix_micros("fetched_at")))).first()[0]
+        if arrived is None:
             return
-        batch_seq, last_fetch = newest = max(newest, live.note("newest_fetch", newest))
+        newest_fetch = max(arrived, live.note("newest_fetch", arrived))
+        batch_seq, fetched_micros = newest_fetch
         of_newest = F.col("batch_seq") == batch_seq
         readings = stock_readings(feed.where(of_newest)).fillna(0, ["remaining", "capacity"])
         combined = readings.unionByName(live.read().where(of_newest), allowMissingColumns=True)
         stock = with_label(last_per_key(combined, SLOT, ["arrival_id"]), locations)
-        live.replace(stock.withColumn("refreshed_at", F.timestamp_micros(F.lit(last_fetch))), newest_fetch=newest)
+        refreshed_at = F.timestamp_micros(F.lit(fetched_micros))
+        live.replace(stock.withColumn("refreshed_at", refreshed_at), newest_fetch=newest_fetch)
 
     source = watch_input(warehouse.spark, folder, "stock_feed")
     return start_stream(warehouse, "live_stock", source, merge, interval)
 
 
 def stream_alerts(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append an alert whenever a product's level changes. Refreshes must land whole and in order.
+    """Append an alert whenever a product's level changes. Refreshes are expected in order.
 
-    The alerts and the remembered levels each note the last refresh they include, and the alerts are
-    written first. After a stop at any point, every alert is therefore written exactly once.
+    A reading counts only if it is from a later refresh than the product's remembered level, so repeated
+    files change nothing. Alerts are written before the levels and never twice, so neither does a restart.
     """
     alerts, last_levels = alerts_table(warehouse), warehouse.table("stock_levels", LAST_LEVELS)
 
     def merge(feed: DataFrame) -> None:
-        unseen = _not_yet_in(last_levels, feed)
-        newest = unseen.agg(F.max("batch_seq")).first()[0]
-        if newest is None:
-            return
-        levels = materialize(stock_levels(unseen)).unionByName(last_levels.read(), allowMissingColumns=True)
-        alerts.append(_not_yet_in(alerts, level_changes(levels)), last_batch_seq=newest)
-        last_levels.replace(last_per_key(levels.to(LAST_LEVELS), SLOT, ["batch_seq"]), last_batch_seq=newest)
+        remembered = last_levels.read()
+        unseen = materialize(_later_than(remembered, stock_levels(feed)))
+        levels = unseen.unionByName(remembered, allowMissingColumns=True)
+        raised = level_changes(levels).where(F.isnotnull("fetched_at"))
+        written = alerts.read().where(F.col("batch_seq") >= overall(unseen, F.min("batch_seq")))
+        alerts.append(raised.join(written, _OBSERVATION.names, "left_anti"))
+        last_levels.replace(last_per_key(levels.to(LAST_LEVELS), SLOT, ["batch_seq"]))
 
     source = watch_input(warehouse.spark, folder, "stock_feed")
     return start_stream(warehouse, "stock_alerts", source, merge, interval)
 
 
-def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-    included = table.note("last_batch_seq")
-    return rows if included is None else rows.where(F.col("batch_seq") > included)
+def _later_than(remembered: DataFrame, observed: DataFrame) -> DataFrame:
+    compared = observed.join(remembered.select(*SLOT, F.col("batch_seq").alias("seen_through")), SLOT, "left")
+    return compared.where(F.isnull("seen_through") | (F.col("batch_seq") > F.col("seen_through")))

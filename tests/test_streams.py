@@ -137,9 +137,11 @@ def test_each_alert_is_written_once_even_if_the_levels_are_not_saved(warehouse,
     with crash_before_publishing("stock_levels"):
         receive([reading(3, 3, 20, spbh="other"), reading(4, 4, 0)])
     receive([reading(4, 4, 0), reading(5, 5, None), reading(6, 6, 20)])
+    receive([reading(7, 6, 0, spbh="in a later file of the same refresh"), reading(2, 2, 4)])
     assert values(alerts_table(warehouse).read(), "batch_seq", "previous_level", "stock_level") == [
         (1, "ok", "low"),
         (4, "low", "out"),
+        (6, "ok", "out"),
         (6, "out", "ok"),
     ]
 

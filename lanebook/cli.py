@@ -223,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--warehouse", required=True, help="the root folder of the published tables")
+        command.add_argument("--master", help="a Spark master, such as local[8]; leave it out under spark-submit")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.add_argument("--show", type=int, default=200, metavar="ROWS", help="rows of the result to print")
@@ -235,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    warehouse = Warehouse(get_session(), args.warehouse)
+    warehouse = Warehouse(get_session(args.master), args.warehouse)
     try:
         result = args.run(warehouse, args)
     except (WarehouseBusy, FileNotFoundError) as refusal:

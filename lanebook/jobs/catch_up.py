@@ -45,7 +45,7 @@ def catch_up(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def _refreshes(feed: DataFrame) -> DataFrame:
-    """One row per pending refresh, with its ``today`` and its ``step`` from 1."""
+    """One row per pending refresh, so few enough to number in one window, with its ``today`` and ``step``."""
     days = feed.groupBy("batch_seq").agg(orders.last_fetch_date().alias("today"))
     return days.withColumn("step", F.row_number().over(Window.orderBy("batch_seq")))
 

@@ -38,7 +38,7 @@ def stockout_risk(raw: DataFrame, book: DataFrame, held_out_refreshes: int = 0)
 
 
 def _refreshes(raw: DataFrame, held_out: int) -> DataFrame:
-    """Each refresh's ``step``, which is 0 at the cutoff, and the last day whose sales were known at it."""
+    """One row per refresh: its ``step``, which is 0 at the cutoff, and the last day of sales known at it."""
     newest_first = Window.orderBy(F.desc("batch_seq"))
     days = raw.groupBy("batch_seq").agg(business_date(F.min("fetched_at")).alias("day"))
     steps = days.withColumn("step", held_out + 1 - F.row_number().over(newest_first))

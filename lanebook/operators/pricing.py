@@ -8,6 +8,7 @@ from lanebook.operators.book import dated_sales, named_products, shipped_orders,
 from lanebook.operators.keyed import attach
 from lanebook.operators.sequences import runs
 from lanebook.operators.stock import PRODUCT_IN_MACHINE
+from lanebook.scratch import materialize
 
 
 def product_price_history(book: DataFrame) -> DataFrame:
@@ -32,9 +33,8 @@ def price_elasticity(book: DataFrame, min_weeks: int = 4, min_log_price_range: f
     A product with too few weeks or a nearly constant price gets no line.
     """
     sales = named_products(dated_sales(book)).where((F.col("quantity") > 0) & (F.col("price_eur") > 0))
-    weekly = sales.groupBy("product_name", week_start("order_date").alias("week")).agg(
-        F.sum("quantity").alias("units"), F.sum("price_eur").cast("double").alias("paid")
-    )
+    weeks = sales.groupBy("product_name", week_start("order_date").alias("week"))
+    weekly = materialize(weeks.agg(F.sum("quantity").alias("units"), F.sum("price_eur").cast("double").alias("paid")))
     market = weekly.groupBy("week").agg(F.sum("units").alias("all_units"))
     points = attach(weekly, market, ["week"]).select(
         "product_name",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import WEEKDAYS, OptionalDay
-from lanebook.functions.measures import is_shipped, money, nulls_last, ordered_list, total
+from lanebook.functions.measures import is_shipped, machine_label, money, nulls_last, ordered_list, total
 from lanebook.operators.book import (
     chosen_day,
     dated_sales,
@@ -48,9 +48,14 @@ def _best_seller_list(*details: str) -> Column:
     return ordered_list(product, _best_seller_order()).alias("products")
 
 
-def _with_fleet_row(labels: DataFrame) -> DataFrame:
+def _dated_sales_totals() -> list[Column]:
+    counts = is_shipped() & F.isnotnull("order_date")
+    return [money(F.when(counts, F.col("price_eur"))).alias("rev"), F.count_if(counts).alias("cnt")]
+
+
+def _fleet_row(book: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast(TEXT)
-    return labels.union(labels.sparkSession.range(1).select(nothing, nothing))
+    return book.sparkSession.range(1, numPartitions=1).select(nothing.alias("machine_code"), nothing.alias("label"))
 
 
 def all_days_product_sales(book: DataFrame) -> DataFrame:
@@ -108,13 +113,15 @@ def day_report(book: DataFrame, day: OptionalDay = None, machines: DataFrame | N
         .when(F.grouping("product_name") == 1, "machine")
         .otherwise("product")
     )
+    # Each machine has exactly one best seller, so counting those saves the shuffle of a distinct count.
+    machines_covered = F.greatest(F.count_if(F.col("product_rank") == 1), F.lit(1))
     lines = (
         rank_machine_products(day_product_sales(book, day))
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
             row_kind.alias("row_kind"),
             *_subtotals(),
-            F.count_distinct("machine_code").alias("machines"),
+            machines_covered.alias("machines"),
             F.min("product_rank").alias("product_rank"),
         )
     )
@@ -137,7 +144,7 @@ def day_cards(
         .agg(*_subtotals(), _best_seller_list("short_name"))
     )
     return (
-        attach(_with_fleet_row(machine_labels(book, machines)), cards, ["machine_code"])
+        attach(machine_labels(book, machines).union(_fleet_row(book)), cards, ["machine_code"])
         .fillna(0, ["qty", "rev"])
         .withColumn("products", F.coalesce("products", F.array()))
         .select(date.alias("order_date"), "*")
@@ -162,8 +169,7 @@ def sales_overview(book: DataFrame) -> DataFrame:
     return book.agg(
         F.min(sale_date).alias("first_date"),
         F.max(sale_date).alias("last_date"),
-        money(F.when(sale_date.isNotNull(), F.col("price_eur"))).alias("rev"),
-        F.count(sale_date).alias("cnt"),
+        *_dated_sales_totals(),
         F.count_distinct("machine_code").alias("machines"),
         F.max("order_date").alias("latest_day"),
     )
@@ -171,8 +177,15 @@ def sales_overview(book: DataFrame) -> DataFrame:
 
 def machine_kpis(book: DataFrame) -> DataFrame:
     """Whole-period revenue and orders of every machine in the book, and of the fleet."""
-    totals = by_machine_and_fleet(dated_sales(book)).agg(money().alias("rev"), F.count("*").alias("cnt"))
-    return attach(_with_fleet_row(machine_labels(book)), totals, ["machine_code"]).fillna(0, ["rev", "cnt"])
+    sites = book.groupBy("machine_code", "location").agg(*_dated_sales_totals())
+    own_and_fleet = sites.withColumn("machine_code", F.explode(F.array("machine_code", F.lit(None))))
+    # The extra row adds nothing, but gives even an empty book its fleet total.
+    parts = own_and_fleet.unionByName(_fleet_row(book), allowMissingColumns=True)
+    return parts.groupBy("machine_code").agg(
+        F.when(F.isnotnull("machine_code"), machine_label(F.max("location"))).alias("label"),
+        money("rev").alias("rev"),
+        total("cnt").alias("cnt"),
+    )
 
 
 def weekday_demand(book: DataFrame) -> DataFrame:

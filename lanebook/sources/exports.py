@@ -95,12 +95,12 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 def unpack_exports(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
     """Add the exports in a table of lines to an export folder. Missing line numbers become blank lines."""
-    first_line = F.col("line_no") - F.pmod(F.col("line_no") - 1, piece_lines)
-    pieces = lines.withColumn("piece", F.concat_ws("@", first_line, F.url_encode("source_file")))
-    expected = F.coalesce(F.lag("line_no").over(Window.partitionBy("piece").orderBy("line_no")) + 1, first_line)
-    padded = F.concat(F.repeat(F.lit("\r\n"), (F.col("line_no") - expected).cast("int")), _single_line())
+    line_no = F.col("line_no")
+    in_piece = Window.partitionBy("source_file", line_no - F.pmod(line_no, piece_lines)).orderBy(line_no)
+    piece = F.concat_ws("@", F.min(line_no).over(in_piece), F.url_encode("source_file"))
+    missing = F.zeroifnull(line_no - F.lag(line_no).over(in_piece) - 1).cast("int")
     (
-        pieces.withColumn("value", padded)
+        lines.withColumns({"piece": piece, "value": F.concat(F.repeat(F.lit("\r\n"), missing), _single_line())})
         .sortWithinPartitions("piece", "line_no")
         .select("piece", "value")
         .write.mode("append")

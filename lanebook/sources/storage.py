@@ -58,10 +58,10 @@ class StoragePath:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def names_changed_within(self, seconds: float) -> list[str]:
-        """The names in this folder that were modified in the last ``seconds``."""
+    def names_changed_within(self, seconds: float, pattern: str) -> list[str]:
+        """The names of the matches of a glob that were modified in the last ``seconds``."""
         oldest_millis = (time.time() - seconds) * 1000
-        recent = (status for status in self._matches("*") if status.getModificationTime() > oldest_millis)
+        recent = (status for status in self._matches(pattern) if status.getModificationTime() > oldest_millis)
         return [status.getPath().getName() for status in recent]
 
     def read_text(self) -> str:

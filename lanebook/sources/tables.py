@@ -56,9 +56,15 @@ class Publication:
         return [(self.root / folder).uri for folder in self.version().folders]
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the current version does not use, for a retention job to clear between runs."""
-        in_use = {folder.split("/")[0] for folder in self.version().folders}
-        return [(self.root / name).uri for name in self.root.names("write=*") if name not in in_use]
+        """The folders and version files that are no longer current, for a retention job to clear between runs."""
+        current = self.version().folders
+        writes_in_use = {folder.split("/")[0] for folder in current}
+        unused = [name for name in self.root.names("write=*") if name not in writes_in_use]
+        for write in sorted(writes_in_use - set(current)):
+            partitions = (f"{write}/{name}" for name in (self.root / write).names("*=*"))
+            unused += [folder for folder in partitions if folder not in current]
+        unused += [f"_versions/{name}" for name in (self.root / "_versions").names("*.json")[:-1]]
+        return [(self.root / name).uri for name in unused]
 
     def draft(self) -> tuple[str, str]:
         """The name and the path of a new folder to write into. Readers ignore it until it is published."""

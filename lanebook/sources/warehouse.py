@@ -77,6 +77,8 @@ class Warehouse:
         """
         claims = self.root / "_claims"
         with claims.temporary_folder("claim") as claim:
-            if any(not claim.uri.endswith(name) for name in claims.names_changed_within(claim_seconds)):
+            # Object stores keep a modification time for files only, not for folders.
+            (claim / "application").create_text(self.spark.sparkContext.applicationId)
+            if len(claims.names_changed_within(claim_seconds, "*/application")) > 1:
                 raise WarehouseBusy(f"another job is changing {self.root.uri}")
             yield

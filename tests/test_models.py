@@ -218,6 +218,21 @@ def test_a_product_hidden_from_a_machine_is_recommended_to_it(spark):
     }
 
 
+def test_a_product_hidden_from_each_machine_of_a_fleet_is_found_far_more_often_than_by_chance(spark, large_fleet):
+    carried = defaultdict(set)
+    for row, age in aged(large_fleet, sales_in(large_fleet)):
+        if age < 28 and row["product_name"]:
+            carried[row["machine_code"]].add(row["product_name"])
+    chance = random.Random(3)
+    hidden = {(machine, chance.choice(sorted(products))) for machine, products in sorted(carried.items())}
+    pair = ["machine_code", "product_name"]
+    book = load(spark, large_fleet, "order_book").join(spark.createDataFrame(list(hidden), pair), pair, "left_anti")
+
+    picks = assortment.recommend_products(book, current_stock(table(spark, "stock_feed", [])))
+    by_chance = assortment.RECOMMENDATIONS / len(set().union(*carried.values()))
+    assert len(hidden & set(values(picks, *pair))) / len(hidden) > 4 * by_chance
+
+
 def test_recommendations_are_ranked_and_new_to_the_machine(spark, any_data):
     recent = [row for row, age in aged(any_data, sales_in(any_data)) if age < 28]
     stock = records(current_stock(load(spark, any_data, "stock_feed")))

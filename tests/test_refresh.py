@@ -1,4 +1,7 @@
-"""The incremental refresh, its recovery, and the report snapshot."""
+"""The incremental refresh, its recovery, and the report snapshot.
+
+The broken responses here are made up for the tests.
+"""
 
 import datetime as dt
 import json
@@ -117,6 +120,17 @@ def test_a_stopped_refresh_leaves_the_old_book_and_is_finished_from_saved_files(
     assert spark.read.csv(reopened.book_csv.paths(), header=True).count() == 3
 
 
+def test_orders_with_absurd_dates_are_published_and_can_be_corrected(spark, refresh):
+    def receive(arrival_id, **times):
+        received = [arrival(arrival_id, raw_order(key, time)) for key, time in times.items()]
+        refresh.from_whole_feed(table(spark, "order_feed", received))
+
+    receive(1, past="0001-01-01 00:00:00", future="9999-12-31 23:59:59", skipped="1582-10-11 10:00:00")
+    assert days_of(refresh.warehouse) == {"old": 2, "last": 10, "past": 1, "future": 31, "skipped": 11}
+    receive(2, past="2026-05-03 10:00:00", future="2026-05-04 10:00:00", skipped="2026-05-05 10:00:00")
+    assert [date.day for date in values(refresh.warehouse.book.read(), "order_date")] == [2, 3, 4, 5, 10]
+
+
 def test_a_changed_lookup_reaches_every_date(spark, refresh):
     moved = table(spark, "machine_locations", [{"machine_code": "M1", "location": "South"}])
     Refresh(refresh.warehouse, moved, with_csv=False).resume()

@@ -1,4 +1,7 @@
-"""Streams under late, repeated and split deliveries, and after a crash between two writes."""
+"""Streams under late, repeated and split deliveries, and after a crash between two writes.
+
+The broken responses and export lines here are made up for the tests.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager

@@ -1,5 +1,7 @@
 """Publishing tables, the raw store, and the scratch folder."""
 
+import os
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanebook.jobs.publish import current_machines, write_book
 from lanebook.scratch import materialize, scratch_scope, shared_folder
-from lanebook.sources.warehouse import WarehouseBusy
+from lanebook.sources.warehouse import CLAIM_SECONDS, WarehouseBusy
 from tests.support import day, sale, settings, stored, table, values
 
 
@@ -29,7 +31,7 @@ def test_a_new_book_leaves_nothing_of_the_old_but_open_readers_keep_theirs(spark
     assert values(warehouse.machines.read()) == [("007", "", 2)]
     assert values(spark.read.csv(warehouse.book_csv.paths(), header=True), "machine_code") == ["007", "007"]
     assert values(opened_before, "machine_code") == ["old"]
-    assert len(warehouse.book.superseded_paths()) == 1
+    assert [Path(path).parent.name for path in warehouse.book.superseded_paths()] == ["orders", "_versions"]
 
 
 def test_a_failed_write_leaves_the_old_version_readable(spark, warehouse):
@@ -74,6 +76,11 @@ def test_swapping_rows_rewrites_only_their_dates_and_clears_an_emptied_one(spark
     }
     assert len(warehouse.book.paths()) == 3
     assert untouched[0] in warehouse.book.paths()
+    assert [Path(path).name for path in warehouse.book.superseded_paths()] == [
+        "order_date=2026-05-02",
+        "order_date=__HIVE_DEFAULT_PARTITION__",
+        "000000000001.json",
+    ]
 
 
 @pytest.mark.parametrize("buckets", [None, 3])
@@ -103,11 +110,13 @@ def test_one_job_at_a_time_holds_the_warehouse(warehouse):
 
 
 def test_the_claim_of_a_crashed_job_expires(warehouse):
-    abandoned = Path(warehouse.path("_claims")) / "claim-of-a-crashed-job"
-    abandoned.mkdir(parents=True)
+    abandoned = Path(warehouse.path("_claims")) / "claim-of-a-crashed-job" / "application"
+    abandoned.parent.mkdir(parents=True)
+    abandoned.touch()
     with pytest.raises(WarehouseBusy), warehouse.exclusive():
         pass
-    with warehouse.exclusive(claim_seconds=0):
+    os.utime(abandoned, (time.time() - CLAIM_SECONDS - 1,) * 2)
+    with warehouse.exclusive():
         assert abandoned.exists()
 
 

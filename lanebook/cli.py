@@ -11,12 +11,13 @@ from lanebook.functions.clock import as_date, business_today
 from lanebook.jobs import imports, publish, quarantine, snapshots
 from lanebook.jobs.catch_up import catch_up
 from lanebook.jobs.refresh import Refresh
-from lanebook.jobs.stock import refresh_stock_from_feed
+from lanebook.jobs.stock import refresh_stock_from_feed, stock_age_seconds
 from lanebook.jobs.totals import update_totals
-from lanebook.operators import sales, series
-from lanebook.schemas import BOOK_COLUMNS
+from lanebook.operators import sales, series, stock
+from lanebook.plans.index import all_queries
+from lanebook.schemas import BOOK_COLUMNS, PRODUCT_ALIASES
 from lanebook.session import get_session
-from lanebook.sources.inputs import read_input
+from lanebook.sources.inputs import no_rows, read_input
 from lanebook.sources.json_store import scan_store_files
 from lanebook.sources.pages import scan_page_files
 from lanebook.sources.tables import Publication
@@ -38,6 +39,8 @@ _OPTIONS = {
     "--order-feed": {"required": True, "help": "Parquet table of decoded orders"},
     "--stock-feed": {"required": True, "help": "Parquet table of decoded stock lists"},
     "--machine-locations": {"help": "Parquet table of machine_code and location; kept for later runs"},
+    "--product-aliases": {"help": "Parquet table of product_name and short_name"},
+    "--data-dir": {"required": True, "help": "a folder that holds the input tables as <table>.parquet"},
     "--folder": {"required": True, "help": "the folder to read"},
     "--output": {"required": True, "help": "the folder to publish into"},
     "--since": {"type": as_date, "help": "reload from this date instead of from the store's latest"},
@@ -51,6 +54,8 @@ _OPTIONS = {
     "--metric": {"choices": list(series.METRICS), "default": "revenue"},
     "--interval": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
     "query": {"help": "a SQL query over the tables orders and machines"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "view": {"choices": ["overview", "cards", "hourly", "stock"]},
     "stream": {"choices": ["feed", "pages", "progress", "stock", "alerts", "exports"]},
 }
 
@@ -80,6 +85,12 @@ def _locations(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.locations.read()
 
 
+def _aliases(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    if args.product_aliases:
+        return _input(warehouse, args, "product_aliases")
+    return no_rows(warehouse.spark, PRODUCT_ALIASES)
+
+
 def _fleet(warehouse: Warehouse) -> DataFrame:
     return publish.current_machines(warehouse).fillna("", ["machine_code"])
 
@@ -176,6 +187,24 @@ def _trend(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return series.select_metric(trend, args.metric).orderBy("machine_code", "period_start")
 
 
+@_command("dashboard", "view", "--day", "--product-aliases")
+def _dashboard(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Show the data behind one view of the dashboard."""
+    if args.view == "stock":
+        log.info("age of the stock in seconds: %s", stock_age_seconds(warehouse))
+        return stock.nest_stock(warehouse.stock.read())
+    book = warehouse.scan_book()
+    if args.view == "cards":
+        return sales.day_cards(book, _aliases(warehouse, args), args.day, _fleet(warehouse))
+    return sales.sales_overview(book) if args.view == "overview" else series.nest_hourly(book).orderBy("order_date")
+
+
+@_command("run", "name", "--data-dir")
+def _run(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run a ready-made query over a data folder. The warehouse is used only by --save."""
+    return all_queries()[args.name](warehouse.spark, args.data_dir)
+
+
 @_command("sql", "query")
 def _sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run a SQL query over the published book and machine table."""

@@ -1,17 +1,16 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
-import inspect
 import io
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from functools import cache
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
-from pkgutil import iter_modules
 from typing import Any
 
 import duckdb
@@ -21,23 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import lanebook.plans
+from lanebook.plans.index import Query, all_queries
 from lanebook.schemas import INPUT_TABLES
 from lanebook.sources.tables import Publication
 from lanebook.sources.warehouse import Warehouse
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 
 def queries_with_sql() -> dict[str, tuple[Query, str]]:
     """Every ready-made query that has a constant of its name in the SQL module beside it."""
-    modules = {module.name for module in iter_modules(lanebook.plans.__path__)}
     found = {}
-    for module in sorted(name for name in modules if f"{name}_sql" in modules):
-        statements = vars(import_module(f"lanebook.plans.{module}_sql"))
-        for name, query in inspect.getmembers(import_module(f"lanebook.plans.{module}"), inspect.isfunction):
-            if name.upper() in statements:
-                found[name] = query, statements[name.upper()]
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        if find_spec(module) and (statement := getattr(import_module(module), name.upper(), None)):
+            found[name] = query, statement
     return found
 
 

@@ -66,6 +66,16 @@ def test_from_a_json_store_to_the_reports(warehouse, tmp_path, run, last):
     assert last("row_kind", "label") == [("machine", "North"), ("product", "North"), ("total", None)]
     run("trend", "--range", "7", "--grain", "week", "--metric", "orders", "--today", "2026-05-24")
     assert last("machine_code", "value") == [("M1", 2), (None, 2)]
+    for view, column, expected in [
+        ("overview", "cnt", [3]),
+        ("cards", "products.short_name", [["Tea"], ["Tea"]]),
+        ("hourly", "total_orders", [1, 1, 1]),
+        ("stock", "products.stock_level", [["ok"]]),
+    ]:
+        run("dashboard", view)
+        assert last(column) == expected
+    run("run", "restock_list", "--data-dir", data)
+    assert last("shortage") == [13]
     run("sql", "SELECT location, order_lines FROM machines")
     assert last() == [("North", 3)]
     run("snapshot", "--output", tmp_path / "snapshot")

@@ -1,9 +1,11 @@
-"""Every ready-made query that SQL can state gives what its SQL gives."""
+"""Every ready-made query that SQL can state gives what its SQL gives, without a cross join or a Python UDF."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
+from lanebook.operators import sequences
 from tests.support import assert_same_table, plan_of, queries_with_sql, run_sql, settings
 
 QUERIES = queries_with_sql()
@@ -16,26 +18,61 @@ def check(spark, name, data_dir):
     rows = result.toArrow()
     assert_same_table(rows, run_sql(statement, data_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    return rows
+    return rows.num_rows
+
+
+def check_together(request, spark, data_dir):
+    """The finished checks of all selected tests that use a fixture. One small query cannot keep the cores busy."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_a_fleet(request, spark, data_root):
+    return check_together(request, spark, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_rows):
+    with settings(spark, {"spark.sql.session.timeZone": "Europe/Riga"}):
+        return check_together(request, spark, odd_rows)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_tables):
+    return check_together(request, spark, empty_tables)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_a_fleet(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01").num_rows > 0
+def test_on_a_fleet(on_a_fleet, name):
+    assert on_a_fleet[name].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_in_a_zone_with_clock_changes(spark, odd_rows, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/Riga"}):
-        check(spark, name, odd_rows)
+def test_on_odd_rows_in_a_zone_with_clock_changes(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in READ_AN_EXPORT_FOLDER])
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize("name", READ_AN_EXPORT_FOLDER)
-def test_a_folder_without_exports_is_an_error(spark, empty_tables, name):
+def test_a_folder_without_exports_is_an_error(on_empty_tables, name):
     with pytest.raises(FileNotFoundError):
-        check(spark, name, empty_tables)
+        on_empty_tables[name].result()
+
+
+@pytest.mark.parametrize("name", ["export_book_csv", "read_export_files", "product_price_history"])
+def test_row_positions_survive_the_loss_of_shuffle_output(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(sequences, "LARGE_KEY_ROWS", 3)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(check, spark, name, data_root / "sf0.01")
+        # Spark gives up on a stage at its fourth loss in a row.
+        for _ in range(3):
+            wait([running], timeout=0.6)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    running.result()

@@ -3,7 +3,6 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanebook.schemas import INPUT_TABLES
@@ -15,8 +14,7 @@ _EMPTY_WHEN_MISSING = {"order_book", "raw_store"}
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select().to(schema).limit(0)
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:

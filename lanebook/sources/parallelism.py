@@ -1,25 +1,52 @@
-"""Keeping expensive per-row parsing parallel, and from being done twice."""
+"""Keeping work parallel when Spark's view of the input size misleads it, and from being done twice."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.sources.storage import StoragePath
 
+KIB = 1024
+MIB = 1024 * KIB
+
 # Parquet writers rarely cut row groups smaller than this, and Spark cannot split a row group.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+ROW_GROUP_BYTES = 128 * MIB
+
+# Below this much input, writing is dominated by the cost of opening files.
+SMALL_INPUT_BYTES = 16 * MIB
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Shuffle a scan over all cores if its files have too few row groups to occupy them.
+    """Shuffle a scan over all cores if its files have too few row groups to occupy half of them.
 
     Text compresses tenfold, so one small file can hold minutes of parsing. Large inputs are left alone.
     """
-    spark, files = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return scan
-    row_groups = sum(StoragePath.of_input(spark, file).size() // ROW_GROUP_BYTES + 1 for file in files)
-    return scan.repartition(cores, *unique_key) if 2 * row_groups <= cores else scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = _reads_at_most(scan, cores // 2 * ROW_GROUP_BYTES, least_per_file=ROW_GROUP_BYTES)
+    return scan.repartition(cores, *unique_key) if is_narrow else scan
+
+
+def balance_for_writing(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Bring the rows of each output folder together, in tasks of even size.
+
+    Rebalancing splits a busy value over many tasks. But it would leave a small table to a single task,
+    which would then open its many files one after the other.
+    """
+    if _reads_at_most(rows, SMALL_INPUT_BYTES, least_per_file=64 * KIB):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_column)
+    return rows.hint("rebalance", partition_column)
+
+
+def _reads_at_most(rows: DataFrame, limit: int, least_per_file: int) -> bool:
+    """Whether ``rows`` come from files of at most ``limit`` bytes. Stops looking once they exceed it."""
+    total = 0
+    # DataFrame.inputFiles would first copy every name out of the JVM, and there may be millions.
+    for uri in rows._jdf.inputFiles():
+        total += max(StoragePath(rows.sparkSession, unquote(uri)).size(), least_per_file)
+        if total > limit:
+            return False
+    return total > 0
 
 
 def computed_once(value: Column) -> Column:

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +19,6 @@ class StoragePath:
     spark: SparkSession
     uri: str
 
-    @classmethod
-    def of_input(cls, spark: SparkSession, encoded_uri: str) -> "StoragePath":
-        """The path of one of a DataFrame's ``inputFiles``."""
-        return cls(spark, unquote(encoded_uri))
-
     def __truediv__(self, child: str) -> "StoragePath":
         return StoragePath(self.spark, posixpath.join(self.uri, child))
 

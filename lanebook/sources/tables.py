@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from lanebook.operators.keyed import attach
 from lanebook.sources.inputs import no_rows
+from lanebook.sources.parallelism import balance_for_writing
 from lanebook.sources.storage import StoragePath
 
 # Spark's folder name for a null partition value.
@@ -152,7 +153,6 @@ class DatedTable(Table):
 
     def _write(self, rows: DataFrame) -> list[str]:
         name, path = self.draft()
-        # Rebalancing splits a busy date over many tasks and packs quiet dates into one.
-        balanced = rows.to(self.schema).hint("rebalance", self.date)
+        balanced = balance_for_writing(rows.to(self.schema), self.date)
         balanced.sortWithinPartitions(self.date, *self.sort_by).write.partitionBy(self.date).parquet(path)
         return [f"{name}/{partition}" for partition in (self.root / name).names(f"{self.date}=*")]

@@ -1,6 +1,7 @@
 """What the physical plans have to look like for the jobs to scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lanebook.operators.keyed import attach
 from lanebook.operators.sales import day_product_sales
 from lanebook.operators.series import last_n_days
 from lanebook.plans import ingest, sales
-from lanebook.sources.parallelism import spread
+from lanebook.sources import parallelism
 from lanebook.sources.raw_store import RawStore
 from tests.support import plan_of, sale, settings, stored, table, values
 
@@ -86,9 +87,21 @@ def test_copies_of_one_row_are_sorted_in_several_tasks(spark):
         assert len(set(values(chronological(copies).select(F.spark_partition_id())))) > 4
 
 
+def test_a_busy_date_of_a_large_book_is_written_by_several_tasks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(parallelism, "SMALL_INPUT_BYTES", 0)
+    rows = [sale("2026-05-01 10:00", order_number=str(number)) for number in range(20_000)] + [sale(None)]
+    table(spark, "order_book", rows).repartition(8).write.parquet(str(tmp_path / "book"))
+    small_limits = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.files.maxPartitionBytes": "1m"}
+    with settings(spark, small_limits):
+        warehouse.book.replace(spark.read.parquet(str(tmp_path / "book")))
+    files = Counter(file.split("/")[-2] for file in warehouse.book.read().inputFiles())
+    assert files.pop("order_date=2026-05-01") > 3
+    assert list(files.values()) == [1]
+
+
 def test_only_inputs_with_few_files_are_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for files, is_spread in [(1, cores > 1), (cores, False)]:
         folder = str(tmp_path / f"{files} ē+%{is_spread}")
         spark.range(0, 100, 1, files).write.parquet(folder)
-        assert ("Exchange" in plan_of(spread(spark.read.parquet(folder), "id"))) == is_spread
+        assert ("Exchange" in plan_of(parallelism.spread(spark.read.parquet(folder), "id"))) == is_spread

@@ -39,3 +39,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate of all ``rows`` as a scalar subquery, usable in filters and projections of any table."""
     return rows.agg(aggregate).scalar()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it in a repartition keeps Spark from merging them."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import SECONDS_PER_DAY, time_slot
-from lanebook.operators.keyed import attach
+from lanebook.operators.keyed import attach, shuffle_partitions
 from lanebook.scratch import materialize
 
 # Keys with more rows than this are cut into chunks.
@@ -74,7 +74,7 @@ def _runs_across_chunks(points: DataFrame, keys: list[str], totals: list[str]) -
     chunked = (
         points.groupBy(*keys, "position", "value")
         .agg(*_summed(totals))
-        .repartitionByRange(_shuffle_partitions(points), *keys, "position", "value")
+        .repartitionByRange(shuffle_partitions(points), *keys, "position", "value")
         .withColumn("chunk", F.spark_partition_id())
     )
     pieces = materialize(_runs_within(chunked, [*keys, "chunk"], totals))
@@ -107,10 +107,6 @@ def _runs_across_chunks(points: DataFrame, keys: list[str], totals: list[str]) -
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class _Running(NamedTuple):
     """An aggregate, and how to merge two partial results of it, either of which may be null."""
 

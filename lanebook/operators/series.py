@@ -136,6 +136,25 @@ def weekly_series(series: DataFrame) -> DataFrame:
     return weeks.agg(F.count("*").cast("int").alias("days"), *_subtotals())
 
 
+def like_for_like_growth(weeks: DataFrame) -> DataFrame:
+    """Each full week's change in revenue, split into machines that sold in both weeks, started or stopped.
+
+    The fleet's total also moves when machines open, pause or close; ``growth`` leaves those out.
+    """
+    before = F.lag(F.struct("rev", "cnt")).over(Window.partitionBy("machine_code").orderBy("week_start"))
+    paired = weeks.where(F.col("days") == 7).withColumn("before", before).where(F.isnotnull("before"))
+    sells, sold, change = F.col("cnt") > 0, F.col("before.cnt") > 0, F.col("rev") - F.col("before.rev")
+    same_machines = money(F.when(sells & sold, change))
+    return paired.groupBy("week_start").agg(
+        money("rev").alias("rev"),
+        money("before.rev").alias("previous_rev"),
+        same_machines.alias("same_machines"),
+        money(F.when(~sold, change)).alias("started_machines"),
+        money(F.when(~sells, change)).alias("stopped_machines"),
+        F.try_divide(same_machines.cast("double"), money(F.when(sells, F.col("before.rev")))).alias("growth"),
+    )
+
+
 def with_fleet_total(series: DataFrame, *period: str) -> DataFrame:
     """A series summed per ``period`` and machine, with a fleet row for each period."""
     return by_machine_and_fleet(series, *period).agg(*_subtotals())

@@ -8,41 +8,53 @@ close pair, and only the pairs found are measured.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanebook.operators.keyed import attach, shuffle_partitions
+
+# A segment that more known names than this have in common is compared in several tasks.
+NAMES_PER_TASK = 256
+
 
 def similar_names(wanted: DataFrame, known: DataFrame, scope: str, name: str, max_edits: int) -> DataFrame:
     """Each wanted name with every ``similar_name`` known in its ``scope``, and their ``distance``.
 
-    The distance counts inserted, deleted and replaced code points, ignoring case.
+    The distance counts inserted, deleted and replaced code points, ignoring case. A pair may be listed
+    more than once; reduce the result per name, which is cheaper than making it distinct.
     """
-    lowered = F.lower(name)
+    bucket = [scope, "length", "segment_no", "segment"]
     indexed = known.select(
         scope,
         F.col(name).alias("similar_name"),
-        lowered.alias("lowered"),
-        F.length(lowered).alias("length"),
+        F.lower(name).alias("known"),
+        F.length(F.lower(name)).alias("length"),
         F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("segment_no"),
-    )
-    indexed = indexed.withColumn("segment", _segment(F.lit(0), max_edits)).drop("lowered")
+    ).withColumn("segment", _segment("known", F.col("segment_no"), F.lit(0), max_edits))
     probes = (
-        wanted.select(scope, name, lowered.alias("lowered"), F.inline(_alignments(max_edits)))
-        .withColumn("length", F.length("lowered") - F.col("growth"))
-        .withColumn("segment", _segment(F.col("shift"), max_edits))
-    )
-    candidates = probes.join(indexed, [scope, "length", "segment_no", "segment"])
-    return (
-        candidates.select(scope, name, "similar_name")
-        .distinct()
-        .withColumn("distance", F.levenshtein(lowered, F.lower("similar_name")))
-        .where(F.col("distance") <= max_edits)
+        wanted.select(scope, name, F.lower(name).alias("wanted"), F.inline(_alignments(max_edits)))
+        .withColumn("length", F.length("wanted") - F.col("growth"))
+        .withColumn("segment", _segment("wanted", F.col("segment_no"), F.col("shift"), max_edits))
     )
 
+    crowded = indexed.groupBy(*bucket).count().where(F.col("count") > NAMES_PER_TASK)
+    tasks = F.coalesce(F.ceil(F.col("count") / NAMES_PER_TASK), F.lit(1))
 
-def _segment(shift: Column, max_edits: int) -> Column:
-    """The text at the place of segment ``segment_no`` of a name of ``length``, moved by ``shift``."""
-    start, end = (
-        F.floor((F.col("segment_no") + edge) * F.col("length") / (max_edits + 1)).cast("int") for edge in (0, 1)
+    def dealt_out(side: DataFrame, task: Column) -> DataFrame:
+        with_task = attach(side, crowded, bucket).withColumn("task", task).drop("count")
+        return with_task.repartition(shuffle_partitions(side), *bucket, "task")
+
+    openings = indexed.withColumn("opening", _segment("known", F.lit(0), F.lit(0), max_edits))
+    candidates = dealt_out(probes, F.explode(F.sequence(F.lit(0), tasks - 1))).join(
+        dealt_out(openings, F.pmod(F.xxhash64("similar_name"), tasks)), [*bucket, "task"]
     )
-    return F.substring("lowered", start + shift + 1, end - start)
+    # Names that begin alike meet on their first segment, and need not be measured again for the others.
+    is_repeat = (F.col("segment_no") > 0) & F.col("wanted").startswith(F.col("opening"))
+    distance = F.when(~is_repeat, F.levenshtein("wanted", "known", max_edits))
+    return candidates.select(scope, name, "similar_name", distance.alias("distance")).where(F.col("distance") >= 0)
+
+
+def _segment(text: str, segment_no: Column, shift: Column, max_edits: int) -> Column:
+    """What ``text`` holds at the place of that segment of a name of ``length``, moved by ``shift``."""
+    start, end = (F.floor((segment_no + edge) * F.col("length") / (max_edits + 1)).cast("int") for edge in (0, 1))
+    return F.substring(text, start + shift + 1, end - start)
 
 
 def _alignments(max_edits: int) -> Column:

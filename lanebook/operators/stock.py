@@ -10,6 +10,7 @@ from lanebook.operators.book import dated_sales, latest_day, named_products, rec
 from lanebook.operators.keyed import attach, first_per_key, last_per_key, overall
 from lanebook.operators.similar_names import similar_names
 from lanebook.schemas import LONG, STOCK
+from lanebook.scratch import materialize
 
 # Stock is low at or below this share of capacity, is shown beside the sales of this many days, and is
 # stale once it is older than this.
@@ -192,7 +193,7 @@ def fill_blank_locations(book: DataFrame, locations: DataFrame) -> DataFrame:
 
 def sold_but_not_stocked(stock: DataFrame, book: DataFrame, max_edits: int = 3) -> DataFrame:
     """Recent sales that match no stock row by name, with the machine's most similar stocked name."""
-    stocked = stock.select(*PRODUCT_IN_MACHINE).dropna().distinct()
+    stocked = materialize(stock.select(*PRODUCT_IN_MACHINE).dropna().distinct())
     unmatched = named_products(trailing_units_sold(book)).join(stocked, PRODUCT_IN_MACHINE, "left_anti")
     similar = similar_names(unmatched, stocked, "machine_code", "product_name", max_edits)
     best = first_per_key(similar, PRODUCT_IN_MACHINE, ["distance", "similar_name"])

@@ -4,7 +4,7 @@ A machine's product code has at most one reading per refresh, so the windows ove
 number of refreshes. Sales are matched to readings through running totals, never by a range join.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import (
@@ -16,7 +16,7 @@ from lanebook.functions.clock import (
 )
 from lanebook.functions.measures import FAILED
 from lanebook.operators.book import dated_sales, shipped_orders, valid_orders
-from lanebook.operators.keyed import overall
+from lanebook.operators.keyed import attach, overall
 from lanebook.operators.sequences import as_of_join, sum_between
 from lanebook.operators.stock import PRODUCT_IN_MACHINE, SLOT, classify_stock, stock_readings
 from lanebook.scratch import materialize
@@ -94,6 +94,38 @@ def refill_visits(raw: DataFrame) -> DataFrame:
     return visits.withColumn("hours_since_last", seconds_elapsed(last_visit, "seen_at") / SECONDS_PER_HOUR)
 
 
+def stock_list_changes(raw: DataFrame) -> DataFrame:
+    """The products ``added``, ``removed`` or ``renamed`` between two successive lists of a machine.
+
+    Each refresh replaces the stock view, so this is the only trace of why a product left it or lost its sales.
+    """
+    by_refresh = Window.partitionBy("machine_code").orderBy("batch_seq")
+    entries = materialize(observations(raw).select(*SLOT, "batch_seq", "product_name"))
+    lists = entries.select("machine_code", "batch_seq").distinct().withColumns(
+        {"list_before": F.lag("batch_seq").over(by_refresh), "list_after": F.lead("batch_seq").over(by_refresh)}
+    )
+    compared = attach(entries, lists, ["machine_code", "batch_seq"]).withColumns(
+        {
+            "is_new": ~F.equal_null("list_before", F.lag("batch_seq").over(slot_history())),
+            "is_last": ~F.equal_null("list_after", F.lead("batch_seq").over(slot_history())),
+            "name_before": F.lag("product_name").over(slot_history()),
+        }
+    )
+
+    def change(kind: str, happened: Column, batch_seq: str, old_name: Column, new_name: Column) -> Column:
+        fields = {"batch_seq": F.col(batch_seq), "change": F.lit(kind), "old_name": old_name, "new_name": new_name}
+        return F.when(happened, F.struct(*[value.alias(field) for field, value in fields.items()]))
+
+    name, name_before, no_name = F.col("product_name"), F.col("name_before"), F.lit(None)
+    is_renamed = F.isnotnull("list_before") & ~F.col("is_new") & ~name.eqNullSafe(name_before)
+    changes = F.array(
+        change("added", F.col("is_new"), "batch_seq", no_name, name),
+        change("renamed", is_renamed, "batch_seq", name_before, name),
+        change("removed", F.col("is_last"), "list_after", name, no_name),
+    )
+    return compared.select(*SLOT, F.inline(changes)).where(F.isnotnull("change"))
+
+
 def capacity_audit(raw: DataFrame) -> DataFrame:
     """The products whose configured capacity cannot be right, with the ``most_seen`` units to use instead.
 

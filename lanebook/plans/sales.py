@@ -96,6 +96,11 @@ def weekly_machine_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.with_fleet_total(weeks, "week_start", "days").select(*weeks.columns)
 
 
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-on-week growth in revenue, apart from the effect of machines that started or stopped selling."""
+    return series.like_for_like_growth(series.weekly_series(series.dense_daily_series(_book(spark, data_dir))))
+
+
 def sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates with a sale, which the hourly view lets a reader choose from."""
     return series.sales_dates(_book(spark, data_dir))

@@ -115,6 +115,17 @@ WEEKLY_MACHINE_SERIES = f"""
     GROUP BY week_start, ROLLUP (machine_code)
 """
 
+LIKE_FOR_LIKE_GROWTH = f"""
+    WITH weeks AS (SELECT * FROM ({WEEKLY_MACHINE_SERIES}) WHERE days = 7)
+    SELECT new.week_start, {sql.money("new.rev")} AS rev, {sql.money("old.rev")} AS previous_rev,
+           {sql.money("new.rev - old.rev", "new.cnt > 0 AND old.cnt > 0")} AS same_machines,
+           {sql.money("new.rev", "old.cnt = 0")} AS started_machines,
+           {sql.money("-old.rev", "new.cnt = 0")} AS stopped_machines,
+           CAST(same_machines AS DOUBLE) / nullif(previous_rev + stopped_machines, 0) AS growth
+    FROM weeks AS new JOIN weeks AS old ON old.machine_code = new.machine_code AND old.week_start = new.week_start - 7
+    GROUP BY new.week_start
+"""
+
 SALES_DATES = f"SELECT DISTINCT order_date FROM {sql.DATED_SALES}"
 
 DENSE_HOURLY_SERIES = f"""

@@ -102,6 +102,11 @@ def refill_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_history.refill_visits(_feed(spark, data_dir))
 
 
+def stock_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that were added to, removed from or renamed in each machine's stock list."""
+    return stock_history.stock_list_changes(_feed(spark, data_dir))
+
+
 def capacity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lanes whose configured capacity is missing or contradicts the stock seen in them."""
     return stock_history.capacity_audit(_feed(spark, data_dir))

@@ -127,6 +127,21 @@ REFILL_VISITS = f"""
     FROM visits
 """
 
+STOCK_LIST_CHANGES = f"""
+    WITH entries AS {sql.OBSERVATIONS},
+    successive AS (
+        SELECT machine_code, batch_seq AS later,
+               lag(batch_seq) OVER (PARTITION BY machine_code ORDER BY batch_seq) AS earlier
+        FROM entries GROUP BY machine_code, batch_seq QUALIFY earlier IS NOT NULL),
+    old AS (SELECT * FROM successive JOIN entries USING (machine_code) WHERE batch_seq = earlier),
+    new AS (SELECT * FROM successive JOIN entries USING (machine_code) WHERE batch_seq = later)
+    SELECT machine_code, product_code, later AS batch_seq,
+           CASE WHEN old.batch_seq IS NULL THEN 'added' WHEN new.batch_seq IS NULL THEN 'removed'
+                WHEN old.product_name IS DISTINCT FROM new.product_name THEN 'renamed' END AS change,
+           old.product_name AS old_name, new.product_name AS new_name
+    FROM old FULL JOIN new USING (machine_code, product_code, later) WHERE change IS NOT NULL
+"""
+
 CAPACITY_AUDIT = f"""
     WITH products AS (
         SELECT machine_code, product_code, last(kcrl ORDER BY batch_seq) AS capacity, max(kcsl) AS most_seen,

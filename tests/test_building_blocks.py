@@ -101,7 +101,10 @@ def test_long_chains_and_large_stars_are_grouped_in_few_passes(spark, monkeypatc
     assert len(passes) < 20
 
 
-def test_similar_names_finds_exactly_the_close_pairs(spark):
+@pytest.mark.parametrize("names_per_task", [256, 2])
+def test_similar_names_finds_exactly_the_close_pairs(spark, monkeypatch, names_per_task):
+    monkeypatch.setattr("lanebook.operators.similar_names.NAMES_PER_TASK", names_per_task)
+
     @cache
     def distance(a, b):
         if not a or not b:
@@ -114,7 +117,7 @@ def test_similar_names_finds_exactly_the_close_pairs(spark):
         for _ in range(2)
     )
     sides = (frame(spark, names, "machine string, name string") for names in (wanted, known))
-    assert values(similar_names(*sides, "machine", "name", max_edits=3)) == sorted(
+    assert values(similar_names(*sides, "machine", "name", max_edits=3).distinct()) == sorted(
         (machine, name, other, distance(name.lower(), other.lower()))
         for (machine, name), (owner, other) in itertools.product(wanted, known)
         if machine == owner and distance(name.lower(), other.lower()) <= 3

@@ -33,7 +33,7 @@ STOCK_PUBLISHED = "stock published"
 class Refresh:
     """The refreshes of one warehouse. Only one runs at a time; others raise ``WarehouseBusy``.
 
-    ``on_step`` is called with the name of each step as it completes. The methods return
+    ``on_step`` is called with the name of each step as it completes. The methods that take orders return
     ``orders.refresh_summary``, which costs nothing unless it is read.
     """
 

@@ -107,7 +107,9 @@ def machine_labels(book: DataFrame, machines: DataFrame | None = None) -> DataFr
     Pass the book's saved ``machines`` table, if there is one, to spare a scan of the whole book.
     """
     sites = machine_dimension(book) if machines is None else machines
-    return sites.groupBy("machine_code").agg(machine_label(F.max("location")).alias("label"))
+    # A text maximum needs a sort. Without a use for the count, Spark skips it and sorts the whole book.
+    greatest = F.max(F.struct("location", "order_lines"))["location"]
+    return sites.groupBy("machine_code").agg(machine_label(greatest).alias("label"))
 
 
 def valid_orders(book: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import json
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
@@ -25,6 +26,9 @@ from lanebook.schemas import INPUT_TABLES
 from lanebook.sources.tables import Publication
 from lanebook.sources.warehouse import Warehouse
 
+# Redirecting standard output affects every thread, and some checks run side by side.
+_STDOUT_LOCK = threading.Lock()
+
 
 def queries_with_sql() -> dict[str, tuple[Query, str]]:
     """Every ready-made query that has a constant of its name in the SQL module beside it."""
@@ -154,7 +158,7 @@ def published(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
 

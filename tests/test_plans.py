@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanebook.jobs.publish import write_book
-from lanebook.operators.book import chronological
+from lanebook.operators.book import chronological, machine_labels
 from lanebook.operators.keyed import attach
 from lanebook.operators.sales import day_product_sales
 from lanebook.operators.series import last_n_days
 from lanebook.plans import ingest, sales
 from lanebook.sources import parallelism
+from lanebook.sources.inputs import load
 from lanebook.sources.raw_store import RawStore
 from tests.support import plan_of, sale, settings, stored, table, values
 
@@ -37,6 +38,11 @@ def test_copies_of_an_order_are_reduced_before_the_only_shuffle(spark, large_fle
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
 
 
+def test_labels_are_found_without_sorting_the_book(spark, large_fleet):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(machine_labels(load(spark, large_fleet, "order_book"))), re.MULTILINE)
+    assert steps[:2] == ["Scan", "HashAggregate"]
+
+
 def test_the_zeros_of_the_dense_series_are_never_shuffled(spark, large_fleet):
     above_the_filling = plan_of(sales.dense_daily_series(spark, large_fleet)).split("Generate")[0]
     assert "Exchange" not in above_the_filling

@@ -6,7 +6,7 @@ decides from real bytes, not estimates, whether it is small enough to broadcast.
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -39,7 +39,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan of a scratch table."""
-    folder = _new_folder(rows.sparkSession, "table")
+    return _write_table(rows, _new_folder(rows.sparkSession, "table"))
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way."""
+    folder = _new_folder(spark, "table")
+    with scratch_scope(spark):
+        return _write_table(build(), folder)
+
+
+def _write_table(rows: DataFrame, folder: StoragePath) -> DataFrame:
     rows.write.mode("append").parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 

@@ -127,8 +127,7 @@ def _votes(grams: DataFrame, index: DataFrame) -> DataFrame:
     diagonal = (F.col("position") - F.col("template_position")).alias("diagonal")
     gram = F.when(is_hit, F.struct("position", words_at(F.col("span")).alias("words"))).alias("gram")
     placed = hits.select(*IDENTITY, "n_words", "template", diagonal, "position", "span", gram)
-    # A document's hits all come from one task, so this single shuffle serves every later step.
-    return placed.repartition(*IDENTITY).groupBy(*IDENTITY, "n_words", "template", "diagonal").agg(
+    return placed.groupBy(*IDENTITY, "n_words", "template", "diagonal").agg(
         F.collect_set("gram").alias("grams"),
         F.min("position").alias("first_word"),
         F.max(F.col("position") + F.col("span") - 1).alias("last_word"),
@@ -138,7 +137,9 @@ def _votes(grams: DataFrame, index: DataFrame) -> DataFrame:
 def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
     """Chain the diagonals that have enough votes and lie within the template's drift of each other."""
     elected = F.size("grams") >= F.col("min_votes")
-    counted = diagonals.withColumns({name: F.when(elected, F.col(name)) for name in ("template", "diagonal", "grams")})
+    if_elected = {name: F.when(elected, F.col(name)) for name in ("template", "diagonal", "grams")}
+    # This one shuffle by document serves every later step.
+    counted = diagonals.where(elected | (F.col("first_word") == 0)).withColumns(if_elected).repartition(*IDENTITY)
     in_order = Window.partitionBy(*IDENTITY, "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     numbered = counted.withColumn("is_apart", is_apart).withColumn("chain", F.count_if("is_apart").over(in_order))

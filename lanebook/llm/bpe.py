@@ -22,7 +22,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from lanebook.llm.corpus import with_fields
 from lanebook.llm.tasks import by_blocks, list_array
-from lanebook.llm.tokenizing import BlockEncoder, drops_white_space, load_tokenizer, share_tokenizer
+from lanebook.llm.tokenizing import BlockEncoder, load_tokenizer, share_tokenizer
 
 # Moves a piece's last symbol out of the byte alphabet, where the vocabulary tells word ends apart.
 _WORD_END_SHIFT = 0x1000
@@ -141,7 +141,7 @@ class Codec:
         self.tokens = pa.array([spelled.get(token_id) for token_id in range(max(spelled) + 1)])
 
         self.piece_ids = lru_cache(1 << 15)(self._piece_ids)
-        self.encode = BlockEncoder(lambda texts: list(map(self._text_ids, texts)), drops_white_space(tokenizer))
+        self.encode = BlockEncoder(tokenizer, lambda texts: list(map(self._text_ids, texts)), self._piece_ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Without a decoder in the file, that is the tokens joined by spaces."""

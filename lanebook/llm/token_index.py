@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from lanebook.llm.corpus import text_key
 from lanebook.llm.tasks import block_bounds, share_package
-from lanebook.llm.tokenizing import BlockEncoder, drops_white_space, load_tokenizer, share_tokenizer
+from lanebook.llm.tokenizing import BlockEncoder, load_tokenizer, share_tokenizer
 from lanebook.llm.wavelet import WaveletMatrix
 from lanebook.operators.keyed import shuffle_partitions
 
@@ -198,22 +198,19 @@ def _shard_row(rows: pa.RecordBatch, end_id: int, offset: int) -> pa.RecordBatch
 def _encoder(definition: str) -> BlockEncoder:
     """One encoder per Python worker, which keeps its remembered words from task to task."""
     tokenizer = load_tokenizer(definition)
-    if drops_white_space(tokenizer):
-        return BlockEncoder(lambda words: _encode_words(tokenizer, words), by_word=True)
 
-    def encode_texts(texts: list[str]) -> list[bytes]:
-        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, np.int32).tobytes() for encoding in encodings]
+    def encode(texts: list[str]) -> list[bytes]:
+        groups = batched(texts, _WORDS_PER_CALL if encoder.by_word else 1)
+        return [ids for group in groups for ids in _encode_together(tokenizer, group)]
 
-    return BlockEncoder(encode_texts, by_word=False)
+    model = tokenizer.model
+    encoder = BlockEncoder(tokenizer, encode, lambda piece: [token.id for token in model.tokenize(piece)])
+    return encoder
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Encode many words in each call of the library, which says from which word every id comes."""
-    packed = []
-    for group in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, range(len(group) + 1))
-        packed += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-    return packed
+def _encode_together(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
+    """Encode texts separately, but in one call of the library, which says from which text every id comes."""
+    encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(encoding.ids, np.int32).tobytes()
+    bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
+    return [ids[start:end] for start, end in pairwise(bounds.tolist())]

@@ -1,6 +1,8 @@
 """What the two token operators share: finding the tokenizer file, and encoding each distinct word only once."""
 
 import os
+import string
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -16,11 +18,13 @@ from lanebook.sources.storage import StoragePath
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words whose ids a Python worker remembers, at about 150 bytes each.
-REMEMBERED_WORDS = 690_000
+REMEMBERED_WORDS = 1_000_000
 
 # Turns strings into their ids, each packed as native 32-bit integers.
 Encode = Callable[[list[str]], list[bytes]]
 
+_IS_SIGN = np.array([chr(byte) in string.punctuation for byte in range(256)])
+
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     """Send the text of a tokenizer file, which its vocabulary bounds, to the executors.
@@ -44,32 +48,29 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates pieces, so that a text's ids are those of its words in a row."""
-    if tokenizer.pre_tokenizer is None:
-        return False
-    if any(len(token.content.split()) != 1 for token in tokenizer.get_added_tokens_decoder().values()):
-        return False
-
-    def pieces(text: str) -> list[str]:
-        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
-
-    words = ["Ab", "c", "12", "3", ".", "?"]
-    apart = [piece for word in words for piece in pieces(word)]
-    return all(pieces(space + space.join(words) + space * 2) == apart for space in " \t\n\v\f\r")
-
-
 class BlockEncoder:
-    """Encodes blocks of texts. With ``by_word``, Arrow splits and reassembles them, and ``encode`` sees only the
-    words that this worker has not met yet.
+    """Encodes blocks of texts, each distinct word only once where the tokenizer allows that.
+
+    If white space only separates pieces, a text's ids are those of its words in a row. Arrow then splits and
+    reassembles the texts, and ``encode`` sees only the words that this worker has not met yet. If the tokenizer also
+    ignores the case of A-Z and parts them from following signs, "Word," counts as the two words "word" and ",".
+    A word of a-z alone is then a finished piece, which goes straight to ``encode_piece``.
     """
 
-    def __init__(self, encode: Encode, by_word: bool, capacity: int = REMEMBERED_WORDS):
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        encode: Encode,
+        encode_piece: Callable[[str], list[int]],
+        capacity: int = REMEMBERED_WORDS,
+    ):
         self.encode = encode
-        self.by_word = by_word
+        self.encode_piece = encode_piece
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
+        self.special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = all(token.split() == [token] for token in self.special) and _drops_white_space(tokenizer)
+        self.by_plain_word = self.by_word and not any(map(bytes.isalpha, self.special)) and _has_plain_words(tokenizer)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A null text has none."""
@@ -78,17 +79,56 @@ class BlockEncoder:
         return list_array([len(ids) // 4 for ids in packed], np.frombuffer(b"".join(packed), np.int32))
 
     def _from_words(self, texts: pa.Array) -> list[bytes]:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(self._plain(texts) if self.by_plain_word else texts)
         numbered = words.flatten().dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.known.get, distinct))
         places = [place for place, known in enumerate(ids) if known is None]
-        missing = [distinct[place] for place in places]
-        if len(self.known) + len(missing) > self.capacity:
+        if len(self.known) + len(places) > self.capacity:
             # Frequent words are met early, so the later half is the one to forget.
             while len(self.known) > self.capacity // 2:
                 self.known.popitem()
-        for place, word, encoded in zip(places, missing, self.encode(missing)):
-            ids[place] = self.known[word] = encoded
+        others = []
+        for place in places:
+            word = distinct[place]
+            if self.by_plain_word and word.isascii() and word.isalpha() and word.islower():
+                ids[place] = self.known[word] = array("i", self.encode_piece(word)).tobytes()
+            else:
+                others.append(place)
+        for place, encoded in zip(others, self.encode([distinct[place] for place in others])):
+            ids[place] = self.known[distinct[place]] = encoded
         in_order = pa.ListArray.from_arrays(words.offsets, pa.array(ids, pa.binary()).take(numbered.indices))
         return pc.binary_join(in_order, b"").to_pylist()
+
+    def _plain(self, texts: pa.Array) -> pa.Array:
+        """The texts with A-Z lower-cased and a space between a-z and a sign, unless they spell a special token."""
+        lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+        joined = b"".join(lowered)
+        if any(token in joined for token in self.special):
+            return texts
+        data, offsets = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, lowered)])
+        is_letter = (data >= ord("a")) & (data <= ord("z"))
+        word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+        cuts = word_ends[_IS_SIGN[data[word_ends]]]
+        buffers = (offsets + cuts.searchsorted(offsets)).astype(np.int32), np.insert(data, cuts, ord(" "))
+        return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    words = ["Ab", "c", "12", "3", ".", "?"]
+    apart = [piece for word in words for piece in _pieces(tokenizer, word)]
+    return all(_pieces(tokenizer, space + space.join(words) + space * 2) == apart for space in string.whitespace)
+
+
+def _has_plain_words(tokenizer: Tokenizer) -> bool:
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    tails = [f"{sign}Sd" for sign in string.punctuation]
+    return all(_pieces(tokenizer, upper + tail) == [lower, *_pieces(tokenizer, tail.lower())] for tail in tails)
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's model gets to see of a text."""
+    normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    if tokenizer.pre_tokenizer is None:
+        return [normalized]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]

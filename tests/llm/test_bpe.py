@@ -45,7 +45,7 @@ def test_the_table_gives_what_merging_in_order_gives(seed):
 
 def test_any_text_is_encoded_and_decoded_as_the_library_does(path):
     codec, library = Codec(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
-    fragments = st.text() | st.sampled_from([" ", "\n", "'s", "'", "aaaaaaa", "....", "<|endoftext|>", "́", "Σ"])
+    fragments = st.text() | st.sampled_from([" ", "\n", "'S", "'", "aaAaaaa", "=\u0338", "....", "<|endoftext|>", "́", "Σ"])
 
     @given(st.lists(st.lists(fragments).map("".join), min_size=1, max_size=4))
     @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -77,9 +77,10 @@ def test_a_full_memory_of_words_forgets_some_but_changes_no_result():
     def lengths(words):
         return [len(word).to_bytes(4, "little") for word in words]
 
-    encoder = BlockEncoder(lengths, by_word=True, capacity=4)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = BlockEncoder(tokenizer, lengths, lambda piece: [len(piece)], capacity=4)
     for size in range(1, 20):
-        assert encoder(pa.array([f"a {'b' * size} {'c' * size}"])).to_pylist() == [[1, size, size]]
+        assert encoder(pa.array([f"a {'b' * size} {'é' * size}"])).to_pylist() == [[1, size, size]]
         assert len(encoder.known) <= 4
 
 

@@ -1,76 +1,124 @@
 """Recommending products that a machine does not carry, from what similar machines sell.
 
-Machines are clustered into peer groups by their product mix, so none is ever compared with another. Each
-group ranks the products that its members sell, and a machine gets the best ones that it lacks.
+A machine's signature is the few products that say most about it: it sells much of them, and few machines do.
+Machines that have a signature product in common are peers, so none is ever compared with another, and the peer
+groups grow in number and size with the fleet. Each group, and the fleet, nominates its best products that the
+machine lacks; the nominees are then scored by all the machine's groups together.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.text import non_empty
-from lanebook.models.clustering import with_cluster
-from lanebook.operators.book import named_products, recent_sales
-from lanebook.operators.keyed import attach
+from lanebook.operators.book import dated_sales, latest_day, named_products
+from lanebook.operators.keyed import attach, overall
 from lanebook.operators.stock import PRODUCT_IN_MACHINE
 from lanebook.scratch import materialize
 
-SALES_DAYS = 28
 RECOMMENDATIONS = 5
+SIGNATURE_PRODUCTS = 8
 
-# Peer groups are kept large enough for their rankings to be steady.
-MACHINES_PER_GROUP = 100
-MAX_GROUPS = 256
-
-# A product mix is hashed into this many signed coordinates, whatever the size of the catalogue.
-MIX_DIMENSIONS = 64
+# Tastes change, so an order counts half as much after this many days.
+HALF_LIFE_DAYS = 28
 
 # The whole fleet's taste counts as much as this many peers.
-FLEET_WEIGHT = 20
+FLEET_WEIGHT = 10
+
+# The peer group that every machine is in. No product has this name.
+_FLEET = ""
+
+
+def recommend_products(book: DataFrame, stock: DataFrame | None = None, count: int = RECOMMENDATIONS) -> DataFrame:
+    """The ``count`` best products for each machine that it neither stocks nor ever sold, or all that it lacks.
+
+    ``score`` is the product's expected share of orders among the machine's peers, carriers or not, so it rewards
+    being both widespread and strong. ``because_of`` is the machine's product whose other sellers speak most for it.
+    """
+    return _recommend(materialize(_carried_products(book, stock)), count, SIGNATURE_PRODUCTS)
 
 
-def recommend_products(
-    book: DataFrame, stock: DataFrame, count: int = RECOMMENDATIONS, machines_per_group: int = MACHINES_PER_GROUP
-) -> DataFrame:
-    """The ``count`` best products for each machine that it neither stocks nor sold recently.
+def hit_rates(book: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """One row on a test that hides one sold product, chosen by hash, from each machine that sells several.
 
-    ``score`` is the product's mean share of orders among the machine's peers, carriers or not, so it
-    rewards being both widespread and strong. ``peers_selling`` says how many of them carry it, and
-    ``weekly_orders`` is what this machine could expect at the share the product has there.
+    ``hit_rate`` is how often it is among the machine's picks, and ``popularity_hit_rate`` how often it would be
+    if the picks were the fleet's best sellers.
     """
-    carried = materialize(_carried_products(book, stock))
-    machines = materialize(_product_mixes(carried))
-    fleet_size = machines.count()
-    groups = min(fleet_size // machines_per_group, MAX_GROUPS)
-    members = materialize(with_cluster(machines, "mix", groups).drop("mix"))
-    rankings = _group_rankings(attach(carried, members, ["machine_code"]), members, fleet_size)
-
-    # Each product that a machine carries can push its picks down by one place only, so this is exact.
+    carried = materialize(_carried_products(book, None).where(F.col("orders") > 0))
+    drawn = F.min_by("product_name", F.xxhash64(*PRODUCT_IN_MACHINE)).alias("product_name")
+    machines = carried.groupBy("machine_code").agg(drawn, F.count("*").alias("products"))
+    hidden = materialize(machines.where(F.col("products") > 1))
+    shown = materialize(carried.join(hidden, PRODUCT_IN_MACHINE, "left_anti"))
+
+    def hit_rate(signature_products: int) -> Column:
+        hits = _recommend(shown, count, signature_products).join(hidden, PRODUCT_IN_MACHINE, "left_semi")
+        return F.try_divide(overall(hits, F.count("*")), F.col("machines"))
+
+    tested = hidden.agg(F.count("*").alias("machines"))
+    return tested.withColumns({"hit_rate": hit_rate(SIGNATURE_PRODUCTS), "popularity_hit_rate": hit_rate(0)})
+
+
+def _recommend(carried: DataFrame, count: int, signature_products: int) -> DataFrame:
+    machines = carried.groupBy("machine_code").agg(F.count("*").alias("products"), F.sum("orders").alias("all_orders"))
+    share = (F.col("orders") / F.col("all_orders")).alias("share")
+    sold = attach(carried.where(F.col("orders") > 0), machines, ["machine_code"]).select(*PRODUCT_IN_MACHINE, share)
+    members = materialize(attach(_memberships(machines, sold, signature_products), machines, ["machine_code"]))
+    tastes = materialize(_group_tastes(members, sold))
+
+    # Each product that a machine carries can push a group's nominees down by one place only.
     places = members.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + count)))
-    lacking = attach(places, rankings, ["cluster", "place"], "inner").join(carried, PRODUCT_IN_MACHINE, "left_anti")
-    ranked = lacking.withColumn("rank", F.row_number().over(Window.partitionBy("machine_code").orderBy("place")))
-    return ranked.where(F.col("rank") <= count).select(
-        "machine_code",
-        "rank",
-        "product_name",
-        "score",
-        F.col("cluster").alias("peer_group"),
-        "peers_selling",
-        (F.col("share_where_sold") * F.col("machine_orders") * 7 / SALES_DAYS).alias("weekly_orders"),
+    nominees = attach(places, tastes, ["group", "place"], "inner").select(*PRODUCT_IN_MACHINE).distinct()
+    lacking = nominees.join(carried, PRODUCT_IN_MACHINE, "left_anti")
+    opinions = attach(lacking.join(members, "machine_code"), tastes, ["group", "product_name"])
+
+    # Each group votes with its other members, and the fleet with a fixed number of average machines.
+    is_fleet = F.col("group") == _FLEET
+    votes = F.col("shares") * F.when(is_fleet, FLEET_WEIGHT / F.col("peers")).otherwise(F.col("weight"))
+    voters = F.when(is_fleet, FLEET_WEIGHT).otherwise(F.col("weight") * (F.col("peers") - 1))
+    reason = F.max(F.when(~is_fleet & (votes > 0), F.struct(F.round(votes, 12), "group")))["group"]
+    score = F.sum(votes) / F.sum(voters)
+    scored = opinions.groupBy(*PRODUCT_IN_MACHINE).agg(score.alias("score"), reason.alias("because_of"))
+    rank = F.row_number().over(Window.partitionBy("machine_code").orderBy(*_best_first("score"))).alias("rank")
+    return scored.select("machine_code", rank, "product_name", "score", "because_of").where(F.col("rank") <= count)
+
+
+def _best_first(measure: str) -> list[Column]:
+    """Rounded, so that the order in which doubles were added cannot decide a tie."""
+    return [F.round(measure, 12).desc(), F.col("product_name")]
+
+
+def _memberships(machines: DataFrame, sold: DataFrame, signature_products: int) -> DataFrame:
+    """Each machine's ``group`` names, with their numbers of ``peers`` and the ``weight`` of one of those."""
+    sellers = sold.groupBy("product_name").agg(F.count("*").alias("sellers")).where(F.col("sellers") > 1)
+    rarity = F.log((overall(machines, F.count("*")) + 1) / F.col("sellers"))
+    telling = attach(sold, sellers, ["product_name"], "inner").withColumn("weight", F.sqrt("share") * rarity)
+    place = F.row_number().over(Window.partitionBy("machine_code").orderBy(*_best_first("weight")))
+    signatures = telling.withColumn("place", place).where(F.col("place") <= signature_products)
+    members = signatures.select("machine_code", F.col("product_name").alias("group"), "weight").unionByName(
+        machines.select("machine_code", F.lit(_FLEET).alias("group")), allowMissingColumns=True
     )
+    return attach(members, members.groupBy("group").agg(F.count("*").alias("peers")), ["group"])
+
+
+def _group_tastes(members: DataFrame, sold: DataFrame) -> DataFrame:
+    """The products that each group sells, with the sum of their ``shares`` and their ``place`` by it."""
+    tastes = members.join(sold, "machine_code").groupBy("group", "product_name").agg(F.sum("share").alias("shares"))
+    return tastes.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(*_best_first("shares"))))
 
 
 def _bare_number(code: str) -> Column:
     return non_empty(F.ltrim(code, F.lit("0"))).alias("number")
 
 
-def _carried_products(book: DataFrame, stock: DataFrame) -> DataFrame:
-    """What each machine sells or stocks, with its recent ``orders``.
+def _carried_products(book: DataFrame, stock: DataFrame | None) -> DataFrame:
+    """What each machine sells or stocks, with all its ``orders``, weighted by their age.
 
     Orders go to the most common name of their product number. The name as written is kept too, without
     orders, so that a machine is not offered another spelling of what it has.
     """
-    sales = named_products(recent_sales(book, SALES_DAYS))
-    sold = sales.groupBy(*PRODUCT_IN_MACHINE, _bare_number("product_number")).agg(F.count("*").alias("orders"))
+    # The floor keeps one absurdly late date from wiping out every other order.
+    half_lives = F.least(F.datediff(latest_day(book).scalar(), "order_date") / HALF_LIFE_DAYS, F.lit(100))
+    sales = named_products(dated_sales(book)).withColumn("weight", F.pow(F.lit(0.5), half_lives))
+    sold = sales.groupBy(*PRODUCT_IN_MACHINE, _bare_number("product_number")).agg(F.sum("weight").alias("orders"))
     usual_names = (
         sold.where(F.isnotnull("number"))
         .groupBy("number", "product_name")
@@ -78,43 +126,12 @@ def _carried_products(book: DataFrame, stock: DataFrame) -> DataFrame:
         .groupBy("number")
         .agg(F.max(F.struct("orders", "product_name"))["product_name"].alias("usual_name"))
     )
-    stocked = stock.select(*PRODUCT_IN_MACHINE, _bare_number("product_code"), F.lit(0).alias("orders"))
+    if stock is not None:
+        sold = sold.union(stock.select(*PRODUCT_IN_MACHINE, _bare_number("product_code"), F.lit(0).alias("orders")))
     names = F.array(
         F.struct(F.coalesce("usual_name", "product_name").alias("product_name"), "orders"),
         F.struct("product_name", F.lit(0).alias("orders")),
     )
-    listed = attach(sold.union(stocked), usual_names, ["number"]).select("machine_code", F.inline(names))
+    listed = attach(sold, usual_names, ["number"]).select("machine_code", F.inline(names))
     known = named_products(listed).where(F.col("machine_code") != "")
     return known.groupBy(*PRODUCT_IN_MACHINE).agg(F.sum("orders").alias("orders"))
-
-
-def _product_mixes(carried: DataFrame) -> DataFrame:
-    """Each machine's ``mix``: the square roots of its products' shares of orders, hashed into a short array."""
-    sign = F.when(F.hash("product_name") < 0, -1).otherwise(1)
-    hashed = carried.withColumns(
-        {"axis": F.pmod(F.xxhash64("product_name"), MIX_DIMENSIONS), "length": sign * F.sqrt("orders")}
-    )
-    axes = [F.expr(f"sum(if(axis = {axis}, length, 0))") for axis in range(MIX_DIMENSIONS)]
-    machines = hashed.groupBy("machine_code").agg(
-        F.count("*").alias("products"), F.sum("orders").alias("machine_orders"), F.array(*axes).alias("mix")
-    )
-    scale = F.sqrt(F.greatest("machine_orders", F.lit(1)))
-    return machines.withColumn("mix", F.transform("mix", lambda length: length / scale))
-
-
-def _group_rankings(carried: DataFrame, members: DataFrame, fleet_size: int) -> DataFrame:
-    """The products that each peer group sells, with their ``score`` and their ``place`` by it."""
-    sold = (
-        carried.where(F.col("orders") > 0)
-        .groupBy("cluster", "product_name")
-        .agg(F.sum(F.col("orders") / F.col("machine_orders")).alias("shares"), F.count("*").alias("peers_selling"))
-    )
-    fleet = sold.groupBy("product_name").agg((F.sum("shares") / fleet_size).alias("fleet_share"))
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("peers"))
-    score = (F.col("shares") + FLEET_WEIGHT * F.col("fleet_share")) / (F.col("peers") + FLEET_WEIGHT)
-    best_first = Window.partitionBy("cluster").orderBy(F.round("score", 12).desc(), "product_name")
-    return (
-        attach(sold.join(fleet, "product_name"), sizes, ["cluster"])
-        .withColumns({"score": score, "share_where_sold": F.col("shares") / F.col("peers_selling")})
-        .withColumn("place", F.row_number().over(best_first))
-    )

@@ -16,7 +16,6 @@ from lanebook.scratch import materialize
 
 HORIZON_DAYS = 7
 BASELINE_DAYS = 28
-HISTORY_DAYS = 84
 HALF_LIFE_DAYS = 14
 
 # The fleet's weekly pattern counts as much as this many of a machine's own orders.
@@ -33,7 +32,6 @@ def forecast_demand(book: DataFrame, held_out_days: int = 0) -> DataFrame:
     """
     daily = materialize(
         named_products(dated_sales(book))
-        .where(F.col("order_date") > days_before_latest(book, held_out_days + HISTORY_DAYS))
         .groupBy(*PRODUCT_IN_MACHINE, "order_date")
         .agg(total("quantity").alias("qty"), F.count("*").alias("cnt"))
         .withColumn("cutoff", days_before_latest(book, held_out_days))

@@ -4,25 +4,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.measures import total
-
-# Risks are compared to this many decimals, which leaves at most 10,001 rows to put in order.
-RISK_DECIMALS = 4
+from lanebook.operators.keyed import shuffle_partitions
+from lanebook.scratch import materialize
 
 
 def risk_scores(predictions: DataFrame, trials: Column, events: Column) -> DataFrame:
     """One row with the ``auc`` (area under the ROC curve) and mean ``squared_error`` of the ``risk`` column.
 
-    Each row stands for ``trials`` outcomes, of which ``events`` were positive.
+    Each row stands for ``trials`` outcomes, of which ``events`` were positive. Risks are compared exactly: they
+    are put in order range by range, and only the ranges' totals pass through a single window.
     """
     risk, misses = F.col("risk"), trials - events
-    levels = predictions.groupBy(F.round(risk, RISK_DECIMALS).alias("level")).agg(
+    levels = predictions.groupBy("risk").agg(
         total(events).alias("events"),
         total(misses).alias("misses"),
         F.sum(events * (1 - risk) ** 2 + misses * risk**2).alias("error"),
     )
-    outranked = F.sum("misses").over(Window.orderBy("level")) - F.col("misses") / 2
+    in_ranges = levels.repartitionByRange(shuffle_partitions(levels), "risk")
+    ranges = materialize(in_ranges.withColumn("range", F.spark_partition_id()))
+    below = F.sum("misses").over(Window.orderBy("range")) - F.col("misses")
+    offsets = ranges.groupBy("range").agg(total("misses").alias("misses")).select("range", below.alias("below"))
+    outranked = F.col("below") + F.sum("misses").over(Window.partitionBy("range").orderBy("risk")) - F.col("misses") / 2
     outcomes = total("events") + total("misses")
-    return levels.withColumn("right_pairs", F.col("events") * outranked).agg(
+    return ranges.join(offsets, "range").withColumn("right_pairs", F.col("events") * outranked).agg(
         outcomes.alias("outcomes"),
         total("events").alias("events"),
         F.try_divide(F.try_divide(F.sum("right_pairs"), total("events")), total("misses")).alias("auc"),

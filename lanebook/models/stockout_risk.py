@@ -9,7 +9,7 @@ from lanebook.functions.clock import business_date
 from lanebook.models.scores import risk_scores
 from lanebook.operators.book import dated_sales
 from lanebook.operators.keyed import attach, overall
-from lanebook.operators.sequences import sum_between
+from lanebook.operators.sequences import sum_between_dates
 from lanebook.operators.stock import PRODUCT_IN_MACHINE, SLOT
 from lanebook.operators.stock_history import counted_observations
 from lanebook.scratch import materialize
@@ -23,6 +23,7 @@ def stockout_risk(raw: DataFrame, book: DataFrame, held_out_refreshes: int = 0)
 
     The model learns from earlier readings whose whole horizon had passed by the cutoff, and sees only
     sales from before the cutoff's day. ``sold_out`` is what the held-out refreshes then showed, if anything.
+    ``model`` is ``logistic_regression``, or ``demand_share`` while those readings show only one of the outcomes.
     """
     examples = materialize(_examples(raw, book, held_out_refreshes)).withColumn("features", _features())
     settled = examples.where((F.col("step") <= -HORIZON_REFRESHES) & F.isnotnull("sold_out"))
@@ -31,10 +32,10 @@ def stockout_risk(raw: DataFrame, book: DataFrame, held_out_refreshes: int = 0)
         model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(
             settled.select("features", F.col("sold_out").cast("double").alias("label"))
         )
-        scored = model.transform(current).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        scored, risk, name = model.transform(current), vector_to_array(F.col("probability"))[1], "logistic_regression"
     else:
-        scored = current.withColumn("risk", _risk_without_history())
-    return scored.select(*SLOT, "remaining", "risk", "sold_out")
+        scored, risk, name = current, _risk_without_history(), "demand_share"
+    return scored.select(*SLOT, "remaining", risk.alias("risk"), "sold_out", F.lit(name).alias("model"))
 
 
 def _refreshes(raw: DataFrame, held_out: int) -> DataFrame:
@@ -72,7 +73,7 @@ def _examples(raw: DataFrame, book: DataFrame, held_out: int) -> DataFrame:
         .where(F.isnotnull("product_name") & (F.col("order_date") > overall(stocked, F.min(before_sales_days))))
         .withColumnsRenamed({"order_date": "time", "quantity": "value"})
     )
-    with_sales = sum_between(stocked, sales, PRODUCT_IN_MACHINE, before_sales_days, F.col("known_through"))
+    with_sales = sum_between_dates(stocked, sales, PRODUCT_IN_MACHINE, before_sales_days, F.col("known_through"))
     return with_sales.withColumn("units_sold", F.greatest("value", F.lit(0)))
 
 
@@ -90,5 +91,6 @@ def _risk_without_history() -> Column:
 
 
 def stockout_risk_scores(products: DataFrame) -> DataFrame:
-    """How well the risks predicted the held-out refreshes."""
-    return risk_scores(products.where(F.isnotnull("sold_out")), F.lit(1), F.col("sold_out").cast("int"))
+    """How well the risks predicted the held-out refreshes, and which ``model`` made them."""
+    scores = risk_scores(products.where(F.isnotnull("sold_out")), F.lit(1), F.col("sold_out").cast("int"))
+    return scores.withColumn("model", overall(products, F.max("model")))

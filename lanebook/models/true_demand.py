@@ -9,12 +9,13 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanebook.functions.clock import SECONDS_PER_DAY, seconds_between
-from lanebook.operators.book import named_products
+from lanebook.functions.clock import SECONDS_PER_DAY, business_date, seconds_between
+from lanebook.functions.measures import total
+from lanebook.operators.book import dated_sales, days_before_latest, named_products
 from lanebook.operators.keyed import attach
 from lanebook.operators.sequences import as_of_join
 from lanebook.operators.stock import PRODUCT_IN_MACHINE
-from lanebook.operators.stock_history import counted_observations, sales_during, stock_steps
+from lanebook.operators.stock_history import counted_observations, observations, sales_during, stock_steps
 from lanebook.scratch import materialize
 
 # The product's rate across the fleet counts as much as this many days in stock at the machine.
@@ -81,3 +82,32 @@ def _refill_intervals(steps: DataFrame) -> DataFrame:
     refills = F.count_distinct(F.when(F.col("closing") > F.col("opening"), F.col("batch_seq")))
     observed_days = seconds_between(F.min("opened_at"), F.max("closed_at")) / SECONDS_PER_DAY
     return steps.groupBy("machine_code").agg((observed_days / F.greatest(refills, F.lit(1))).alias("refill_days"))
+
+
+def check_against_trial(raw: DataFrame, book: DataFrame, trial_days: int) -> DataFrame:
+    """Estimates from the time before a final trial without sell-outs, beside the demand that the trial showed.
+
+    Per machine and product listed in both periods: the plain ``daily_sales`` and the estimated ``daily_demand``
+    before the trial, and the ``trial_demand`` per day listed in it. Readings are expected once a day.
+    """
+    last_before = days_before_latest(book, trial_days)
+    read_on = business_date("fetched_at")
+    in_trial = read_on > last_before
+    estimates = unconstrained_demand(raw.where(~in_trial), book.where(F.col("order_date") <= last_before))
+    listed = observations(raw.where(in_trial)).select(*PRODUCT_IN_MACHINE, read_on.alias("order_date"))
+    sold = dated_sales(book).groupBy(*listed.columns).agg(total("quantity").alias("qty"))
+    days = listed.distinct().join(sold.where(F.col("order_date") > last_before), listed.columns, "left")
+    trial = days.groupBy(*PRODUCT_IN_MACHINE).agg(F.avg(F.zeroifnull("qty")).alias("trial_demand"))
+    daily_sales = (F.col("sold") / F.col("observed_days")).alias("daily_sales")
+    compared = estimates.join(trial, PRODUCT_IN_MACHINE)
+    return compared.select(*PRODUCT_IN_MACHINE, "sold_out_days", daily_sales, "daily_demand", "trial_demand")
+
+
+def trial_scores(compared: DataFrame) -> DataFrame:
+    """One row: how far plain sales and the estimate are off the trial's demand, in total and product by product."""
+    truth = F.col("trial_demand")
+    misses = {"sales": F.col("daily_sales") - truth, "estimate": F.col("daily_demand") - truth}
+    return compared.agg(
+        *[F.try_divide(F.sum(miss), F.sum(truth)).alias(f"{name}_bias") for name, miss in misses.items()],
+        *[F.try_divide(F.sum(F.abs(miss)), F.sum(truth)).alias(f"{name}_error") for name, miss in misses.items()],
+    )

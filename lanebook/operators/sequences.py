@@ -133,27 +133,54 @@ def sum_between(rows: DataFrame, events: DataFrame, keys: list[str], after: Colu
     The sum is the difference of two running totals, so the work is linear in rows plus events however
     many ranges overlap. ``rows`` must be distinct.
     """
+    return _sum_between(rows, after, through, lambda ends: _with_running(ends, events, keys, _TOTAL))
+
+
+def sum_between_dates(rows: DataFrame, events: DataFrame, keys: list[str], after: Column, through: Column) -> DataFrame:
+    """``sum_between`` for times that are dates.
+
+    Events are summed per key and date in the tasks that read them, and only for keys that have rows. The calendar
+    then bounds the events of a key, so none needs cutting.
+    """
+    daily = events.groupBy(*keys, "time").agg(F.sum("value").alias("value"))
+    probed = attach(daily, rows.select(*keys), keys, "left_semi")
+
+    def with_total(ends: DataFrame) -> DataFrame:
+        return _probes(_in_one_window(_timeline(ends, probed, keys), keys, _TOTAL))
+
+    return _sum_between(rows, after, through, with_total)
+
+
+def _sum_between(rows: DataFrame, after: Column, through: Column, with_total: Transform) -> DataFrame:
     ends = F.array(
         F.struct(after.alias("time"), F.lit(-1).alias("sign")),
         F.struct(F.greatest(after, through).alias("time"), F.lit(1).alias("sign")),
     )
-    at_ends = _with_running(rows.select("*", F.inline(ends)), events, keys, _TOTAL)
+    at_ends = with_total(rows.select("*", F.inline(ends)))
     return at_ends.groupBy(*rows.columns).agg(F.sum(F.col("sign") * F.zeroifnull("value")).alias("value"))
 
 
 def _with_running(probes: DataFrame, events: DataFrame, keys: list[str], running: _Running) -> DataFrame:
     """Add to each probe, as ``value``, the aggregate of its key's event values up to its ``time``."""
-    timeline = probes.withColumn("is_probe", F.lit(True)).unionByName(
-        events.select(*keys, "time", "value"), allowMissingColumns=True
-    )
-
-    def in_one_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("value", running.aggregate("value").over(Window.partitionBy(*keys).orderBy("time")))
 
     def day_by_day(rows: DataFrame) -> DataFrame:
         return attach(rows.drop("value"), _running_across_days(rows, keys, running), [*keys, "time"])
 
-    return _by_key_size(timeline, keys, in_one_window, day_by_day).where("is_probe").drop("is_probe")
+    timeline = _timeline(probes, events, keys)
+    return _probes(_by_key_size(timeline, keys, lambda rows: _in_one_window(rows, keys, running), day_by_day))
+
+
+def _timeline(probes: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
+    marked = probes.withColumn("is_probe", F.lit(True))
+    return marked.unionByName(events.select(*keys, "time", "value"), allowMissingColumns=True)
+
+
+def _probes(timeline: DataFrame) -> DataFrame:
+    return timeline.where("is_probe").drop("is_probe")
+
+
+def _in_one_window(timeline: DataFrame, keys: list[str], running: _Running) -> DataFrame:
+    return timeline.withColumn("value", running.aggregate("value").over(Window.partitionBy(*keys).orderBy("time")))
 
 
 def _running_across_days(timeline: DataFrame, keys: list[str], running: _Running) -> DataFrame:

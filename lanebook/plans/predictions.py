@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lanebook.models import appeal, assortment, failure_risk, forecast, segments, true_demand
 from lanebook.models import stockout_risk as stockouts
 from lanebook.operators.stock import current_stock
+from lanebook.session import run_together
+from lanebook.sources.franchise import franchise_book, franchise_stock_feed
 from lanebook.sources.inputs import load
 from lanebook.sources.warehouse import Warehouse
 
 FAILURE_TEST_DAYS = 14
 
+# In its last so many days, the franchise fleet was topped up every night.
+FRANCHISE_TRIAL_DAYS = 14
+
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily units per machine and product forecast for the book's last week, beside what was sold."""
@@ -32,7 +37,7 @@ def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, book = load(spark, data_dir, "stock_feed"), load(spark, data_dir, "order_book")
     products = stockouts.stockout_risk(feed, book, stockouts.HORIZON_REFRESHES)
     Warehouse.temporary(spark).report("stockout_risk", stockouts.stockout_risk_scores(products))
-    return products
+    return products.drop("model")
 
 
 def machine_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +55,34 @@ def product_appeal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def assortment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each machine, the five best products that it lacks, judged by machines with a similar mix."""
     stock = current_stock(load(spark, data_dir, "stock_feed"))
-    return assortment.recommend_products(load(spark, data_dir, "order_book"), stock)
+    return _tested_recommendations(load(spark, data_dir, "order_book"), stock)
+
+
+def franchise_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same recommendations for the franchise fleet, whose machines fall into families."""
+    stock = current_stock(franchise_stock_feed(load(spark, data_dir, "franchise_stock")))
+    return _tested_recommendations(franchise_book(load(spark, data_dir, "franchise_sales")), stock)
+
+
+def _tested_recommendations(book: DataFrame, stock: DataFrame) -> DataFrame:
+    picks, _ = run_together(
+        book.sparkSession,
+        lambda: assortment.recommend_products(book, stock),
+        lambda: Warehouse.temporary(book.sparkSession).report("assortment", assortment.hit_rates(book)),
+    )
+    return picks
 
 
 def unconstrained_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand that each machine's products would have met without sell-outs, and the capacity for it."""
     return true_demand.unconstrained_demand(load(spark, data_dir, "stock_feed"), load(spark, data_dir, "order_book"))
+
+
+def franchise_demand_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The franchise fleet's estimated demand, beside what it sold in a later trial without sell-outs."""
+    warehouse = Warehouse.temporary(spark)
+    feed = franchise_stock_feed(load(spark, data_dir, "franchise_stock"))
+    book = franchise_book(load(spark, data_dir, "franchise_sales"))
+    saved = warehouse.save("demand_check", true_demand.check_against_trial(feed, book, FRANCHISE_TRIAL_DAYS))
+    warehouse.report("demand_check", true_demand.trial_scores(saved))
+    return saved

@@ -107,8 +107,9 @@ BOOK = schema_of(
 )
 BOOK_COLUMNS = BOOK.fieldNames()
 
-# A saved book also records where each row came from: its key in the raw store, or its export line.
-SAVED_BOOK = schema_of(BOOK, order_key=TEXT, line_no=LONG)
+# A saved book also records where each row came from: its key in the raw store, or its export line and
+# how many copies of it were consolidated.
+SAVED_BOOK = schema_of(BOOK, order_key=TEXT, line_no=LONG, copies=LONG)
 MACHINES = schema_of(machine_code=TEXT, location=TEXT, order_lines=LONG)
 RAW_STORE = schema_of(schema_of(order_key=TEXT), RAW_ORDER, fetched_through=DATE)
 
@@ -129,6 +130,11 @@ STORE_FILES = schema_of(file_name=TEXT, body=TEXT)
 MACHINE_LOCATIONS = schema_of(machine_code=TEXT, location=TEXT)
 PRODUCT_ALIASES = schema_of(product_name=TEXT, short_name=TEXT)
 
+FRANCHISE_SALES = schema_of(
+    sale_id=LONG, machine_code=TEXT, product_name=TEXT, payment_time=WALL_TIME, quantity=INT, shipping_status=TEXT
+)
+FRANCHISE_STOCK = schema_of(reading_id=LONG, machine_code=TEXT, product_name=TEXT, stock_date=DATE, opening=INT)
+
 INPUT_TABLES = {
     "order_book": BOOK,
     "order_feed": ORDER_FEED,
@@ -140,4 +146,6 @@ INPUT_TABLES = {
     "stock_pages": PAGES,
     "machine_locations": MACHINE_LOCATIONS,
     "product_aliases": PRODUCT_ALIASES,
+    "franchise_sales": FRANCHISE_SALES,
+    "franchise_stock": FRANCHISE_STOCK,
 }

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanebook.models import appeal, assortment, failure_risk, forecast, segments, stockout_risk, true_demand
+from lanebook.models.scores import risk_scores
 from lanebook.operators.stock import current_stock
 from lanebook.plans import predictions
+from lanebook.sources.franchise import franchise_book
 from lanebook.sources.inputs import load
 from tests.support import assert_same_table, read_rows, reading, records, sale, sales_in, table, values, wall
 
@@ -58,6 +60,22 @@ def test_the_forecast_beats_the_plain_mean(spark, large_fleet):
     assert forecast.forecast_scores(result).first().improvement == pytest.approx(improvement)
 
 
+def test_a_sale_of_long_ago_still_shapes_the_forecast(spark):
+    recent = [sale(f"2026-07-{date:02d} 10:00") for date in range(1, 15)]
+
+    def friday_and_monday(rows):
+        days = dict(values(forecast.forecast_demand(table(spark, "order_book", rows)), "forecast_date", "forecast_qty"))
+        return days[dt.date(2026, 7, 17)] / days[dt.date(2026, 7, 20)]
+
+    assert friday_and_monday(recent) == pytest.approx(1)
+    assert friday_and_monday([*recent, *[sale("2026-01-02 10:00")] * 2]) == pytest.approx(2)
+
+
+def test_tiny_risks_are_ranked_exactly(spark):
+    risks = spark.range(100).withColumn("risk", F.col("id") * 1e-9)
+    assert risk_scores(risks, F.lit(1), (F.col("id") >= 60).cast("int")).first().auc == 1
+
+
 def test_lane_risks_cover_known_lanes_with_exact_outcomes(spark, any_data):
     known, attempts, failures = set(), Counter(), Counter()
     for row, age in aged(any_data, read_rows(any_data, "order_book")):
@@ -81,7 +99,7 @@ def test_lane_risks_find_the_lanes_that_go_on_to_fail(spark, large_fleet):
     scores = failure_risk.failure_risk_scores(lanes).first()
     rate = scores.events / scores.outcomes
     assert pairwise_auc(outcomes) > 0.75
-    assert scores.auc == pytest.approx(pairwise_auc(outcomes), abs=1e-3)
+    assert scores.auc == pytest.approx(pairwise_auc(outcomes))
     assert scores.squared_error < 0.95 * rate * (1 - rate)
 
 
@@ -108,7 +126,9 @@ def test_stockout_risks_find_the_products_that_go_on_to_sell_out(spark, large_fl
 def test_stockout_risks_with_little_history(spark):
     readings = [reading(batch, batch, left, spbh=str(left)) for batch in range(1, 5) for left in (1, 30)]
     feed, book = table(spark, "stock_feed", readings), table(spark, "order_book", [])
-    (_, nearly_empty), (_, full) = values(stockout_risk.stockout_risk(feed, book, 3), "remaining", "risk")
+    products = stockout_risk.stockout_risk(feed, book, 3)
+    (_, nearly_empty), (_, full) = values(products, "remaining", "risk")
+    assert values(stockout_risk.stockout_risk_scores(products), "model") == ["demand_share"]
     assert 0 < full < nearly_empty < 1
     assert stockout_risk.stockout_risk(feed.where("batch_seq > 1"), book, 3).isEmpty()
 
@@ -212,10 +232,11 @@ def test_a_product_hidden_from_a_machine_is_recommended_to_it(spark):
     # One machine has just been stocked with its hidden product, under another spelling.
     stock = current_stock(table(spark, "stock_feed", [reading(1, 1, 5, jqbh="gym-0", spbh="0001", spmc="p 0")]))
 
-    picks = assortment.recommend_products(table(spark, "order_book", rows), stock, count=1, machines_per_group=12)
-    assert dict(values(picks, "machine_code", "product_name")) == {
-        machine: f"P{product}" for machine, product in hidden.items() if machine != "gym-0"
-    }
+    picks = assortment.recommend_products(table(spark, "order_book", rows), stock)
+    best = dict(values(picks.where("rank = 1"), "machine_code", "product_name"))
+    assert best.pop("gym-0") != "P0"
+    assert best == {machine: f"P{product}" for machine, product in hidden.items() if machine != "gym-0"}
+    assert picks.count() == 5 * len(hidden)
 
 
 def test_a_product_hidden_from_each_machine_of_a_fleet_is_found_far_more_often_than_by_chance(spark, large_fleet):
@@ -233,10 +254,21 @@ def test_a_product_hidden_from_each_machine_of_a_fleet_is_found_far_more_often_t
     assert len(hidden & set(values(picks, *pair))) / len(hidden) > 4 * by_chance
 
 
+def test_where_machines_form_families_peers_beat_popularity(spark, large_fleet):
+    rates = assortment.hit_rates(franchise_book(load(spark, large_fleet, "franchise_sales"))).first()
+    assert rates.hit_rate > 1.5 * rates.popularity_hit_rate > 0
+
+
+def test_estimated_demand_is_closer_than_sales_to_a_trial_without_sell_outs(spark, large_fleet):
+    scores = true_demand.trial_scores(predictions.franchise_demand_check(spark, large_fleet)).first()
+    assert abs(scores.estimate_bias) < abs(scores.sales_bias) / 2
+    assert scores.estimate_error < scores.sales_error
+
+
 def test_recommendations_are_ranked_and_new_to_the_machine(spark, any_data):
-    recent = [row for row, age in aged(any_data, sales_in(any_data)) if age < 28]
+    sold = [row for row, _ in aged(any_data, sales_in(any_data))]
     stock = records(current_stock(load(spark, any_data, "stock_feed")))
-    carried = {(row["machine_code"], row["product_name"]) for row in recent + stock}
+    carried = {(row["machine_code"], row["product_name"]) for row in sold + stock}
     picks = defaultdict(list)
     for machine, rank, product, score, *_ in values(predictions.assortment_recommendations(spark, any_data)):
         assert (machine, product) not in carried

@@ -39,13 +39,32 @@ def products_bought_together(book: DataFrame, gap_seconds: int = VISIT_GAP_SECON
     sizes = bought.groupBy("visit").agg(F.count("*").alias("size"))
     in_company = materialize(attach(bought, sizes.where(F.col("size") > 1), ["visit"], "inner"))
     popularity = bought.groupBy("product_name").count()
-    pairs = _repeated_pairs(in_company)
+    pairs = _repeated_pairs(materialize(_distinct_baskets(in_company)))
     pairs = attach(pairs, popularity.toDF("product_a", "visits_a"), ["product_a"])
     pairs = attach(pairs, popularity.toDF("product_b", "visits_b"), ["product_b"])
     lift = F.col("visits") / F.col("visits_a") * overall(sizes, F.count("*")) / F.col("visits_b")
     return pairs.select("product_a", "product_b", "visits", lift.alias("lift"))
 
 
+def _distinct_baskets(in_company: DataFrame) -> DataFrame:
+    """The visits without the products that cannot share two, with their new ``size``.
+
+    Visits with the same products are merged into one of greater ``weight``; very large ones stay apart.
+    """
+    repeated = in_company.groupBy("product_name").count().where(F.col("count") > 1)
+    kept = attach(in_company, repeated, ["product_name"], "left_semi")
+    is_small = F.col("size") <= PRODUCTS_PER_TASK
+    merged = (
+        kept.where(is_small)
+        .groupBy("visit")
+        .agg(F.sort_array(F.collect_list("product_name")).alias("products"))
+        .groupBy("products")
+        .agg(F.min("visit").alias("visit"), F.count("*").alias("weight"))
+        .select("visit", F.size("products").alias("size"), "weight", F.explode("products").alias("product_name"))
+    )
+    return merged.unionByName(kept.where(~is_small).withColumn("weight", F.lit(1)))
+
+
 def _repeated_pairs(bought: DataFrame) -> DataFrame:
     """The exact number of shared ``visits`` of each pair that has at least two.
 
@@ -54,21 +73,21 @@ def _repeated_pairs(bought: DataFrame) -> DataFrame:
     only, and the largest is then looked up for just those candidates.
     """
     largest = bought.groupBy(F.col("product_name").alias("product_a")).agg(
-        F.max(F.struct("size", "visit"))["visit"].alias("largest_visit")
+        F.max(F.when(F.col("weight") == 1, F.struct("size", "visit")))["visit"].alias("largest_visit")
     )
     tasks = F.ceil(F.col("size") / PRODUCTS_PER_TASK)
     firsts = (
         attach(bought.withColumnRenamed("product_name", "product_a"), largest, ["product_a"])
-        .where(F.col("visit") != F.col("largest_visit"))
+        .where(~F.equal_null("visit", "largest_visit"))
         .select("visit", "product_a", "largest_visit", F.pmod(F.xxhash64("product_a"), tasks).alias("task"))
     )
     members = bought.withColumnRenamed("product_name", "product_b")
-    seconds = members.select("visit", "product_b", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
+    seconds = members.select("visit", "product_b", "weight", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"))
     candidates = (
         firsts.join(seconds, ["visit", "task"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b", F.col("largest_visit").alias("visit"))
-        .count()
+        .agg(F.sum("weight").alias("count"))
     )
     checked = attach(candidates, members, ["visit", "product_b"])
     visits = F.col("count") + F.isnotnull("size").cast("long")

@@ -17,6 +17,9 @@ CONSTANT_COLUMNS = ["merchant_id", "merchant_name"]
 # The columns on which an exported order and a stored one have to agree.
 RECONCILED_COLUMNS = ["machine_code", "payment_time", "price_eur", "product_name", "quantity", "shipping_status"]
 
+# The refund status of an order whose money has gone back.
+REFUNDED = "Refunded"
+
 
 def _redundancy_rules() -> dict[str, Column]:
     """What must hold for each other dropped column, if the book is to lose nothing with it."""
@@ -126,8 +129,11 @@ def reconcile_books(export_book: DataFrame, store_book: DataFrame) -> DataFrame:
 
 
 def unrefunded_failures(exports: DataFrame) -> DataFrame:
-    """The orders that were paid for but failed, and that no copy in any export shows as shipped or refunded."""
-    settled = is_shipped() | F.isnotnull("refund_time") | F.isnotnull("refund_status")
+    """The orders that were paid for but failed, and that no copy in any export shows as shipped or refunded.
+
+    A refund that is only requested is still owed; ``refund_status`` shows it, if any copy has one.
+    """
+    settled = is_shipped() | F.isnotnull("refund_time") | (F.col("refund_status") == REFUNDED)
     copies = exports.where(F.isnotnull("order_number")).select(
         "order_number",
         "machine_code",
@@ -135,10 +141,12 @@ def unrefunded_failures(exports: DataFrame) -> DataFrame:
         to_price("payment_amount").alias("amount"),
         (F.col("shipping_status") == FAILED).alias("failed"),
         F.coalesce(settled, F.lit(False)).alias("settled"),
+        F.col("refund_status").alias("refund"),
         *EXPORT_POSITION,
     )
-    orders = first_per_key(copies, ["order_number"], EXPORT_POSITION, owed=F.max("failed") & ~F.max("settled"))
-    return orders.where(F.col("owed") & (F.col("amount") > 0)).drop("failed", "settled", "owed", "line_no")
+    owed = F.max("failed") & ~F.max("settled")
+    orders = first_per_key(copies, ["order_number"], EXPORT_POSITION, owed=owed, refund_status=F.max("refund"))
+    return orders.where(F.col("owed") & (F.col("amount") > 0)).drop("failed", "settled", "refund", "owed", "line_no")
 
 
 def export_contributions(book: DataFrame) -> DataFrame:

@@ -8,11 +8,53 @@ close pair, and only the pairs found are measured.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanebook.operators.keyed import attach, shuffle_partitions
+from lanebook.operators.keyed import attach, first_per_key, shuffle_partitions
+from lanebook.scratch import materialize
 
 # A segment that more known names than this have in common is compared in several tasks.
 NAMES_PER_TASK = 256
 
+# Listing a name's single edits takes the square of its length, so longer names go straight to the segment join.
+_LISTED_LENGTH = 1000
+
+
+def nearest_names(wanted: DataFrame, known: DataFrame, scope: str, name: str, max_edits: int) -> DataFrame:
+    """For each wanted name, the ``similar_name`` with the least ``distance``, if any; ties go to the least name.
+
+    Where a scope has very many names, they tend to be one family, such as numbered variants, and are all close to
+    each other. There, names within one edit are found first, without forming pairs, and only the rest is joined.
+    """
+    crowded = materialize(known.groupBy(scope).count().where(F.col("count") > NAMES_PER_TASK))
+    if max_edits < 1 or crowded.isEmpty():
+        found = similar_names(wanted, known, scope, name, max_edits)
+    else:
+        sides = [side.join(crowded, scope, "left_semi") for side in (wanted, known)]
+        close = materialize(_within_one_edit(*sides, scope, name))
+        others = wanted.join(close, [scope, name], "left_anti")
+        found = close.unionByName(similar_names(others, known, scope, name, max_edits))
+    return first_per_key(found, [scope, name], ["distance", "similar_name"])
+
+
+def _within_one_edit(wanted: DataFrame, known: DataFrame, scope: str, name: str) -> DataFrame:
+    """The least known name for each pattern of a wanted name, which includes its nearest within one edit.
+
+    A pattern is a whole name, or the two sides of a gap that replaces one character or stands between two.
+    Names that share a pattern are at most one edit apart, and all such names share one.
+    """
+
+    def patterns(names: DataFrame, longest: int) -> DataFrame:
+        text, cut = F.col("lowered"), F.col("cut")
+        short = names.select(scope, name, F.lower(name).alias("lowered")).where(F.length(text) <= longest)
+        gaps = [F.xxhash64(cut, F.left(text, cut), F.substr(text, cut + skipped + 1)) for skipped in (0, 1)]
+        cuts = short.withColumn("cut", F.explode(F.sequence(F.lit(-1), F.length(text))))
+        whole_or_gaps = F.when(cut < 0, F.array(F.xxhash64(text))).otherwise(F.array(*gaps))
+        return cuts.withColumn("pattern", F.explode(whole_or_gaps))
+
+    least = patterns(known, _LISTED_LENGTH + 1).groupBy(scope, "pattern").agg(F.min(name).alias("similar_name"))
+    met = attach(patterns(wanted, _LISTED_LENGTH), least, [scope, "pattern"], "inner")
+    distance = F.levenshtein(F.lower(name), F.lower("similar_name"), 1).alias("distance")
+    return met.select(scope, name, "similar_name", distance).where(F.col("distance") >= 0)
+
 
 def similar_names(wanted: DataFrame, known: DataFrame, scope: str, name: str, max_edits: int) -> DataFrame:
     """Each wanted name with every ``similar_name`` known in its ``scope``, and their ``distance``.

@@ -7,8 +7,8 @@ from lanebook.functions.clock import is_weekend, seconds_elapsed
 from lanebook.functions.measures import machine_label, nulls_last, ordered_list, total
 from lanebook.functions.text import non_empty, strip
 from lanebook.operators.book import dated_sales, latest_day, named_products, recent_sales, with_location
-from lanebook.operators.keyed import attach, first_per_key, last_per_key, overall
-from lanebook.operators.similar_names import similar_names
+from lanebook.operators.keyed import attach, last_per_key, overall
+from lanebook.operators.similar_names import nearest_names
 from lanebook.schemas import LONG, STOCK
 from lanebook.scratch import materialize
 
@@ -97,9 +97,13 @@ def stock_view(raw: DataFrame, book: DataFrame, locations: DataFrame) -> DataFra
 
 
 def days_of_cover(view: DataFrame) -> DataFrame:
-    """The selling products of a stock view, with the ``days_left`` until they run out at last week's pace."""
-    days_left = F.greatest("remaining", F.lit(0)) / F.col("sold7") * DEMAND_DAYS
-    return view.where(F.col("sold7") > 0).withColumn("days_left", days_left)
+    """The selling products of a stock view, with the ``days_left`` until they run out at last week's pace.
+
+    Sales go by name, so a product's stock is that of all its ``codes`` in the machine. Negative stock counts as 0.
+    """
+    selling = view.where(F.col("sold7") > 0).groupBy("machine_code", "label", "product_name", "sold7")
+    products = selling.agg(F.count("*").alias("codes"), F.sum(F.greatest("remaining", F.lit(0))).alias("remaining"))
+    return products.withColumn("days_left", F.col("remaining") / F.col("sold7") * DEMAND_DAYS)
 
 
 def rolling_units_sold(book: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
@@ -194,9 +198,8 @@ def fill_blank_locations(book: DataFrame, locations: DataFrame) -> DataFrame:
 def sold_but_not_stocked(stock: DataFrame, book: DataFrame, max_edits: int = 3) -> DataFrame:
     """Recent sales that match no stock row by name, with the machine's most similar stocked name."""
     stocked = materialize(stock.select(*PRODUCT_IN_MACHINE).dropna().distinct())
-    unmatched = named_products(trailing_units_sold(book)).join(stocked, PRODUCT_IN_MACHINE, "left_anti")
-    similar = similar_names(unmatched, stocked, "machine_code", "product_name", max_edits)
-    best = first_per_key(similar, PRODUCT_IN_MACHINE, ["distance", "similar_name"])
+    unmatched = materialize(named_products(trailing_units_sold(book)).join(stocked, PRODUCT_IN_MACHINE, "left_anti"))
+    best = nearest_names(unmatched, stocked, "machine_code", "product_name", max_edits)
     return unmatched.join(best, PRODUCT_IN_MACHINE, "left").select(
         *PRODUCT_IN_MACHINE, "sold7", F.col("similar_name").alias("suggested_name"), "distance"
     )

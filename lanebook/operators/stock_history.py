@@ -17,7 +17,7 @@ from lanebook.functions.clock import (
 from lanebook.functions.measures import FAILED
 from lanebook.operators.book import dated_sales, shipped_orders, valid_orders
 from lanebook.operators.keyed import attach, overall
-from lanebook.operators.sequences import as_of_join, sum_between
+from lanebook.operators.sequences import as_of_join, sum_between, sum_between_dates
 from lanebook.operators.stock import PRODUCT_IN_MACHINE, SLOT, classify_stock, stock_readings
 from lanebook.scratch import materialize
 
@@ -47,6 +47,7 @@ def stock_steps(readings: DataFrame, book: DataFrame, keys: list[str]) -> DataFr
     pairs = readings.select(
         *dict.fromkeys([*keys, *PRODUCT_IN_MACHINE]),
         "batch_seq",
+        "fetched_at",
         F.lag("remaining").over(history).alias("opening"),
         F.col("remaining").alias("closing"),
         F.lag(closed_at).over(history).alias("opened_at"),
@@ -73,21 +74,30 @@ def stock_movements(raw: DataFrame, book: DataFrame) -> DataFrame:
     return steps.withColumns({"unexplained": unexplained, "movement": movement}).where(unexplained != 0)
 
 
-def refill_visits(raw: DataFrame) -> DataFrame:
-    """The refreshes that found a machine refilled: how much stock rose, and how many products had run out.
+def refill_visits(raw: DataFrame, book: DataFrame) -> DataFrame:
+    """The refreshes that found a machine refilled: how many units were added, and how many products had run out.
 
-    A rise in stock is proof of a visit whatever the sales say, so this needs no match with the book.
+    What was added is the rise in stock plus what was sold meanwhile. Sales go by name, so the codes of one name are
+    taken together and its sales count once. Negative stock counts as 0.
     """
-    readings = counted_observations(raw).withColumn("before", F.lag("remaining").over(slot_history()).cast("long"))
+    opening, closing = (F.sum(F.greatest(stock, F.lit(0))) for stock in ("opening", "closing"))
+    products = (
+        stock_steps(counted_observations(raw), book, SLOT)
+        .groupBy(*PRODUCT_IN_MACHINE, F.when(F.isnull("product_name"), F.col("product_code")), "batch_seq")
+        .agg(
+            F.min("fetched_at").alias("fetched_at"),
+            opening.alias("opening"),
+            (closing - opening + F.max_by("sold", F.struct("opened_at", "closed_at"))).alias("added"),
+        )
+    )
     visits = (
-        readings.where(F.col("remaining") > F.greatest("before", F.lit(0)))
-        .where(F.isnotnull("before"))
+        products.where(F.col("added") > 0)
         .groupBy("machine_code", "batch_seq")
         .agg(
             F.min("fetched_at").alias("seen_at"),
             F.count("*").alias("products"),
-            F.sum(F.col("remaining") - F.greatest("before", F.lit(0))).alias("units_added"),
-            F.count_if(F.col("before") <= 0).alias("were_sold_out"),
+            F.sum("added").alias("units_added"),
+            F.count_if(F.col("opening") == 0).alias("were_sold_out"),
         )
     )
     last_visit = F.lag("seen_at").over(Window.partitionBy("machine_code").orderBy("batch_seq"))
@@ -131,10 +141,16 @@ def capacity_audit(raw: DataFrame) -> DataFrame:
 
     Capacity is typed in by hand, yet it decides what counts as low and how much to load. The ``finding`` is
     that it is ``missing``, ``exceeded`` by the stock, or ``oversized``: not even half reached despite a refill.
+    Only the readings since the capacity last changed count.
     """
+    changes_next = F.lead(F.struct("capacity")).over(slot_history()) != F.struct("capacity")
+    later_changes = F.count_if("changes_next").over(Window.partitionBy(*SLOT).orderBy(F.desc("batch_seq")))
     has_risen = F.col("remaining") > F.lag("remaining").over(slot_history())
     products = (
         counted_observations(raw)
+        .withColumn("changes_next", changes_next)
+        .withColumn("later_changes", later_changes)
+        .where(F.col("later_changes") == 0)
         .withColumn("has_risen", has_risen)
         .groupBy(*SLOT)
         .agg(
@@ -181,7 +197,7 @@ def stockout_episodes(raw: DataFrame, book: DataFrame, usual_days: int = USUAL_S
         .withColumnsRenamed({"order_date": "time", "price_eur": "value"})
     )
     hours = seconds_elapsed("started_at", F.coalesce("ended_at", "last_seen_at")) / SECONDS_PER_HOUR
-    return sum_between(episodes, sales, PRODUCT_IN_MACHINE, before_usual_days, day_before).select(
+    return sum_between_dates(episodes, sales, PRODUCT_IN_MACHINE, before_usual_days, day_before).select(
         *SLOT,
         "first_batch_seq",
         "product_name",

@@ -99,7 +99,7 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refill_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each machine was refilled, how much was added, and whether the visit came too late."""
-    return stock_history.refill_visits(_feed(spark, data_dir))
+    return stock_history.refill_visits(_feed(spark, data_dir), _book(spark, data_dir))
 
 
 def stock_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:

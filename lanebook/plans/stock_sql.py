@@ -31,7 +31,10 @@ ROLLING_UNITS_SOLD = f"""
 """
 
 DAYS_OF_COVER = f"""
-    SELECT *, greatest(remaining, 0) / (sold7 / 7) AS days_left FROM {sql.stock_view(_CURRENT)} WHERE sold7 > 0
+    SELECT *, remaining / (sold7 / 7) AS days_left
+    FROM (SELECT machine_code, label, product_name, sold7, count(*) AS codes,
+                 {sql.total("greatest(remaining, 0)")} AS remaining
+          FROM {sql.stock_view(_CURRENT)} WHERE sold7 > 0 GROUP BY ALL)
 """
 
 RESTOCK_LIST = f"""
@@ -117,11 +120,24 @@ STOCK_MOVEMENTS = f"""
 """
 
 REFILL_VISITS = f"""
-    WITH steps AS (SELECT *, lag(greatest(kcsl, 0)) OVER history AS opening FROM {_COUNTED} WINDOW {_HISTORY}),
+    WITH steps AS (
+        SELECT *, lag(greatest(kcsl, 0)) OVER history AS opening, lag(fetched_at) OVER history AS opened_at
+        FROM {_COUNTED} WINDOW {_HISTORY} QUALIFY opening IS NOT NULL),
+    products AS (
+        SELECT machine_code, batch_seq, product_name, min(fetched_at) AS seen_at, sum(opening) AS opening,
+               sum(greatest(kcsl, 0)) AS closing,
+               max([{sql.local_time("opened_at")}, {sql.local_time("fetched_at")}]) AS period
+        FROM steps GROUP BY machine_code, batch_seq, product_name, if(product_name IS NULL, product_code, '')),
+    refills AS (
+        SELECT *, closing - opening + (
+            SELECT {sql.total()} FROM {sql.SALES} AS sale
+            WHERE sale.machine_code = products.machine_code AND sale.product_name = products.product_name
+              AND payment_time > period[1] AND payment_time <= period[2]) AS added
+        FROM products),
     visits AS (
-        SELECT machine_code, batch_seq, min(fetched_at) AS seen_at, count(*) AS products,
-               {sql.total("kcsl - opening")} AS units_added, count(*) FILTER (opening = 0) AS were_sold_out
-        FROM steps WHERE kcsl > opening GROUP BY ALL)
+        SELECT machine_code, batch_seq, min(seen_at) AS seen_at, count(*) AS products,
+               {sql.total("added")} AS units_added, count(*) FILTER (opening = 0) AS were_sold_out
+        FROM refills WHERE added > 0 GROUP BY ALL)
     SELECT *, epoch(seen_at - lag(seen_at) OVER (PARTITION BY machine_code ORDER BY batch_seq)) / 3600
               AS hours_since_last
     FROM visits
@@ -143,10 +159,16 @@ STOCK_LIST_CHANGES = f"""
 """
 
 CAPACITY_AUDIT = f"""
-    WITH products AS (
+    WITH readings AS {_COUNTED},
+    recent AS (
+        SELECT * FROM readings WHERE NOT EXISTS (
+            FROM readings AS later
+            WHERE later.machine_code = readings.machine_code AND later.product_code = readings.product_code
+              AND later.batch_seq > readings.batch_seq AND later.kcrl IS DISTINCT FROM readings.kcrl)),
+    products AS (
         SELECT machine_code, product_code, last(kcrl ORDER BY batch_seq) AS capacity, max(kcsl) AS most_seen,
                count(*) FILTER (kcsl > opening) AS refills
-        FROM (SELECT *, lag(kcsl) OVER history AS opening FROM {_COUNTED} WINDOW {_HISTORY}) GROUP BY ALL)
+        FROM (SELECT *, lag(kcsl) OVER history AS opening FROM recent WINDOW {_HISTORY}) GROUP BY ALL)
     SELECT *, CASE WHEN capacity IS NULL OR capacity <= 0 THEN 'missing' WHEN most_seen > capacity THEN 'exceeded'
                    WHEN refills > 0 AND most_seen / capacity < 0.5 THEN 'oversized' END AS finding
     FROM products WHERE finding IS NOT NULL

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanebook.operators import baskets, components, sequences
-from lanebook.operators.similar_names import similar_names
+from lanebook.operators.similar_names import nearest_names, similar_names
 from tests.support import sale, table, values, wall
 
 KEYS = ["hot"] * 12 + [None] * 6 + ["a", "b"]
@@ -116,12 +116,15 @@ def test_similar_names_finds_exactly_the_close_pairs(spark, monkeypatch, names_p
         {(chance.choice("MN"), "".join(chance.choices("aAbē🌶", k=chance.randrange(12)))) for _ in range(250)}
         for _ in range(2)
     )
-    sides = (frame(spark, names, "machine string, name string") for names in (wanted, known))
-    assert values(similar_names(*sides, "machine", "name", max_edits=3).distinct()) == sorted(
+    sides = [frame(spark, names, "machine string, name string") for names in (wanted, known)]
+    close = sorted(
         (machine, name, other, distance(name.lower(), other.lower()))
         for (machine, name), (owner, other) in itertools.product(wanted, known)
         if machine == owner and distance(name.lower(), other.lower()) <= 3
     )
+    assert values(similar_names(*sides, "machine", "name", max_edits=3).distinct()) == close
+    nearest = [min(pairs, key=lambda pair: pair[3]) for _, pairs in itertools.groupby(close, lambda pair: pair[:2])]
+    assert values(nearest_names(*sides, "machine", "name", max_edits=3)) == nearest
 
 
 def test_a_visit_lasts_while_the_gaps_are_at_most_two_minutes(spark):
@@ -136,6 +139,7 @@ def test_pairs_are_counted_exactly_beside_an_endless_visit(spark, monkeypatch):
     chance = random.Random(6)
     catalogue = [f"p{number:03d}" for number in range(300)]
     visits = [catalogue, catalogue[:30], *[chance.sample(catalogue[20:50] + ["x", "y"], 3) for _ in range(50)]]
+    visits += [["x", "z"], ["x", "z"], ["x", "z", "only once"], *visits[-5:]]
     rows = [sale("2026-05-01 10:00:00", f"M{place}", name) for place, visit in enumerate(visits) for name in visit]
 
     shared = Counter(pair for visit in visits for pair in itertools.combinations(sorted(visit), 2))

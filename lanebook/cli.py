@@ -1,6 +1,7 @@
 """Run a job against a warehouse: ``python -m lanebook <command> --warehouse <path> ...``."""
 
 import argparse
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -8,20 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lanebook.functions.clock import as_date, business_today
-from lanebook.jobs import imports, publish, quarantine, snapshots
+from lanebook.jobs import dashboard, imports, publish, quarantine, snapshots
 from lanebook.jobs.catch_up import catch_up
+from lanebook.jobs.fetch_windows import merge_windows
 from lanebook.jobs.refresh import Refresh
-from lanebook.jobs.stock import refresh_stock_from_feed, stock_age_seconds
+from lanebook.jobs.stock import refresh_stock_from_feed
 from lanebook.jobs.totals import update_totals
-from lanebook.operators import sales, series, stock
+from lanebook.operators import sales, series
 from lanebook.plans.index import all_queries
 from lanebook.schemas import BOOK_COLUMNS, PRODUCT_ALIASES
 from lanebook.session import get_session
+from lanebook.sources.claims import WarehouseBusy
 from lanebook.sources.inputs import no_rows, read_input
 from lanebook.sources.json_store import scan_store_files
 from lanebook.sources.pages import scan_page_files
 from lanebook.sources.tables import Publication
-from lanebook.sources.warehouse import Warehouse, WarehouseBusy
+from lanebook.sources.warehouse import Warehouse
 from lanebook.streaming.exports import stream_exports
 from lanebook.streaming.orders import stream_feed, stream_pages
 from lanebook.streaming.progress import stream_progress
@@ -35,7 +38,7 @@ Command = Callable[[Warehouse, Arguments], DataFrame | None]
 _OPTIONS = {
     "--order-pages": {"required": True, "help": "Parquet table of landed order responses"},
     "--stock-pages": {"required": True, "help": "Parquet table of landed stock responses"},
-    "--json-files": {"action": "store_true", "help": "responses are files, batch_seq=<n>/page_no=<n>/*.json"},
+    "--json-files": {"action": "store_true", "help": "responses are files: batch_seq=/request_id=/page_no=/*.json"},
     "--order-feed": {"required": True, "help": "Parquet table of decoded orders"},
     "--stock-feed": {"required": True, "help": "Parquet table of decoded stock lists"},
     "--machine-locations": {"help": "Parquet table of machine_code and location; kept for later runs"},
@@ -46,14 +49,17 @@ _OPTIONS = {
     "--since": {"type": as_date, "help": "reload from this date instead of from the store's latest"},
     "--today": {"type": as_date, "help": "the business day, as YYYY-MM-DD"},
     "--day": {"help": "the day to report, as YYYY-MM-DD; by default the book's latest"},
+    "--now": {"type": dt.datetime.fromisoformat, "help": "judge freshness at this time; UTC unless it has a zone"},
+    "--superseded": {"action": "store_true", "help": "list instead what is no longer current"},
     "--force": {"action": "store_true", "help": "refresh even if the stock is still fresh"},
     "--no-csv": {"action": "store_false", "dest": "with_csv", "help": "skip the CSV copy of the book"},
-    "--buckets": {"type": int, "help": "bucket a large store by order key, at about a gigabyte per bucket"},
+    "--buckets": {"type": int, "help": "change the store's number of buckets; aim for a gigabyte in each"},
     "--range": {"choices": [*map(str, series.TREND_RANGES), "all"], "default": str(series.DEFAULT_TREND_DAYS)},
     "--grain": {"choices": series.GRAINS, "default": "day"},
     "--metric": {"choices": list(series.METRICS), "default": "revenue"},
     "--interval": {"help": "keep running at this interval, such as '5 minutes'; by default stop when caught up"},
     "query": {"help": "a SQL query over the tables orders and machines"},
+    "table": {"help": "a table or export of the warehouse, such as orders or orders_csv"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "view": {"choices": ["overview", "cards", "hourly", "stock"]},
     "stream": {"choices": ["feed", "pages", "progress", "stock", "alerts", "exports"]},
@@ -81,7 +87,8 @@ def _pages(warehouse: Warehouse, args: Arguments, table: str) -> DataFrame:
 def _locations(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """The lookup that the warehouse keeps, after replacing it by the one given, if any."""
     if args.machine_locations:
-        warehouse.locations.replace(_input(warehouse, args, "machine_locations"))
+        with warehouse.exclusive():
+            warehouse.locations.replace(_input(warehouse, args, "machine_locations"))
     return warehouse.locations.read()
 
 
@@ -139,6 +146,14 @@ def _catch_up(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return report
 
 
+@_command("merge-windows", "--folder", "--machine-locations", "--no-csv")
+def _merge_windows(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge the response files of overlapping fetch windows, whatever their dates, then publish the book."""
+    report = merge_windows(warehouse, args.folder)
+    _refresher(warehouse, args).resume()
+    return report
+
+
 @_command("rebuild", "--machine-locations", "--no-csv")
 def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild every date of the book from the raw store."""
@@ -149,7 +164,7 @@ def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Fold the saved refreshes into the raw store's base table."""
     with warehouse.exclusive():
-        warehouse.raw_store.compact(args.buckets)
+        warehouse.raw_store.table.compact(args.buckets)
 
 
 @_command("consolidate", "--folder", "--machine-locations", "--no-csv")
@@ -158,6 +173,13 @@ def _consolidate(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return imports.consolidate_exports(warehouse, args.folder, _locations(warehouse, args), with_csv=args.with_csv)
 
 
+@_command("add-history", "--folder", "--machine-locations", "--no-csv")
+def _add_history(warehouse: Warehouse, args: Arguments) -> None:
+    """Keep the orders that only a folder's exports hold in the book, beside the vendor's."""
+    exports = imports.read_exports(warehouse, args.folder)
+    imports.add_export_history(warehouse, exports, _locations(warehouse, args), with_csv=args.with_csv)
+
+
 @_command("import-json", "--folder")
 def _import_json(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Replace the raw store by the JSON stores of a folder, and list the unreadable files."""
@@ -187,16 +209,17 @@ def _trend(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return series.select_metric(trend, args.metric).orderBy("machine_code", "period_start")
 
 
-@_command("dashboard", "view", "--day", "--product-aliases")
+@_command("dashboard", "view", "--day", "--now", "--product-aliases")
 def _dashboard(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Show the data behind one view of the dashboard."""
+    if args.view == "overview":
+        return dashboard.load_overview(warehouse, args.now)
     if args.view == "stock":
-        log.info("age of the stock in seconds: %s", stock_age_seconds(warehouse))
-        return stock.nest_stock(warehouse.stock.read())
+        return dashboard.load_stock_cards(warehouse, args.now)
     book = warehouse.scan_book()
     if args.view == "cards":
         return sales.day_cards(book, _aliases(warehouse, args), args.day, _fleet(warehouse))
-    return sales.sales_overview(book) if args.view == "overview" else series.nest_hourly(book).orderBy("order_date")
+    return series.nest_hourly(book).orderBy("order_date")
 
 
 @_command("run", "name", "--data-dir")
@@ -224,11 +247,19 @@ def _chart(warehouse: Warehouse, args: Arguments) -> None:
 def _snapshot(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Freeze the dashboard's datasets as JSON."""
     output = Publication(warehouse.spark, args.output)
-    manifest = snapshots.export_snapshot(output, warehouse.scan_book(), warehouse.stock.read)
+    manifest = snapshots.export_snapshot(output, warehouse.scan_book(), lambda _: warehouse.stock.read())
     log.info("wrote %s", *output.paths())
     return manifest
 
 
+@_command("paths", "table", "--superseded")
+def _paths(warehouse: Warehouse, args: Arguments) -> None:
+    """Print the folders of a table's current version in order, for tools that read the files themselves."""
+    output = Publication(warehouse.spark, warehouse.path(args.table))
+    for path in output.superseded_paths() if args.superseded else output.paths():
+        print(path)
+
+
 @_command("stream", "stream", "--folder", "--interval", "--machine-locations")
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Keep tables current from the files that land in a folder."""

@@ -14,6 +14,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # text inside a string never matches.
 _MEMBER_NUMBER = r'("(?<=\w")\s*+:\s*+)(-?\d[\d.eE+-]*+)'
 
+STRING_MARK = "s"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TYPE_BY_OPENING = {STRING_MARK: "string", "{": "object", "[": "array", "true": "boolean", "false": "boolean"}
+
 
 def parse_document(body: Column, schema: StructType | str) -> Column:
     """``body`` as a struct with text leaves, or null unless it is one complete JSON object."""
@@ -23,6 +27,20 @@ def parse_document(body: Column, schema: StructType | str) -> Column:
 
 def is_complete_object(body: Column) -> Column:
     """Whether ``body`` is exactly one JSON object."""
-    # The parser reaches a member placed after the body only if the body is one whole value.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    return body.rlike(r"^\s*\{") & F.from_json(wrapped, "complete boolean", _STRICT)["complete"].isNotNull()
+    # In a list, a seal placed after the body is the second and last element only if the body is one whole value.
+    # The seal is a hash of the body, so a body cannot bring its own and close the list early.
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit("["), body, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    seals = F.from_json(sealed, "array<struct<_seal: string>>", _STRICT)["_seal"]
+    return body.rlike(r"^\s*\{") & F.get(seals, 1).eqNullSafe(seal.cast("string"))
+
+
+def mark_strings(text: Column) -> Column:
+    """Valid JSON with ``STRING_MARK`` put before every string and name, so that parsing it as text keeps its types."""
+    return F.regexp_replace(text, _STRING, f'"{STRING_MARK}$1"')
+
+
+def marked_type(value: Column) -> Column:
+    """The JSON type of a value that was parsed as text after ``mark_strings``."""
+    kinds = (F.when(value.startswith(opening), kind) for opening, kind in _TYPE_BY_OPENING.items())
+    return F.coalesce(F.when(value.isNull(), "null"), *kinds, F.lit("number"))

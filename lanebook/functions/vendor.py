@@ -78,11 +78,15 @@ def quantity() -> Column:
     return F.coalesce(to_whole_number("spsl"), F.lit(0))
 
 
+def translate_status(text: Column) -> Column:
+    """The book's name for a status text of the vendor, or null if it is none of the known ones."""
+    return F.coalesce(*[F.when(text.startswith(prefix), name) for prefix, name in STATUS_PREFIXES.items()])
+
+
 @cache
 def known_status() -> Column:
     """The book's name for the shipping status, or null if the text is none of the known ones."""
-    text = F.col("showchzt")
-    return F.coalesce(*[F.when(text.startswith(prefix), name) for prefix, name in STATUS_PREFIXES.items()])
+    return translate_status(F.col("showchzt"))
 
 
 @cache

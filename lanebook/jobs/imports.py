@@ -1,29 +1,58 @@
 """Loading history from files: spreadsheet exports, and raw stores kept as JSON documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lanebook.jobs.publish import write_book
+from lanebook.jobs.publish import publish_companions, update_book, write_book
 from lanebook.jobs.quarantine import set_aside, set_aside_lines
-from lanebook.operators.book import consolidation_report, first_export_rows, normalize_exports
+from lanebook.operators import book
+from lanebook.schemas import EXPORT_FIELDS
+from lanebook.scratch import materialize, scratch_scope
 from lanebook.session import run_together
-from lanebook.sources.exports import export_rows, scan_exports
+from lanebook.sources.exports import records, scan_exports
 from lanebook.sources.json_store import stored_orders, unreadable_store_files
 from lanebook.sources.warehouse import Warehouse
 
 
-def read_exports(warehouse: Warehouse, folder: str) -> DataFrame:
+def read_exports(warehouse: Warehouse, folder: str, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
     """The records of all order exports in a folder. Malformed lines go to the warehouse's quarantine."""
-    lines = scan_exports(warehouse.spark, folder)
+    lines = scan_exports(warehouse.spark, folder, fields)
     set_aside_lines(warehouse, lines)
-    return export_rows(lines)
+    return records(lines)
 
 
 def consolidate_exports(warehouse: Warehouse, folder: str, locations: DataFrame, *, with_csv: bool = True) -> DataFrame:
     """Replace the book by the de-duplicated exports of a folder; return the ``consolidation_report``."""
-    with warehouse.exclusive():
-        exports = read_exports(warehouse, folder)
-        write_book(warehouse, normalize_exports(first_export_rows(exports), locations), with_csv=with_csv)
-        return consolidation_report(exports)
+    with warehouse.exclusive(), scratch_scope(warehouse.spark):
+        lines = scan_exports(warehouse.spark, folder, book.BOOK_FIELDS)
+        consolidated = book.normalize_exports(book.first_export_rows(records(lines)), locations)
+        run_together(
+            warehouse.spark,
+            lambda: write_book(warehouse, consolidated, with_csv=with_csv),
+            lambda: set_aside_lines(warehouse, lines),
+        )
+        return book.consolidation_report(warehouse.book.read())
+
+
+def add_export_history(
+    warehouse: Warehouse, exports: DataFrame, locations: DataFrame, *, with_csv: bool = True
+) -> None:
+    """Publish the raw store's book together with the orders that only the export records hold.
+
+    The exports are kept as the warehouse's history, so later refreshes lose none of them. The vendor's row wins
+    every conflict. Export rows that it does not replace and that have no payment time are quarantined.
+    """
+    with warehouse.exclusive(), scratch_scope(warehouse.spark):
+        exported = materialize(book.normalize_exports(book.first_export_rows(exports)))
+        undated = book.only_exported(
+            exported.where(F.isnull("payment_time")), book.normalize_orders(warehouse.raw_store.read())
+        )
+        set_aside(warehouse, "undated_exports", undated, book.EXPORT_POSITION)
+        warehouse.export_history.replace(book.valid_orders(exported))
+        update_book(warehouse, locations)
+        publish_companions(warehouse, with_csv=with_csv)
 
 
 def import_json_stores(warehouse: Warehouse, files: DataFrame) -> DataFrame:

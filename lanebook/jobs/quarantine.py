@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from lanebook.operators.feed_quality import faulty_orders
+from lanebook.scratch import materialize
 from lanebook.sources.exports import malformed_lines
-from lanebook.sources.pages import unreadable_pages
+from lanebook.sources.pages import parse_order_pages, parse_stock_pages, parsed_entries, unreadable_pages
 from lanebook.sources.parallelism import spread
 from lanebook.sources.warehouse import Warehouse
 
@@ -16,9 +17,20 @@ def set_aside(warehouse: Warehouse, name: str, rows: DataFrame, keys: list[str])
     return table.read()
 
 
-def set_aside_pages(warehouse: Warehouse, name: str, pages: DataFrame) -> DataFrame:
-    """Quarantine the unreadable ones among landed vendor responses."""
-    return set_aside(warehouse, name, unreadable_pages(pages).distinct(), ["page_id"])
+def receive_orders(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """The raw orders in landed vendor responses, after quarantining the unreadable responses."""
+    return _receive(warehouse, "order_pages", parse_order_pages(pages))
+
+
+def receive_stock(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """The stock entries in landed vendor responses, after quarantining the unreadable responses."""
+    return _receive(warehouse, "stock_pages", parse_stock_pages(pages))
+
+
+def _receive(warehouse: Warehouse, name: str, parsed: DataFrame) -> DataFrame:
+    parsed = materialize(parsed)
+    set_aside(warehouse, name, unreadable_pages(parsed).distinct(), ["page_id"])
+    return parsed_entries(parsed)
 
 
 def set_aside_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import OptionalDay, as_date
-from lanebook.jobs.publish import publish_companions, update_book
-from lanebook.jobs.quarantine import set_aside_pages
+from lanebook.jobs.publish import apart_from_store, publish_companions, update_book
+from lanebook.jobs.quarantine import receive_orders
 from lanebook.jobs.stock import refresh_stock_from_pages, stock_age_seconds
 from lanebook.operators import orders
 from lanebook.operators.stock import MAX_AGE_SECONDS
+from lanebook.schemas import DATE
+from lanebook.scratch import scratch_scope
 from lanebook.session import run_together
-from lanebook.sources.pages import page_orders
+from lanebook.sources.raw_store import FEED, PAGES
 from lanebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,7 +60,7 @@ class Refresh:
         """Take every order of the feed, whatever its date, unless a later arrival is already stored."""
         with self.warehouse.exclusive():
             store = self.warehouse.raw_store
-            before = store.read()
+            before = store.size()
             today, batch_seq = feed.agg(orders.last_fetch_date(), F.max("batch_seq")).first()
             if today is not None:
                 store.upsert_newer(orders.feed_arrivals(feed), today, last_batch_seq=batch_seq)
@@ -80,9 +82,15 @@ class Refresh:
             return summary
 
     def resume(self) -> None:
-        """Publish whatever a stopped refresh saved but did not publish."""
+        """Publish whatever a stopped refresh saved but did not publish.
+
+        A book that was published from elsewhere, such as exports, stays unless orders were saved after it.
+        """
         with self.warehouse.exclusive():
-            self._publish()
+            if apart_from_store(self.warehouse).items() <= self.warehouse.book.version().notes.items():
+                publish_companions(self.warehouse, with_csv=self.with_csv)
+            else:
+                self._publish()
 
     def rebuild(self) -> None:
         """Publish every date of the book anew from the raw store."""
@@ -90,12 +98,11 @@ class Refresh:
             self._publish(from_scratch=True)
 
     def _from_pages(self, pages: DataFrame, since: OptionalDay, today: OptionalDay) -> DataFrame:
-        arrivals = orders.page_arrivals(page_orders(pages))
-        summary, _ = run_together(
-            self.warehouse.spark,
-            lambda: save_orders(self.warehouse, arrivals, since, _today(pages, today)),
-            lambda: set_aside_pages(self.warehouse, "order_pages", pages),
-        )
+        with scratch_scope(self.warehouse.spark):
+            received, day = run_together(
+                self.warehouse.spark, lambda: receive_orders(self.warehouse, pages), lambda: _today(pages, today)
+            )
+            summary = save_orders(self.warehouse, orders.page_arrivals(received), since, day, PAGES)
         self._publish_saved_orders()
         return summary
 
@@ -107,6 +114,7 @@ class Refresh:
         update_book(self.warehouse, self.locations, from_scratch=from_scratch)
         publish_companions(self.warehouse, with_csv=self.with_csv)
         self.on_step(BOOK_PUBLISHED)
+        self.warehouse.raw_store.table.tidy()
 
 
 def save_feed(
@@ -116,7 +124,9 @@ def save_feed(
     return save_orders(warehouse, orders.feed_arrivals(feed), since, _today(feed, today))
 
 
-def save_orders(warehouse: Warehouse, arrivals: DataFrame, since: OptionalDay, today: dt.date | None) -> DataFrame:
+def save_orders(
+    warehouse: Warehouse, arrivals: DataFrame, since: OptionalDay, today: dt.date | None, source: str = FEED
+) -> DataFrame:
     """Upsert the last version of each received order into the raw store, if it is dated in range.
 
     The range is ``orders.refresh_range``. An explicit ``since`` makes this a backfill: it picks up old
@@ -124,10 +134,11 @@ def save_orders(warehouse: Warehouse, arrivals: DataFrame, since: OptionalDay, t
     """
     since = None if since is None else as_date(since)
     store = warehouse.raw_store
-    before = store.read()
+    before = store.size()
     if today is not None:
-        dates = orders.refresh_range(before, today, since)
-        store.upsert(orders.orders_between(orders.latest_orders(arrivals), *dates), fetched_through=today)
+        mark = store.high_water_mark()
+        dates = orders.refresh_range(F.lit(mark and mark.isoformat()).cast(DATE), today, since)
+        store.upsert(orders.orders_between(orders.latest_orders(arrivals), *dates), today, source)
     return orders.refresh_summary(before, store.read(), today)
 
 

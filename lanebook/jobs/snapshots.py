@@ -6,15 +6,19 @@ import posixpath
 from collections.abc import Callable
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.functions.clock import as_instant, business_today
 from lanebook.functions.measures import money, total
+from lanebook.operators.book import daily_book
 from lanebook.operators.sales import nest_days, sales_overview
 from lanebook.operators.series import nest_hourly, nest_series
 from lanebook.operators.stock import nest_stock
 from lanebook.schemas import MONEY, STOCK_SNAPSHOT, TEXT
+from lanebook.scratch import materialize, scratch_scope
 from lanebook.session import run_together
 from lanebook.sources.inputs import no_rows
 from lanebook.sources.tables import Publication
@@ -23,38 +27,48 @@ log = logging.getLogger(__name__)
 
 _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Gives the stock view. It is passed the book summed by day, from which it may take the recent sales.
+LoadStock = Callable[[DataFrame], DataFrame]
+
 
 def export_chart(output: Publication, book: DataFrame) -> DataFrame:
     """Replace the chart's ``series`` and date ``range``; return the series as read back."""
-    name, folder = output.draft()
-    series, _ = run_together(
-        output.spark,
-        lambda: _write_json(nest_series(book), folder, "series"),
-        lambda: _write_json(sales_overview(book).select("first_date", "last_date"), folder, "range"),
-    )
+    with output.draft() as (name, folder):
+        series, _ = run_together(
+            output.spark,
+            lambda: _write_json(nest_series(book), folder, "series"),
+            lambda: _write_json(sales_overview(book).select("first_date", "last_date"), folder, "range"),
+        )
     output.publish(output.version(), [name])
     return series
 
 
 def export_snapshot(
-    output: Publication, book: DataFrame, load_stock: Callable[[], DataFrame], stamp: dt.datetime | None = None
+    output: Publication, book: DataFrame, load_stock: LoadStock, stamp: dt.datetime | None = None
 ) -> DataFrame:
     """Replace the report snapshot as a whole; return its manifest, measured on the written files.
 
     The snapshot holds the ``series``, ``hourly``, ``days`` and ``stock`` datasets, a ``summary`` and the
-    ``manifest``. All read the one state of the book that ``book`` was opened on. ``load_stock`` gives the
-    stock view; if that fails, the report goes out with empty stock and the error in its manifest.
+    ``manifest``. ``book`` is scanned twice, by day and by hour, in the one state that it was opened on.
+    If ``load_stock`` fails, the report goes out with empty stock and the error in its manifest.
     """
-    stamp = as_instant(stamp)
-    name, folder = output.draft()
+    with output.draft() as (name, folder), scratch_scope(output.spark):
+        manifest = _write_snapshot(book, load_stock, as_instant(stamp), folder)
+    output.publish(output.version(), [name])
+    return manifest
+
+
+def _write_snapshot(book: DataFrame, load_stock: LoadStock, stamp: dt.datetime, folder: str) -> DataFrame:
     write = partial(_write_json, folder=folder)
-    series, hourly, days, (stock, stock_error), _ = run_together(
-        output.spark,
-        lambda: write(nest_series(book, business_today(stamp)), name="series"),
-        lambda: write(nest_hourly(book), name="hourly"),
-        lambda: write(nest_days(book), name="days"),
-        lambda: _write_stock(output, load_stock, folder),
-        lambda: write(sales_overview(book).withColumn("stamp", F.lit(stamp)), name="summary"),
+    daily, hourly = run_together(
+        book.sparkSession, lambda: materialize(daily_book(book)), lambda: write(nest_hourly(book), name="hourly")
+    )
+    series, days, (stock, stock_error), _ = run_together(
+        book.sparkSession,
+        lambda: write(nest_series(daily, business_today(stamp)), name="series"),
+        lambda: write(nest_days(daily), name="days"),
+        lambda: _write_stock(daily, load_stock, folder),
+        lambda: write(sales_overview(daily).withColumn("stamp", F.lit(stamp)), name="summary"),
     )
 
     def measure(dataset: str, documents: DataFrame, array: str, rev: Column, error: str | None = None) -> DataFrame:
@@ -73,26 +87,23 @@ def export_snapshot(
         measure("days", days, "products", _money_in("products.rev")),
         measure("stock", stock, "products", F.lit(None).cast(MONEY), stock_error),
     ]
-    manifest = write(reduce(DataFrame.union, measured), name="manifest")
-    output.publish(output.version(), [name])
-    return manifest
+    return write(reduce(DataFrame.union, measured), name="manifest")
 
 
-def _write_stock(
-    output: Publication, load_stock: Callable[[], DataFrame], folder: str
-) -> tuple[DataFrame, str | None]:
+def _write_stock(daily: DataFrame, load_stock: LoadStock, folder: str) -> tuple[DataFrame, str | None]:
+    """The stock is read in full first, so that a failure to write the snapshot is not taken for missing stock."""
     try:
-        return _write_json(nest_stock(load_stock()), folder, "stock"), None
-    except Exception as error:
+        view, note = materialize(load_stock(daily)), None
+    except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
         log.warning("the snapshot goes out without stock", exc_info=True)
-        nothing = nest_stock(no_rows(output.spark, STOCK_SNAPSHOT))
-        return _write_json(nothing, folder, "stock"), f"{type(error).__name__}: {error}".splitlines()[0]
+        view, note = no_rows(daily.sparkSession, STOCK_SNAPSHOT), f"{type(error).__name__}: {error}".splitlines()[0]
+    return _write_json(nest_stock(view), folder, "stock"), note
 
 
 def _write_json(documents: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a dataset and return it as read back."""
     path = posixpath.join(folder, name)
-    documents.write.mode("append").options(ignoreNullFields="false", **_JSON_FORMAT).json(path)
+    documents.write.options(ignoreNullFields="false", **_JSON_FORMAT).json(path)
     return documents.sparkSession.read.schema(documents.schema).options(mode="FAILFAST", **_JSON_FORMAT).json(path)
 
 

@@ -34,8 +34,7 @@ def update_totals(warehouse: Warehouse) -> None:
         totals.replace(_add_up(_contributions(store.read(), 1)), store_revision=revision)
         return
     with scratch_scope(warehouse.spark):
-        taken_back = _contributions(store.lookup(changes, shown), -1)
-        difference = materialize(_add_up(_contributions(changes, 1).union(taken_back)))
+        difference = materialize(_add_up(_contributions(changes.after, 1).union(_contributions(changes.before, -1))))
         weeks = totals.dates_in(difference)
         updated = _add_up(totals.read_dates(weeks).unionByName(difference))
         totals.replace_dates(weeks, updated, store_revision=revision)

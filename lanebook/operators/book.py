@@ -7,9 +7,9 @@ from lanebook.functions import vendor
 from lanebook.functions.clock import OptionalDay, calendar_fields, parse_date, parse_wall_time
 from lanebook.functions.measures import is_shipped, machine_label, shipped_revenue, total
 from lanebook.functions.numbers import to_price, to_whole_number
-from lanebook.functions.text import non_empty, or_empty
+from lanebook.functions.text import non_empty, or_empty, strip, zero_pad
 from lanebook.operators.keyed import first_per_key
-from lanebook.schemas import BOOK_COLUMNS
+from lanebook.schemas import BOOK_COLUMNS, EXPORT_FIELDS
 
 # The source_file of rows that came from the vendor's service, not from an export.
 VENDOR_SOURCE = "api"
@@ -17,6 +17,9 @@ VENDOR_SOURCE = "api"
 # Where exports overlap, the row that comes first in this order is kept.
 EXPORT_POSITION = ["source_file", "line_no"]
 
+# The fields of an export that the book is made of.
+BOOK_FIELDS = [name for name in EXPORT_FIELDS if name in {*BOOK_COLUMNS, "commodity_price"}]
+
 
 def normalize_orders(raw: DataFrame, locations: DataFrame | None = None) -> DataFrame:
     """The book for keyed raw orders: ``order_key`` and the book's columns.
@@ -42,8 +45,8 @@ def normalize_orders(raw: DataFrame, locations: DataFrame | None = None) -> Data
 
 def first_export_rows(exports: DataFrame) -> DataFrame:
     """The first copy of each exported order, cut to the fields the book uses, with its ``copies``."""
-    used = [name for name in exports.columns if name in {*BOOK_COLUMNS, "commodity_price", "line_no"}]
-    return first_per_key(exports.select(*used), ["order_number"], EXPORT_POSITION, copies=F.count("*"))
+    used = exports.select(*EXPORT_POSITION, *BOOK_FIELDS)
+    return first_per_key(used, ["order_number"], EXPORT_POSITION, copies=F.count("*"))
 
 
 def normalize_exports(exports: DataFrame, locations: DataFrame | None = None) -> DataFrame:
@@ -67,9 +70,33 @@ def _complete(typed: DataFrame, locations: DataFrame | None) -> DataFrame:
     return dated.withColumn("location", F.lit("")) if locations is None else with_location(dated, locations)
 
 
-def consolidation_report(exports: DataFrame) -> DataFrame:
-    """One row on what consolidating the exports reads, keeps and removes, and on the resulting book."""
-    return normalize_exports(first_export_rows(exports)).agg(
+def _in_vendor_form(exported: DataFrame) -> DataFrame:
+    """The dated rows of an export book, cleaned as ``normalize_orders`` cleans the vendor's rows."""
+    status = F.col("shipping_status")
+    cleaned = {
+        "product_name": strip("product_name"),
+        "product_number": zero_pad(strip("product_number"), vendor.PRODUCT_NUMBER_WIDTH),
+        "cargo_lane": zero_pad(strip("cargo_lane"), vendor.LANE_WIDTH),
+        "shipping_status": F.coalesce(vendor.translate_status(status), status),
+    }
+    return valid_orders(exported).select(*BOOK_COLUMNS).withColumns(cleaned).fillna("").fillna(0)
+
+
+def only_exported(exported: DataFrame, vendor_book: DataFrame) -> DataFrame:
+    """The export rows whose order number no vendor row has. Null and empty numbers match nothing."""
+    numbers = vendor_book.select("order_number").where(F.col("order_number") != "").distinct()
+    return exported.join(numbers, "order_number", "left_anti")
+
+
+def combine_books(vendor_book: DataFrame, exported: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every vendor row, and in the same form, without an ``order_key``, the dated rows that only the exports hold."""
+    added = with_location(only_exported(exported, vendor_book).drop("location"), locations)
+    return vendor_book.unionByName(_in_vendor_form(added), allowMissingColumns=True)
+
+
+def consolidation_report(consolidated: DataFrame) -> DataFrame:
+    """One row on a book made of ``first_export_rows``: the rows read, kept and removed, and what it covers."""
+    return consolidated.agg(
         total("copies").alias("raw_rows"),
         F.count("*").alias("kept_rows"),
         total(F.col("copies") - 1).alias("removed_rows"),
@@ -157,10 +184,26 @@ def days_before_latest(book: DataFrame, days: int) -> Column:
     return latest_day(book).select(F.date_sub("latest_day", days)).scalar()
 
 
-def chronological(book: DataFrame) -> DataFrame:
-    """The book sorted by payment time and then by its other columns, nulls last."""
+def chronological(book: DataFrame, **leading: Column) -> DataFrame:
+    """The book sorted by any added ``leading`` columns, by payment time and then by its other columns, nulls last."""
     order = ["payment_time", *[name for name in BOOK_COLUMNS if name != "payment_time"]]
     # Identical rows are told apart by the partition they were read from. Otherwise the sort would have
     # to put all copies of a row, however many, into one task.
-    spread = book.select(*BOOK_COLUMNS, F.spark_partition_id().alias("read_from"))
-    return spread.orderBy(*map(F.asc_nulls_last, order), "read_from").drop("read_from")
+    spread = book.select(*BOOK_COLUMNS, F.spark_partition_id().alias("read_from")).withColumns(leading)
+    return spread.orderBy(*leading, *map(F.asc_nulls_last, order), "read_from").drop("read_from")
+
+
+def daily_book(book: DataFrame) -> DataFrame:
+    """The book summed to one row per date, machine, location and sold product, with its number of ``lines``.
+
+    Reports that need no finer grain take it in place of the book. Rows that are no sales keep no product.
+    """
+    of_sales = [F.when(is_shipped(), F.col(name)).alias(name) for name in ("product_name", "shipping_status")]
+    return book.groupBy("order_date", "machine_code", "location", *of_sales).agg(
+        F.sum("price_eur").alias("price_eur"), F.sum("quantity").alias("quantity"), F.count("*").alias("lines")
+    )
+
+
+def order_lines(book: DataFrame) -> Column:
+    """How many order lines a row stands for: one, or in a ``daily_book`` its ``lines``."""
+    return F.col("lines") if "lines" in book.columns else F.lit(1)

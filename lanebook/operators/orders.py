@@ -87,15 +87,15 @@ def refresh_start(since: Column, today: Column) -> Column:
 
 
 def refresh_range(
-    store: DataFrame,
+    mark: Column,
     today: Day,
     since: Day | None = None,
     overlap_days: int = OVERLAP_DAYS,
     default_since: Day = DEFAULT_SINCE,
 ) -> DateRange:
-    """The dates to refresh: from ``since``, else from where the store leaves off, through ``today``."""
+    """The dates to refresh: from ``since``, else from the store's high-water ``mark``, through ``today``."""
     if since is None:
-        since = resume_date(high_water_mark(store).scalar(), overlap_days, default_since)
+        since = resume_date(mark, overlap_days, default_since)
     return DateRange(refresh_start(day_column(since), day_column(today)), day_column(today))
 
 
@@ -118,7 +118,7 @@ def incremental_slice(
     """
     if today is None:
         today = overall(received, last_fetch_date())
-    dates = refresh_range(store, today, since, overlap_days, default_since)
+    dates = refresh_range(high_water_mark(store).scalar(), today, since, overlap_days, default_since)
     taken = orders_between(received, *dates)
     return taken.withColumns({"payment_date": vendor.payment_date(), **dates._asdict()})
 
@@ -148,7 +148,7 @@ def _fetch_windows(raw: DataFrame, since: Column, today: Column) -> DataFrame:
     return bounds.select(F.inline(F.transform(starts, window)))
 
 
-def refresh_summary(old_store: DataFrame, new_store: DataFrame, today: dt.date | None) -> DataFrame:
+def refresh_summary(stored_before: int, new_store: DataFrame, today: dt.date | None) -> DataFrame:
     """One row on a refresh: orders stored and new, and the book's date range and shipped revenue."""
     date = vendor.payment_date()
     sold = date.isNotNull() & (vendor.shipping_status() == SHIPPED)
@@ -161,7 +161,7 @@ def refresh_summary(old_store: DataFrame, new_store: DataFrame, today: dt.date |
     return totals.select(
         F.lit(today).cast(DATE).alias("fetched_through"),
         "total_orders",
-        (F.col("total_orders") - overall(old_store, F.count("*"))).alias("new_orders"),
+        (F.col("total_orders") - stored_before).alias("new_orders"),
         "first_date",
         "last_date",
         "shipped_revenue",

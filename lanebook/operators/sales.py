@@ -15,6 +15,7 @@ from lanebook.operators.book import (
     chosen_day,
     dated_sales,
     machine_labels,
+    order_lines,
     orders_on_day,
     with_short_name,
 )
@@ -48,9 +49,10 @@ def _best_seller_list(*details: str) -> Column:
     return ordered_list(product, _best_seller_order()).alias("products")
 
 
-def _dated_sales_totals() -> list[Column]:
+def _dated_sales_totals(book: DataFrame) -> list[Column]:
     counts = is_shipped() & F.isnotnull("order_date")
-    return [money(F.when(counts, F.col("price_eur"))).alias("rev"), F.count_if(counts).alias("cnt")]
+    rev, cnt = money(F.when(counts, F.col("price_eur"))), total(F.when(counts, order_lines(book)))
+    return [rev.alias("rev"), cnt.alias("cnt")]
 
 
 def _fleet_row(book: DataFrame) -> DataFrame:
@@ -169,7 +171,7 @@ def sales_overview(book: DataFrame) -> DataFrame:
     return book.agg(
         F.min(sale_date).alias("first_date"),
         F.max(sale_date).alias("last_date"),
-        *_dated_sales_totals(),
+        *_dated_sales_totals(book),
         F.count_distinct("machine_code").alias("machines"),
         F.max("order_date").alias("latest_day"),
     )
@@ -177,7 +179,7 @@ def sales_overview(book: DataFrame) -> DataFrame:
 
 def machine_kpis(book: DataFrame) -> DataFrame:
     """Whole-period revenue and orders of every machine in the book, and of the fleet."""
-    sites = book.groupBy("machine_code", "location").agg(*_dated_sales_totals())
+    sites = book.groupBy("machine_code", "location").agg(*_dated_sales_totals(book))
     own_and_fleet = sites.withColumn("machine_code", F.explode(F.array("machine_code", F.lit(None))))
     # The extra row adds nothing, but gives even an empty book its fleet total.
     parts = own_and_fleet.unionByName(_fleet_row(book), allowMissingColumns=True)

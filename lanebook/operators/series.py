@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanebook.functions.clock import HOURS_PER_DAY, OptionalDay, date_spine, week_start
 from lanebook.functions.measures import is_shipped, machine_label, money, shipped_revenue, total
-from lanebook.operators.book import dated_sales, machine_dimension, orders_on_day, shipped_orders
+from lanebook.operators.book import dated_sales, machine_dimension, order_lines, orders_on_day, shipped_orders
 from lanebook.operators.keyed import overall
 from lanebook.operators.sales import by_machine_and_fleet
 from lanebook.schemas import DATE, LONG, MONEY
@@ -103,7 +103,7 @@ def _fill_dates(book: DataFrame, period: Column) -> DataFrame:
     sale_date = F.when(is_shipped(), F.col("order_date")).alias("sale_date")
     days = (
         book.groupBy("machine_code", "location", sale_date)
-        .agg(*_measures())
+        .agg(money().alias("rev"), F.sum(order_lines(book)).alias("cnt"))
         .repartition("machine_code")
         .groupBy("machine_code", "sale_date")
         .agg(*_subtotals(), F.max("location").alias("location"))

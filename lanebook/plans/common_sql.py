@@ -43,6 +43,14 @@ def pad(code: str, width: int) -> str:
     return f"CASE WHEN {code} = '' THEN '' ELSE repeat('0', {width} - length({code})) || {code} END"
 
 
+def status(text: str) -> str:
+    return f"""
+        CASE WHEN starts_with({text}, '已出货') THEN 'Goods Shipped'
+             WHEN starts_with({text}, '出货失败') THEN 'Shipment failed'
+             WHEN starts_with({text}, '未出货') THEN 'Not shipped'
+             ELSE coalesce({text}, '') END"""
+
+
 def local_time(instant: str) -> str:
     return f"timezone('Europe/Riga', {instant})"
 
@@ -154,10 +162,7 @@ def book_of(raw: str) -> str:
                CAST(coalesce({price("spzj")}, CASE WHEN {number("zfje")} <> 0 THEN {price("zfje")} END,
                              {price("ddzj")}, 0) AS DECIMAL(12, 2)) AS price_eur,
                coalesce({whole_number("spsl")}, 0) AS quantity,
-               CASE WHEN starts_with(showchzt, '已出货') THEN 'Goods Shipped'
-                    WHEN starts_with(showchzt, '出货失败') THEN 'Shipment failed'
-                    WHEN starts_with(showchzt, '未出货') THEN 'Not shipped'
-                    ELSE coalesce(showchzt, '') END AS shipping_status,
+               {status("showchzt")} AS shipping_status,
                'api' AS source_file
         FROM (SELECT *, {PAYMENT_TIME} AS paid_at, coalesce(jqbh, '') AS machine_code,
                      coalesce({strip(name)}, '') AS product_name, coalesce({strip("extend5")}, '') AS product,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanebook.jobs import imports
 from lanebook.operators import book, export_quality
+from lanebook.plans.shared import keyed_book, warehouse_with_store
 from lanebook.schemas import BOOK_COLUMNS
 from lanebook.scratch import scratch_folder
 from lanebook.sources.exports import export_rows, unpack_exports
@@ -34,9 +35,17 @@ def consolidate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.book.read().select(*BOOK_COLUMNS)
 
 
+def combine_sales_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One published book of the raw store's orders and those that only the exports hold."""
+    warehouse = warehouse_with_store(spark, data_dir)
+    locations = load(spark, data_dir, "machine_locations")
+    imports.add_export_history(warehouse, _exports(spark, data_dir), locations, with_csv=False)
+    return keyed_book(warehouse)
+
+
 def export_consolidation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What consolidating the exports reads, keeps and removes, and what the resulting book covers."""
-    return book.consolidation_report(_exports(spark, data_dir))
+    return book.consolidation_report(book.normalize_exports(book.first_export_rows(_exports(spark, data_dir))))
 
 
 def audit_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,22 @@ READ_EXPORT_FILES = f"SELECT * FROM {_RECORDS}"
 
 CONSOLIDATE_EXPORTS = f"SELECT * FROM {CONSOLIDATED_BOOK}"
 
+COMBINE_SALES_BOOKS = f"""
+    WITH fed AS {sql.book_of("raw_store")},
+    added AS (
+        SELECT *, coalesce({sql.strip("product_number")}, '') AS product,
+               coalesce({sql.strip("cargo_lane")}, '') AS lane
+        FROM {CONSOLIDATED_BOOK} AS exported
+        WHERE payment_time IS NOT NULL AND NOT EXISTS (FROM fed WHERE fed.order_number = exported.order_number))
+    SELECT * FROM fed
+    UNION ALL
+    SELECT NULL, coalesce(order_number, ''), payment_time, order_date, hour, weekday, coalesce(machine_code, ''),
+           location, coalesce({sql.strip("product_name")}, ''), {sql.pad("product", 4)}, {sql.pad("lane", 3)},
+           CAST(coalesce(price_eur, 0) AS DECIMAL(12, 2)), coalesce(quantity, 0), {sql.status("shipping_status")},
+           source_file
+    FROM added
+"""
+
 EXPORT_CONSOLIDATION_REPORT = f"""
     WITH records AS {_RECORDS}
     SELECT (SELECT count(*) FROM records) AS raw_rows, count(*) AS kept_rows,
@@ -118,8 +134,10 @@ UNREFUNDED_FAILURES = f"""
     owed AS (
         SELECT order_number FROM records WHERE shipping_status = 'Shipment failed'
         EXCEPT
-        SELECT order_number FROM records WHERE {sql.IS_SHIPPED} OR coalesce(refund_time, refund_status) IS NOT NULL)
-    SELECT order_number, machine_code, {_PAID_AT} AS payment_time, {sql.price("payment_amount")} AS amount, source_file
+        SELECT order_number FROM records
+        WHERE {sql.IS_SHIPPED} OR refund_time IS NOT NULL OR refund_status = 'Refunded')
+    SELECT order_number, machine_code, {_PAID_AT} AS payment_time, {sql.price("payment_amount")} AS amount, source_file,
+           max(refund_status) OVER (PARTITION BY order_number) AS refund_status
     FROM records SEMI JOIN owed USING (order_number)
     QUALIFY row_number() OVER (PARTITION BY order_number ORDER BY source_file, line_no) = 1 AND amount > 0
 """

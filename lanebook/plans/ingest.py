@@ -5,12 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanebook.jobs import imports, quarantine
-from lanebook.operators import feed_quality, orders
+from lanebook.jobs import fetch_windows, imports, quarantine
+from lanebook.operators import feed_quality, field_drift, orders
 from lanebook.operators.keyed import overall
+from lanebook.plans.shared import warehouse_with_store
 from lanebook.schemas import ORDER_FIELDS, RAW_STORE
+from lanebook.scratch import scratch_folder
 from lanebook.sources.inputs import load
-from lanebook.sources.pages import decode_pages, page_orders, page_stock
+from lanebook.sources.pages import decode_pages, unpack_pages
 from lanebook.sources.warehouse import Warehouse
 
 FIRST_WINDOW_START = dt.date(2026, 5, 19)
@@ -18,16 +20,25 @@ FIRST_WINDOW_START = dt.date(2026, 5, 19)
 
 def read_order_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders in the landed responses, by page and position. Unreadable responses are set aside."""
-    pages = load(spark, data_dir, "order_pages")
-    quarantine.set_aside_pages(Warehouse.temporary(spark), "order_pages", pages)
-    return page_orders(pages)
+    received = quarantine.receive_orders(Warehouse.temporary(spark), load(spark, data_dir, "order_pages"))
+    return received.drop("request_id")
 
 
 def read_stock_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock entries in the landed responses, by page and position. Unreadable responses are set aside."""
-    pages = load(spark, data_dir, "stock_pages")
-    quarantine.set_aside_pages(Warehouse.temporary(spark), "stock_pages", pages)
-    return page_stock(pages)
+    return quarantine.receive_stock(Warehouse.temporary(spark), load(spark, data_dir, "stock_pages"))
+
+
+def merge_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fetch window added and corrected, after merging the responses, as files, into the raw store."""
+    folder = scratch_folder(spark, "responses")
+    unpack_pages(load(spark, data_dir, "order_pages"), folder)
+    return fetch_windows.merge_windows(warehouse_with_store(spark, data_dir), folder)
+
+
+def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types in each refresh's responses, flagging new ones and those that the readers ignore."""
+    return field_drift.response_field_drift(load(spark, data_dir, "order_pages"), load(spark, data_dir, "stock_pages"))
 
 
 def import_json_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,62 @@ READ_ORDER_PAGES = f"SELECT page_id, row_no, batch_seq, page_no, {sql.ORDER_FIEL
 
 READ_STOCK_PAGES = f"SELECT * FROM {sql.PAGE_STOCK}"
 
+MERGE_FETCH_WINDOWS = f"""
+    WITH offers AS (
+        SELECT {sql.ORDER_KEY} AS order_key, batch_seq, request_id, [{sql.ORDER_FIELDS}] AS fields
+        FROM {sql.PAGE_ORDERS}
+        QUALIFY row_number() OVER (
+            PARTITION BY order_key, batch_seq, request_id ORDER BY page_no DESC, page_id DESC, row_no DESC) = 1),
+    versions AS (
+        SELECT *, lag(fields) OVER history AS before, lead(fields) OVER history AS after
+        FROM (FROM offers UNION ALL SELECT order_key, NULL, NULL, [{sql.ORDER_FIELDS}] FROM raw_store)
+        WINDOW history AS (PARTITION BY order_key ORDER BY batch_seq NULLS FIRST, request_id)),
+    counted AS (
+        SELECT batch_seq, request_id, count(order_key) AS received,
+               count(order_key) FILTER (before IS NULL) AS new_orders,
+               count(before) FILTER (before IS DISTINCT FROM fields) AS changed_orders,
+               count(order_key) FILTER (after IS NULL) AS kept_orders
+        FROM (SELECT DISTINCT batch_seq, request_id FROM order_pages) LEFT JOIN versions USING (batch_seq, request_id)
+        GROUP BY ALL)
+    SELECT *, CAST(sum(new_orders) OVER (ORDER BY batch_seq, request_id) AS BIGINT) + (SELECT count(*) FROM raw_store)
+              AS total_orders
+    FROM counted
+"""
+
+
+def _objects(source: str, table: str, path: str, declared: str) -> str:
+    return rf"""
+        SELECT * FROM (
+            SELECT '{source}' AS source, string_split('{declared}', ', ') AS known, batch_seq,
+                   unnest(json_extract({path}, '$[*]')) AS entry
+            FROM (SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{{') THEN body END AS document
+                  FROM {table})
+            WHERE (document ->> 'code') IS DISTINCT FROM 'S9999')
+        WHERE json_type(entry) = 'OBJECT'
+    """
+
+
+_STOCK_LIST = "json_extract(document, if(json_array_length(document, '$.data.list') > 0, '$.data.list', '$.data.data'))"
+
+RESPONSE_FIELD_DRIFT = f"""
+    WITH objects AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS entry_no, count(*) OVER (PARTITION BY source, batch_seq) AS entries,
+               min(batch_seq) OVER (PARTITION BY source) AS first_batch
+        FROM ({_objects("orders", "order_pages", "json_extract(document, '$.data.data')", sql.ORDER_FIELDS)}
+              UNION ALL {_objects("stock", "stock_pages", _STOCK_LIST, "jqbh, spbh, spmc, kcsl, kcrl, dwmc")})),
+    members AS (
+        SELECT objects.*, member.key AS field,
+               CASE WHEN member.type = 'VARCHAR' THEN 'string'
+                    WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                    ELSE lower(member.type) END AS kind
+        FROM objects, json_each(entry) AS member
+        QUALIFY row_number() OVER (PARTITION BY entry_no, member.key ORDER BY member.id DESC) = 1)
+    SELECT source, batch_seq, field, kind AS json_type, count(*) AS occurrences, entries,
+           list_contains(known, field) AS declared,
+           batch_seq > first_batch AND batch_seq = min(batch_seq) OVER (PARTITION BY source, field, kind) AS is_new
+    FROM members GROUP BY source, batch_seq, field, kind, entries, known, first_batch
+"""
+
 IMPORT_JSON_STORE = f"""
     WITH files AS (SELECT file_name, {sql.DOCUMENT} AS document FROM store_files),
     stores AS MATERIALIZED (

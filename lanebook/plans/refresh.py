@@ -2,6 +2,7 @@
 
 import datetime as dt
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 from lanebook.functions.clock import OptionalDay
 from lanebook.jobs import publish
 from lanebook.jobs.catch_up import catch_up
+from lanebook.jobs.dashboard import load_overview
 from lanebook.jobs.refresh import STORE_SAVED, Refresh, merge_feed, save_feed
+from lanebook.jobs.stock import saved_stock
 from lanebook.operators.series import daily_machine_activity
+from lanebook.operators.stock import MAX_AGE_SECONDS
 from lanebook.plans.shared import keyed_book, warehouse_with_store
 from lanebook.schemas import RAW_STORE
 from lanebook.sources.book_csv import read_book_csv
@@ -94,6 +98,26 @@ def refresh_orders_and_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.stock.read()
 
 
+def dashboard_refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline when empty, with a book only, at the last fresh second after a refresh, and stale."""
+    warehouse = Warehouse.temporary(spark)
+    refresh = Refresh(warehouse, load(spark, data_dir, "machine_locations"))
+
+    def load_as_restarted(now: dt.datetime | None = None) -> DataFrame:
+        return load_overview(Warehouse(spark, warehouse.root.uri), now).drop("cnt", "latest_day")
+
+    loads = [load_as_restarted()]
+    warehouse.raw_store.replace(load(spark, data_dir, "raw_store"))
+    refresh.rebuild()
+    loads.append(load_as_restarted())
+    refresh.with_stock(load(spark, data_dir, "order_pages"), load(spark, data_dir, "stock_pages"))
+    refreshed_at = saved_stock(warehouse).refreshed_at
+    for age in (MAX_AGE_SECONDS, MAX_AGE_SECONDS + 1):
+        loads.append(load_as_restarted(refreshed_at and refreshed_at + dt.timedelta(seconds=age)))
+    numbered = [view.select(F.lit(load_no).alias("load_no"), "*") for load_no, view in enumerate(loads, 1)]
+    return reduce(DataFrame.union, numbered)
+
+
 def catch_up_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pending refresh of the feed takes and misses when they are applied in order."""
     return catch_up(warehouse_with_store(spark, data_dir), load(spark, data_dir, "order_feed"))

@@ -44,6 +44,24 @@ REFRESH_ORDERS_AND_STOCK = f"""
     FROM {sql.stock_view(sql.current_stock(sql.PAGE_STOCK, "page_id DESC, row_no DESC"), _BOOK_AFTER_PAGES)}
 """
 
+
+def _overview(book: str) -> str:
+    return f"""(
+        SELECT min(order_date) FILTER ({sql.IS_SHIPPED}) AS first_date,
+               max(order_date) FILTER ({sql.IS_SHIPPED}) AS last_date, {sql.money(where=sql.IS_SHIPPED)} AS rev,
+               count(DISTINCT machine_code) AS machines
+        FROM {book})"""
+
+
+DASHBOARD_REFRESH_CYCLE = f"""
+    WITH rebuilt AS {sql.book_of("raw_store")},
+    stock AS (SELECT count(*) AS stock_rows, max(refreshed_at) AS last_refresh FROM ({REFRESH_ORDERS_AND_STOCK}))
+    SELECT load_no, true AS has_book, overview.*, stock.*, last_refresh IS NULL OR load_no = 4 AS stale
+    FROM (VALUES (3), (4)) AS loads(load_no), {_overview(_BOOK_AFTER_PAGES)} AS overview, stock
+    UNION ALL SELECT 2, true, *, 0, NULL, true FROM {_overview("rebuilt")}
+    UNION ALL SELECT 1, false, *, 0, NULL, true FROM {_overview("(FROM rebuilt LIMIT 0)")}
+"""
+
 PUBLISH_BOOK_TABLES = "SELECT machine_code, location, count(*) AS order_lines FROM order_book GROUP BY ALL"
 
 EXPORT_BOOK_CSV = """

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lanebook.operators.stock import stock_view
 from lanebook.schemas import BOOK_COLUMNS
 from lanebook.sources.inputs import load
-from lanebook.sources.parallelism import spread
 from lanebook.sources.warehouse import Warehouse
 
 
 def warehouse_with_store(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse that starts from a saved copy of the data folder's raw store."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.raw_store.replace(spread(load(spark, data_dir, "raw_store"), "order_key"))
+    warehouse.raw_store.replace(load(spark, data_dir, "raw_store"))
     return warehouse
 
 
@@ -21,6 +20,7 @@ def keyed_book(warehouse: Warehouse) -> DataFrame:
     return warehouse.book.read().select("order_key", *BOOK_COLUMNS)
 
 
-def load_stock_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's current stock with machine labels and the units sold in the last seven days."""
-    return stock_view(*(load(spark, data_dir, name) for name in ("stock_feed", "order_book", "machine_locations")))
+def load_stock_view(spark: SparkSession, data_dir: str, book: DataFrame | None = None) -> DataFrame:
+    """The data folder's current stock with machine labels and the last seven days' sales in its, or another, book."""
+    book = load(spark, data_dir, "order_book") if book is None else book
+    return stock_view(load(spark, data_dir, "stock_feed"), book, load(spark, data_dir, "machine_locations"))

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from lanebook.sources.storage import StoragePath
 
 
-def write_bucketed(rows: DataFrame, folder: StoragePath, key: str, buckets: int) -> None:
-    """Write a new folder with one file per bucket."""
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+def write_bucketed(rows: DataFrame, folder: StoragePath, key: str, buckets: int, sort_by: list[str]) -> None:
+    """Write a new folder with one sorted file per bucket."""
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*sort_by)
     with _external_table(folder.spark) as name:
         writer.saveAsTable(name, format="parquet", path=folder.absolute_uri())
 

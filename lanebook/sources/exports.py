@@ -1,18 +1,19 @@
 """Spreadsheet exports saved as CSV: a title line, a header line, then 22 fields by position.
 
 An export folder may hold plain files, and exports that ``unpack_exports`` restored from a table of
-lines. The latter are written in pieces, ``piece=<first line>@<name>/``, so that no task has to write
-a whole export.
+lines. The latter are written in pieces, ``piece=<first line>@<label>/``, so that no task has to write
+a whole export. A label has a fixed length however long the name is, and the table ``_names`` gives its name.
 """
 
-from urllib.parse import quote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lanebook.functions.text import percent_decode
-from lanebook.schemas import EXPORT_FIELDS, EXPORT_LINES, EXPORT_RECORD, LONG
+from lanebook.schemas import EXPORT_FIELDS, EXPORT_LINES, EXPORT_RECORD, LONG, TEXT, schema_of
+from lanebook.sources.inputs import no_rows
 from lanebook.sources.parallelism import computed_once, spread
 from lanebook.sources.positions import block_columns, number_rows
 from lanebook.sources.storage import StoragePath
@@ -24,24 +25,36 @@ HEADING_LINES = (1, 2)
 
 PIECE_LINES = 100_000
 
-# A piece's name is URL-encoded here and then escaped by Spark like any partition value.
-_EXPORTS_GLOB = f"{{{NAME_PREFIX},piece=*@{quote(quote(NAME_PREFIX))}}}*{NAME_SUFFIX}"
+_EXPORTS_GLOB = f"{{{NAME_PREFIX}*{NAME_SUFFIX},piece=*@export-*}}"
 _PIECE_PATH = r"/piece=(-?\d+)@([^/]+)/part-[^/]+$"
+_NAMES = schema_of(label=TEXT, piece_name=TEXT)
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}\z"
 
 
 def export_rows(lines: DataFrame) -> DataFrame:
-    """The records of all order exports among ``lines``, as written, with empty fields as null."""
-    record = F.from_csv("line_text", EXPORT_RECORD.simpleString(), {"escape": '"'})
-    well_formed = _data_lines(lines).where("is_record")
-    return well_formed.withColumn("record", computed_once(record)).select("source_file", "line_no", "record.*")
+    """The records of all order exports in a table of lines, as written, with empty fields as null."""
+    return records(classify_lines(spread(_data_lines(lines), "source_file", "line_no")))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
+    """Parse each well-formed line into a ``record`` of some ``fields``. Only the others keep their ``line_text``."""
+    text = F.col("line_text")
+    parsed = F.when(_is_record(text), F.from_csv(text, EXPORT_RECORD.simpleString(), {"escape": '"'}))
+    wanted = F.when(F.isnotnull("record"), F.struct(*[f"record.{name}" for name in fields]))
+    classified = lines.withColumn("record", computed_once(parsed))
+    return classified.withColumns({"record": wanted, "line_text": F.when(F.isnull("record"), text)})
+
+
+def records(classified: DataFrame) -> DataFrame:
+    """The records among the classified lines of order exports."""
+    return _data_lines(classified).where(F.isnotnull("record")).select("source_file", "line_no", "record.*")
+
+
+def malformed_lines(classified: DataFrame) -> DataFrame:
     """The data lines that are neither blank nor a record: a wrong field count or an unclosed quote."""
-    return _data_lines(lines).where(~F.col("is_record")).drop("is_record")
+    return _data_lines(classified).where(F.col("line_text") != "").drop("record")
 
 
 def _is_record(text: Column) -> Column:
@@ -50,18 +63,19 @@ def _is_record(text: Column) -> Column:
     return F.when(text.contains('"'), text.rlike(_RECORD)).otherwise(commas == len(EXPORT_FIELDS) - 1)
 
 
+def _is_export() -> Column:
+    return F.col("source_file").startswith(NAME_PREFIX) & F.col("source_file").endswith(NAME_SUFFIX)
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
-    name = F.col("source_file")
-    is_export = name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)
-    data = lines.where(is_export & ~F.col("line_no").isin(*HEADING_LINES) & (F.col("line_text") != ""))
-    return spread(data, "source_file", "line_no").withColumn("is_record", computed_once(_is_record(F.col("line_text"))))
+    return lines.where(_is_export() & ~F.col("line_no").isin(*HEADING_LINES))
 
 
-def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all order exports in a folder. Raises ``FileNotFoundError`` if it has none."""
+def scan_exports(spark: SparkSession, folder: str, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
+    """The classified, numbered lines of a folder's order exports. Raises ``FileNotFoundError`` if it has none."""
     if StoragePath(spark, folder).last_name(_EXPORTS_GLOB) is None:
         raise FileNotFoundError(f"no {NAME_PREFIX}*{NAME_SUFFIX} files in {folder}")
-    return number_lines(_read_text(spark.read, StoragePath(spark, folder)))
+    return number_lines(_read_text(spark.read, StoragePath(spark, folder)), folder, fields)
 
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,27 +91,33 @@ def _read_text(reader: DataFrameReader | DataStreamReader, folder: StoragePath)
     return text.select(without_return.alias("line_text"), *block_columns())
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Lines as read from an export folder, with their export's name and their line number."""
-    first_line = F.regexp_extract("file_path", _PIECE_PATH, 1).try_cast(LONG)
-    piece_name = F.url_decode(percent_decode(percent_decode(F.regexp_extract("file_path", _PIECE_PATH, 2))))
-    plain_name = percent_decode(F.substring_index("file_path", "/", -1))
-    numbered = number_rows(
-        text,
-        "position",
-        per_file=True,
-        source_file=F.when(first_line.isNull(), plain_name).otherwise(piece_name),
-        lines_before=F.coalesce(first_line - 1, F.lit(0)),
-    )
+def number_lines(text: DataFrame, folder: str, fields: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
+    """Lines as read from an export folder, classified in that one reading, with their export's name and number."""
+    names = StoragePath(text.sparkSession, folder) / "_names"
+    pieces = names.spark.read.schema(_NAMES).parquet(names.uri) if names.exists() else no_rows(names.spark, _NAMES)
+
+    def describe(blocks: DataFrame) -> DataFrame:
+        first_line = F.regexp_extract("file_path", _PIECE_PATH, 1).try_cast(LONG)
+        plain_name = percent_decode(F.substring_index("file_path", "/", -1))
+        labelled = blocks.withColumn("label", F.regexp_extract("file_path", _PIECE_PATH, 2))
+        return labelled.join(pieces.distinct(), "label", "left").withColumns(
+            {"source_file": F.coalesce("piece_name", plain_name), "lines_before": F.coalesce(first_line - 1, F.lit(0))}
+        )
+
+    numbered = number_rows(classify_lines(text, fields), "position", per_file=True, describe=describe)
     line_no = F.col("lines_before") + F.col("position")
-    return numbered.withColumn("line_no", line_no).select(*EXPORT_LINES.names)
+    return numbered.withColumn("line_no", line_no).select(*EXPORT_LINES.names, "record")
 
 
 def unpack_exports(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
     """Add the exports in a table of lines to an export folder. Missing line numbers become blank lines."""
+    label = F.concat(F.when(_is_export(), "export-").otherwise("other-"), F.sha1("source_file"))
+    names = lines.select("source_file").distinct().select(label, "source_file").toDF(*_NAMES.names)
+    names.write.mode("append").parquet((StoragePath(lines.sparkSession, folder) / "_names").uri)
+
     line_no = F.col("line_no")
     in_piece = Window.partitionBy("source_file", line_no - F.pmod(line_no, piece_lines)).orderBy(line_no)
-    piece = F.concat_ws("@", F.min(line_no).over(in_piece), F.url_encode("source_file"))
+    piece = F.concat_ws("@", F.min(line_no).over(in_piece), label)
     missing = F.zeroifnull(line_no - F.lag(line_no).over(in_piece) - 1).cast("int")
     (
         lines.withColumns({"piece": piece, "value": F.concat(F.repeat(F.lit("\r\n"), missing), _single_line())})

@@ -5,64 +5,119 @@ Throttling, expired sessions and dropped connections make many of them useless;
 never fail a job.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanebook.functions.json_text import is_complete_object, parse_document
+from lanebook.functions.json_text import STRING_MARK, is_complete_object, mark_strings, marked_type, parse_document
 from lanebook.functions.numbers import to_whole_number
-from lanebook.schemas import RAW_ORDER, RAW_STOCK_ENTRY
+from lanebook.schemas import LONG, RAW_ORDER, RAW_STOCK_ENTRY
 from lanebook.sources.parallelism import computed_once, spread
 
 # The response code of an expired session.
 SESSION_EXPIRED = "S9999"
 
 # Entries are kept as text and parsed one by one, so that a stray value costs one entry, not its page.
-ENVELOPE = "code string, data struct<total: string, list: array<string>, data: array<string>>"
+_ENVELOPE = "{0}code string, {0}data struct<{0}total: string, {0}list: array<string>, {0}data: array<string>>"
+ENVELOPE = _ENVELOPE.format("")
+
+_FOLDER_LEVELS = ["batch_seq", "request_id", "page_no", "page_id"]
+
+# Picks the entries of a page from the ``data`` of its envelope.
+Entries = Callable[[Column], Column]
+
+
+def order_entries(content: Column) -> Column:
+    return content["data"]
+
+
+def stock_entries(content: Column) -> Column:
+    """The vendor puts stock under ``list`` or else ``data``."""
+    return F.when(F.size(content["list"]) > 0, content["list"]).otherwise(content["data"])
 
 
 def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses that landed as files, ``batch_seq=<n>/page_no=<n>/*.json``, one per page, as a table of pages."""
-    files = spark.read.schema("value string, batch_seq bigint, page_no int")
-    return files.text(folder, wholetext=True, pathGlobFilter="*.json").select(
-        (F.shiftleft("batch_seq", 32) + F.col("page_no")).alias("page_id"),
-        "batch_seq",
+    """Responses that landed as files, ``batch_seq=<n>/request_id=<n>/page_no=<n>/page_id=<n>/*.json``, as pages.
+
+    A refresh with one fetch window may leave ``request_id`` out. ``page_id`` is the landing number, which keeps
+    retries of a page apart; without it, pages count as landed in the order of refresh, window and page number.
+    """
+    batch_seq, request_id, page_no, page_id = (
+        F.regexp_extract("_metadata.file_path", rf".*/{level}=(-?\d+)/", 1).try_cast(LONG) for level in _FOLDER_LEVELS
+    )
+    request_id = F.coalesce(request_id, F.lit(0))
+    fits = batch_seq.between(0, 2**21 - 1) & request_id.between(0, 2**28 - 1) & page_no.between(0, 2**14 - 1)
+    in_order = F.when(fits, (batch_seq * 2**28 + request_id) * 2**14 + page_no)
+    complaint = F.raise_error(F.concat(F.lit("cannot tell the landing order of "), "_metadata.file_path"))
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{json,txt}").select(
+        F.coalesce(page_id, in_order, complaint).alias("page_id"),
+        batch_seq.alias("batch_seq"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        "page_no",
+        page_no.cast("int").alias("page_no"),
         F.col("value").alias("body"),
+        request_id.alias("request_id"),
     )
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``content``: the envelope's data, or null if the page is unreadable."""
-    envelope = computed_once(parse_document(F.col("body"), ENVELOPE))
-    content = F.when(~F.col("envelope.code").eqNullSafe(SESSION_EXPIRED), F.col("envelope.data"))
-    return spread(pages, "page_id").withColumn("envelope", envelope).withColumn("content", content).drop("envelope")
+def unpack_pages(pages: DataFrame, folder: str) -> None:
+    """Add an archived table of responses to a folder as one file each, for ``scan_page_files``."""
+    files = spread(pages, "batch_seq", "request_id").select("body", *_FOLDER_LEVELS)
+    files.write.mode("append").partitionBy(*_FOLDER_LEVELS).text(folder)
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages to set aside, with their bodies and their ``problem``."""
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """Add each page's ``content``, the envelope's data, or else the ``problem`` that makes it unreadable."""
     problem = (
         F.when(F.isnull("body"), "no_body")
-        .when(~is_complete_object(F.col("body")), "not_json")
-        .when(F.from_json("body", "code string")["code"] == SESSION_EXPIRED, "session_expired")
+        .when(F.isnull("envelope"), "not_json")
+        .when(F.col("envelope.code") == SESSION_EXPIRED, "session_expired")
     )
-    checked = spread(pages, "page_id").select("page_id", "batch_seq", computed_once(problem).alias("problem"), "body")
-    return checked.where(F.isnotnull("problem"))
+    opened = spread(pages, "page_id").withColumn("envelope", computed_once(parse_document(F.col("body"), ENVELOPE)))
+    content = F.when(problem.isNull(), F.col("envelope.data"))
+    return opened.withColumns({"problem": problem, "content": content}).drop("envelope")
 
 
-def page_orders(pages: DataFrame) -> DataFrame:
-    """Every raw order in the pages, repeats included, with its page and position."""
-    entries = _entries(pages, F.col("content.data")).withColumn("order", F.from_json("entry", RAW_ORDER))
-    return entries.select("page_id", "row_no", "batch_seq", "page_no", "order.*")
+def parse_order_pages(pages: DataFrame) -> DataFrame:
+    """Every raw order in the pages, repeats included, with its page and position, and a row per unreadable page."""
+    return _parse(pages, order_entries, F.from_json("entry", RAW_ORDER))
 
 
-def page_stock(pages: DataFrame) -> DataFrame:
-    """Every stock entry in the pages. The vendor puts them under ``list`` or else ``data``."""
-    listed = F.when(F.size("content.list") > 0, F.col("content.list")).otherwise(F.col("content.data"))
-    entries = _entries(pages, listed).withColumn("stock", F.from_json("entry", RAW_STOCK_ENTRY))
-    raw = entries.select("page_id", "row_no", "batch_seq", "stock.*")
+def parse_stock_pages(pages: DataFrame) -> DataFrame:
+    """Like ``parse_order_pages``, for stock entries."""
+    raw = _parse(pages, stock_entries, F.from_json("entry", RAW_STOCK_ENTRY)).drop("page_no", "request_id")
     return raw.withColumns({"kcsl": to_whole_number("kcsl"), "kcrl": to_whole_number("kcrl")})
 
 
-def _entries(pages: DataFrame, array: Column) -> DataFrame:
-    return decode_pages(pages).select("page_id", "batch_seq", "page_no", F.posexplode(array).alias("row_no", "entry"))
+def parsed_entries(parsed: DataFrame) -> DataFrame:
+    """The entries among the rows of parsed pages."""
+    return parsed.where(F.isnotnull("row_no")).drop("problem", "body")
+
+
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """The pages to set aside among the rows of parsed pages, with their bodies and their ``problem``."""
+    return parsed.where(F.isnotnull("problem")).select("page_id", "batch_seq", "problem", "body")
+
+
+def entry_shapes(pages: DataFrame, entries: Entries) -> DataFrame:
+    """For each entry that is a JSON object: its ``batch_seq``, and the names and JSON ``types`` of its ``fields``."""
+    marked = F.from_json(mark_strings(F.col("body")), _ENVELOPE.format(STRING_MARK))
+    envelope = F.when(is_complete_object(F.col("body")), marked).cast(f"struct<{ENVELOPE}>")
+    opened = spread(pages, "page_id").withColumn("envelope", computed_once(envelope))
+    readable = opened.where(~F.col("envelope.code").eqNullSafe(STRING_MARK + SESSION_EXPIRED))
+    listed = readable.select("batch_seq", F.explode(entries(F.col("envelope.data"))).alias("entry"))
+    members = computed_once(F.from_json("entry", "map<string, string>")).alias("members")
+    return listed.where(F.col("entry").startswith("{")).select("batch_seq", members).select(
+        "batch_seq",
+        F.transform(F.map_keys("members"), lambda name: F.substr(name, F.lit(2))).alias("fields"),
+        F.transform(F.map_values("members"), marked_type).alias("types"),
+    )
+
+
+def _parse(pages: DataFrame, entries: Entries, fields: Column) -> DataFrame:
+    """Each body is decoded once, for its entries and for its problem alike."""
+    place = [name for name in ("batch_seq", "page_no", "request_id") if name in pages.columns]
+    listed = F.posexplode_outer(entries(F.col("content"))).alias("row_no", "entry")
+    bad_body = F.when(F.isnotnull("problem"), F.col("body"))
+    rows = decode_pages(pages).withColumn("body", bad_body).select("page_id", *place, "problem", "body", listed)
+    return rows.withColumn("fields", fields).select("page_id", "row_no", *place, "fields.*", "problem", "body")

@@ -4,6 +4,8 @@ Spark reads a file in blocks, and the rows of one block get consecutive ids. Cou
 block therefore says where each block starts, and only those counts pass through a window.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,16 +19,18 @@ def block_columns() -> list[Column]:
     return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start").alias("block_start")]
 
 
-def number_rows(rows: DataFrame, name: str, *, per_file: bool, **file_columns: Column) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, *, per_file: bool, describe: Callable[[DataFrame], DataFrame] = lambda blocks: blocks
+) -> DataFrame:
     """Number unshuffled ``rows`` from 1, in each file or through all files in name order.
 
-    ``file_columns`` are expressions over ``file_path`` to add, evaluated once per block. The rows are
+    ``describe`` may add columns that follow from ``file_path``; it sees one row per block. The rows are
     written out once, so that the counts and the ids come from the same reading of the files.
     """
     pinned = materialize(rows.withColumn("read_id", F.monotonically_increasing_id()))
     blocks = pinned.groupBy(*BLOCK).agg(F.count("*").alias("rows"), F.max("read_id").alias("last_id"))
     in_order = (Window.partitionBy("file_path") if per_file else Window).orderBy(*BLOCK)
     shift = (F.sum("rows").over(in_order) - F.col("last_id")).alias("shift")
-    shifts = materialize(blocks.select(*BLOCK, shift).withColumns(file_columns))
+    shifts = materialize(describe(blocks.select(*BLOCK, shift)))
     numbered = pinned.join(shifts, BLOCK).withColumn(name, F.col("read_id") + F.col("shift"))
     return numbered.drop(*BLOCK, "read_id", "shift")

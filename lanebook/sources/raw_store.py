@@ -1,109 +1,145 @@
 """The raw store: the latest untouched vendor row of every order, from which the book can be rebuilt.
 
-It is a base table followed by one small folder per ``revision``, so a refresh writes only what it
-received, and a table derived from the store can ask for exactly what it has not seen yet.
+A refresh saves only the orders that it changes, each beside the version that it displaces. So a table derived from
+the store can ask for exactly what it has not seen yet, and needs no lookup of its own to take the old version back.
 """
 
 import datetime as dt
-from typing import Any
+from collections import Counter
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanebook.functions import vendor
 from lanebook.operators.keyed import last_per_key
-from lanebook.operators.orders import ARRIVAL, latest_orders, upsert_orders
-from lanebook.schemas import DATE, INT, LONG, RAW_STORE, schema_of
+from lanebook.operators.orders import ARRIVAL, latest_orders
+from lanebook.schemas import DATE, INT, LONG, ORDER_FIELDS, RAW_ORDER, RAW_STORE, TEXT, schema_of
 from lanebook.scratch import materialize, scratch_scope
-from lanebook.sources.buckets import read_bucketed, write_bucketed
-from lanebook.sources.tables import Table, Version
+from lanebook.sources.keyed_table import KeyedTable
+from lanebook.sources.tables import READER_GRACE_SECONDS
 
-STORED_ORDER = schema_of(RAW_STORE, arrival_id=LONG, row_no=INT, revision=LONG)
+# The ways in which orders arrive. Each numbers its arrivals by itself.
+FEED, PAGES = "feed", "pages"
+
+STORED_ORDER = schema_of(
+    RAW_STORE, source=TEXT, batch_seq=LONG, arrival_id=LONG, row_no=INT, stated_on=DATE, displaced=RAW_ORDER
+)
+
+
+class Changes(NamedTuple):
+    """The keyed raw orders that differ between two revisions: as they were, unless they are new, and as they are."""
+
+    before: DataFrame
+    after: DataFrame
 
 
 class RawStore:
     """The keyed store of raw orders at a path. One that was never written is empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, STORED_ORDER)
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: float = READER_GRACE_SECONDS):
+        self.spark = spark
+        self.table = KeyedTable(spark, path, STORED_ORDER, "order_key", ["stated_on"], grace_seconds)
 
     def revision(self) -> int:
         """The number of changes made to the store so far."""
         return self.table.note("revision", 0)
 
+    def size(self) -> int:
+        """The number of orders, from the counts per date that are saved with each revision."""
+        return sum(self.table.note("orders_by_date", {}).values())
+
+    def high_water_mark(self) -> dt.date | None:
+        """The latest date that an order states, from the same counts."""
+        return max(map(dt.date.fromisoformat, filter(None, self.table.note("orders_by_date", {}))), default=None)
+
     def read(self) -> DataFrame:
         """One row per order key."""
-        version = self.table.version()
-        orders = self._base(version)
-        if updates := version.folders[1:]:
-            orders = upsert_orders(orders, self._latest_in(updates))
-        if fetched_through := version.notes.get("fetched_through"):
+        orders = self.table.read()
+        if fetched_through := self.table.note("fetched_through"):
             orders = orders.withColumn("fetched_through", F.lit(fetched_through).cast(DATE))
         return orders
 
-    def lookup(self, keys: DataFrame, revision: int) -> DataFrame:
-        """The orders with one of the order keys in ``keys``, as they stood at ``revision``."""
-        version = self.table.version()
-        history = self._base(version).union(self.table.scan(version.folders[1:]))
-        found = history.where(F.col("revision") <= revision).join(keys.select("order_key"), "order_key", "left_semi")
-        return last_per_key(found, ["order_key"], ["revision"])
-
-    def changes_since(self, revision: int | None) -> DataFrame | None:
-        """The orders saved after ``revision``, or ``None`` if the store no longer knows and all must be read."""
-        version = self.table.version()
-        if revision is None or revision < version.notes.get("base_revision", 0):
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored orders with one of the order keys in a written table.
+
+        Only the key and the date are read from all of the base. It is sorted by date, so the other columns are
+        then read only around the dates found.
+        """
+        index = self.table.base(self.table.files.version()).select("order_key", "stated_on")
+        found = index.join(keys.select("order_key"), "order_key", "left_semi")
+        dates, has_undated = found.agg(F.collect_set("stated_on"), F.max(F.isnull("stated_on"))).first()
+        on_dates = F.col("stated_on").isin([F.lit(date.isoformat()).cast(DATE) for date in dates])
+        return self.table.lookup(keys, on_dates | F.isnull("stated_on") if has_undated else on_dates)
+
+    def changes_since(self, revision: int | None) -> Changes | None:
+        """What changed after ``revision``, or ``None`` if the store no longer knows and all must be read."""
+        saved = self.table.saved_since(revision)
+        if saved is None:
             return None
-        revisions_since = version.notes.get("revision", 0) - revision
-        return self._latest_in(version.folders[len(version.folders) - revisions_since :])
+        if self.revision() - revision > 1:
+            steps = saved.withColumnRenamed("displaced", "was")
+            saved = last_per_key(steps, ["order_key"], ["revision"], displaced=F.min_by("was", "revision"))
+        changed = saved.where(_differs())
+        return Changes(changed.where(F.isnotnull("displaced")).select("order_key", "displaced.*"), changed)
 
-    def replace(self, orders: DataFrame) -> None:
+    def replace(self, orders: DataFrame, **notes: Any) -> None:
         """Make ``orders``, one row per key, the whole store."""
-        revision = self.revision() + 1
-        stamped = orders.withColumn("revision", F.lit(revision))
-        self.table.replace(stamped, revision=revision, base_revision=revision, fetched_through=None, buckets=None)
-
-    def upsert(self, orders: DataFrame, fetched_through: dt.date | None = None, **progress: Any) -> None:
-        """Save ``orders``, one row per key, in place of any stored ones. Nothing is deleted."""
-        revision = self.revision() + 1
-        if fetched_through is not None:
-            progress["fetched_through"] = fetched_through.isoformat()
-        self.table.append(orders.withColumn("revision", F.lit(revision)), revision=revision, **progress)
-
-    def upsert_newer(self, arrivals: DataFrame, fetched_through: dt.date | None = None, **progress: Any) -> None:
+
+        def counted(written: DataFrame) -> dict:
+            return {"orders_by_date": _count_by_date(written.select("stated_on", F.lit(1).alias("orders")))}
+
+        dated = orders.withColumn("stated_on", vendor.stated_date()).drop("displaced")
+        self.table.replace(dated, counted, **{"fetched_through": None} | notes)
+
+    def upsert(
+        self, orders: DataFrame, fetched_through: dt.date | None = None, source: str = FEED, **progress: Any
+    ) -> None:
+        """Save ``orders``, one row per key, where they differ from the stored ones. Nothing is deleted."""
+        self._merge(orders, _differs(), fetched_through, source, progress)
+
+    def upsert_newer(
+        self, arrivals: DataFrame, fetched_through: dt.date | None = None, source: str = FEED, **progress: Any
+    ) -> None:
         """Save each received order that arrived after its stored version.
 
-        The store then ends up the same however the arrivals are split, ordered or repeated.
+        The store then ends up the same however the arrivals are split, ordered or repeated. The numbers of two
+        sources cannot be compared, so between them the later refresh wins, and within one refresh the pages.
         """
-        revision = self.revision()
-        with scratch_scope(self.table.spark):
-            newer = latest_orders(arrivals)
-            if revision:
-                offered = materialize(newer)
-                stored = self.lookup(offered, revision).select("order_key", F.struct(*ARRIVAL).alias("stored_at"))
-                is_newer = F.isnull("stored_at") | (F.struct(*ARRIVAL) > F.col("stored_at"))
-                newer = offered.join(stored, "order_key", "left").where(is_newer)
-            self.upsert(newer, fetched_through, **progress)
-
-    def compact(self, buckets: int | None = None) -> None:
-        """Fold the revisions into the base table. The orders do not change, and reads get cheaper.
-
-        With ``buckets``, now or in an earlier compaction, the base is bucketed by order key. Later refreshes
-        then never shuffle it, even when they are too large to broadcast. Aim for a gigabyte per bucket.
-        """
-        version = self.table.version()
-        buckets = buckets or version.notes.get("buckets")
-        notes = {"base_revision": version.notes.get("revision", 0), "buckets": buckets}
-        if buckets is None:
-            self.table.replace(self.read(), **notes)
+
+        def is_after(*position: str) -> Column:
+            return F.struct(*position) > F.struct(*[f"stored.{name}" for name in position])
+
+        in_order = F.when(F.col("source") == F.col("stored.source"), is_after(*ARRIVAL))
+        is_newer = F.isnull("stored.arrival_id") | in_order.otherwise(is_after("batch_seq", "source"))
+        self._merge(latest_orders(arrivals), is_newer, fetched_through, source, progress)
+
+    def _merge(self, orders: DataFrame, wins: Column, through: dt.date | None, source: str, notes: dict) -> None:
+        if through is not None:
+            notes["fetched_through"] = through.isoformat()
+        orders = orders.withColumns({"source": F.lit(source), "stated_on": vendor.stated_date()})
+        version = self.table.files.version()
+        if not version.folders:
+            self.replace(orders, **notes)
             return
-        name, _ = self.table.draft()
-        write_bucketed(self.read(), self.table.root / name, "order_key", buckets)
-        self.table.publish(version, [name], **notes)
-
-    def _base(self, version: Version) -> DataFrame:
-        if buckets := version.notes.get("buckets"):
-            return read_bucketed(self.table.root / version.folders[0], STORED_ORDER, "order_key", buckets)
-        return self.table.scan(version.folders[:1])
-
-    def _latest_in(self, folders: list[str]) -> DataFrame:
-        rows = self.table.scan(folders)
-        return last_per_key(rows, ["order_key"], ["revision"]) if len(folders) > 1 else rows
+        with scratch_scope(self.spark):
+            offered = materialize(orders.to(STORED_ORDER).drop("displaced"))
+            position = F.struct("source", "batch_seq", *ARRIVAL).alias("stored")
+            stored = self.lookup(offered).select("order_key", position, F.struct(*ORDER_FIELDS).alias("displaced"))
+            winners = materialize(offered.join(stored, "order_key", "left").where(wins).drop("stored"))
+            left = winners.where(F.isnotnull("displaced")).select("displaced.*").select(vendor.stated_date(), F.lit(-1))
+            moves = _count_by_date(winners.select("stated_on", F.lit(1).alias("orders")).union(left))
+            if moves:
+                counts = Counter(version.notes["orders_by_date"]) + Counter(moves)
+                self.table.upsert(winners, orders_by_date=counts, **notes)
+            elif not notes.items() <= version.notes.items():
+                self.table.files.publish(version, version.folders, **notes)
+
+
+def _differs() -> Column:
+    return ~F.struct(*ORDER_FIELDS).eqNullSafe(F.col("displaced"))
+
+
+def _count_by_date(rows: DataFrame) -> dict[str, int]:
+    """The sums of ``orders`` by ISO date, of which the calendar allows only so many; '' stands for no date."""
+    return {date.isoformat() if date else "": orders for date, orders in rows.groupBy("stated_on").sum().collect()}

@@ -1,7 +1,6 @@
 """Small file operations on any storage that Spark can read: HDFS, object stores or local disk."""
 
 import posixpath
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +10,9 @@ from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
+# The files and folders that this process made. Nothing outside them is ever removed.
+_made_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -39,9 +41,14 @@ class StoragePath:
         return file_system.exists(path)
 
     def size(self) -> int:
-        """The length of the file in bytes."""
+        """The bytes in the file, or in all files of the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def changed_at(self) -> float:
+        """When the file was last written, in seconds since 1970 on the storage's clock."""
         file_system, path = self._resolve()
-        return file_system.getFileStatus(path).getLen()
+        return file_system.getFileStatus(path).getModificationTime() / 1000
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
@@ -52,11 +59,9 @@ class StoragePath:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def names_changed_within(self, seconds: float, pattern: str) -> list[str]:
-        """The names of the matches of a glob that were modified in the last ``seconds``."""
-        oldest_millis = (time.time() - seconds) * 1000
-        recent = (status for status in self._matches(pattern) if status.getModificationTime() > oldest_millis)
-        return [status.getPath().getName() for status in recent]
+    def count_changed_since(self, instant: float, pattern: str) -> int:
+        """How many matches of a glob were written after an instant, given as by ``changed_at``."""
+        return sum(status.getModificationTime() / 1000 > instant for status in self._matches(pattern))
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -77,10 +82,39 @@ class StoragePath:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.uri)
+        _made_here.add(self.uri)
+
+    def touch(self) -> None:
+        """Create or rewrite an empty file in a folder that this process made."""
+        self._require_made_here()
+        file_system, path = self._resolve()
+        file_system.create(path, True).close()
+
+    def unique_child(self, prefix: str) -> "StoragePath":
+        """A path in this folder that nobody has used, for this process to make."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        _made_here.add(child.uri)
+        return child
+
+    def is_made_here(self) -> bool:
+        """Whether this process made the path, or the folder that it is in."""
+        return self.uri in _made_here or posixpath.dirname(self.uri) in _made_here
+
+    def remove(self) -> None:
+        """Delete a file or folder that this process made. Any other path is refused."""
+        self._require_made_here()
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        inside = f"{self.uri}/"
+        _made_here.difference_update([self.uri], [uri for uri in list(_made_here) if uri.startswith(inside)])
+
+    def _require_made_here(self) -> None:
+        if not self.is_made_here():
+            raise PermissionError(f"{self.uri} was not made by this process")
 
     def new_folder(self, purpose: str, *, remove_at_exit: bool = False) -> "StoragePath":
         """Make a uniquely named subfolder, if asked only for as long as the Spark application runs."""
-        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        folder = self.unique_child(f"{purpose}-")
         file_system, path = folder._resolve()
         file_system.mkdirs(path)
         if remove_at_exit:
@@ -94,5 +128,4 @@ class StoragePath:
         try:
             yield folder
         finally:
-            file_system, made_here = folder._resolve()
-            file_system.delete(made_here, True)
+            folder.remove()

@@ -2,14 +2,18 @@
 
 Spark's overwrite mode deletes first and writes afterwards, so a failed job leaves nothing to read.
 Here Spark always writes into a new folder, and a small numbered file under ``_versions`` then lists
-the folders that are current. Published files are never changed or deleted, so a DataFrame keeps
-reading the version it was opened on.
+the folders that are current. Published files are never changed, so a DataFrame keeps reading the
+version it was opened on.
+
+A process removes the files that it wrote itself once they have been superseded for a grace period. It
+never removes those of earlier runs; ``superseded_paths`` lists them for their owner.
 """
 
 import datetime as dt
 import json
-import uuid
-from collections.abc import Collection
+import time
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lanebook.operators.keyed import attach
+from lanebook.sources.claims import check_claim
 from lanebook.sources.inputs import no_rows
 from lanebook.sources.parallelism import balance_for_writing
 from lanebook.sources.storage import StoragePath
@@ -24,8 +29,26 @@ from lanebook.sources.storage import StoragePath
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How long the superseded files of a table stay for readers that still have them open.
+READER_GRACE_SECONDS = 3600
+
+# Older version files than the last so many are of no use even to a reader that is just opening the table.
+KEPT_VERSION_FILES = 4
+
+# So many appended folders of one generation are merged into one of the next.
+MERGE_WIDTH = 8
+
 Dates = Collection[dt.date | None]
 
+# For each publication, the folders of this process that are no longer current, and since when.
+_superseded_at: dict[str, dict[str, float]] = {}
+
+
+def partition_date(folder: str) -> str | None:
+    """The ISO date of a folder of a ``DatedTable``; ``None`` for that of its undated rows."""
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
+
 
 @dataclass(frozen=True)
 class Version:
@@ -37,11 +60,15 @@ class Version:
 
 
 class Publication:
-    """A folder of output in any format, replaced one whole version at a time."""
+    """A folder of output in any format, replaced one whole version at a time.
+
+    Without a grace period, which suits exports, a plain reader of the folder sees no earlier version of this run.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: float = 0):
         self.spark = spark
         self.root = StoragePath(spark, path)
+        self.grace_seconds = grace_seconds
 
     def version(self) -> Version:
         """The current version."""
@@ -67,15 +94,44 @@ class Publication:
         unused += [f"_versions/{name}" for name in (self.root / "_versions").names("*.json")[:-1]]
         return [(self.root / name).uri for name in unused]
 
-    def draft(self) -> tuple[str, str]:
-        """The name and the path of a new folder to write into. Readers ignore it until it is published."""
-        name = f"write=w{uuid.uuid4().hex}"
-        return name, (self.root / name).uri
+    @contextmanager
+    def draft(self) -> Iterator[tuple[str, str]]:
+        """The name and the path of a new folder to write into and then publish. It is removed if writing fails."""
+        folder = self.root.unique_child("write=w")
+        try:
+            yield folder.uri.rpartition("/")[2], folder.uri
+        except BaseException:
+            folder.remove()
+            raise
 
     def publish(self, after: Version, folders: list[str], **notes: Any) -> None:
         """Make ``folders`` current. Raises ``FileExistsError`` if ``after`` already has a successor."""
+        check_claim()
+        if after.number != self.version().number:
+            raise FileExistsError(f"{self.root.uri} has changed since version {after.number}")
         version = Version(after.number + 1, folders, after.notes | notes)
-        (self.root / "_versions" / f"{version.number:012d}.json").create_text(json.dumps(vars(version)))
+        self._version_file(version.number).create_text(json.dumps(vars(version)))
+        if (outdated := self._version_file(version.number - KEPT_VERSION_FILES)).is_made_here():
+            outdated.remove()
+        for folder in set(after.folders) - set(folders):
+            if (self.root / folder).is_made_here():
+                _superseded_at.setdefault(self.root.uri, {})[folder] = time.monotonic()
+        self.retire(self.grace_seconds)
+
+    def retire(self, grace_seconds: float = 0) -> None:
+        """Remove the folders that this process wrote and that were superseded at least ``grace_seconds`` ago."""
+        waiting = _superseded_at.get(self.root.uri, {})
+        due = [folder for folder, since in waiting.items() if time.monotonic() - since >= grace_seconds]
+        for folder in due:
+            if (self.root / folder).is_made_here():
+                (self.root / folder).remove()
+            del waiting[folder]
+        for write in {self.root / folder.split("/")[0] for folder in due}:
+            if write.is_made_here() and not write.names("*=*"):
+                write.remove()
+
+    def _version_file(self, number: int) -> StoragePath:
+        return self.root / "_versions" / f"{number:012d}.json"
 
 
 class Table(Publication):
@@ -84,8 +140,8 @@ class Table(Publication):
     Written rows are fitted to the schema by name: other columns are dropped and missing ones are null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, grace_seconds: float = READER_GRACE_SECONDS):
+        super().__init__(spark, path, grace_seconds)
         self.schema = schema.toNullable()
 
     def read(self) -> DataFrame:
@@ -101,29 +157,44 @@ class Table(Publication):
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
-        self.publish(self.version(), self._write(rows), **notes)
+        self.publish(self.version(), self.write(rows), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows."""
+        """Add rows. Small folders are merged as they pile up, so their number grows only with its logarithm."""
         current = self.version()
-        self.publish(current, current.folders + self._write(rows), **notes)
+        kept, appends = len(current.folders), current.notes.get("appends", 0) + 1
+        carry = appends
+        while carry % MERGE_WIDTH == 0:
+            kept, carry = max(0, kept - MERGE_WIDTH + 1), carry // MERGE_WIDTH
+        if merged := current.folders[kept:]:
+            rows = self.scan(merged).union(rows.to(self.schema))
+        self.publish(current, current.folders[:kept] + self.write(rows), appends=appends, **notes)
 
     def compact(self) -> None:
-        """Rewrite the many small folders of an appended table as one."""
+        """Rewrite the folders of an appended table as one."""
         current = self.version()
-        self.publish(current, self._write(self.scan(current.folders)))
+        self.publish(current, self.write(self.scan(current.folders)), appends=0)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name, path = self.draft()
-        rows.to(self.schema).write.parquet(path)
+    def write(self, rows: DataFrame) -> list[str]:
+        """Write rows without publishing them, and return their folders."""
+        with self.draft() as (name, path):
+            rows.to(self.schema).write.parquet(path)
         return [name]
 
 
 class DatedTable(Table):
     """A table with a folder per date, so that some dates can be read or rewritten without the rest."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date: str, sort_by: list[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date: str,
+        sort_by: list[str],
+        grace_seconds: float = READER_GRACE_SECONDS,
+    ):
+        super().__init__(spark, path, schema, grace_seconds)
         self.date = date
         self.sort_by = sort_by
 
@@ -139,7 +210,7 @@ class DatedTable(Table):
         """Replace the rows of ``dates``. A date that gets no rows is cleared."""
         current = self.version()
         kept = sorted(set(current.folders) - set(self._folders_of(current, dates)))
-        self.publish(current, kept + self._write(rows), **notes)
+        self.publish(current, sorted(kept + self.write(rows)) if dates else current.folders, **notes)
 
     def swap_rows(self, key: str, outgoing: DataFrame, incoming: DataFrame, **notes: Any) -> None:
         """Drop the rows that ``outgoing`` names by ``key`` and date, and add ``incoming``. Other dates stay."""
@@ -151,8 +222,8 @@ class DatedTable(Table):
         wanted = {f"{self.date}={date or _NULL_PARTITION}" for date in dates}
         return [folder for folder in version.folders if folder.split("/")[1] in wanted]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name, path = self.draft()
+    def write(self, rows: DataFrame) -> list[str]:
         balanced = balance_for_writing(rows.to(self.schema), self.date)
-        balanced.sortWithinPartitions(self.date, *self.sort_by).write.partitionBy(self.date).parquet(path)
+        with self.draft() as (name, path):
+            balanced.sortWithinPartitions(self.date, *self.sort_by).write.partitionBy(self.date).parquet(path)
         return [f"{name}/{partition}" for partition in (self.root / name).names(f"{self.date}=*")]

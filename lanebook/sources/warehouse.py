@@ -1,38 +1,37 @@
 """The tables that the jobs keep under one root folder."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lanebook.schemas import BOOK_COLUMNS, MACHINE_LOCATIONS, MACHINES, SAVED_BOOK, STOCK_SNAPSHOT
+from lanebook.schemas import BOOK, BOOK_COLUMNS, MACHINE_LOCATIONS, MACHINES, SAVED_BOOK, STOCK_SNAPSHOT
 from lanebook.scratch import scratch_folder
+from lanebook.sources.claims import LEASE_SECONDS, claim
+from lanebook.sources.keyed_table import KeyedTable
 from lanebook.sources.raw_store import RawStore
 from lanebook.sources.storage import StoragePath
-from lanebook.sources.tables import DatedTable, Publication, Table
+from lanebook.sources.tables import READER_GRACE_SECONDS, DatedTable, Publication, Table
 
 log = logging.getLogger(__name__)
 
-# A claim left behind by a crashed job stops blocking others after this long.
-CLAIM_SECONDS = 6 * 3600
-
 # Exports may leave these null, but in a report a null machine means the fleet.
 _NEVER_NULL_IN_REPORTS = ["order_number", "machine_code", "product_number", "cargo_lane"]
 
 
-class WarehouseBusy(RuntimeError):
-    """Another job is changing the warehouse."""
-
-
 class Warehouse:
-    """The raw store, the book and everything published from them. All state lives in the files."""
+    """The raw store, the book and everything published from them. All state lives in the files.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``grace_seconds`` is how long a reader may go on using a table's files after this process has superseded them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grace_seconds: float = READER_GRACE_SECONDS):
         self.spark = spark
         self.root = StoragePath(spark, root)
-        self.raw_store = RawStore(spark, self.path("raw_store"))
+        self.grace_seconds = grace_seconds
+        self.raw_store = RawStore(spark, self.path("raw_store"), grace_seconds)
+        self.export_history = self.table("export_history", BOOK)
         self.book = self.dated_table("orders", SAVED_BOOK, "order_date", ["machine_code", "product_name"])
         self.machines = self.table("machines", MACHINES)
         self.locations = self.table("machine_locations", MACHINE_LOCATIONS)
@@ -49,10 +48,13 @@ class Warehouse:
         return (self.root / name).uri
 
     def table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, self.grace_seconds)
+
+    def keyed_table(self, name: str, schema: StructType, key: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, key, grace_seconds=self.grace_seconds)
 
     def dated_table(self, name: str, schema: StructType, date: str, sort_by: list[str]) -> DatedTable:
-        return DatedTable(self.spark, self.path(name), schema, date, sort_by)
+        return DatedTable(self.spark, self.path(name), schema, date, sort_by, self.grace_seconds)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the table ``name`` and return them as read back."""
@@ -68,17 +70,6 @@ class Warehouse:
         """The published book as the reports take it. A book that was never published is empty."""
         return self.book.read().select(*BOOK_COLUMNS).fillna("", _NEVER_NULL_IN_REPORTS)
 
-    @contextmanager
-    def exclusive(self, claim_seconds: float = CLAIM_SECONDS) -> Iterator[None]:
-        """Hold the warehouse for one job, or raise ``WarehouseBusy`` at once.
-
-        Each job files a claim and then looks for others, so two that start together may both give
-        way but can never both go on.
-        """
-        claims = self.root / "_claims"
-        with claims.temporary_folder("claim") as claim:
-            # Object stores keep a modification time for files only, not for folders.
-            (claim / "application").create_text(self.spark.sparkContext.applicationId)
-            if len(claims.names_changed_within(claim_seconds, "*/application")) > 1:
-                raise WarehouseBusy(f"another job is changing {self.root.uri}")
-            yield
+    def exclusive(self, lease_seconds: float = LEASE_SECONDS) -> AbstractContextManager[None]:
+        """Hold the warehouse for one job, or raise ``WarehouseBusy`` at once."""
+        return claim(self.root / "_claims", lease_seconds)

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanebook.functions.text import or_empty
+from lanebook.jobs.publish import apart_from_store
 from lanebook.jobs.quarantine import set_aside_lines
-from lanebook.operators.book import EXPORT_POSITION, first_export_rows, normalize_exports
-from lanebook.operators.keyed import attach
+from lanebook.operators.book import BOOK_FIELDS, EXPORT_POSITION, first_export_rows, normalize_exports
+from lanebook.operators.keyed import first_per_key
+from lanebook.schemas import DATE, LONG, TEXT, schema_of
 from lanebook.scratch import materialize
 from lanebook.session import run_together
-from lanebook.sources.exports import export_rows, number_lines, watch_exports
+from lanebook.sources.exports import number_lines, records, watch_exports
 from lanebook.sources.warehouse import Warehouse
 from lanebook.streaming.runner import start_stream
 
+# Where the book has each order, so that a micro-batch need not read the book. '' stands for no order number.
+ORDER_INDEX = schema_of(number=TEXT, source_file=TEXT, line_no=LONG, order_date=DATE)
+
 
 def stream_exports(
     warehouse: Warehouse, folder: str, locations: DataFrame, interval: str | None = None
@@ -22,24 +28,34 @@ def stream_exports(
     The result is that of consolidating all files at once: a file that lands later but sorts earlier
     takes over its orders.
     """
+    book, index = warehouse.book, warehouse.keyed_table("export_order_index", ORDER_INDEX, "number")
 
     def merge(text: DataFrame) -> None:
-        lines = number_lines(text)
+        lines = number_lines(text, folder, BOOK_FIELDS)
         offered, _ = run_together(
             warehouse.spark,
-            lambda: materialize(normalize_exports(first_export_rows(export_rows(lines)), locations)),
+            lambda: materialize(_numbered(normalize_exports(first_export_rows(records(lines)), locations))),
             lambda: set_aside_lines(warehouse, lines),
         )
-        accepted = materialize(_earlier_than_held(offered, warehouse.book.read()))
+        if index.note("book_version", 0) != book.version().number:
+            # Another job has changed the book, or this stream stopped between its two writes.
+            places = first_per_key(_numbered(book.read()).to(ORDER_INDEX), ["number"], EXPORT_POSITION)
+            index.replace(places, book_version=book.version().number)
+        accepted = materialize(_earlier_than_held(offered, index.lookup(offered)))
         outgoing = accepted.where(F.isnotnull("held")).select("order_number", "held.order_date")
-        warehouse.book.swap_rows("order_number", outgoing, accepted, store_revision=None)
+        book.swap_rows("order_number", outgoing, accepted.drop("copies"), **apart_from_store(warehouse))
+        index.upsert(accepted, book_version=book.version().number)
+        index.tidy()
 
     return start_stream(warehouse, "exports", watch_exports(warehouse.spark, folder), merge, interval)
 
 
-def _earlier_than_held(offered: DataFrame, book: DataFrame) -> DataFrame:
+def _numbered(book: DataFrame) -> DataFrame:
+    return book.withColumn("number", or_empty("order_number"))
+
+
+def _earlier_than_held(offered: DataFrame, places: DataFrame) -> DataFrame:
     """The offered rows that win, each with the place and date of the row it displaces, if any, as ``held``."""
     position = F.struct(*EXPORT_POSITION)
-    rivals = attach(book, offered.select("order_number"), ["order_number"], "left_semi")
-    held = rivals.groupBy("order_number").agg(F.min(F.struct(position.alias("position"), "order_date")).alias("held"))
-    return attach(offered, held, ["order_number"]).where(F.isnull("held") | (position < F.col("held.position")))
+    held = places.select("number", F.struct(position.alias("position"), "order_date").alias("held"))
+    return offered.join(held, "number", "left").where(F.isnull("held") | (position < F.col("held.position")))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lanebook.jobs.publish import update_book
-from lanebook.jobs.quarantine import set_aside_pages
+from lanebook.jobs.quarantine import receive_orders
 from lanebook.jobs.totals import update_totals
 from lanebook.operators.orders import feed_arrivals, page_arrivals
 from lanebook.session import run_together
 from lanebook.sources.inputs import watch_input
-from lanebook.sources.pages import page_orders
+from lanebook.sources.raw_store import PAGES
 from lanebook.sources.warehouse import Warehouse
 from lanebook.streaming.runner import start_stream
 
@@ -39,17 +39,10 @@ def stream_feed(
 def stream_pages(
     warehouse: Warehouse, folder: str, *followers: Follower, interval: str | None = None
 ) -> StreamingQuery:
-    """Like ``stream_feed``, for landed vendor responses. Unreadable ones are quarantined.
-
-    Page ids and the feed's arrival ids cannot be compared, so an order should come through one source only.
-    """
+    """Like ``stream_feed``, for landed vendor responses. Unreadable ones are quarantined."""
 
     def merge(pages: DataFrame) -> None:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.raw_store.upsert_newer(page_arrivals(page_orders(pages))),
-            lambda: set_aside_pages(warehouse, "order_pages", pages),
-        )
+        warehouse.raw_store.upsert_newer(page_arrivals(receive_orders(warehouse, pages)), source=PAGES)
         _follow(warehouse, followers)
 
     source = watch_input(warehouse.spark, folder, "order_pages")
@@ -70,3 +63,4 @@ def stream_sales(warehouse: Warehouse, folder: str, interval: str | None = None)
 
 def _follow(warehouse: Warehouse, followers: tuple[Follower, ...]) -> None:
     run_together(warehouse.spark, *[partial(follower, warehouse) for follower in followers])
+    warehouse.raw_store.table.tidy()

@@ -8,15 +8,20 @@ from lanebook.operators.orders import feed_arrivals
 from lanebook.schemas import LONG, TEXT, schema_of
 from lanebook.scratch import materialize
 from lanebook.sources.inputs import watch_input
+from lanebook.sources.keyed_table import KeyedTable
 from lanebook.sources.tables import Table
 from lanebook.sources.warehouse import Warehouse
 from lanebook.streaming.runner import start_stream
 
 PROGRESS = schema_of(batch_seq=LONG, received=LONG, orders=LONG, new_orders=LONG, total_orders=LONG)
 
-# Every order key ever seen. Those stored before the stream began have no refresh and no arrival.
+# The log of arrivals, of which a micro-batch reads only the refreshes that it touches.
 SIGHTINGS = schema_of(order_key=TEXT, batch_seq=LONG, arrival_id=LONG)
 
+# One row per order key ever seen, with the refresh that first brought it.
+FIRST_SEEN = schema_of(order_key=TEXT, first_refresh=LONG)
+_BEFORE_ALL_REFRESHES = -(2**63)
+
 
 def progress_table(warehouse: Warehouse) -> Table:
     """Per refresh: rows received, distinct orders, orders never seen before, and the store's size."""
@@ -32,37 +37,35 @@ def stream_progress(
     thus be split over micro-batches, or be delivered twice.
     """
     sightings, progress = warehouse.table("order_sightings", SIGHTINGS), progress_table(warehouse)
-    if not sightings.version().number:
-        sightings.replace(store.select("order_key"), stored_before=store.count())
+    first_seen = warehouse.keyed_table("orders_first_seen", FIRST_SEEN, "order_key")
+    if first_seen.note("stored_before") is None:
+        first_seen.replace(store.withColumn("first_refresh", F.lit(_BEFORE_ALL_REFRESHES)), stored_before=store.count())
 
     def merge(feed: DataFrame) -> None:
         earliest = feed.agg(F.min("batch_seq")).first()[0]
         if earliest is None:
             return
         sightings.append(feed_arrivals(feed))
-        recounted = F.col("batch_seq").isNotNull() & (F.col("batch_seq") >= earliest)
-        seen = sightings.read()
-        counts = _count_refreshes(seen.where(recounted), seen.where(~recounted))
+        recounted = F.col("batch_seq") >= earliest
+        counts = _count_refreshes(sightings.read().where(recounted), first_seen)
         records = progress.read().where(~recounted).drop("total_orders").unionByName(counts)
         # There is one record per refresh, so the unpartitioned window is small.
         added = F.sum("new_orders").over(Window.orderBy("batch_seq"))
-        progress.replace(records.withColumn("total_orders", added + sightings.note("stored_before")))
+        progress.replace(records.withColumn("total_orders", added + first_seen.note("stored_before")))
+        first_seen.tidy()
 
     source = watch_input(warehouse.spark, folder, "order_feed")
     return start_stream(warehouse, "refresh_progress", source, merge, interval)
 
 
-def _count_refreshes(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
+def _count_refreshes(sightings: DataFrame, first_seen: KeyedTable) -> DataFrame:
+    """Count some refreshes, and remember the orders that they are the first to bring."""
     orders = materialize(sightings.groupBy("order_key", "batch_seq").agg(F.count_distinct("arrival_id").alias("rows")))
-    known = earlier.select("order_key").distinct().join(orders.select("order_key"), "order_key", "left_semi")
-    first_refresh = F.min("batch_seq").over(Window.partitionBy("order_key"))
-    return (
-        orders.join(known.withColumn("known", F.lit(True)), "order_key", "left")
-        .withColumn("is_new", F.isnull("known") & (F.col("batch_seq") == first_refresh))
-        .groupBy("batch_seq")
-        .agg(
-            F.sum("rows").alias("received"),
-            F.count("*").alias("orders"),
-            F.count_if("is_new").alias("new_orders"),
-        )
+    earliest = F.least("first_refresh", F.min("batch_seq").over(Window.partitionBy("order_key")))
+    known = first_seen.lookup(orders).select(*FIRST_SEEN.names)
+    marked = materialize(orders.join(known, "order_key", "left").withColumn("is_new", F.col("batch_seq") == earliest))
+    unrecorded = marked.where(F.col("is_new") & ~F.equal_null("batch_seq", "first_refresh"))
+    first_seen.upsert(unrecorded.withColumn("first_refresh", F.col("batch_seq")))
+    return marked.groupBy("batch_seq").agg(
+        F.sum("rows").alias("received"), F.count("*").alias("orders"), F.count_if("is_new").alias("new_orders")
     )

@@ -183,6 +183,7 @@ class _Maker:
 
     def export_lines(self) -> list[dict]:
         names = ["Order+Details.csv", "Order+Details (10).csv", "Order+Details [ē] 5%*.csv", "Order+Details-a@b.csv"]
+        names.insert(1, "Order+Details 订单明细导出文件二零二六年五月里加门店.csv")
         names += ["Order+Details{x}:=.csv", "order+details.csv", "Order+Details.csv.tmp"]
         return [
             {"source_file": name, "line_no": line_no, "line_text": self.export_line(place * place)}

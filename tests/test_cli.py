@@ -15,6 +15,7 @@ from tests.support import (
     published,
     raw_order,
     reading,
+    utc,
     values,
     write_table,
 )
@@ -68,12 +69,15 @@ def test_from_a_json_store_to_the_reports(warehouse, tmp_path, run, last):
     assert last("machine_code", "value") == [("M1", 2), (None, 2)]
     for view, column, expected in [
         ("overview", "cnt", [3]),
+        ("overview", "stale", [True]),
         ("cards", "products.short_name", [["Tea"], ["Tea"]]),
         ("hourly", "total_orders", [1, 1, 1]),
         ("stock", "products.stock_level", [["ok"]]),
     ]:
         run("dashboard", view)
         assert last(column) == expected
+    run("dashboard", "overview", "--now", "2026-05-01T12:05:00+03:00")
+    assert last("last_refresh", "stale") == [(utc("2026-05-01 09:00:00"), False)]
     run("run", "restock_list", "--data-dir", data)
     assert last("shortage") == [13]
     run("sql", "SELECT location, order_lines FROM machines")
@@ -84,11 +88,18 @@ def test_from_a_json_store_to_the_reports(warehouse, tmp_path, run, last):
     assert list((tmp_path / "chart").glob("*/series/*.json"))
 
 
-def test_consolidating_a_folder(tmp_path, run, last):
+def test_consolidating_a_folder(warehouse, tmp_path, run, last, capsys):
     assert run("consolidate", "--folder", tmp_path) == 1
     Path(tmp_path, "Order+Details.csv").write_text("\n".join(["title", "header", export_line("1"), export_line("1")]))
     assert run("consolidate", "--folder", tmp_path) == 0
     assert last("raw_rows", "kept_rows") == [(2, 1)]
+    assert run("resume") == 0
+    assert values(warehouse.book.read(), "cargo_lane") == ["7"]
+    assert run("add-history", "--folder", tmp_path) == 0
+    assert values(warehouse.book.read(), "cargo_lane") == ["007"]
+    capsys.readouterr()
+    run("paths", "orders_csv")
+    assert capsys.readouterr().out.splitlines() == warehouse.book_csv.paths()
 
 
 def test_streaming_keeps_the_book_and_the_totals(warehouse, tmp_path, run):
@@ -103,3 +114,5 @@ def test_refusals(warehouse, run):
         run("refresh-feed", "--order-feed", "anywhere", "--since", "yesterday")
     with warehouse.exclusive():
         assert run("resume") == 1
+        assert run("resume", "--machine-locations", "anywhere") == 1
+    assert warehouse.locations.version().number == 0

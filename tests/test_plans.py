@@ -7,15 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanebook.jobs.publish import write_book
+from lanebook.jobs.snapshots import export_snapshot
 from lanebook.operators.book import chronological, machine_labels
 from lanebook.operators.keyed import attach
 from lanebook.operators.sales import day_product_sales
 from lanebook.operators.series import last_n_days
+from lanebook.operators.stock import stock_view
 from lanebook.plans import ingest, sales
 from lanebook.sources import parallelism
 from lanebook.sources.inputs import load
 from lanebook.sources.raw_store import RawStore
-from tests.support import plan_of, sale, settings, stored, table, values
+from lanebook.sources.tables import Publication
+from tests.support import plan_of, reading, sale, settings, stored, table, values
 
 
 def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(spark, large_fleet):
@@ -64,23 +67,40 @@ def test_a_hot_key_is_split_when_an_aggregate_is_attached(spark):
         assert "skew=true" in plan_of(totals)
 
 
-def test_a_bucketed_store_is_never_shuffled(spark, tmp_path):
+def test_the_store_is_never_shuffled(spark, tmp_path):
     store = RawStore(spark, str(tmp_path / "it's 100% odd"))
     store.replace(table(spark, "raw_store", [stored(str(key), "old") for key in range(100)]))
-    store.compact(buckets=16)
     changes = table(spark, "raw_store", [stored(str(key), "new") for key in range(90, 110)])
     store.upsert(changes)
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for rows in (store.read(), store.lookup(changes, revision=1)):
-            assert "Bucketed: true" in plan_of(rows)
+        for rows in (store.read(), store.lookup(changes)):
+            plan = plan_of(rows)
+            between_join_and_base = plan.split("Scan parquet spark_catalog")[0].rpartition("Join")[2]
+            assert "Bucketed: true" in plan and "Exchange" not in between_join_and_base
         assert values(store.read().groupBy("zfsj").count()) == [("new", 20), ("old", 90)]
-        assert values(store.lookup(changes, revision=1), "zfsj") == ["old"] * 10
-    store.compact()
+        assert values(store.changes_since(1).before, "zfsj") == ["old"] * 10
+    store.table.compact(buckets=16)
+    store.table.compact()
     assert (store.table.note("buckets"), store.read().count()) == (16, 110)
     assert spark.catalog.listTables() == []
 
 
+def test_the_snapshot_scans_the_book_twice(spark, tmp_path):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(len(batch))
+            yield batch
+
+    book = table(spark, "order_book", [sale("2026-05-01 10:00")])
+    feed, locations = table(spark, "stock_feed", [reading(1, 1, 5)]), table(spark, "machine_locations", [])
+    output = Publication(spark, str(tmp_path))
+    export_snapshot(output, book.mapInArrow(counted, book.schema), lambda daily: stock_view(feed, daily, locations))
+    assert scans.value == 2
+
+
 def test_the_trend_reads_only_its_dates_of_the_published_book(spark, warehouse):
     write_book(warehouse, table(spark, "order_book", [sale("2026-05-01 10:00")]), with_csv=False)
     trend = last_n_days(warehouse.scan_book(), 7, machines=warehouse.machines.read())

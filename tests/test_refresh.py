@@ -11,13 +11,31 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lanebook.jobs.dashboard import load_overview
+from lanebook.jobs.imports import add_export_history
+from lanebook.jobs.publish import write_book
 from lanebook.jobs.refresh import BOOK_PUBLISHED, STOCK_PUBLISHED, STORE_SAVED, Refresh, merge_feed
 from lanebook.jobs.snapshots import export_snapshot
 from lanebook.operators import orders
 from lanebook.operators.stock import stock_view
+from lanebook.sources.claims import WarehouseBusy
+from lanebook.sources.exports import export_rows
 from lanebook.sources.tables import Publication
-from lanebook.sources.warehouse import Warehouse, WarehouseBusy
-from tests.support import arrival, day, page, published, raw_order, reading, sale, stored, table, utc, values
+from lanebook.sources.warehouse import Warehouse
+from tests.support import (
+    arrival,
+    day,
+    export_line,
+    page,
+    published,
+    raw_order,
+    reading,
+    sale,
+    stored,
+    table,
+    utc,
+    values,
+)
 
 
 @pytest.fixture
@@ -87,6 +105,75 @@ def test_a_refresh_takes_its_range_and_a_rerun_changes_nothing(refresh, feed):
     assert untouched in refresh.warehouse.book.paths()
 
 
+def test_a_refresh_rewrites_only_the_dates_of_its_changes_and_a_rerun_no_file(spark, refresh, locations):
+    warehouse, refresher = refresh.warehouse, Refresh(refresh.warehouse, locations)
+    refresher.resume()
+    unchanged, new = raw_order("last", "2026-05-10 10:00:00", showchzt="未出货"), raw_order("new", "2026-05-09 10:00:00")
+    received = table(spark, "order_feed", [arrival(1, unchanged), arrival(2, new)])
+
+    def files():
+        return {file for file in Path(warehouse.root.uri).rglob("part-*")}
+
+    before = files()
+    # Counting machines must not read the other dates.
+    (untouched,) = Path(warehouse.book.paths()[0]).glob("part-*")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"deliberately damaged")
+    refresher.from_feed(received)
+    untouched.write_bytes(content)
+
+    written = files() - before
+    dates = {file.parent.name for file in written if "=2026-" in file.parent.name}
+    assert dates == {"order_date=2026-05-09", "day=2026-05-09"}
+    assert values(warehouse.machines.read()) == [("M1", "North", 3)]
+    assert [Path(path).name[-2:] for path in warehouse.book_csv.paths()] == ["02", "09", "10"]
+    refresher.from_feed(received)
+    assert files() == before | written
+
+
+def test_the_saved_mark_falls_when_the_latest_order_is_moved_back(spark, refresh):
+    store = refresh.warehouse.raw_store
+    assert (store.high_water_mark(), store.size()) == (day("2026-05-10"), 2)
+    received = [arrival(1, raw_order("last", "2026-05-04 10:00:00")), arrival(2, raw_order("undated", None))]
+    refresh.from_whole_feed(table(spark, "order_feed", received))
+    assert (store.high_water_mark(), store.size()) == (day("2026-05-04"), 3)
+
+
+def test_resuming_keeps_a_book_made_from_exports_until_orders_are_saved(spark, warehouse, locations, feed):
+    write_book(warehouse, table(spark, "order_book", [sale("2026-04-01 10:00:00")]), with_csv=False)
+    refresher = Refresh(warehouse, locations, with_csv=False)
+    refresher.resume()
+    assert days_of(warehouse) == {None: 1}
+    merge_feed(warehouse, feed)
+    refresher.resume()
+    assert days_of(warehouse) == {"old": 3, "last": 10, "new": 20, "ahead": 21}
+
+
+def test_export_history_outlives_refreshes_and_gives_way_to_the_feed(spark, refresh, locations, feed):
+    texts = [export_line(number, "2026-04-01 10:00:00") for number in ("n-old", "n-later", "only")]
+    texts += [export_line("?", "")]
+    lines = [{"source_file": "Order+Details.csv", "line_no": no, "line_text": text} for no, text in enumerate(texts, 3)]
+    add_export_history(refresh.warehouse, export_rows(table(spark, "export_lines", lines)), locations, with_csv=False)
+
+    def from_exports_after(received):
+        refresh.from_whole_feed(received)
+        return values(refresh.warehouse.book.read().where("order_key IS NULL"), "order_number")
+
+    assert from_exports_after(feed) == ["n-later", "only"]
+    later = table(spark, "order_feed", [arrival(9, raw_order("later", "2026-04-02 10:00:00"))])
+    assert from_exports_after(later) == ["only"]
+    assert values(published(refresh.warehouse, "quarantine/undated_exports"), "order_number") == ["?"]
+
+
+def test_an_unreadable_refresh_time_counts_as_never_refreshed(spark, warehouse):
+    now = utc("2026-05-20 09:00:00")
+    warehouse.stock.replace(spark.range(0, 1, 1, 1).select(F.lit(now).alias("refreshed_at")))
+    assert values(load_overview(warehouse, now), "has_book", "last_refresh", "stale") == [(False, now, False)]
+    (file,) = Path(*warehouse.stock.paths()).glob("part-*")
+    file.write_bytes(b"deliberately damaged")
+    assert values(load_overview(warehouse, now), "last_refresh", "stale") == [(None, True)]
+
+
 def test_a_backfill_moves_an_old_order_off_its_date(refresh, feed):
     refresh.from_feed(feed, since="2026-05-01")
     assert days_of(refresh.warehouse) == {"old": 3, "last": 10, "new": 20}
@@ -171,18 +258,19 @@ def test_a_snapshot_survives_unreadable_stock_and_a_rerun_replaces_it(spark, tmp
         rows = values(export_snapshot(output, book, load_stock, stamp), "dataset", "documents", "entries", "error")
         return {dataset: measures for dataset, *measures in rows}
 
-    assert manifest(lambda: stock) == {
+    assert manifest(lambda _: stock) == {
         "series": [1, 3, None],
         "hourly": [1, 24, None],
         "days": [1, 1, None],
         "stock": [1, 1, None],
     }
     failing_late = stock.withColumn("remaining", F.raise_error("lost").cast("int"))
-    for load_stock in (lambda: spark.read.parquet(str(tmp_path / "missing")), lambda: failing_late):
+    for load_stock in (lambda _: spark.read.parquet(str(tmp_path / "missing")), lambda _: failing_late):
         documents, entries, error = manifest(load_stock)["stock"]
         assert (documents, entries) == (0, 0) and error
 
     (folder,) = map(Path, output.paths())
+    assert list(tmp_path.glob("write=*")) == [folder]
     days, summary = ("".join(map(Path.read_text, folder.glob(f"{name}/*.json"))) for name in ("days", "summary"))
     assert "Tēja" in days
     assert json.loads(summary).items() >= {"first_date": "2026-05-01", "rev": 2.5, "machines": 1}.items()

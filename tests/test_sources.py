@@ -22,19 +22,24 @@ def landed(spark, *bodies):
     return table(spark, "order_pages", [page(page_id, body=body) for page_id, body in enumerate(bodies)])
 
 
+def page_orders(responses):
+    return pages.parsed_entries(pages.parse_order_pages(responses))
+
+
 def test_numbers_stay_as_written_and_strings_that_look_like_members_stay_too(spark):
     body = r'{"data": {"data": [{"spzj" : 4.50, "zfje": 1E2, "ddzj": -0, "extend2": ":7", "extend5": "a\":1.0"}]}}'
-    orders = pages.page_orders(landed(spark, body))
+    orders = page_orders(landed(spark, body))
     assert values(orders, "spzj", "zfje", "ddzj", "extend2", "extend5") == [("4.50", "1E2", "-0", ":7", 'a":1.0')]
 
 
 def test_a_stray_entry_costs_only_itself(spark):
-    orders = pages.page_orders(landed(spark, '{"data": {"data": [null, 5, {"uuid": "a"}]}}'))
+    orders = page_orders(landed(spark, '{"data": {"data": [null, 5, {"uuid": "a"}]}}'))
     assert values(orders, "row_no", "uuid") == [(0, None), (1, None), (2, "a")]
 
 
 def test_unreadable_pages_give_no_orders_and_are_named(spark):
     whole = '{"code": "H0000", "data": {"data": [{"uuid": "a"}, {"uuid": "b"}]}}'
+    tails = [',"msg":"x"', ",1", ",", f",{whole}", "]", "}", ',{"_seal":1}]', " x"]
     problems = {
         None: "no_body",
         "": "not_json",
@@ -42,11 +47,12 @@ def test_unreadable_pages_give_no_orders_and_are_named(spark):
         whole[:50]: "not_json",
         whole + whole: "not_json",
         f"[{whole}]": "not_json",
+        **{whole + tail: "not_json" for tail in tails},
         whole.replace("H0000", "S9999"): "session_expired",
     }
     responses = landed(spark, *problems, '{"code": 200, "data": null}')
-    assert pages.page_orders(responses).isEmpty()
-    assert dict(values(pages.unreadable_pages(responses), "body", "problem")) == problems
+    assert page_orders(responses).isEmpty()
+    assert dict(values(pages.unreadable_pages(pages.parse_order_pages(responses)), "body", "problem")) == problems
 
 
 def test_responses_that_landed_as_files_are_ordered_by_refresh_and_page(spark, tmp_path):
@@ -54,14 +60,25 @@ def test_responses_that_landed_as_files_are_ordered_by_refresh_and_page(spark, t
         folder = tmp_path / f"batch_seq={batch_seq}" / f"page_no={page_no}"
         folder.mkdir(parents=True)
         (folder / "response.json").write_text(json.dumps({"data": {"data": [{"uuid": "a"}]}}, indent=1))
-    arrivals = page_arrivals(pages.page_orders(pages.scan_page_files(spark, str(tmp_path))))
+    arrivals = page_arrivals(page_orders(pages.scan_page_files(spark, str(tmp_path))))
     assert values(latest_orders(arrivals), "batch_seq", "page_no", "copies") == [(10, 10, 3)]
 
 
+def test_a_later_fetch_window_wins_and_its_pages_have_ids_of_their_own(spark, tmp_path):
+    for request_id, page_no in [(9, 1), (9, 2), (10, 1)]:
+        folder = tmp_path / "batch_seq=1" / f"request_id={request_id}" / f"page_no={page_no}"
+        folder.mkdir(parents=True)
+        (folder / "response.json").write_text(json.dumps({"data": {"data": [{"uuid": "a"}]}}))
+    responses = pages.scan_page_files(spark, str(tmp_path))
+    assert len(set(values(responses, "page_id"))) == 3
+    assert values(latest_orders(page_arrivals(page_orders(responses))), "request_id", "page_no") == [(10, 1)]
+
+
 def test_stock_comes_from_the_list_or_else_from_the_data(spark):
     shapes = [{"list": [{"kcsl": " 3.9 "}], "data": [{"kcsl": 1}]}, {"list": [], "data": [{"kcsl": 4}, {"kcsl": "?"}]}]
     responses = landed(spark, *[json.dumps({"data": shape}) for shape in shapes])
-    assert values(pages.page_stock(responses), "page_id", "kcsl") == [(0, 3), (1, 4), (1, None)]
+    entries = pages.parsed_entries(pages.parse_stock_pages(responses))
+    assert values(entries, "page_id", "kcsl") == [(0, 3), (1, 4), (1, None)]
 
 
 def test_json_stores_give_each_order_from_its_newest_copy(spark, tmp_path):
@@ -88,7 +105,7 @@ def test_plain_export_files_keep_their_names_and_line_numbers_across_blocks(spar
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
         lines = exports.scan_exports(spark, str(tmp_path))
-    assert values(exports.export_rows(lines), "source_file", "line_no", "order_number", "quantity") == [
+    assert values(exports.records(lines), "source_file", "line_no", "order_number", "quantity") == [
         (name, line_no, str(line_no), "1") for name in sorted(names) for line_no in range(3, 400)
     ]
     assert values(exports.malformed_lines(lines)) == [(name, 401, "Total,397") for name in sorted(names)]
@@ -97,12 +114,12 @@ def test_plain_export_files_keep_their_names_and_line_numbers_across_blocks(spar
 def test_exports_unpacked_in_pieces_read_back_unchanged(spark, tmp_path):
     rows = [
         {"source_file": name, "line_no": line_no, "line_text": f" {name}\r{line_no}\r"}
-        for name in ("Order+Details 1/2%20@.csv", "Order+Details-ē.csv")
+        for name in ("Order+Details 1/2%20@.csv", "Order+Details-ē.csv", f"Order+Details {'订单明细' * 100}.csv")
         for line_no in (1, 2, 3, 7, 8, 9, 10, 31)
     ]
     lines = table(spark, "export_lines", rows[::-1])
     exports.unpack_exports(lines, str(tmp_path), piece_lines=4)
-    assert values(exports.scan_exports(spark, str(tmp_path)).where("line_text != ''")) == values(lines)
+    assert values(exports.scan_exports(spark, str(tmp_path)).where("line_text != ''").drop("record")) == values(lines)
 
 
 def test_a_line_with_a_line_break_cannot_be_unpacked(spark, tmp_path):

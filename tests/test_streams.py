@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -14,7 +15,11 @@ from pyspark.errors import StreamingQueryException
 
 from lanebook.jobs.publish import current_machines, update_book
 from lanebook.jobs.totals import totals_table, update_totals
-from lanebook.sources.tables import Publication
+from lanebook.operators.orders import feed_arrivals
+from lanebook.sources import keyed_table
+from lanebook.sources.raw_store import FEED, PAGES, RawStore
+from lanebook.sources.tables import KEPT_VERSION_FILES, Publication
+from lanebook.sources.warehouse import Warehouse
 from lanebook.streaming.exports import stream_exports
 from lanebook.streaming.orders import stream_feed, stream_pages
 from lanebook.streaming.progress import progress_table, stream_progress
@@ -99,6 +104,34 @@ def test_corrections_reach_the_book_and_the_totals_exactly_once(warehouse, deliv
     ]
 
 
+@pytest.mark.parametrize("share", [0, 1000], ids=["base rewritten", "revisions merged"])
+def test_a_long_stream_looks_up_once_per_batch_and_keeps_few_files(spark, tmp_path, landing, monkeypatch, share):
+    monkeypatch.setattr(keyed_table, "MAX_REVISION_FOLDERS", 2)
+    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", share)
+    warehouse, batches = Warehouse(spark, str(tmp_path / "warehouse"), grace_seconds=0), 6
+    with patch.object(RawStore, "lookup", autospec=True, side_effect=RawStore.lookup) as lookup:
+        for number in range(batches):
+            orders = [raw_order(key, f"2026-05-0{number + 1} 10:00:00") for key in ("moving", str(number))]
+            write_table(landing / f"{number}.parquet", "order_feed", [arrival(number, order) for order in orders])
+            stream_feed(warehouse, str(landing), update_totals).awaitTermination()
+
+    assert lookup.call_count == batches - 1
+    assert values(totals_table(warehouse).read().where("grain = 'day'"), "cnt") == [1] * (batches - 1) + [2]
+    for folder in map(Path, map(warehouse.path, ("raw_store", "sales_totals"))):
+        assert len(list(folder.glob("write=*"))) <= 2
+        assert len(list(folder.glob("_versions/*.json"))) <= KEPT_VERSION_FILES
+
+
+def test_between_the_feed_and_the_pages_the_later_refresh_wins(spark, warehouse):
+    def stored_after(source, arrival_id, batch_seq):
+        rows = table(spark, "order_feed", [arrival(arrival_id, raw_order("a", str(arrival_id)), batch_seq)])
+        warehouse.raw_store.upsert_newer(feed_arrivals(rows), source=source)
+        return values(warehouse.raw_store.read(), "zfsj")
+
+    assert stored_after(FEED, 500, 1) == ["500"]
+    assert stored_after(PAGES, 7, 2) == stored_after(FEED, 501, 1) == ["7"]
+
+
 def test_a_broken_page_is_set_aside_once_and_an_older_page_never_wins(warehouse, deliver):
     receive = partial(deliver, stream_pages, "order_pages", [])
     newer = [page(8, [raw_order("a", "first"), raw_order("a", "second")]), page(9, body="<html>")]

@@ -6,12 +6,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lanebook.jobs.publish import current_machines, write_book
 from lanebook.scratch import materialize, scratch_scope, shared_folder
-from lanebook.sources.warehouse import CLAIM_SECONDS, WarehouseBusy
+from lanebook.sources import storage
+from lanebook.sources.claims import LEASE_SECONDS, WarehouseBusy
+from lanebook.sources.storage import StoragePath
+from lanebook.sources.warehouse import Warehouse
 from tests.support import day, sale, settings, stored, table, values
 
 
@@ -34,6 +38,37 @@ def test_a_new_book_leaves_nothing_of_the_old_but_open_readers_keep_theirs(spark
     assert [Path(path).parent.name for path in warehouse.book.superseded_paths()] == ["orders", "_versions"]
 
 
+def test_plain_readers_see_one_version_of_the_csv_at_once_and_of_the_book_once_it_is_retired(spark, warehouse):
+    for machine, date in [("old", 1), ("new", 2)]:
+        write_book(warehouse, table(spark, "order_book", [sale(f"2026-05-0{date} 10:00:00", machine)]))
+    with pytest.raises(PySparkException):
+        write_book(warehouse, warehouse.scan_book().withColumn("location", F.raise_error("lost").cast("string")))
+    assert values(spark.read.csv(warehouse.path("orders_csv"), header=True), "machine_code") == ["new"]
+    warehouse.book.retire()
+    assert values(spark.read.parquet(warehouse.path("orders")), "machine_code") == ["new"]
+    assert len(list(Path(warehouse.path("orders")).glob("write=*"))) == 1
+
+
+def test_the_files_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path, monkeypatch):
+    machines = Warehouse(spark, str(tmp_path), grace_seconds=0).machines
+    machines.replace(spark.range(1))
+    (earlier,) = machines.paths()
+    monkeypatch.setattr(storage, "_made_here", set())
+    machines.replace(spark.range(1))
+    assert Path(earlier).exists() and earlier in machines.superseded_paths()
+    with pytest.raises(PermissionError):
+        StoragePath(spark, earlier).remove()
+
+
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lanebook.sources.tables.MERGE_WIDTH", 3)
+    log = Warehouse(spark, str(tmp_path), grace_seconds=0).table("log", spark.range(1).schema)
+    for number in range(13):
+        log.append(spark.range(number, number + 1, 1, 1))
+    assert values(log.read()) == list(range(13))
+    assert len(log.paths()) == len(list(tmp_path.glob("log/write=*"))) == 3
+
+
 def test_a_failed_write_leaves_the_old_version_readable(spark, warehouse):
     orders = table(spark, "raw_store", [stored("a", "2026-05-01 10:00:00")])
     warehouse.raw_store.replace(orders)
@@ -92,14 +127,15 @@ def test_the_store_knows_its_changes_until_it_is_compacted(spark, warehouse, buc
     expected = [("a", None, day("2026-05-12")), ("b", "1", day("2026-05-12")), ("c", "2", day("2026-05-12"))]
 
     assert values(store.read(), "order_key", "zfsj", "fetched_through") == expected
-    assert values(store.changes_since(1), "order_key", "zfsj") == [("a", None), ("c", "2")]
-    assert values(store.lookup(store.changes_since(2), revision=2), "order_key", "zfsj") == [("a", "2")]
+    assert values(store.changes_since(1).after, "order_key", "zfsj") == [("a", None), ("c", "2")]
+    assert values(store.changes_since(1).before, "order_key", "zfsj") == [("a", "1")]
+    assert values(store.changes_since(2).before, "order_key", "zfsj") == [("a", "2")]
 
-    store.compact(buckets)
-    assert len(store.table.paths()) == 1
+    store.table.compact(buckets)
+    assert len(store.table.files.paths()) == 1
     assert values(store.read(), "order_key", "zfsj", "fetched_through") == expected
     assert store.changes_since(2) is None
-    assert store.changes_since(3).isEmpty()
+    assert store.changes_since(3).after.isEmpty()
 
 
 def test_one_job_at_a_time_holds_the_warehouse(warehouse):
@@ -109,13 +145,32 @@ def test_one_job_at_a_time_holds_the_warehouse(warehouse):
         pass
 
 
+def test_a_live_job_keeps_its_claim_past_the_lease(warehouse):
+    with warehouse.exclusive(lease_seconds=2):
+        time.sleep(3.5)
+        with pytest.raises(WarehouseBusy), warehouse.exclusive(lease_seconds=2):
+            pass
+        warehouse.machines.publish(warehouse.machines.version(), [])
+
+
+def test_a_job_that_could_not_renew_its_lease_publishes_nothing(warehouse, monkeypatch):
+    def fail(path):
+        raise Py4JError("storage is gone")
+
+    with warehouse.exclusive(lease_seconds=0.3):
+        monkeypatch.setattr(StoragePath, "touch", fail)
+        time.sleep(0.6)
+        with pytest.raises(WarehouseBusy, match="ran out"):
+            warehouse.machines.publish(warehouse.machines.version(), [])
+
+
 def test_the_claim_of_a_crashed_job_expires(warehouse):
     abandoned = Path(warehouse.path("_claims")) / "claim-of-a-crashed-job" / "application"
     abandoned.parent.mkdir(parents=True)
     abandoned.touch()
     with pytest.raises(WarehouseBusy), warehouse.exclusive():
         pass
-    os.utime(abandoned, (time.time() - CLAIM_SECONDS - 1,) * 2)
+    os.utime(abandoned, (time.time() - LEASE_SECONDS - 1,) * 2)
     with warehouse.exclusive():
         assert abandoned.exists()
 

@@ -37,7 +37,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None) ->
     No special token is added, but one that is spelled out in the text gets its id.
     """
     shared = share_tokenizer(documents.sparkSession, tokenizer_path)
-    return documents.withColumn("ids", by_blocks(lambda texts: _codec(shared.value).encode(texts), "text", "array<int>"))
+    ids = by_blocks(lambda texts: _codec(shared.value).encode(texts), "text", "array<int>")
+    return documents.withColumn("ids", ids)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -58,7 +59,8 @@ def round_trip(documents: DataFrame, tokenizer_path: str | None = None) -> DataF
         ids = codec.encode(texts)
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
-    return with_fields(documents, by_blocks(there_and_back, "text", "ids array<int>, decoded string"), ["ids", "decoded"])
+    both = by_blocks(there_and_back, "text", "ids array<int>, decoded string")
+    return with_fields(documents, both, ["ids", "decoded"])
 
 
 class MergeTable:

@@ -22,7 +22,7 @@ from lanebook.llm.seeds import seeded_positions, word_at
 from lanebook.operators.keyed import attach
 from lanebook.scratch import materialize
 
-_IDEOGRAPHS = r"぀-ヿ一-鿿"
+_IDEOGRAPHS = r"\u3040-\u30FF\u4E00-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_IDEOGRAPHS}]]+|[{_IDEOGRAPHS}]"
 
 # A seed travels with the words around it, which makes a part of this many about 100 MB.

@@ -54,6 +54,7 @@ def _phone(written: str) -> str | None:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_GROUPED_CARD = r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
 _NUMBER_START = r"(?<![\w+])(?<!\d[.-])"
 _NUMBER_END = r"(?!\w|[.-]\d)"
 _SECRET_NAME = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)["']? ?[=:] ?"""
@@ -70,7 +71,7 @@ _DETECTORS: list[tuple[str, regex.Pattern, Callable[[str], str | None]]] = [
         ("ipv4", rf"(?<!\w)(?<!\d\.)(?P<value>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)", str),
         ("ipv6", r"(?i)(?<![\w:])(?P<value>[\da-f]{4}(?:::?[\da-f]{1,4}){1,7})(?![\w:])", _ipv6),
         ("card", rf"{_NUMBER_START}(?P<value>\d{{13,19}}){_NUMBER_END}", _card),
-        ("card", rf"{_NUMBER_START}(?P<value>\d{{4}}(?:(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}})){_NUMBER_END}", _card),
+        ("card", rf"{_NUMBER_START}(?P<value>{_GROUPED_CARD}){_NUMBER_END}", _card),
         ("ssn", rf"{_NUMBER_START}(?P<value>\d{{3}}-\d\d-\d{{4}}){_NUMBER_END}", _bare),
         ("phone", rf"(?P<value>\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{4}}){_NUMBER_END}", _phone),
         ("phone", rf"{_NUMBER_START}(?:\+?1[ .-])?(?P<value>\d{{3}}[.-]\d{{3}}[.-]\d{{4}}){_NUMBER_END}", _phone),

@@ -1,5 +1,6 @@
 """What the detector and the surrogate maker know about names in the Latin, Cyrillic and Greek scripts."""
 
+import unicodedata
 from dataclasses import dataclass
 
 FEMALE, MALE, UNKNOWN = "female_name", "male_name", "given_name"
@@ -51,7 +52,10 @@ GREEK = Script(
 )
 
 GENDER_OF_NAME = {
-    name: gender for script in (LATIN, CYRILLIC, GREEK) for gender, names in script.given_names.items() for name in names
+    name: gender
+    for script in (LATIN, CYRILLIC, GREEK)
+    for gender, names in script.given_names.items()
+    for name in names
 }
 
 # Forms of address that announce a name.
@@ -67,8 +71,4 @@ SURNAME_ENDINGS = "ова ева ина ская ов ев ин ский ος ο
 
 def script_of(letter: str) -> Script | None:
     """The script of a letter, if it is one of the three."""
-    if "Ͱ" <= letter <= "Ͽ" or "ἀ" <= letter <= "῿":
-        return GREEK
-    if "Ѐ" <= letter <= "ԯ":
-        return CYRILLIC
-    return LATIN if letter <= "ɏ" or "Ḁ" <= letter <= "ỿ" else None
+    return {"LATIN": LATIN, "CYRILLIC": CYRILLIC, "GREEK": GREEK}.get(unicodedata.name(letter, "").partition(" ")[0])

@@ -32,7 +32,7 @@ _MENTIONS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind":
 
 
 def detect_mentions(documents: DataFrame) -> DataFrame:
-    """A row per mention: ``doc_id``, ``text_key``, the characters from ``start`` up to ``end``, ``kind`` and ``value``."""
+    """A row per mention: ``doc_id``, ``text_key``, its ``start`` and ``end`` character, ``kind`` and ``value``."""
 
     def detect(texts: pa.Array) -> pa.Array:
         screened = zip(texts, pc.match_substring_regex(texts, MAY_HOLD_MENTIONS).to_pylist())

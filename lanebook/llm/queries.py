@@ -32,6 +32,15 @@ def surrogate_secret(spark: SparkSession) -> bytes:
     return (secret or _TRIAL_SECRET).encode()
 
 
+def token_digests() -> list[Column]:
+    """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a round trip, for checking it against another encoder."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it shares 13 words, at most two of them substituted, with a benchmark item."""
     documents, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -60,12 +69,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
-    return bpe.round_trip(load_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(F.col("decoded")).alias("decoded_sha256"),
-    )
+    return bpe.round_trip(load_table(spark, data_dir, "documents")).select("doc_id", *token_digests())
 
 
 def indexed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +114,3 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates and itself."""
     groups = simhash.near_duplicate_groups(load_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
-
-
-def _sha256(text: Column) -> Column:
-    return F.sha2(text.cast("binary"), 256)

@@ -7,7 +7,8 @@ WITH vectors AS (
     WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id,
-        coalesce(list_sum(list_transform(list_zip(query.vector, other.vector), lambda p: p[1] * p[2])), 0)::BIGINT AS score
+        coalesce(list_sum(list_transform(list_zip(query.vector, other.vector), lambda p: p[1] * p[2])), 0)::BIGINT
+        AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 50 = 0
 )

@@ -76,7 +76,11 @@ def as_records(documents: DataFrame, key: str = "text") -> DataFrame:
 
 
 def rebalance(
-    records: DataFrame, store: SlotMapStore, shard_count: int, slot_count: int = SLOT_COUNT, tolerance: float = TOLERANCE
+    records: DataFrame,
+    store: SlotMapStore,
+    shard_count: int,
+    slot_count: int = SLOT_COUNT,
+    tolerance: float = TOLERANCE,
 ) -> SlotMap:
     """Edit the store's latest map until ``shard_count`` shards hold near-equal bytes, and save it if it changed.
 

@@ -72,9 +72,8 @@ def near_duplicate_groups(
     led = attach(components, leaders, ["component"]).select(F.col("node").alias("fingerprint"), "leader")
     firsts = attach(distinct, led, ["fingerprint"]).select("fingerprint", F.coalesce("leader", "first").alias("first"))
 
-    return attach(prints, materialize(firsts), ["fingerprint"]).select(
-        *IDENTITY, "fingerprint", F.col("first.doc_id").alias("component_id"), (F.col("first") == order).alias("is_first")
-    )
+    membership = {"component_id": F.col("first.doc_id"), "is_first": F.col("first") == order}
+    return attach(prints, materialize(firsts), ["fingerprint"]).withColumns(membership).drop("first")
 
 
 def drop_near_duplicates(

@@ -52,7 +52,8 @@ def restyle(surrogate: str, mention: str) -> str:
     if len(signs) != sum(map(str.isalnum, mention)):
         return surrogate.upper() if mention.isupper() else surrogate.capitalize() if mention[0].isupper() else surrogate
     fresh = iter(signs)
-    return "".join(old if not old.isalnum() else next(fresh).upper() if old.isupper() else next(fresh) for old in mention)
+    laid_out = (next(fresh) if old.isalnum() else old for old in mention)
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(mention, laid_out))
 
 
 def _picker(secret: bytes, message: str) -> Pick:

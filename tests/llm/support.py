@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "x",
     "1234 !!! ...",
-    "ΟΔΟΣ İstanbul STRAẞE é ́ K  \u0085\x1c\x00end",
+    "ΟΔΟΣ İstanbul STRAẞE e\u0301 \u0301 \u212A\u00A0 \u0085\x1c\x00end",
     "日本語のテキスト。😀👍🏽",
     "it's <|endoftext|>WE'LL <|ENDOFTEXT|> </w> a</w>",
 ]

@@ -45,7 +45,8 @@ def test_the_table_gives_what_merging_in_order_gives(seed):
 
 def test_any_text_is_encoded_and_decoded_as_the_library_does(path):
     codec, library = Codec(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
-    fragments = st.text() | st.sampled_from([" ", "\n", "'S", "'", "aaAaaaa", "=\u0338", "....", "<|endoftext|>", "́", "Σ"])
+    awkward = [" ", "\n", "'S", "'", "aaAaaaa", "=\u0338", "....", "<|endoftext|>", "\u0301", "Σ"]
+    fragments = st.text() | st.sampled_from(awkward)
 
     @given(st.lists(st.lists(fragments).map("".join), min_size=1, max_size=4))
     @settings(max_examples=200, deadline=None, database=None, derandomize=True)

@@ -22,7 +22,8 @@ def substituted(words: list[str], places) -> str:
 def test_any_two_substitutions_are_found_and_no_three(spark):
     cases = [places for count in range(4) for places in combinations(range(13), count)]
     # The passage moves across the border between two blocks of words from case to case.
-    texts = [f"{prose(2, 495 + n % 25)} {substituted(ITEM[5:18], places)} {prose(3, 9)}" for n, places in enumerate(cases)]
+    passages = [substituted(ITEM[5:18], places) for places in cases]
+    texts = [f"{prose(2, 495 + n % 25)} {passage} {prose(3, 9)}" for n, passage in enumerate(passages)]
     found = benchmark_overlaps(corpus(spark, list(enumerate(texts))), benchmark(spark, [(7, " ".join(ITEM))]))
     assert values(found, "doc_id", "substitutions") == [(n, len(case)) for n, case in enumerate(cases) if len(case) < 3]
 

@@ -15,7 +15,8 @@ LABELLED = [(n, prose(n, 60, letters), lang) for n, (lang, letters) in enumerate
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(corpus(spark, [*LABELLED, *odd_rows(), (90, None, "aa"), (91, "123", "zz")], clashing=True))
+    unusable = [*odd_rows(), (90, None, "aa"), (91, "123", "zz")]
+    return fit_language_model(corpus(spark, LABELLED + unusable, clashing=True))
 
 
 @pytest.mark.parametrize("count", [4, 6, 7, 40])

@@ -1,6 +1,7 @@
 """Every name, address, number and key in this file is made up for the tests."""
 
 import re
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -83,7 +84,7 @@ def test_spellings_of_one_entity_share_a_surrogate_that_depends_on_the_key(spark
 
 
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_nobodys_value(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 7) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [".".join(octets) for octets in product("123456", *["123456789"] * 3)]
     mentions = spark.createDataFrame(pa.table({"kind": ["ipv4"] * len(addresses), "value": addresses}))
     surrogates = dict(values(assign_surrogates(mentions, SECRET), "value", "surrogate"))
     assert sorted(surrogates) == addresses

@@ -6,6 +6,7 @@ from tests.llm.support import corpus, odd_rows, prose, tokenizer_file
 from tests.support import records
 
 LEAK = prose(99, 30)
+TOKEN_COLUMNS = ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"]
 
 
 @pytest.fixture
@@ -42,4 +43,4 @@ def test_each_stage_takes_odd_and_empty_tables(spark, folder, rows, name, stage)
     result = stage(spark, documents, str(folder))
     dropped = {"language_id": 5, "simhash_near_dedup": 4}.get(name, 0) if rows else 0
     assert len(records(result)) == len(rows) - dropped
-    assert result.columns == (["doc_id", "n_tokens", "ids"] if name == "bpe_encoding" else documents.columns)
+    assert result.columns == (TOKEN_COLUMNS if name == "bpe_encoding" else documents.columns)

@@ -26,7 +26,8 @@ def removed_by_brute_force(texts: dict[int, str], rule: SpanRule, longest: int)
 
 
 def words_left(result) -> list[tuple]:
-    return [(doc_id, text.split(), count) for doc_id, text, count in values(result, "doc_id", "text", "removed_sentences")]
+    rows = values(result, "doc_id", "text", "removed_sentences")
+    return [(doc_id, text.split(), count) for doc_id, text, count in rows]
 
 
 def test_sentences_end_at_marks_and_line_breaks():
@@ -43,7 +44,7 @@ def test_the_first_occurrence_stays_and_short_phrases_are_left_alone(spark):
         (7, f"{long_sentence} Between. {long_sentence} After."),
         (None, passage),
     ]
-    assert values(remove_repeated_spans(corpus(spark, rows)), "doc_id", "text", "removed_sentences", "removed_chars") == [
+    assert values(remove_repeated_spans(corpus(spark, rows)).drop("lang")) == [
         (2, rows[1][1], 0, 0),
         (5, "Start.\nNext line. Yes. Thanks. Bye.", 4, len(passage) + 1),
         (7, f"{long_sentence} Between. After.", 1, len(long_sentence) + 1),
@@ -73,4 +74,5 @@ def test_an_empty_table(spark):
 
 def test_the_query_matches_brute_force(spark, small_corpus):
     texts = {row["doc_id"]: row["text"] for row in read_rows(small_corpus, "documents")}
-    assert words_left(texts_without_repeats(spark, small_corpus)) == removed_by_brute_force(texts, SpanRule(), longest=50)
+    expected = removed_by_brute_force(texts, SpanRule(), longest=50)
+    assert words_left(texts_without_repeats(spark, small_corpus)) == expected

@@ -66,7 +66,8 @@ def test_odd_rows_are_all_placed_and_written(spark, store, tmp_path):
     assert_gapless(places)
     write_shards(records, slot_map, str(tmp_path / "out"))
     columns = ("doc_id", "text", "shard")
-    assert values(spark.read.parquet(str(tmp_path / "out")), *columns) == values(assign_shards(records, slot_map), *columns)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert values(written, *columns) == values(assign_shards(records, slot_map), *columns)
 
 
 def test_an_empty_table_gives_an_even_map(spark, store):

@@ -53,7 +53,8 @@ def test_a_crowd_of_close_fingerprints_gives_few_links_for_each(spark):
 
 
 def test_odd_rows_get_fingerprints_and_blank_texts_form_one_group(spark):
-    groups = values(near_duplicate_groups(corpus(spark, odd_rows(), clashing=True)), "doc_id", "fingerprint", "component_id")
+    result = near_duplicate_groups(corpus(spark, odd_rows(), clashing=True))
+    groups = values(result, "doc_id", "fingerprint", "component_id")
     expected = [(doc_id, simhash(text), doc_id if simhash(text) else 0) for doc_id, text in odd_rows()]
     assert in_order((doc_id, value % 2**64, component) for doc_id, value, component in groups) == in_order(expected)
 

@@ -31,7 +31,8 @@ def test_the_matrix_reads_counts_and_locates(length, symbols):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_in_id_order(spark, tmp_path, name):
     library = Tokenizer.from_file(tokenizer_file(name))
-    write_token_index(corpus(spark, odd_rows(), clashing=True), str(tmp_path), END, tokenizer_file(name), shard_tokens=20)
+    documents = corpus(spark, odd_rows(), clashing=True)
+    write_token_index(documents, str(tmp_path), END, tokenizer_file(name), shard_tokens=20)
     rows = values(TokenIndex(spark, str(tmp_path)).documents(), "start", "n_tokens", "doc_id", "ids")
     assert [start for start, *_ in rows] == np.cumsum([0, *(length for _, length, *_ in rows[:-1])]).tolist()
     expected = in_order((doc_id, encoded(library, text).tobytes()) for doc_id, text in odd_rows())
@@ -50,8 +51,10 @@ def test_the_files_answer_access_count_and_lookup(spark, tmp_path):
 
     assert values(index.tokens_between(250, 1000)) == [(n, *flat[n]) for n in range(250, 1000)]
     assert values(index.tokens_between(10**6, 10**7)) == []
-    assert values(index.counts([END, phrase[0], 49_000])) == [(END, 60), (phrase[0], tokens.count(phrase[0])), (49_000, 0)]
-    assert values(index.occurrences(phrase)) == [(n, flat[n][0]) for n in range(len(flat)) if tokens[n : n + 3] == phrase]
+    counts = values(index.counts([END, phrase[0], 49_000]))
+    assert counts == [(END, 60), (phrase[0], tokens.count(phrase[0])), (49_000, 0)]
+    places = values(index.occurrences(phrase))
+    assert places == [(n, flat[n][0]) for n in range(len(flat)) if tokens[n : n + 3] == phrase]
     assert values(index.occurrences([END, phrase[2]])) == []
 
 

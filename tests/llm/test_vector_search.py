@@ -11,8 +11,9 @@ from tests.support import assert_same_table, plan_of, run_sql, values
 
 
 def vector_table(spark, rows):
-    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), [row[1] for row in rows]
-    table = pa.table({"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64())), "vector": ids, "rank": ids})
+    ids = pa.array([row[0] for row in rows], pa.int64())
+    vectors = pa.array([row[1] for row in rows], pa.list_(pa.float64()))
+    table = pa.table({"vec_id": ids, "embedding": vectors, "vector": ids, "rank": ids})
     return integer_vectors(spark.createDataFrame(table).repartition(3), "embedding", 1)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanebook.llm import bpe, decontamination, language, pii, simhash
-from lanebook.llm.corpus import load_table
-from lanebook.llm.queries import surrogate_secret
+from lanebook.llm.corpus import load_table, spare_name
+from lanebook.llm.queries import surrogate_secret, token_digests
 from lanebook.scratch import distill
 
 
@@ -34,14 +34,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data. Every row stays, and ``n_chars`` is the length of its new text."""
-    replaced = pii.replace_personal_data(docs, surrogate_secret(spark))
-    return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
+    """Put surrogates in place of personal data. Every row stays, and a changed text gets its new ``n_chars``."""
+    changes = spare_name(docs, "changes")
+    replaced = pii.replace_personal_data(docs, surrogate_secret(spark), count_column=changes)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col(changes) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        replaced = replaced.withColumn("n_chars", length)
+    return replaced.drop(changes)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the BPE ``ids`` of every row. A null text has no tokens."""
-    return bpe.encode_documents(docs).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Every row's ``doc_id`` and BPE ``ids``, with digests of those and of their decoding. A null text has no ids."""
+    return bpe.round_trip(docs).select("doc_id", "ids", *token_digests())
 
 
 STAGES = [

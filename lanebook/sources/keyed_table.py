@@ -20,6 +20,13 @@ from lanebook.sources.tables import READER_GRACE_SECONDS, Table, Version
 MAX_REVISION_FOLDERS = 16
 REWRITE_SHARE = 0.25
 
+# Derives notes to publish with some rows from those rows as they were written.
+Describe = Callable[[DataFrame], dict[str, Any]]
+
+
+def _no_notes(written: DataFrame) -> dict[str, Any]:
+    return {}
+
 
 class KeyedTable:
     """The rows at a path, by a ``key`` that is never null. One that was never written is empty."""
@@ -76,8 +83,8 @@ class KeyedTable:
         revisions_since = version.notes.get("revision", 0) - revision
         return self.files.scan(version.folders[len(version.folders) - revisions_since :])
 
-    def replace(self, rows: DataFrame, describe: Callable[[DataFrame], dict] = lambda rows: {}, **notes: Any) -> None:
-        """Make ``rows`` the whole table. ``describe`` derives more notes from them as they were written."""
+    def replace(self, rows: DataFrame, describe: Describe = _no_notes, **notes: Any) -> None:
+        """Make ``rows`` the whole table."""
         version = self.files.version()
         revision = version.notes.get("revision", 0) + 1
         buckets = version.notes.get("buckets") or shuffle_partitions(rows)
@@ -85,15 +92,21 @@ class KeyedTable:
         notes |= describe(self.files.scan([name]))
         self.files.publish(version, [name], revision=revision, merged_through=revision, buckets=buckets, **notes)
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
-        """Save ``rows``, one per key, in place of any stored ones."""
+    def upsert(self, rows: DataFrame, describe: Describe = _no_notes, **notes: Any) -> None:
+        """Save ``rows``, one per key, in place of any stored ones. Without rows, only the notes can change."""
         version = self.files.version()
         if not version.folders:
-            self.replace(rows, **notes)
+            self.replace(rows, describe, **notes)
             return
         revision = version.notes["revision"] + 1
-        written = self.files.write(rows.withColumn("revision", F.lit(revision)))
-        self.files.publish(version, version.folders + written, revision=revision, **notes)
+        (name,) = self.files.write(rows.withColumn("revision", F.lit(revision)))
+        written = self.files.scan([name])
+        if not written.isEmpty():
+            self.files.publish(version, [*version.folders, name], revision=revision, **notes, **describe(written))
+            return
+        (self.files.root / name).remove()
+        if not notes.items() <= version.notes.items():
+            self.files.publish(version, version.folders, **notes)
 
     def compact(self, buckets: int | None = None) -> None:
         """Fold the revisions into the base, if asked into another number of buckets. Aim for a gigabyte in each."""

@@ -6,6 +6,7 @@ the store can ask for exactly what it has not seen yet, and needs no lookup of i
 
 import datetime as dt
 from collections import Counter
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,14 +84,10 @@ class RawStore:
         changed = saved.where(_differs())
         return Changes(changed.where(F.isnotnull("displaced")).select("order_key", "displaced.*"), changed)
 
-    def replace(self, orders: DataFrame, **notes: Any) -> None:
+    def replace(self, orders: DataFrame) -> None:
         """Make ``orders``, one row per key, the whole store."""
-
-        def counted(written: DataFrame) -> dict:
-            return {"orders_by_date": _count_by_date(written.select("stated_on", F.lit(1).alias("orders")))}
-
         dated = orders.withColumn("stated_on", vendor.stated_date()).drop("displaced")
-        self.table.replace(dated, counted, **{"fetched_through": None} | notes)
+        self.table.replace(dated, partial(_recount, {}), fetched_through=None)
 
     def upsert(
         self, orders: DataFrame, fetched_through: dt.date | None = None, source: str = FEED, **progress: Any
@@ -118,28 +115,25 @@ class RawStore:
         if through is not None:
             notes["fetched_through"] = through.isoformat()
         orders = orders.withColumns({"source": F.lit(source), "stated_on": vendor.stated_date()})
-        version = self.table.files.version()
-        if not version.folders:
-            self.replace(orders, **notes)
-            return
+        orders, counts = orders.to(STORED_ORDER).drop("displaced"), self.table.note("orders_by_date", {})
         with scratch_scope(self.spark):
-            offered = materialize(orders.to(STORED_ORDER).drop("displaced"))
-            position = F.struct("source", "batch_seq", *ARRIVAL).alias("stored")
-            stored = self.lookup(offered).select("order_key", position, F.struct(*ORDER_FIELDS).alias("displaced"))
-            winners = materialize(offered.join(stored, "order_key", "left").where(wins).drop("stored"))
-            left = winners.where(F.isnotnull("displaced")).select("displaced.*").select(vendor.stated_date(), F.lit(-1))
-            moves = _count_by_date(winners.select("stated_on", F.lit(1).alias("orders")).union(left))
-            if moves:
-                counts = Counter(version.notes["orders_by_date"]) + Counter(moves)
-                self.table.upsert(winners, orders_by_date=counts, **notes)
-            elif not notes.items() <= version.notes.items():
-                self.table.files.publish(version, version.folders, **notes)
+            if counts:
+                offered = materialize(orders)
+                position = F.struct("source", "batch_seq", *ARRIVAL).alias("stored")
+                stored = self.lookup(offered).select("order_key", position, F.struct(*ORDER_FIELDS).alias("displaced"))
+                orders = offered.join(stored, "order_key", "left").where(wins)
+            self.table.upsert(orders, partial(_recount, counts), **notes)
 
 
 def _differs() -> Column:
     return ~F.struct(*ORDER_FIELDS).eqNullSafe(F.col("displaced"))
 
 
-def _count_by_date(rows: DataFrame) -> dict[str, int]:
-    """The sums of ``orders`` by ISO date, of which the calendar allows only so many; '' stands for no date."""
-    return {date.isoformat() if date else "": orders for date, orders in rows.groupBy("stated_on").sum().collect()}
+def _recount(counts: dict[str, int], saved: DataFrame) -> dict[str, Any]:
+    """The orders on each ISO date once ``saved`` is in, '' standing for none. The calendar bounds their number."""
+    moves = saved.select("stated_on", F.lit(1).alias("orders"))
+    if counts:
+        displaced = saved.where(F.isnotnull("displaced")).select("displaced.*")
+        moves = moves.union(displaced.select(vendor.stated_date(), F.lit(-1)))
+    changes = {date.isoformat() if date else "": orders for date, orders in moves.groupBy("stated_on").sum().collect()}
+    return {"orders_by_date": Counter(counts) + Counter(changes)}

@@ -1,3 +1,3 @@
 """Sales and stock analytics for fleets of vending machines, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

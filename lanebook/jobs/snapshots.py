@@ -4,7 +4,6 @@ import datetime as dt
 import logging
 import posixpath
 from collections.abc import Callable
-from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,14 +16,16 @@ from lanebook.operators.book import daily_book
 from lanebook.operators.sales import nest_days, sales_overview
 from lanebook.operators.series import nest_hourly, nest_series
 from lanebook.operators.stock import nest_stock
-from lanebook.schemas import MONEY, STOCK_SNAPSHOT, TEXT
+from lanebook.schemas import INSTANT, LONG, MONEY, STOCK_SNAPSHOT, TEXT, schema_of
 from lanebook.scratch import materialize, scratch_scope
 from lanebook.session import run_together
 from lanebook.sources.inputs import no_rows
+from lanebook.sources.storage import StoragePath
 from lanebook.sources.tables import Publication
 
 log = logging.getLogger(__name__)
 
+_MANIFEST = schema_of(dataset=TEXT, documents=LONG, entries=LONG, rev=MONEY, stamp=INSTANT, error=TEXT)
 _JSON_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Gives the stock view. It is passed the book summed by day, from which it may take the recent sales.
@@ -59,45 +60,39 @@ def export_snapshot(
 
 
 def _write_snapshot(book: DataFrame, load_stock: LoadStock, stamp: dt.datetime, folder: str) -> DataFrame:
-    write = partial(_write_json, folder=folder)
+    spark = book.sparkSession
+
+    def freeze(dataset: str, documents: DataFrame, array: str, rev: Column, error: str | None = None) -> Column:
+        """Write a dataset, and return its line of the manifest."""
+        measures = [F.count("*").alias("documents"), total(F.size(array)).alias("entries"), rev.alias("rev")]
+        line = _write_json(documents, folder, dataset).agg(*measures).first().asDict()
+        line |= {"dataset": dataset, "stamp": stamp, "error": error}
+        return F.struct(*[F.lit(line[field.name]).cast(field.dataType).alias(field.name) for field in _MANIFEST])
+
+    def freeze_stock() -> Column:
+        try:
+            return freeze("stock", nest_stock(load_stock(daily)), "products", F.lit(None))
+        except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
+            log.warning("the snapshot goes out without stock", exc_info=True)
+            # The empty dataset gets a fresh folder. If it was the writing that failed, it fails again.
+            (StoragePath(spark, folder) / "stock").remove()
+            note = f"{type(error).__name__}: {error}".splitlines()[0]
+            return freeze("stock", nest_stock(no_rows(spark, STOCK_SNAPSHOT)), "products", F.lit(None), note)
+
     daily, hourly = run_together(
-        book.sparkSession, lambda: materialize(daily_book(book)), lambda: write(nest_hourly(book), name="hourly")
+        spark,
+        lambda: materialize(daily_book(book)),
+        lambda: freeze("hourly", nest_hourly(book), "orders", _money_in("revenue")),
     )
-    series, days, (stock, stock_error), _ = run_together(
-        book.sparkSession,
-        lambda: write(nest_series(daily, business_today(stamp)), name="series"),
-        lambda: write(nest_days(daily), name="days"),
-        lambda: _write_stock(daily, load_stock, folder),
-        lambda: write(sales_overview(daily).withColumn("stamp", F.lit(stamp)), name="summary"),
+    series, days, stock, _ = run_together(
+        spark,
+        lambda: freeze("series", nest_series(daily, business_today(stamp)), "dates", _money_in("rev")),
+        lambda: freeze("days", nest_days(daily), "products", _money_in("products.rev")),
+        freeze_stock,
+        lambda: _write_json(sales_overview(daily).withColumn("stamp", F.lit(stamp)), folder, "summary"),
     )
-
-    def measure(dataset: str, documents: DataFrame, array: str, rev: Column, error: str | None = None) -> DataFrame:
-        return documents.agg(
-            F.lit(dataset).alias("dataset"),
-            F.count("*").alias("documents"),
-            total(F.size(array)).alias("entries"),
-            rev.alias("rev"),
-            F.lit(stamp).alias("stamp"),
-            F.lit(error).cast(TEXT).alias("error"),
-        )
-
-    measured = [
-        measure("series", series, "dates", _money_in("rev")),
-        measure("hourly", hourly, "orders", _money_in("revenue")),
-        measure("days", days, "products", _money_in("products.rev")),
-        measure("stock", stock, "products", F.lit(None).cast(MONEY), stock_error),
-    ]
-    return write(reduce(DataFrame.union, measured), name="manifest")
-
-
-def _write_stock(daily: DataFrame, load_stock: LoadStock, folder: str) -> tuple[DataFrame, str | None]:
-    """The stock is read in full first, so that a failure to write the snapshot is not taken for missing stock."""
-    try:
-        view, note = materialize(load_stock(daily)), None
-    except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
-        log.warning("the snapshot goes out without stock", exc_info=True)
-        view, note = no_rows(daily.sparkSession, STOCK_SNAPSHOT), f"{type(error).__name__}: {error}".splitlines()[0]
-    return _write_json(nest_stock(view), folder, "stock"), note
+    lines = spark.range(1, numPartitions=1).select(F.inline(F.array(series, hourly, days, stock)))
+    return _write_json(lines, folder, "manifest")
 
 
 def _write_json(documents: DataFrame, folder: str, name: str) -> DataFrame:

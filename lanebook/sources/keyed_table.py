@@ -59,8 +59,8 @@ class KeyedTable:
 
     def base(self, version: Version) -> DataFrame:
         """The rows as they stood when the table was last written whole."""
-        if not version.folders:
-            return self.files.scan([])
+        if not version.notes.get("buckets"):
+            return self.files.scan(version.folders[:1])
         if self._opened is None or self._opened[0] != version.folders[0]:
             folder = self.files.root / version.folders[0]
             rows = read_bucketed(folder, self.files.schema, self.key, version.notes["buckets"])
@@ -78,10 +78,10 @@ class KeyedTable:
     def saved_since(self, revision: int | None) -> DataFrame | None:
         """Every row saved after ``revision``, or ``None`` if the table no longer knows them apart."""
         version = self.files.version()
-        if revision is None or revision < version.notes.get("merged_through", 0):
+        latest = version.notes.get("revision", 0)
+        if revision is None or revision < version.notes.get("merged_through", latest):
             return None
-        revisions_since = version.notes.get("revision", 0) - revision
-        return self.files.scan(version.folders[len(version.folders) - revisions_since :])
+        return self.files.scan(version.folders[len(version.folders) - (latest - revision) :])
 
     def replace(self, rows: DataFrame, describe: Describe = _no_notes, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -112,7 +112,7 @@ class KeyedTable:
         """Fold the revisions into the base, if asked into another number of buckets. Aim for a gigabyte in each."""
         version = self.files.version()
         if version.folders:
-            buckets = buckets or version.notes["buckets"]
+            buckets = buckets or version.notes.get("buckets") or shuffle_partitions(self.read())
             name = self._write_base(self.read(), buckets)
             self.files.publish(version, [name], merged_through=version.notes["revision"], buckets=buckets)
 

@@ -48,11 +48,11 @@ class RawStore:
 
     def size(self) -> int:
         """The number of orders, from the counts per date that are saved with each revision."""
-        return sum(self.table.note("orders_by_date", {}).values())
+        return sum(self._orders_by_date().values())
 
     def high_water_mark(self) -> dt.date | None:
         """The latest date that an order states, from the same counts."""
-        return max(map(dt.date.fromisoformat, filter(None, self.table.note("orders_by_date", {}))), default=None)
+        return max(map(dt.date.fromisoformat, filter(None, self._orders_by_date())), default=None)
 
     def read(self) -> DataFrame:
         """One row per order key."""
@@ -111,11 +111,19 @@ class RawStore:
         is_newer = F.isnull("stored.arrival_id") | in_order.otherwise(is_after("batch_seq", "source"))
         self._merge(latest_orders(arrivals), is_newer, fetched_through, source, progress)
 
+    def _orders_by_date(self) -> dict[str, int]:
+        """The saved counts. A store from release 0.1 has none, and is rewritten once to get them."""
+        notes = self.table.files.version().notes
+        if notes and "orders_by_date" not in notes:
+            self.replace(self.read())
+            return self._orders_by_date()
+        return notes.get("orders_by_date", {})
+
     def _merge(self, orders: DataFrame, wins: Column, through: dt.date | None, source: str, notes: dict) -> None:
         if through is not None:
             notes["fetched_through"] = through.isoformat()
         orders = orders.withColumns({"source": F.lit(source), "stated_on": vendor.stated_date()})
-        orders, counts = orders.to(STORED_ORDER).drop("displaced"), self.table.note("orders_by_date", {})
+        orders, counts = orders.to(STORED_ORDER).drop("displaced"), self._orders_by_date()
         with scratch_scope(self.spark):
             if counts:
                 offered = materialize(orders)

@@ -138,6 +138,14 @@ def test_the_store_knows_its_changes_until_it_is_compacted(spark, warehouse, buc
     assert store.changes_since(3).after.isEmpty()
 
 
+def test_a_store_without_buckets_or_counts_is_upgraded_by_its_next_change(spark, warehouse):
+    store = warehouse.raw_store
+    store.table.files.replace(table(spark, "raw_store", [stored("a", "1"), stored("b", "1")]), revision=1)
+    store.upsert(table(spark, "raw_store", [stored("a", "2")]))
+    assert (store.size(), values(store.read(), "order_key", "zfsj")) == (2, [("a", "2"), ("b", "1")])
+    assert store.changes_since(1) is None
+
+
 def test_one_job_at_a_time_holds_the_warehouse(warehouse):
     with warehouse.exclusive(), pytest.raises(WarehouseBusy), warehouse.exclusive():
         pass

@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the columns that they were given. ``sf_dir`` is a data folder with the tables ``documents`` and ``benchmark``.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from lanebook.llm import bpe, decontamination, language, pii, simhash
 from lanebook.llm.corpus import load_table, spare_name
 from lanebook.llm.queries import surrogate_secret, token_digests
 from lanebook.scratch import distill
+from lanebook.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = distill(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline over a data folder and save its tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    parser.add_argument("--master", help="a Spark master, such as local[8]; leave it out under spark-submit")
+    args = parser.parse_args(argv)
+    run(get_session(args.master), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

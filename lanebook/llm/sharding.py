@@ -1,7 +1,7 @@
 """Dealing documents into shards of near-equal bytes through fixed virtual slots, with built-in functions only.
 
 A record's slot is a hash of its key, and a small versioned map names the shard of each slot. Rebalancing edits
-the map, so only the records of the slots that it reassigns have to move. Only the slots' totals reach the driver.
+the map, so only the records of the slots that it reassigns have to move. Only the slots' totals are collected.
 
 Records with equal keys share a shard, unless they are too many for any balance: then their slot is marked as
 split, and its records are hashed again together with their ids.

@@ -45,6 +45,8 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     Words are split at ASCII white space, with A-Z lower-cased. A bit is set if more than half of the XXH64 hashes
     of all shingles have it. A text shorter than a shingle is one; a null or blank text has fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         values = [_simhash(text or b"", shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -94,6 +96,8 @@ def fingerprint_links(
 
     They connect exactly what all pairs within ``max_distance`` bits would, but each cell gives only a forest.
     """
+    if max_distance < 0:
+        raise ValueError("the distance cannot be negative")
     share_package()
     reach = (max_distance + 1) // 2
     cells = reduce(DataFrame.unionByName, _bounded_cells(fingerprints, reach, cell_variants))

@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, folder):
         (8, None, None),
     ]
     corpus(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    result = {row["doc_id"]: row["ids"] for row in records(corpus_pipeline.run(spark, str(folder)))}
+    corpus_pipeline.main([str(folder), str(folder / "tokens")])
+    result = {row["doc_id"]: row["ids"] for row in records(spark.read.parquet(str(folder / "tokens")))}
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     unchanged = {doc_id: library.encode(text).ids for doc_id, text, _ in rows if text}
     assert sorted(result) == [1, 5, 6, 7]

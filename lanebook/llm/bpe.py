@@ -27,6 +27,9 @@ from lanebook.llm.tokenizing import BlockEncoder, load_tokenizer, share_tokenize
 # Moves a piece's last symbol out of the byte alphabet, where the vocabulary tells word ends apart.
 _WORD_END_SHIFT = 0x1000
 
+# Fewer than usual, because the merge table and the decoded texts take a worker's memory too.
+_REMEMBERED_WORDS = 340_000
+
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip")
 
@@ -78,7 +81,7 @@ class MergeTable:
             self.parts.append((numbers[left], numbers[right]))
             spellings.append(spellings[numbers[left]] + spellings[numbers[right]])
         self.merged = {pair: number for number, pair in enumerate(self.parts) if pair}
-        self.compatible = lru_cache(1 << 17)(self._stay_apart)
+        self.compatible = lru_cache(1 << 16)(self._stay_apart)
 
         # A token that an earlier merge across its middle pre-empts can never be the result of encoding.
         self.suffixes = ahocorasick.Automaton()
@@ -125,7 +128,8 @@ class Codec:
     def __init__(self, definition: str):
         description = json.loads(definition)
         _check_supported(description)
-        model, tokenizer = description["model"], load_tokenizer(definition)
+        model = description["model"]
+        tokenizer = load_tokenizer(json.dumps(description | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.decoder = tokenizer.decoder
 
@@ -142,8 +146,10 @@ class Codec:
         spelled = {token_id: token for token, token_id in (model["vocab"] | self.special).items()}
         self.tokens = pa.array([spelled.get(token_id) for token_id in range(max(spelled) + 1)])
 
-        self.piece_ids = lru_cache(1 << 15)(self._piece_ids)
-        self.encode = BlockEncoder(tokenizer, lambda texts: list(map(self._text_ids, texts)), self._piece_ids)
+        self.piece_ids = lru_cache(1 << 14)(self._piece_ids)
+        self.encode = BlockEncoder(
+            tokenizer, lambda texts: list(map(self._text_ids, texts)), self._piece_ids, _REMEMBERED_WORDS
+        )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Without a decoder in the file, that is the tokens joined by spaces."""

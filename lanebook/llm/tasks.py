@@ -38,6 +38,8 @@ def by_blocks(function: Callable[[pa.Array], pa.Array], column: Column | str, re
         for batch in batches:
             for start, end in block_bounds(batch):
                 yield function(batch[start:end])
+                # Workers outlive their tasks, and Arrow would keep its largest working set for good.
+                pa.default_memory_pool().release_unused()
 
     return over_blocks(column)
 

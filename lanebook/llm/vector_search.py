@@ -6,12 +6,14 @@ A search scans those bounds, then reads exact vectors from the most promising on
 beat its k-th result.
 
 Queries are cut into blocks, and every block meets every page in some task. Neither side is broadcast or collected.
+A task carries each query's best results from page to page, so the more it has seen, the fewer vectors it reads.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ BLOCK_COMPONENTS = 1 << 18
 
 _CELLS = 16
 _BOUNDS_AT_ONCE = 1 << 21
+_NO_SCORE = -(2**63 - 1)
 _PACKED = "ids binary, dimensions long, vectors binary"
 
 
@@ -77,9 +80,15 @@ def top_k(pages: DataFrame, queries: DataFrame, k: int, block_components: int =
             yield pa.RecordBatch.from_pylist([_pack(ids, exact)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page, block in zip(batch["page"], batch["queries"]):
-                yield from _search_page(Page.from_row(page.as_py()), *_unpack(block.as_py()), k)
+        rows = (row for batch in batches for place in range(len(batch)) for row in batch.slice(place, 1).to_pylist())
+        for _, rows_of_block in groupby(rows, itemgetter("block")):
+            rankings: dict[tuple, Ranking] = {}
+            for row in rows_of_block:
+                part = tuple(row["queries"].values())
+                if part not in rankings:
+                    rankings[part] = Ranking(*_unpack(row["queries"]), k)
+                rankings[part].scan(Page.from_row(row["page"]))
+            yield from (ranking.results() for ranking in rankings.values())
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -92,10 +101,10 @@ def top_k(pages: DataFrame, queries: DataFrame, k: int, block_components: int =
         side.repartition(shuffle_partitions(pages), "block", "stripe")
         for side in (stripes.withColumn("block", every(block_count)), blocks)
     ]
-    meetings = tiles[0].join(tiles[1].hint("merge"), ["block", "stripe"]).select("page", "queries")
-    best_of_pages = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
+    meetings = tiles[0].join(tiles[1].hint("merge"), ["block", "stripe"]).select("block", "page", "queries")
+    best_of_tiles = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best_of_pages.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best_of_tiles.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)
@@ -144,26 +153,49 @@ class Page:
         return rows, scores
 
 
-def _search_page(page: Page, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    dimensions = page.exact.shape[1]
-    queries = np.pad(queries[:, :dimensions], ((0, 0), (0, max(0, dimensions - queries.shape[1]))))
-    largest = (np.abs(queries.astype(float)) @ np.abs(page.edges.astype(float)).max(axis=0)).max()
-    if largest >= 2**62:
-        raise OverflowError("inner products of these vectors may not fit a long; use a smaller scale")
-    # Doubles multiply much faster than longs and are exact below 2 ** 53.
-    corners = page.corners().T.astype(np.float64 if largest < 2**52 else np.int64)
-
-    for chunk in map(list, batched(range(len(queries)), max(1, _BOUNDS_AT_ONCE // len(page.ids)))):
-        above, below = np.maximum(queries[chunk], 0), np.minimum(queries[chunk], 0)
-        lowers = np.hstack([above, below]).astype(corners.dtype) @ corners
-        uppers = np.hstack([below, above]).astype(corners.dtype) @ corners
-        found = []
-        for query_id, query, lower, upper in zip(query_ids[chunk], queries[chunk], lowers, uppers):
-            others = page.ids != query_id
-            assured = np.partition(lower[others], -k)[-k] if np.count_nonzero(others) >= k else lower.min()
-            rows, scores = page.read_best(query, np.flatnonzero(others & (upper >= assured)), upper, k)
-            found.append((np.full(len(rows), query_id), page.ids[rows], scores))
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+class Ranking:
+    """The ``k`` best vectors that some queries have found so far, best first."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.ids = np.zeros((len(queries), k), np.int64)
+        self.scores = np.full((len(queries), k), _NO_SCORE)
+
+    def scan(self, page: Page) -> None:
+        """Bound the scores of a page's vectors by their cells, and read those that could still be among the best."""
+        dimensions = page.exact.shape[1]
+        queries = np.pad(self.queries[:, :dimensions], ((0, 0), (0, max(0, dimensions - self.queries.shape[1]))))
+        largest = (np.abs(queries.astype(float)) @ np.abs(page.edges.astype(float)).max(axis=0)).max()
+        if largest >= 2**62:
+            raise OverflowError("inner products of these vectors may not fit a long; use a smaller scale")
+        # Doubles multiply much faster than longs and are exact below 2 ** 53.
+        corners = page.corners().T.astype(np.float64 if largest < 2**52 else np.int64)
+        above, below = np.maximum(queries, 0).astype(corners.dtype), np.minimum(queries, 0).astype(corners.dtype)
+
+        chunk_count = min(len(queries), math.ceil(len(queries) * len(page.ids) / _BOUNDS_AT_ONCE))
+        for chunk in np.array_split(np.arange(len(queries)), chunk_count):
+            others = page.ids != self.query_ids[chunk, None]
+            uppers = np.hstack([below[chunk], above[chunk]]) @ corners
+            hopeful = others & (uppers >= self.scores[chunk, -1:].astype(corners.dtype))
+            if len(page.ids) > self.k and (self.scores[chunk, -1] == _NO_SCORE).any():
+                # Until a query has k results, the k-th highest lower bound stands in for the last of them.
+                lowers = np.where(others, np.hstack([above[chunk], below[chunk]]) @ corners, _NO_SCORE)
+                hopeful &= uppers >= np.partition(lowers, -self.k)[:, -self.k, None]
+            for place in np.flatnonzero(hopeful.any(axis=1)):
+                query = chunk[place]
+                rows, scores = page.read_best(queries[query], np.flatnonzero(hopeful[place]), uppers[place], self.k)
+                self._offer(query, page.ids[rows], scores)
+
+    def results(self) -> pa.RecordBatch:
+        """``query_id``, ``vec_id`` and ``score`` of all that was found."""
+        found = np.nonzero(self.scores != _NO_SCORE)
+        columns = [self.query_ids[found[0]], self.ids[found], self.scores[found]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    def _offer(self, query: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids, scores = np.concatenate([self.ids[query], ids]), np.concatenate([self.scores[query], scores])
+        best = np.lexsort((ids, -scores))[: self.k]
+        self.ids[query], self.scores[query] = ids[best], scores[best]
 
 
 def _typed(vectors: DataFrame) -> DataFrame:

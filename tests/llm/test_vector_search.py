@@ -6,7 +6,7 @@ import pytest
 
 from lanebook.llm.queries import nearest_embeddings
 from lanebook.llm.queries_sql import NEAREST_EMBEDDINGS
-from lanebook.llm.vector_search import Page, approximation_pages, integer_vectors, top_k
+from lanebook.llm.vector_search import Page, Ranking, approximation_pages, integer_vectors, top_k
 from tests.support import assert_same_table, plan_of, run_sql, values
 
 
@@ -70,6 +70,23 @@ def test_the_bounds_spare_most_exact_vectors():
     assert Counting.read < 2000
 
 
+def test_results_of_earlier_pages_spare_candidates_on_later_ones(monkeypatch):
+    candidates_by_page, read_best = [], Page.read_best
+
+    def counting(page, query, candidates, upper, k):
+        candidates_by_page[-1] += len(candidates)
+        return read_best(page, query, candidates, upper, k)
+
+    monkeypatch.setattr(Page, "read_best", counting)
+    matrix = np.floor(np.random.default_rng(2).normal(0, 32, (20_000, 32))).astype(np.int64)
+    ranking = Ranking(np.array([-1, -2]), matrix[:2], 5)
+    for ids in np.split(np.arange(20_000), 20)[::-1]:
+        candidates_by_page.append(0)
+        ranking.scan(Page.build(ids, matrix[ids]))
+    assert ranking.ids.tolist() == np.argsort(-matrix[:2] @ matrix.T, kind="stable")[:, :5].tolist()
+    assert candidates_by_page[-1] < candidates_by_page[0] / 5
+
+
 def test_the_query_matches_its_sql_without_a_cross_join(spark, small_corpus):
     result = nearest_embeddings(spark, small_corpus)
     assert "Cartesian" not in plan_of(result) and "Broadcast" not in plan_of(result)

@@ -32,6 +32,10 @@ def _bare(written: str) -> str:
     return "".join(filter(str.isalnum, written)).lower()
 
 
+def _address(written: str) -> str:
+    return " ".join(regex.findall(r"\w+", written.lower()))
+
+
 def _card(written: str) -> str | None:
     """Sixteen digits count even with a wrong check digit, since a mistyped number still identifies its holder."""
     digits = _bare(written)
@@ -58,11 +62,34 @@ _GROUPED_CARD = r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
 _NUMBER_START = r"(?<![\w+])(?<!\d[.-])"
 _NUMBER_END = r"(?!\w|[.-]\d)"
 _SECRET_NAME = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)["']? ?[=:] ?"""
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
+
+# The words that mark a street address in English, French, German, Spanish and Russian, and their particles.
+_ENGLISH_STREET = "Street|Avenue|Road|Boulevard|Lane|Drive|St|Ave|Rd|Blvd"
+_FRENCH_STREET = "rue|avenue|boulevard|allée|impasse"
+_GERMAN_STREET = "straße|strasse|gasse|allee"
+_LEADING_STREET = "calle|avenida|paseo|улица|ул|проспект"
+_PARTICLE = "de|del|des|du|la|las|le|los|d|l|д"
+
+# The parts of a lower-cased address that identify nobody, and so stay in its surrogate.
+ADDRESS_WORDS = regex.compile(
+    rf"((?:\b(?:{_ENGLISH_STREET.lower()}|{_FRENCH_STREET}|{_LEADING_STREET}|{_PARTICLE})|{_GERMAN_STREET})\b)"
+)
+
+_HOUSE = r"[1-9][0-9]{0,4}[A-Za-z]?\b"
+_STREET_NAME = rf"(?:(?:{_PARTICLE})[ '’]){{0,2}}{_NAME}(?: {_NAME}){{0,2}}"
+_NOT_A_YEAR = r"(?!(?<=\b(?i:in|since|until|by|of|the) )[12]\d{3} )"
+_ADDRESSES = [
+    rf"{_NOT_A_YEAR}{_HOUSE} (?:{_NAME} ){{1,3}}(?:{_ENGLISH_STREET})\b",
+    rf"{_HOUSE},? (?i:{_FRENCH_STREET}) {_STREET_NAME}",
+    rf"\p{{Lu}}\p{{Ll}}+(?:{_GERMAN_STREET}| Straße| Strasse) {_HOUSE}",
+    rf"(?i:{_LEADING_STREET})\.? {_STREET_NAME},? (?:д\. )?{_HOUSE}",
+]
 
 # Kind, pattern, and the function that gives a match its value or rejects it. Only the group ``value`` is replaced,
 # so that country codes and the prefixes of keys stay. Earlier patterns win where matches overlap.
 _DETECTORS: list[tuple[str, regex.Pattern, Callable[[str], str | None]]] = [
-    (kind, regex.compile(pattern, 0 if kind == "email" else regex.ASCII), value_of)
+    (kind, regex.compile(pattern, 0 if kind in ("email", "address") else regex.ASCII), value_of)
     for kind, pattern, value_of in [
         ("email", r"(?<![\w.%+-])[.%+-]*+(?P<value>[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,})", str.lower),
         ("secret", _SECRET_NAME + r"""(?:["']|(?=[\w+/=-]*?\d))(?P<value>[^\W_][\w+/=.-]{6,}[\w=])""", str),
@@ -76,10 +103,10 @@ _DETECTORS: list[tuple[str, regex.Pattern, Callable[[str], str | None]]] = [
         ("phone", rf"(?P<value>\(\d{{2,4}}\)[ .-]?\d{{3,4}}[ .-]?\d{{4}}){_NUMBER_END}", _phone),
         ("phone", rf"{_NUMBER_START}(?:\+?1[ .-])?(?P<value>\d{{3}}[.-]\d{{3}}[.-]\d{{4}}){_NUMBER_END}", _phone),
         ("phone", r"(?<!\w)\+(?:\d{1,3}[ .-]|[17]|\d\d)(?P<value>\d{7,12}|\d{1,4}(?:[ .-]\d{2,8}){1,4})(?!\w)", _phone),
+        ("address", rf"\b(?P<value>{'|'.join(_ADDRESSES)})", _address),
     ]
 ]
 
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?\b"
 _CAPITALISED = regex.compile(rf"\b{_NAME}")
 _FOLLOWING_NAMES = regex.compile(rf"(?P<dot>\.)?(?: (?P<name>{_NAME})){{1,3}}")
 

@@ -1,6 +1,6 @@
 """Replacing personal data with surrogates, so that texts stay natural but identify nobody.
 
-E-mail addresses, phone, card, bank and social security numbers, IP addresses, secrets and people's names get
+E-mail, street and IP addresses, phone, card, bank and social security numbers, secrets and people's names get
 stand-ins of the same kind and format, drawn from a keyed hash of their value. So an entity has the same surrogate in
 every spelling and every document. The draws are checked over the whole corpus and repeated where they collide, so
 different entities stay different and no surrogate is somebody's real value.

@@ -2,6 +2,7 @@
 
 import hashlib
 import hmac
+import re
 import string
 import struct
 import unicodedata
@@ -9,7 +10,7 @@ from collections.abc import Callable, Sequence
 from functools import cache
 from itertools import count
 
-from lanebook.llm.entities import iban_remainder, luhn_remainder
+from lanebook.llm.entities import ADDRESS_WORDS, iban_remainder, luhn_remainder
 from lanebook.llm.person_names import FEMALE, GENDER_OF_NAME, MALE, SURNAME, UNKNOWN, script_of
 
 # A short format has few values, and a corpus may use them up. After each so many attempts, it is widened.
@@ -30,6 +31,10 @@ def draw_surrogate(secret: bytes, kind: str, value: str, attempt: int = 0) -> st
         case "email":
             address, top_level = value.rsplit(".", 1)
             return f"{_scramble(pick, 'x' * widening + address)}.{top_level}"
+        case "address":
+            parts = enumerate(ADDRESS_WORDS.split(re.sub(r"\b(?=\d)", "1" * widening, value)))
+            drawn = "".join(part if place % 2 else _scramble(pick, part) for place, part in parts)
+            return re.sub(r"\b0", pick("123456789"), drawn)
         case "ipv4":
             choices = (range(1, 255) if widening else _OCTETS_BY_LENGTH[len(octet)] for octet in value.split("."))
             return ".".join(str(pick(octets)) for octets in choices)

@@ -31,6 +31,11 @@ EXAMPLES = [
     ("IBAN {}.", "DE89 3704 0044 0532 0130 00", "iban"),
     ('TOKEN = "{}"!!', "9233A8ECF7C5B09FE5949719B6B82BC439E9329B", "secret"),
     ("id AKIA{}", "EXAMPLEEXAMPLE00", "secret"),
+    ("at {}, Dovem", "418B Old Quarry Road", "address"),
+    ("au {} à Lunel", "12, rue de la Brume", "address"),
+    ("in der {} und", "Nebelstraße 5a", "address"),
+    ("en {}.", "Calle del Cierzo, 45", "address"),
+    ("адрес: {}", "ул. Туманная, д. 7", "address"),
 ]
 
 
@@ -59,9 +64,16 @@ def test_check_digits_are_valid():
     assert iban_remainder(draw_surrogate(SECRET, "iban", "de89370400440532013000")) == 1
 
 
+def test_an_address_has_one_surrogate_in_all_spellings(spark):
+    first, again, other = replaced(spark, ["12, rue de la Brume", "12 Rue de la Brume", "14, rue de la Brume"])
+    assert re.fullmatch(r"[1-9]\d, rue de la [A-Z][a-z]{4}", first) and "Brume" not in first
+    assert again == first.replace(", rue", " Rue") and other != first
+
+
 def test_other_numbers_and_capitals_are_no_mentions():
     text = """Version 2.0.1 of 2026-05-04 at 12:30:45, 1.2.3.4.5, 300.1.1.1, pi 3.1415926535897932, 1700000000000 ms.
-        The Apache License. We saw Mary. Then a token = something. The secret: patience"""
+        The Apache License. We saw Mary. Then a token = something. The secret: patience.
+        In 1929 Wall Street fell, 3 roads closed and Arbeitsplatz 4 stayed empty."""
     assert find_mentions(text) == []
 
 

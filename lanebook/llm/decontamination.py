@@ -5,10 +5,10 @@ substitutions that break every long n-gram. Each hit aligns a document with a be
 around it are then compared.
 
 Words are runs of letters and digits, compared without case; each Han or kana character is a word of its own.
-The corpus is never shuffled: the benchmark's seeds are counted, cut into parts of a bounded size and broadcast.
+The corpus is scanned once. A benchmark whose seeds are counted and few is broadcast. Of a larger one only a Bloom
+filter of fixed size is, and the positions that pass it are shuffled to the seeds with the few words around them.
 """
 
-import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.llm.corpus import IDENTITY, text_key, without
-from lanebook.llm.seeds import seeded_positions, word_at
+from lanebook.llm.seeds import likely_hits, seeded_positions, with_words_around, word_at
 from lanebook.operators.keyed import attach
 from lanebook.scratch import materialize
 
 _IDEOGRAPHS = r"\u3040-\u30FF\u4E00-\u9FFF"
 _WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_IDEOGRAPHS}]]+|[{_IDEOGRAPHS}]"
 
-# A seed travels with the words around it, which makes a part of this many about 100 MB.
-SEEDS_PER_PASS = 250_000
+# A seed travels with the words around it, which makes a broadcast of this many about 100 MB.
+BROADCAST_SEEDS = 250_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,10 @@ class OverlapRule:
 
 
 def benchmark_overlaps(
-    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), seeds_per_pass: int = SEEDS_PER_PASS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    broadcast_seeds: int = BROADCAST_SEEDS,
 ) -> DataFrame:
     """One row for each alignment of a document with an item of ``benchmark`` (``item_id``, ``text``) that overlaps.
 
@@ -66,18 +69,15 @@ def benchmark_overlaps(
     and ``last_word`` in the overlap (from 0), and the fewest ``substitutions`` in any of its windows.
 
     Null and empty texts overlap nothing. Items with equal texts count once, under their least id, and so do
-    repeated document rows. A benchmark of more than ``seeds_per_pass`` seeds takes several scans of the corpus.
+    repeated document rows. More than ``broadcast_seeds`` seeds are joined by a shuffle, with the same result.
     """
     seeds = materialize(_benchmark_seeds(benchmark, rule))
-    passes = max(1, math.ceil(seeds.count() / seeds_per_pass))
     positions = seeded_positions(documents, ["doc_id", text_key()], _words(), rule.masks, rule.window)
-    found = []
-    for number in range(passes):
-        part = seeds.where(F.pmod(F.xxhash64("item_key", "item_position"), F.lit(passes)) == number)
-        windows = _verified_windows(positions.join(F.broadcast(part), "seed"), rule)
-        found.append(materialize(_merge_alignments(windows)))
-    overlaps = found[0] if passes == 1 else _merge_alignments(reduce(DataFrame.unionByName, found))
-    return overlaps.drop("item_key", "diagonal")
+    if seeds.count() <= broadcast_seeds:
+        hits = positions.join(F.broadcast(seeds), "seed")
+    else:
+        hits = with_words_around(likely_hits(positions, seeds), rule.offsets).join(seeds.hint("merge"), "seed")
+    return materialize(_merge_alignments(_verified_windows(hits, rule)).drop("item_key", "diagonal"))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

@@ -9,8 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanebook.scratch import materialize
+
 BLOCK_WORDS = 512
 
+# The Bloom filter has at most this many 64-bit words, about 100 MB as a broadcast table. Of the positions without
+# a hit, it lets one in 500 through at 5 million seeds, and one in 20 at 20 million.
+FILTER_WORDS = 1 << 21
+_BITS_PER_SEED = 4
+
 
 def seeded_positions(
     texts: DataFrame, keep: list[Column | str], words: Column, masks: Sequence[str], margin: int
@@ -46,6 +53,25 @@ def seeded_positions(
     return positions.withColumns({"seed": seed, "span": span})
 
 
+def likely_hits(positions: DataFrame, seeds: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+    """All positions whose ``seed`` is among ``seeds``, and a few others, found without shuffling the positions.
+
+    Each seed sets a few bits in one word of a Bloom filter, which is broadcast as a table of its words.
+    """
+    slot = F.pmod(F.shiftrightunsigned("seed", 6 * _BITS_PER_SEED), F.lit(filter_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(_BITS_PER_SEED)))
+    words = materialize(seeds.groupBy(slot.alias("filter_slot")).agg(F.bit_or(bits).alias("filter_bits")))
+    all_set = (slot == F.col("filter_slot")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return positions.join(F.broadcast(words), all_set, "left_semi")
+
+
+def with_words_around(positions: DataFrame, offsets: range) -> DataFrame:
+    """Positions that are cheap to shuffle, because they keep only the words that ``word_at`` needs for ``offsets``."""
+    first = F.greatest(F.col("position") + offsets.start, "block_offset")
+    around = F.slice("block", first - F.col("block_offset") + 1, len(offsets))
+    return positions.withColumns({"block": around, "block_offset": first})
+
+
 def word_at(offset: int) -> Column:
     """The word ``offset`` places from a seeded position; null outside the text."""
     return F.get("block", F.col("position") - F.col("block_offset") + offset)

@@ -2,9 +2,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanebook.llm.decontamination import OverlapRule, benchmark_overlaps, contamination_report, decontaminate
 from lanebook.llm.queries import benchmark_contamination
+from lanebook.llm.seeds import likely_hits
 from tests.llm.support import corpus, odd_rows, prose
 from tests.support import read_rows, values
 
@@ -19,16 +21,18 @@ def substituted(words: list[str], places) -> str:
     return " ".join("other" if place in places else word for place, word in enumerate(words))
 
 
-def test_any_two_substitutions_are_found_and_no_three(spark):
+@pytest.mark.parametrize("broadcast_seeds", [1000, 0])
+def test_any_two_substitutions_are_found_and_no_three(spark, broadcast_seeds):
     cases = [places for count in range(4) for places in combinations(range(13), count)]
     # The passage moves across the border between two blocks of words from case to case.
     passages = [substituted(ITEM[5:18], places) for places in cases]
     texts = [f"{prose(2, 495 + n % 25)} {passage} {prose(3, 9)}" for n, passage in enumerate(passages)]
-    found = benchmark_overlaps(corpus(spark, list(enumerate(texts))), benchmark(spark, [(7, " ".join(ITEM))]))
+    items = benchmark(spark, [(7, " ".join(ITEM))])
+    found = benchmark_overlaps(corpus(spark, list(enumerate(texts))), items, broadcast_seeds=broadcast_seeds)
     assert values(found, "doc_id", "substitutions") == [(n, len(case)) for n, case in enumerate(cases) if len(case) < 3]
 
 
-def test_overlaps_ignore_case_and_signs_and_do_not_depend_on_the_number_of_passes(spark):
+def test_overlaps_ignore_case_and_signs_and_do_not_depend_on_the_way_of_joining(spark):
     short = prose(4, 9).split()
     items = [(7, " ".join(ITEM)), (9, " ".join(ITEM)), (8, " ".join(short)), (3, "too short"), (4, None), (None, "")]
     documents = [
@@ -38,11 +42,18 @@ def test_overlaps_ignore_case_and_signs_and_do_not_depend_on_the_number_of_passe
         (4, substituted(short, [8])),
         (5, "too short"),
     ]
-    for seeds_per_pass in (1000, 20):
-        found = benchmark_overlaps(corpus(spark, documents), benchmark(spark, items), seeds_per_pass=seeds_per_pass)
+    for broadcast_seeds in (1000, 20):
+        found = benchmark_overlaps(corpus(spark, documents), benchmark(spark, items), broadcast_seeds=broadcast_seeds)
         assert values(found, "doc_id", "item_id", "first_word", "last_word") == [(1, 7, 2, 31), (3, 8, 1, 9)]
 
 
+def test_the_bloom_filter_keeps_every_hit_and_few_other_positions(spark):
+    positions = spark.range(200_000).withColumn("seed", F.xxhash64("id"))
+    passed = likely_hits(positions, positions.where("id < 2500"), filter_words=1024)
+    assert passed.where("id < 2500").count() == 2500
+    assert passed.where("id >= 2500").count() < 1000
+
+
 def test_scripts_without_spaces_are_matched_by_character(spark):
     item = "一只敏捷的棕色狐狸跳过了那只懒惰的狗"
     report = contamination_report(corpus(spark, [(1, f"他说{item}然后走了"), (2, item[:9])]), benchmark(spark, [(1, item)]))

@@ -16,6 +16,8 @@ from lanebook.session import is_local
 # Bytes of text, or list elements, that a task works on at once. One longer value is a block of its own.
 BLOCK_SIZE = 2 * 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def share_package() -> None:
     """Let the Python workers of a local session import this package, wherever the session was started.
@@ -29,9 +31,20 @@ def share_package() -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
 
 
+def limit_batches() -> None:
+    """Have the session send Python two blocks at a time, unless its batch size was chosen already.
+
+    By default a batch has up to 64 MB, which the JVM and the worker each hold more than once, outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(2 * BLOCK_SIZE))
+
+
 def by_blocks(function: Callable[[pa.Array], pa.Array], column: Column | str, return_type: str) -> Column:
     """A column computed by ``function``, which maps a block of strings or lists to as many results."""
     share_package()
+    limit_batches()
 
     @F.arrow_udf(return_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

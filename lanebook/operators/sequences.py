@@ -143,7 +143,8 @@ def sum_between_dates(rows: DataFrame, events: DataFrame, keys: list[str], after
     then bounds the events of a key, so none needs cutting.
     """
     daily = events.groupBy(*keys, "time").agg(F.sum("value").alias("value"))
-    probed = attach(daily, rows.select(*keys), keys, "left_semi")
+    # Repeated keys take almost no room in a file, so without the hint Spark would broadcast millions of them.
+    probed = attach(daily, rows.select(*keys).distinct().hint("merge"), keys, "left_semi")
 
     def with_total(ends: DataFrame) -> DataFrame:
         return _probes(_in_one_window(_timeline(ends, probed, keys), keys, _TOTAL))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lanebook.operators import baskets, components, sequences
 from lanebook.operators.similar_names import nearest_names, similar_names
-from tests.support import sale, table, values, wall
+from lanebook.scratch import materialize
+from tests.support import plan_of, sale, table, values, wall
 
 KEYS = ["hot"] * 12 + [None] * 6 + ["a", "b"]
 
@@ -84,6 +85,26 @@ def test_sum_between(spark):
     assert Counter(values(summed)) == Counter((*span, total(*span)) for span in ranges)
 
 
+def test_sums_between_dates_do_not_broadcast_the_keys_of_their_rows(spark):
+    chance = random.Random(5)
+    dates = [dt.date(2026, 5, day) for day in range(1, 31)]
+    events = [(chance.choice([*KEYS, "other"]), chance.choice(dates), chance.choice([5, -2, None])) for _ in range(300)]
+    ranges = {(chance.choice([*KEYS, "without events"]), *chance.choices(dates, k=2)) for _ in range(120)}
+
+    def total(key, after, through):
+        return sum(value or 0 for owner, at, value in events if owner == key and after < at <= through)
+
+    summed = sequences.sum_between_dates(
+        materialize(frame(spark, ranges, "key string, after date, through date")),
+        frame(spark, events, "key string, time date, value long"),
+        ["key"],
+        F.col("after"),
+        F.col("through"),
+    )
+    assert Counter(map(tuple, summed.collect())) == Counter((*span, total(*span)) for span in ranges)
+    assert "Broadcast" not in plan_of(summed)
+
+
 def test_long_chains_and_large_stars_are_grouped_in_few_passes(spark, monkeypatch):
     shuffled = random.Random(4).sample(range(1000, 1300), 300)
     chains = [list(range(300)), shuffled]

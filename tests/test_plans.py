@@ -1,5 +1,7 @@
 """What the physical plans have to look like for the jobs to scale."""
 
+import datetime as dt
+import random
 import re
 from collections import Counter
 
@@ -12,7 +14,7 @@ from lanebook.operators.book import chronological, machine_labels
 from lanebook.operators.keyed import attach
 from lanebook.operators.sales import day_product_sales
 from lanebook.operators.series import last_n_days
-from lanebook.operators.stock import stock_view
+from lanebook.operators.stock import rolling_units_sold, stock_view
 from lanebook.plans import ingest, sales
 from lanebook.sources import parallelism
 from lanebook.sources.inputs import load
@@ -51,6 +53,27 @@ def test_the_zeros_of_the_dense_series_are_never_shuffled(spark, large_fleet):
     assert "Exchange" not in above_the_filling
 
 
+@pytest.mark.parametrize("days", [1, 7, 40])
+def test_the_dates_of_the_rolling_units_are_filled_in_after_all_summing(spark, days):
+    chance = random.Random(days)
+    sold = [
+        sale(f"2026-05-{chance.randint(1, 28):02} 10:00", f"M{chance.randrange(9)}", product, quantity=quantity)
+        for product in ["Tea"] * 30 + [""] * 4
+        for quantity in (2, -2, 0, None)
+    ]
+    expected = Counter()
+    for row in sold:
+        for as_of in (row["order_date"] + dt.timedelta(later) for later in range(days)):
+            if as_of <= dt.date(2026, 5, 30):
+                expected[row["machine_code"], row["product_name"], as_of] += row["quantity"] or 0
+
+    unused = [sale(None), sale("2026-05-02 10:00", product=None), sale("2026-05-30 10:00", shipping_status=None)]
+    rolling = rolling_units_sold(table(spark, "order_book", sold + unused), days)
+    assert values(rolling) == sorted((*key, units) for key, units in expected.items())
+    above_the_filling = plan_of(rolling).split("Generate")[0]
+    assert not re.search("Aggregate|Sort|Window|Exchange", above_the_filling)
+
+
 def test_a_hot_key_is_split_when_an_aggregate_is_attached(spark):
     rows = spark.range(0, 300_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     small_limits = {

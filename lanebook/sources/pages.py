@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lanebook.functions.json_text import STRING_MARK, is_complete_object, mark_strings, marked_type, parse_document
 from lanebook.functions.numbers import to_whole_number
-from lanebook.schemas import LONG, RAW_ORDER, RAW_STOCK_ENTRY
-from lanebook.sources.parallelism import computed_once, spread
+from lanebook.operators.keyed import attach
+from lanebook.schemas import LONG, RAW_ORDER, RAW_STOCK_ENTRY, TEXT, schema_of
+from lanebook.sources.parallelism import MIB, computed_once, spread
 
 # The response code of an expired session.
 SESSION_EXPIRED = "S9999"
@@ -22,7 +23,13 @@ SESSION_EXPIRED = "S9999"
 _ENVELOPE = "{0}code string, {0}data struct<{0}total: string, {0}list: array<string>, {0}data: array<string>>"
 ENVELOPE = _ENVELOPE.format("")
 
-_FOLDER_LEVELS = ["batch_seq", "request_id", "page_no", "page_id"]
+# Every file costs a fixed time to create, commit and list, so responses are landed in bundles of about this size.
+BUNDLE_BYTES = 4 * MIB
+
+_BUNDLE_PATH = r"/bundle=\d+/[^/]+$"
+_PLACE_IN_REFRESH = ["request_id", "page_no", "page_id"]
+_BUNDLE_LINE = schema_of(request_id=LONG, page_no=LONG, page_id=LONG, body=TEXT)
+_WHOLE_OR_FAIL = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 # Picks the entries of a page from the ``data`` of its envelope.
 Entries = Callable[[Column], Column]
@@ -42,28 +49,60 @@ def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A refresh with one fetch window may leave ``request_id`` out. ``page_id`` is the landing number, which keeps
     retries of a page apart; without it, pages count as landed in the order of refresh, window and page number.
+
+    The folder may also hold bundles of responses, ``batch_seq=<n>/bundle=<n>/*.json``. Each line of a bundle is a
+    JSON object with the other three numbers and the response as the string ``body``. A damaged line is an error,
+    because nothing tells which response it was.
     """
-    batch_seq, request_id, page_no, page_id = (
-        F.regexp_extract("_metadata.file_path", rf".*/{level}=(-?\d+)/", 1).try_cast(LONG) for level in _FOLDER_LEVELS
-    )
-    request_id = F.coalesce(request_id, F.lit(0))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{json,txt}")
+    batch_seq, request_id, page_no = _folder_number("batch_seq"), F.zeroifnull("request_id"), F.col("page_no")
     fits = batch_seq.between(0, 2**21 - 1) & request_id.between(0, 2**28 - 1) & page_no.between(0, 2**14 - 1)
     in_order = F.when(fits, (batch_seq * 2**28 + request_id) * 2**14 + page_no)
-    complaint = F.raise_error(F.concat(F.lit("cannot tell the landing order of "), "_metadata.file_path"))
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{json,txt}").select(
-        F.coalesce(page_id, in_order, complaint).alias("page_id"),
+    complaint = F.raise_error(F.concat(F.lit("cannot tell the landing order of "), "file_path"))
+    return _responses(files).select(
+        F.coalesce("page_id", in_order, complaint).alias("page_id"),
         batch_seq.alias("batch_seq"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("file_modification_time").alias("fetched_at"),
         page_no.cast("int").alias("page_no"),
-        F.col("value").alias("body"),
+        "body",
         request_id.alias("request_id"),
     )
 
 
-def unpack_pages(pages: DataFrame, folder: str) -> None:
-    """Add an archived table of responses to a folder as one file each, for ``scan_page_files``."""
-    files = spread(pages, "batch_seq", "request_id").select("body", *_FOLDER_LEVELS)
-    files.write.mode("append").partitionBy(*_FOLDER_LEVELS).text(folder)
+def _folder_number(level: str) -> Column:
+    return F.regexp_extract("file_path", rf".*/{level}=(-?\d+)/", 1).try_cast(LONG)
+
+
+def _responses(files: DataFrame) -> DataFrame:
+    """One row for each response in whole files, with its place as its line or else its path states it."""
+    about_file = ["file_path", "file_modification_time"]
+    is_bundle = F.col("file_path").rlike(_BUNDLE_PATH)
+    texts = F.when(is_bundle, F.array_remove(F.split("value", "\n"), "")).otherwise(F.array("value"))
+    alone = F.struct(*[_folder_number(level).alias(level) for level in _PLACE_IN_REFRESH], F.col("text").alias("body"))
+    response = F.when(is_bundle, F.from_json("text", _BUNDLE_LINE, _WHOLE_OR_FAIL)).otherwise(alone)
+    return (
+        files.select("value", *[f"_metadata.{name}" for name in about_file])
+        .select(*about_file, F.explode(texts).alias("text"))
+        .select(*about_file, computed_once(response).alias("response"))
+        .select(*about_file, "response.*")
+    )
+
+
+def unpack_pages(pages: DataFrame, folder: str, bundle_bytes: int = BUNDLE_BYTES) -> None:
+    """Add an archived table of responses to a folder, unparsed and in bundles, for ``scan_page_files``."""
+    # A response reads back as from a text file of its own: never null, and ending in a line break.
+    responses = pages.withColumn("body", F.concat_ws("", "body", F.lit("\n")))
+    bundles = F.ceil(F.sum(F.octet_length("body")) / bundle_bytes)
+    refreshes = responses.groupBy("batch_seq").agg(bundles.alias("bundles"))
+    bundle = F.pmod(F.xxhash64(*_PLACE_IN_REFRESH), F.col("bundles"))
+    (
+        attach(responses, F.broadcast(refreshes), ["batch_seq"])
+        .select("batch_seq", bundle.alias("bundle"), *_BUNDLE_LINE.names)
+        .repartition("batch_seq", "bundle")
+        .write.mode("append")
+        .partitionBy("batch_seq", "bundle")
+        .json(folder)
+    )
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
